@@ -1,0 +1,21 @@
+"""Referring to columns by their exact names, whatever characters those hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, so that dots and spaces in it are not read as syntax."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def as_column(column: Column | str) -> Column:
+    """The column with exactly this name, or the expression itself."""
+    return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def text_sql(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
