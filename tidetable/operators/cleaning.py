@@ -50,12 +50,16 @@ def _drop_sparse(
     n_rows, *filled = df.selectExpr("count(*)", *[f"count({quoted(n)})" for n in judged]).first()
     kept = [name for name, n in zip(judged, filled) if n >= to_count(column_share * n_rows)]
     dense = df.drop(*[name for name in judged if name not in kept])
-    return dense.na.drop(thresh=to_count(row_share * len(kept)), subset=list(map(quoted, kept)))
+    n_values = " + ".join(["0", *[f"int({quoted(name)} IS NOT NULL)" for name in kept]])
+    # The optimizer restates a deterministic filter for every subset of the derived columns in it,
+    # which takes forever on a wide table. Mentioning the partition id exempts this one.
+    return dense.where(f"{n_values} >= {to_count(row_share * len(kept))} + 0 * spark_partition_id()")
 
 
 def drop_incomplete_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop the rows that miss a value in any column but the ignored ones."""
-    return nan_to_null(df).na.drop(subset=[quoted(n) for n in df.columns if n not in ignore])
+    present = [f"{quoted(name)} IS NOT NULL" for name in df.columns if name not in ignore]
+    return nan_to_null(df).where(" AND ".join(present) or "true")
 
 
 def fill_with_zero(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

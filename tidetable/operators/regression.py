@@ -80,7 +80,7 @@ class Moments:
         slots = [f"v{place}" for place in range(len(names))]
         upper = np.triu_indices(len(names))
         rows = df.selectExpr(*[f"{finite_sql(n)} AS {slot}" for n, slot in zip(names, slots)])
-        n_rows, *arrays = rows.na.drop().selectExpr(
+        n_rows, *arrays = rows.where(" AND ".join(f"{s} IS NOT NULL" for s in slots)).selectExpr(
             "count(*)",
             f"array({', '.join(f'avg({slot})' for slot in slots)})",
             f"array({', '.join(f'max({slot}) - min({slot})' for slot in slots)})",

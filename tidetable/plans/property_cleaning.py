@@ -43,7 +43,7 @@ class HomeRules:
         )
         dense = self.prune(homes)
         fills = {name: value for name, value in self.fills.items() if name in dense.columns}
-        complete = dense.drop(*self.unused).na.fill(fills).na.drop()
+        complete = cleaning.drop_incomplete_rows(dense.drop(*self.unused).na.fill(fills))
         return (
             pad_to_schema(complete, homes.drop(*self.unused).schema)
             .where(" AND ".join(f"{name} < {limit}" for name, limit in self.below.items()))
