@@ -30,6 +30,12 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries finish sooner without the optimizing JIT compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         },
     )

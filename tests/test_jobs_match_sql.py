@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
 from tidetable.plans import (
     energy,
     energy_sql,
@@ -34,6 +36,7 @@ STATEMENTS = {
     feeds.acquire_items_by_cursor: feeds_sql.ITEMS_OF_LINKED_PAGES,
     feeds.acquire_stores_first_page: feeds_sql.STORES_OF_FIRST_PAGES,
     feeds.api_paging_report: feeds_sql.PAGING_REPORT,
+    feeds.appended_sales: feeds_sql.APPENDED_SALES,
     feeds.refresh_sales_table: feeds_sql.REFRESHED_SALES,
     retail.combine_sales: retail_sql.COMBINED_SALES,
     retail.combine_sales_shared_keys: retail_sql.SALES_WITH_SHARED_KEYS,
@@ -55,6 +58,7 @@ STATEMENTS = {
     temperature.daily_temperature_stats: temperature_sql.DAILY_TEMPERATURES,
     temperature.monthly_temperature_stats: temperature_sql.MONTHLY_TEMPERATURES,
     temperature.temperature_record_months: temperature_sql.TEMPERATURE_RECORDS,
+    temperature.extreme_temperature_months: temperature_sql.EXTREME_MONTHS,
     temperature.first_readings: temperature_sql.FIRST_READINGS,
     temperature.temperature_row_counts: temperature_sql.READING_COUNTS,
     weather.monthly_weather: weather_sql.MONTHLY_WEATHER,
@@ -65,6 +69,8 @@ STATEMENTS = {
     weather.seasonal_precipitation: weather_sql.SEASONAL_PRECIPITATION,
     weather.weather_overview: weather_sql.WEATHER_OVERVIEW,
     weather.weather_kind_counts: weather_sql.LABEL_COUNTS,
+    weather.weather_kinds_by_month: weather_sql.KINDS_BY_MONTH,
+    weather.aligned_daily_climate: weather_sql.DAILY_CLIMATE,
     weather.rate_by_class: weather_sql.WET_RATES,
     properties.assemble_properties: properties_sql.ASSEMBLED_PROPERTIES,
     properties.latest_transaction_per_parcel: properties_sql.LATEST_TRANSACTIONS,
@@ -100,7 +106,9 @@ each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name
 
 @each_job
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+    result = job(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[job], data_dir)
 
 
 @each_job

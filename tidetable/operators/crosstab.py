@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.functions.numeric import count_rows
@@ -118,35 +118,37 @@ class Crosstab:
     def chi2_test(self) -> DataFrame:
         """``(*by, n_rows, chi2, dof, p_value)``, with Yates' correction when ``dof`` is 1.
 
-        Only occupied cells are visited: an empty cell adds its expected count to the statistic,
-        and the expected counts of all cells add up to ``n_rows``.
+        The statistic equals ``n * (sum(observed² / (row total * column total)) - 1)``, to which
+        empty cells add nothing, so only the occupied cells are visited.
         """
 
-        def total_over(*labels: str):
-            return F.sum("observed").over(Window.partitionBy(*self.by, *labels)).cast("double")
+        def total_of(label: str) -> Column:
+            return F.sum("observed").over(Window.partitionBy(*self.by, label)).cast("double")
 
         cells = self.occupied.select(
-            "*", total_over(self.row).alias("_r"), total_over(self.column).alias("_c")
+            *self.by,
+            "observed",
+            total_of(self.row).alias("_row"),
+            total_of(self.column).alias("_column"),
         )
-        cells = with_group_total(cells, "observed", "_n", self.by)
-        # All four cells of a 2 x 2 table are equally far from their expectation.
-        corrected = """try_divide(
-            pow(greatest(abs(observed - _r * _c / _n) - 0.5d, 0d), 2) * pow(_n, 3),
-            _r * (_n - _r) * _c * (_n - _c))"""
+        # The shares of a row's cells add up to 1, so all shares add up to the number of rows.
         summary = cells.groupBy(*self.by).agg(
-            count_rows("observed").alias("n_rows"),
-            F.count_distinct(self.row).alias("_rows"),
-            F.count_distinct(self.column).alias("_columns"),
-            F.expr("count(*) AS _cells"),
-            F.expr("sum(pow(observed - _r * _c / _n, 2) / (_r * _c / _n)) AS _occupied"),
-            F.expr("sum(_r * _c / _n) AS _expected"),
-            F.expr(f"max({corrected}) AS _corrected"),
+            F.expr("sum(observed) AS n_rows"),
+            F.expr("rint(sum(observed / _row)) AS _rows"),
+            F.expr("rint(sum(observed / _column)) AS _columns"),
+            F.expr("sum(observed / _row * (observed / _column)) - 1 AS _phi2"),
+            F.expr("max(struct(observed, _row, _column)) AS _cell"),
         )
-        dof = "int((_rows - 1) * (_columns - 1))"
-        statistic = f"""CASE {dof} WHEN 0 THEN 0d WHEN 1 THEN _corrected
-            ELSE _occupied + if(_cells = _rows * _columns, 0d, n_rows - _expected) END"""
-        tested = summary.where("n_rows > 0").select(
-            *self.by, "n_rows", F.expr(f"{statistic} AS chi2"), F.expr(f"{dof} AS dof")
+        # All four cells of a 2 x 2 table are equally far from their expectation, so one will do.
+        statistic = """CASE dof
+            WHEN 0 THEN 0d
+            WHEN 1 THEN pow(greatest(abs(observed - _row * _column / n_rows) - 0.5d, 0d), 2)
+                * pow(n_rows, 3) / (_row * (n_rows - _row) * _column * (n_rows - _column))
+            ELSE n_rows * greatest(_phi2, 0d) END"""
+        tested = (
+            summary.where("n_rows > 0")
+            .selectExpr("*", "_cell.*", "int((_rows - 1) * (_columns - 1)) AS dof")
+            .select(*self.by, "n_rows", F.expr(f"{statistic} AS chi2"), "dof")
         )
         tail = chi2_upper_tail(F.col("chi2"), F.col("dof"))
         return tested.withColumn("p_value", F.when(F.col("dof") == 0, 1.0).otherwise(tail))

@@ -17,6 +17,7 @@ from tidetable.operators.ordering import sample_rows
 from tidetable.operators.rank_tests import mann_whitney_test, spearman_test
 from tidetable.operators.summaries import describe, letter_values, rate_by_class
 from tidetable.scratch import literal_table
+from tidetable.session import concurrently
 
 _VARIABLE = ["variable_name"]
 
@@ -72,10 +73,12 @@ def screening_results(flags: FlagStudy, numbers: NumericStudy) -> DataFrame:
 
     A variable without usable rows keeps its row, with ``n_rows`` 0.
     """
+    chi2 = flags.crosstab.chi2_test()
+    mann_whitney, spearman = concurrently(chi2.sparkSession, flags.mann_whitney, numbers.spearman)
     tests = {
-        "chi2": (flags.flags, flags.crosstab.chi2_test(), "n_rows", "chi2", "p_value"),
-        "mann_whitney": (flags.flags, flags.mann_whitney(), "n0 + n1", "u", "p_two_sided"),
-        "spearman": (numbers.columns, numbers.spearman(), "n_pairs", "rho", "p_value"),
+        "chi2": (flags.flags, chi2, "n_rows", "chi2", "p_value"),
+        "mann_whitney": (flags.flags, mann_whitney, "n0 + n1", "u", "p_two_sided"),
+        "spearman": (numbers.columns, spearman, "n_pairs", "rho", "p_value"),
     }
     results = stack_tables(
         result.selectExpr(

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.names import quoted
-from tidetable.session import shuffle_partitions
+from tidetable.session import fits_broadcast, shuffle_partitions
 
-# A key is hot if it has more than this share of the rows. There are at most 2,000 such keys.
-HOT_KEY_SHARE = 0.0005
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+# Hot keys are looked for in a sample of the rows. A key is hot if it has more than one in
+# MAX_HOT_KEYS of them, which also bounds how many there are, and is seen often enough to be sure.
+HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 2_000
+_MIN_SIGHTINGS = 10
 
 
 def lookup_join(
@@ -58,34 +55,31 @@ def lookup_join(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), F.expr(condition), how).drop(*hidden.values())
 
-    facts, table = _salt_hot_keys(facts, table, left_keys, right_keys)
-    joined = facts.join(table, F.expr(f"{condition} AND _salt = _other_salt"), how)
-    return joined.drop("_salt", "_other_salt", *hidden.values())
-
-
-def _salt_hot_keys(
-    facts: DataFrame, table: DataFrame, left_keys: list[str], right_keys: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give hot facts one of many salts and copy their matches once per salt; the rest get 0."""
     # Equal keys must hash alike, so both sides are hashed as the type in which they are compared.
     compared = facts.selectExpr(*left_keys).union(table.selectExpr(*right_keys)).dtypes
-
-    def key_hash(keys: list[str]) -> Column:
-        return F.xxhash64(*[F.col(key).cast(kind) for key, (_, kind) in zip(keys, compared)])
-
-    hashes = facts.select(key_hash(left_keys).alias("key"))
-    hot = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"_hash IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    salts = shuffle_partitions(facts.sparkSession)
-    # A row's input partition is the same in every attempt of a task, and it parts exact copies.
-    salt = F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    return (
-        facts.withColumn("_hash", key_hash(left_keys)).withColumn("_salt", salt).drop("_hash"),
-        table.withColumn("_hash", key_hash(right_keys))
-        .withColumn("_other_salt", every_salt)
-        .drop("_hash"),
+    left_hash, right_hash = (
+        f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, (_, kind) in zip(keys, compared))})"
+        for keys in (left_keys, right_keys)
     )
+    if hot := ", ".join(f"{value}L" for value in _hot_hashes(facts, left_hash)):
+        # Hot facts get one of many salts, and their matches are copied once per salt. A row's input
+        # partition is the same in every attempt of a task, and it parts even exact copies.
+        salts = shuffle_partitions(facts.sparkSession)
+        salt = f"if({left_hash} IN ({hot}), spark_partition_id() % {salts}, 0)"
+        every_salt = f"explode(sequence(0, if({right_hash} IN ({hot}), {salts - 1}, 0)))"
+        facts = facts.selectExpr("*", f"{salt} AS _salt")
+        table = table.selectExpr("*", f"{every_salt} AS _other_salt")
+        condition += " AND _salt = _other_salt"
+    return facts.join(table, F.expr(condition), how).drop("_salt", "_other_salt", *hidden.values())
+
+
+def _hot_hashes(facts: DataFrame, key_hash: str) -> list[int]:
+    """The hashes of the hot keys. They decide only how a join is spread, never what it returns."""
+    sample = facts.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
+    # The rollup's total has a null key, which no hash is.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    needed = max(counts.pop(None, 0) / MAX_HOT_KEYS, _MIN_SIGHTINGS)
+    return sorted(key for key, count in counts.items() if count > needed)
 
 
 def join_groups(

@@ -17,28 +17,34 @@ from tidetable.operators.summaries import describe, for_every_column
 from tidetable.scratch import pin_summary
 
 
-def _zeros_sql(field: StructField) -> str:
-    """An aggregate that counts zeros. False is a zero; text never is."""
+def _zero_sql(field: StructField) -> str | None:
+    """A condition for the field being zero. False is a zero; text never is."""
     if isinstance(field.dataType, BooleanType):
-        return f"count_if(NOT {quoted(field.name)})"
-    if isinstance(field.dataType, NumericType):
-        return f"count_if({quoted(field.name)} = 0)"
-    return "0L"
+        return f"NOT {quoted(field.name)}"
+    return f"{quoted(field.name)} = 0" if isinstance(field.dataType, NumericType) else None
 
 
-def _column_counts(df: DataFrame, zeros: bool = False) -> DataFrame:
+def _column_counts(df: DataFrame, zeros: bool = False, weight: str | None = None) -> DataFrame:
+    def count(condition: str | None) -> str:
+        each = quoted(weight) if weight else "1"
+        return f"coalesce(sum(if({condition}, {each}, 0)), 0)" if condition else "0L"
+
     rows = [
-        f"{text_sql(field.name)}, {number}, {text_sql(field.dataType.simpleString())}, count(*), "
-        f"count_if({missing_sql(field)}), {_zeros_sql(field) if zeros else '0L'}"
+        f"{text_sql(field.name)}, {number}, {text_sql(field.dataType.simpleString())}, "
+        f"{count('true')}, {count(missing_sql(field))}, {count(_zero_sql(field) if zeros else None)}"
         for number, field in enumerate(df.schema, 1)
     ]
     names = "column_name, column_no, data_type, n_rows, n_missing, n_zeros"
     return df.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
 
 
-def table_info(df: DataFrame) -> DataFrame:
-    """``(column_name, column_no, data_type, n_rows, n_missing, n_present)`` for each column."""
-    return _column_counts(df).drop("n_zeros").withColumn("n_present", F.expr("n_rows - n_missing"))
+def table_info(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(column_name, column_no, data_type, n_rows, n_missing, n_present)`` for each column.
+
+    With ``weight``, a row stands for that many rows.
+    """
+    counts = _column_counts(df, weight=weight).drop("n_zeros")
+    return counts.withColumn("n_present", F.expr("n_rows - n_missing"))
 
 
 def nulls_by_column(df: DataFrame) -> DataFrame:
@@ -98,30 +104,22 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``skew`` and ``excess_kurtosis`` are the population forms, null for a constant column.
     """
-    values = finite_values(df, columns)
-    varies = "min(value) < max(value)"
-    shape = values.groupBy("column_name").agg(
-        F.expr("count_if(value = 0) AS n_zeros"),
-        F.expr(f"if({varies}, skewness(value), NULL) AS skew"),
-        F.expr(f"if({varies}, kurtosis(value), NULL) AS excess_kurtosis"),
+    described = describe(
+        df,
+        columns,
+        n_zeros="count_if(value = 0)",
+        skew="if(min(value) < max(value), skewness(value), NULL)",
+        excess_kurtosis="if(min(value) < max(value), kurtosis(value), NULL)",
     )
-    distinct = values.distinct().groupBy("column_name").agg(count_rows().alias("n_distinct"))
-    described = describe(df, columns)
-    # Each of these has one row per column.
-    return (
-        described.join(F.broadcast(shape), "column_name", "left")
-        .join(F.broadcast(distinct), "column_name", "left")
-        .na.fill(0, ["n_zeros", "n_distinct"])
-        .select(
-            "column_name",
-            "n_values",
-            (df.agg(count_rows()).scalar() - F.col("n_values")).alias("n_missing"),
-            "n_distinct",
-            "n_zeros",
-            *described.drop("column_name", "n_values").columns,
-            "skew",
-            "excess_kurtosis",
-        )
+    # One row per column.
+    distinct = F.broadcast(finite_values(df, columns).distinct().groupBy("column_name").count())
+    return described.join(distinct, "column_name", "left").select(
+        "column_name",
+        "n_values",
+        (df.agg(count_rows()).scalar() - F.col("n_values")).alias("n_missing"),
+        F.expr("coalesce(count, 0) AS n_distinct"),
+        "n_zeros",
+        *described.drop("column_name", "n_values", "n_zeros").columns,
     )
 
 

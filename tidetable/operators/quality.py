@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import partial
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tidetable.functions.dates import parse_usual_forms
 from tidetable.functions.missing import missing_sql
 from tidetable.functions.names import quoted, text_sql
 from tidetable.functions.numeric import parse_double
-from tidetable.operators.columns import nan_to_null, numeric_columns, stack_tables
+from tidetable.operators.columns import cast_columns, nan_to_null, numeric_columns, stack_tables
 from tidetable.operators.correlation import correlations
 from tidetable.operators.frequencies import row_counts, value_counts_by_column
 from tidetable.operators.histograms import histogram, pair_grid
@@ -20,6 +21,7 @@ from tidetable.operators.ordering import first_rows
 from tidetable.operators.profiling import missing_patterns, numeric_profile, table_info
 from tidetable.operators.rank_tests import spearman_test
 from tidetable.scratch import materialize, pin_summary
+from tidetable.session import concurrently
 
 # Text is taken for dates or numbers if at least this share of it reads as such.
 READABLE_SHARE = 0.9
@@ -101,7 +103,11 @@ def _column_facts(df: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def _column_sections(facts: DataFrame, counts: DataFrame, top: int) -> list[DataFrame]:
+def _column_sections(df: DataFrame, keys: Sequence[str], top: int) -> list[DataFrame]:
+    """Everything that follows from how often each value of each column occurs."""
+    # As doubles, large ids would run together.
+    counts = materialize(value_counts_by_column(cast_columns(df, dict.fromkeys(keys, "string"))))
+    facts = _column_facts(df, counts, keys)
     shape = facts.selectExpr(
         "max(n_rows) AS n_rows", "count(*) AS n_columns", "sum(n_missing) AS n_missing_cells"
     )
@@ -206,14 +212,9 @@ def quality_report(df: DataFrame, keys: Sequence[str] = (), top: int = 10) -> Da
     """
     df = nan_to_null(df)
     measures = [name for name in numeric_columns(df) if name not in keys]
-    # As doubles, large ids would run together.
-    counts = materialize(
-        value_counts_by_column(df.withColumns({key: F.col(key).cast("string") for key in keys}))
-    )
-    sections = _column_sections(_column_facts(df, counts, keys), counts, top)
-    sections += _row_sections(df, top)
+    steps = [partial(_column_sections, df, keys, top), partial(_row_sections, df, top)]
     if measures:
-        sections += _measure_sections(df, measures)
+        steps.append(partial(_measure_sections, df, measures))
     if len(measures) > 1:
-        sections += _pair_sections(df, measures)
-    return stack_tables(sections)
+        steps.append(partial(_pair_sections, df, measures))
+    return stack_tables(chain.from_iterable(concurrently(df.sparkSession, *steps)))

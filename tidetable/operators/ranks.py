@@ -8,6 +8,7 @@ slices before it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,19 +28,6 @@ def _sum_before(weight: str, by: Sequence[str], order: Sequence[str]) -> Column:
     return F.sum(weight).over(so_far) - F.col(weight)
 
 
-def _with_slice_offset(sliced: DataFrame, weight: str | None, by: Sequence[str]) -> DataFrame:
-    """Add ``_offset``, the weight that the row's group has in earlier slices."""
-    keys = [*by, "_slice"]
-    offsets = (
-        sliced.groupBy(*keys)
-        .agg(count_rows(weight).alias("_weight"))
-        .select(*keys, _sum_before("_weight", by, ["_slice"]).alias("_offset"))
-        .where("_offset != 0")
-    )
-    # Only the first group of a slice can have begun earlier, so there is at most a row per slice.
-    return join_groups(sliced, F.broadcast(offsets), keys).na.fill(0, ["_offset"])
-
-
 def with_total_before(
     df: DataFrame, weight: str, order: Sequence[str], by: Sequence[str] = (), name: str = "before"
 ) -> DataFrame:
@@ -51,12 +39,16 @@ def with_total_before(
     sliced = materialize(
         df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )
-    within_slice = _sum_before(weight, [*by, "_slice"], order)
-    return (
-        _with_slice_offset(sliced, weight, by)
-        .withColumn(name, F.col("_offset") + within_slice)
-        .drop("_slice", "_offset")
+    part = [*by, "_slice"]
+    # Only the first group of a slice can have begun earlier, so there is at most a row per slice.
+    offsets = F.broadcast(
+        sliced.groupBy(*part)
+        .agg(F.sum(weight).alias("_weight"))
+        .select(*part, _sum_before("_weight", by, ["_slice"]).alias("_offset"))
+        .where("_offset != 0")
     )
+    before = F.expr("coalesce(_offset, 0)") + _sum_before(weight, part, order)
+    return join_groups(sliced, offsets, part).withColumn(name, before).drop("_slice", "_offset")
 
 
 def rank_counts(counts: DataFrame, value: str, n_rows: str, by: Sequence[str] = ()) -> DataFrame:
@@ -102,6 +94,7 @@ def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame
             f"monotonically_increasing_id() % {2**_PLACE_BITS} AS _place",
         )
     )
-    return _with_slice_offset(sliced, None, ()).selectExpr(
-        f"_offset + _place + 1 AS {quoted(name)}", *map(quoted, df.columns)
-    )
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    number = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _place"
+    return sliced.selectExpr(f"{number} AS {quoted(name)}", *map(quoted, df.columns))

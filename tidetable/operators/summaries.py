@@ -61,12 +61,18 @@ def _against_fences(
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, minimum, exact quartiles and maximum."""
+def describe(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **extra: str
+) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum, exact quartiles and maximum.
+
+    Each keyword adds a column: a SQL aggregate over ``value``, computed in the same scan.
+    """
     keys = [*by, "column_name"]
-    moments = finite_values(df, columns, by).groupBy(*keys).agg(*map(F.expr, _MOMENTS))
+    figures = [*_MOMENTS, *[f"{aggregate} AS {name}" for name, aggregate in extra.items()]]
+    moments = finite_values(df, columns, by).groupBy(*keys).agg(*map(F.expr, figures))
     summary = join_groups(moments, quantiles(df, columns, QUARTILES, by), keys)
-    return for_every_column(summary.select(*keys, *_DESCRIPTION), columns, by)
+    return for_every_column(summary.select(*keys, *_DESCRIPTION, *extra), columns, by)
 
 
 def box_summary(

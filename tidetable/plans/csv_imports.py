@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tidetable.functions.dates import day_name, parse_usual_forms
 from tidetable.scratch import materialize
 from tidetable.sources.catalog import NUMBER, SCHEMAS, TEXT, load_table, schema_of
-from tidetable.sources.csv_text import csv_records, infer_schemas, malformed_records
+from tidetable.sources.csv_text import csv_records, infer_schemas
 from tidetable.sources.output import JobOutput
 
 RETAIL_FILE = StructType([*SCHEMAS["store_sales"], *SCHEMAS["store_items"], *SCHEMAS["stores"]])
@@ -30,9 +30,10 @@ def load_cached_sales_csv(
     Saves in ``malformed_records`` the records with a wrong field count or an unreadable number.
     """
     files = _csv_files(spark, data_dir, "retail").where(F.col("file_name").startswith("sales_"))
-    schema = SCHEMAS["store_sales"]
-    JobOutput(spark, output_dir).save(malformed_records=malformed_records(files, schema))
-    return csv_records(files, schema)
+    sales = materialize(csv_records(files, SCHEMAS["store_sales"], audit=True))
+    defects = sales.where("defect IS NOT NULL").select("file_name", "defect.*")
+    JobOutput(spark, output_dir).save(malformed_records=defects)
+    return sales.drop("defect")
 
 
 def stack_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tidetable.operators.exploration import FlagStudy, NumericStudy, screening_r
 from tidetable.operators.histograms import finite_points, hexbin, histogram
 from tidetable.plans.properties import CITY_OF_LA, ORANGE_FIPS, load_transactions
 from tidetable.scratch import materialize
+from tidetable.session import concurrently
 from tidetable.sources.output import JobOutput
 
 AREA = "calculatedfinishedsquarefeet"
@@ -68,12 +70,15 @@ def bivariate_categorical_report(
     Saves ``crosstab``, with its totals, and ``rates``, the flag's rate in each quartile.
     """
     study = FlagStudy(_observations(spark, data_dir, [flag]), [flag], "logerror", "quartile")
-    JobOutput(spark, output_dir).save(crosstab=study.crosstab.with_margins(), rates=study.rates())
+    reports = {"crosstab": study.crosstab.with_margins, "rates": study.rates}
+    mann_whitney, _ = concurrently(
+        spark, study.mann_whitney, partial(JobOutput(spark, output_dir).save, **reports)
+    )
     # Each test has one row.
     return (
         study.crosstab.expected()
         .join(F.broadcast(study.crosstab.chi2_test()), "variable_name")
-        .join(F.broadcast(study.mann_whitney()), "variable_name")
+        .join(F.broadcast(mann_whitney), "variable_name")
         .selectExpr(
             *(f"flag AS {flag}", "quartile", "observed", "expected"),
             "observed / column_total AS class_share",
@@ -91,14 +96,15 @@ def bivariate_numeric_report(
     """
     observations = _observations(spark, data_dir, columns=[column])
     study = NumericStudy(observations, [column], "logerror", "quartile")
-    JobOutput(spark, output_dir).save(
-        tail_quantiles=study.tails(), sample=study.points(200, ["parcelid"], seed=3210)
+    reports = {"tail_quantiles": study.tails, "sample": study.points(200, ["parcelid"], seed=3210)}
+    summaries, spearman, _ = concurrently(
+        spark, study.summaries, study.spearman, partial(JobOutput(spark, output_dir).save, **reports)
     )
-    test = study.spearman().select(F.struct("rho", "p_value")).scalar()
+    test = spearman.select(F.struct("rho", "p_value")).scalar()
     return (
         observations.select("quartile")
         .distinct()
-        .join(study.summaries().drop("column_name"), "quartile", "left")
+        .join(summaries.drop("column_name"), "quartile", "left")
         .na.fill(0, ["n_values"])
         .withColumn("test", test)
         .select("*", "test.*")
@@ -121,9 +127,12 @@ def bivariate_report(
     observations = _observations(spark, data_dir, flags, columns)
     flag_study = FlagStudy(observations, flags, "logerror", "quartile")
     numeric_study = NumericStudy(observations, columns, "logerror", "quartile")
-    JobOutput(spark, output_dir).save(
-        flag_counts=flag_study.crosstab.expected(),
-        flag_rates=flag_study.rates(),
-        numeric_summaries=numeric_study.summaries(),
+    save_reports = partial(
+        JobOutput(spark, output_dir).save,
+        flag_counts=flag_study.crosstab.expected,
+        flag_rates=flag_study.rates,
+        numeric_summaries=numeric_study.summaries,
     )
-    return screening_results(flag_study, numeric_study)
+    screen = partial(screening_results, flag_study, numeric_study)
+    results, _ = concurrently(spark, screen, save_reports)
+    return results

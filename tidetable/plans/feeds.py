@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidetable.operators.columns import stack_tables
 from tidetable.plans.retail import join_sales
 from tidetable.scratch import materialize
+from tidetable.session import spread_if_small
 from tidetable.sources import pages
 from tidetable.sources.catalog import ID, INT, SCHEMAS, load_table, schema_of
 from tidetable.sources.links import LinkedListings
@@ -27,7 +29,7 @@ _PAGED_SALES = schema_of(
 
 def parse_listings(responses: DataFrame, *resources: str) -> DataFrame:
     """Parse the responses for ``resources`` once, for the reports and the records alike."""
-    wanted = responses.where(F.col("resource_name").isin(*resources))
+    wanted = spread_if_small(responses.where(F.col("resource_name").isin(*resources)))
     return materialize(pages.parse_responses(wanted, **{name: RECORDS[name] for name in resources}))
 
 
@@ -117,8 +119,18 @@ def acquire_stores_first_page(
 
 def api_paging_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every listing against its page count: failed requests, missing pages and records."""
-    parsed = pages.parse_responses(load_table(spark, data_dir, "api_responses"))
-    return pages.paging_report(materialize(parsed))
+    responses = spread_if_small(load_table(spark, data_dir, "api_responses"))
+    return pages.paging_report(materialize(pages.parse_responses(responses)))
+
+
+def appended_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the records of every feed's numbered sales pages to the saved sales, repeats and all.
+
+    ``feed_id`` and ``page_no`` say where a row came from, and are null for a saved sale.
+    """
+    parsed = parse_listings(load_table(spark, data_dir, "api_responses"), "sales")
+    fetched = pages.explode_records(pages.numbered_pages(parsed), "sales", ["feed_id", "page_no"])
+    return stack_tables([load_table(spark, data_dir, "store_sales"), fetched.drop("record_no")])
 
 
 def fetched_sales(parsed: DataFrame) -> DataFrame:
@@ -146,9 +158,9 @@ def refresh_sales_table(
     merge = [*newest_sale(), F.bool_or("in_start").alias("in_start")]
     table = KeyedTable(spark, output.path("sales"), ["sale_id"], merge)
     if not table.is_saved():
-        # A null version is lower than that of any fetched record.
+        # Rows with one sale_id are copies. Their null version is below that of any fetched record.
         version = ["bigint(NULL) AS response_id", "int(NULL) AS record_no", "true AS in_start"]
-        table.overwrite(load_table(spark, data_dir, "store_sales").selectExpr("*", *version))
+        table.overwrite(load_table(spark, data_dir, "store_sales").distinct().selectExpr("*", *version))
 
     parsed = parse_listings(load_table(spark, data_dir, "api_responses"), "sales")
     records = fetched_sales(parsed)

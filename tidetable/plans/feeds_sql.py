@@ -74,6 +74,11 @@ SALES_OF_NUMBERED_PAGES = f"""{_PAGES}
 SELECT feed_id, page_no, record_no, {_fields("store_sales")} FROM {_records("numbered", "sales")}
 """
 
+APPENDED_SALES = f"""
+SELECT * FROM {without_nan("store_sales")}
+UNION ALL BY NAME SELECT * EXCLUDE (record_no) FROM ({SALES_OF_NUMBERED_PAGES})
+"""
+
 ITEMS_OF_LINKED_PAGES = f"""{_PAGES}
 SELECT feed_id, hop, record_no, {_fields("store_items")} FROM {_records("linked", "items")}
 """

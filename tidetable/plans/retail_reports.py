@@ -13,24 +13,38 @@ from tidetable.operators.frequencies import frequency_table
 from tidetable.operators.histograms import histogram
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.profiling import table_info
-from tidetable.plans.retail import join_sales, load_retail, with_sale_day, with_sales_total
+from tidetable.plans.retail import load_retail, with_sale_day, with_sales_total
+from tidetable.scratch import materialize
 from tidetable.sources.catalog import load_table
 
 
 def _weighted_by_sales(sales: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The items or stores that have sales, each with its ``n_sales``."""
-    counts = sales.groupBy(F.col(key).alias(f"{key}_id")).agg(F.count("*").alias("n_sales"))
-    return counts.join(table, f"{key}_id")
+    """The columns of each sold item or store, null for an unknown one, and its ``n_sales``."""
+    counts = sales.groupBy(key).agg(F.count("*").alias("n_sales"))
+    matched = counts.join(table, F.col(key) == F.col(f"{key}_id"), "left")
+    return matched.select(*table.columns, "n_sales")
 
 
 def _sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(store, sales_total)``, priced once for the several passes that quantiles take."""
     sales, items = (load_table(spark, data_dir, name) for name in ("store_sales", "store_items"))
-    return with_sales_total(sales, items).select("store", "sales_total")
+    return materialize(with_sales_total(sales, items).select("store", "sales_total"))
 
 
 def combined_sales_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the types and null counts of the combined sales, which shows unmatched keys."""
-    return table_info(join_sales(*load_retail(spark, data_dir)))
+    """Report the types and null counts of the combined sales, which shows unmatched keys.
+
+    An item or store counts once per sale, so the combined table itself is never built.
+    """
+    sales, items, stores = load_retail(spark, data_dir)
+    parts = [
+        table_info(_weighted_by_sales(sales, items, "item"), "n_sales"),
+        table_info(sales),
+        table_info(_weighted_by_sales(sales, stores, "store"), "n_sales"),
+    ]
+    order = F.lit([*items.columns, *sales.columns, *stores.columns])
+    number = F.array_position(order, F.col("column_name")).cast("int")
+    return stack_tables(parts).withColumn("column_no", number).where("column_no > 0")
 
 
 def sales_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tidetable.sources.catalog import measure_columns
 
 def without_nan(table: str) -> str:
     """A subquery for the table with NaN as null."""
-    replaced = ", ".join(f"nullif({name}, 'NaN') AS {name}" for name in measure_columns(table))
+    replaced = ", ".join(f"if(isnan({n}), NULL, {n}) AS {n}" for n in measure_columns(table))
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 

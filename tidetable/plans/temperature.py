@@ -6,9 +6,11 @@ Times are taken as stored, with no zone shift, and repeated readings all count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidetable.operators.columns import stack_tables
 from tidetable.operators.frequencies import row_counts
-from tidetable.operators.ordering import at_best, first_rows, mark_best
+from tidetable.operators.ordering import at_best, first_rows, mark_best, top_k
 from tidetable.operators.resample import resample
 from tidetable.sources.catalog import load_table
 
@@ -58,6 +60,22 @@ def temperature_record_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extreme_temperature_months(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """List each station's ``k`` coldest and ``k`` warmest months, in order of their means.
+
+    Means are rounded to nine decimals, so that equal months tie and the earlier comes first.
+    """
+    readings = load_table(spark, data_dir, "temperatures")
+    figures = {"temp_mean": ("temperature", "mean")}
+    months = resample(readings, "read_at", "month", figures, STATION, "month_end", fill_gaps=False)
+    months = months.withColumn("temp_mean", F.round("temp_mean", 9))
+    ends = [
+        top_k(months, k, "temp_mean", "month_end", STATION, lowest).withColumn("kind", F.lit(kind))
+        for kind, lowest in (("coldest", True), ("warmest", False))
+    ]
+    return stack_tables(ends).select(*STATION, "kind", "position", "month_end", "temp_mean")
+
+
 def first_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the first ``n`` rows of each station in time order."""
     readings = load_table(spark, data_dir, "temperatures")

@@ -34,6 +34,16 @@ JOIN {earliest_best("temp_mean", "month_end", "station_id")} w USING (station_id
 JOIN {earliest_best("mean_daily_range", "month_end", "station_id")} v USING (station_id)
 """
 
+EXTREME_MONTHS = f"""
+SELECT station_id, kind,
+       row_number() OVER (PARTITION BY station_id, kind
+                          ORDER BY if(kind = 'coldest', mean, -mean), month_end)::INT AS position,
+       month_end, mean AS temp_mean
+FROM (SELECT *, round(temp_mean, 9) AS mean, unnest(['coldest', 'warmest']) AS kind
+      FROM ({MONTHLY_TEMPERATURES}) WHERE temp_mean IS NOT NULL)
+QUALIFY position <= 3
+"""
+
 FIRST_READINGS = f"""{_READINGS}
 SELECT station_id,
        row_number() OVER (PARTITION BY station_id

@@ -13,11 +13,13 @@ from tidetable.functions.numeric import total
 from tidetable.operators import summaries
 from tidetable.operators.crosstab import Crosstab
 from tidetable.operators.frequencies import value_counts
+from tidetable.operators.joins import align
 from tidetable.operators.ordering import at_best, mark_best
 from tidetable.operators.resample import resample
 from tidetable.sources.catalog import load_table
 
 STATION = ["station_id"]
+WEATHER_KINDS = ("sun", "rain", "fog", "drizzle", "snow")
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +114,36 @@ def weather_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(_reports(spark, data_dir), "weather", keep_missing=True)
 
 
+def weather_kinds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate each station's reports by month of the year, with a column per weather kind.
+
+    ``other`` counts the labels that are none of the known kinds.
+    """
+    label = F.col("weather")
+    kind = F.when(label.isin(*WEATHER_KINDS), label).when(label.isNotNull(), "other")
+    reports = _reports(spark, data_dir).withColumns({"month": F.month("obs_date"), "kind": kind})
+    return Crosstab(reports, "month", "kind", STATION).wide([*WEATHER_KINDS, "other"])
+
+
+def aligned_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each station's daily temperatures beside its daily weather, for every day of either."""
+
+    def days(table: str, time: str, **figures: tuple[str, str]) -> DataFrame:
+        rows = load_table(spark, data_dir, table)
+        return resample(rows, time, "day", figures, STATION, "obs_day", fill_gaps=False)
+
+    temperature = days(
+        "temperatures",
+        "read_at",
+        temp_mean=("temperature", "mean"),
+        temp_diff=("temperature", "range"),
+    )
+    weather = days(
+        "daily_weather", "obs_date", precipitation=("precipitation", "mean"), wind=("wind", "mean")
+    )
+    return align(temperature, weather, [*STATION, "obs_day"])
+
+
 def chi2_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for each station whether wet days depend on the half of the year."""
     reports = _reports(spark, data_dir).withColumn("summer", F.month("obs_date").between(4, 9))

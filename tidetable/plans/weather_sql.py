@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidetable.plans.shared_sql import all_periods, earliest_best, without_nan
+from tidetable.plans.weather import WEATHER_KINDS
 
 _REPORTS = f"""
 WITH reports AS (
@@ -81,6 +82,23 @@ FROM (SELECT obs_date, if(isfinite(precipitation), precipitation, NULL) AS preci
 
 LABEL_COUNTS = "SELECT weather, count(*) AS n_rows FROM daily_weather GROUP BY weather"
 
+KINDS_BY_MONTH = f"""
+SELECT station_id, month(obs_date)::INT AS month,
+       {", ".join(f"count(*) FILTER (weather = '{kind}') AS {kind}" for kind in WEATHER_KINDS)},
+       count(*) FILTER (weather NOT IN {WEATHER_KINDS}) AS other
+FROM daily_weather WHERE obs_date IS NOT NULL AND weather IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_CLIMATE = f"""{_REPORTS}
+SELECT *
+FROM (SELECT station_id, read_at::DATE AS obs_day, avg(temperature) AS temp_mean,
+             max(temperature) - min(temperature) AS temp_diff
+      FROM {without_nan("temperatures")} WHERE read_at IS NOT NULL GROUP BY ALL)
+FULL JOIN (SELECT station_id, obs_date::DATE AS obs_day, avg(precipitation) AS precipitation,
+                  avg(wind) AS wind
+           FROM reports WHERE obs_date IS NOT NULL GROUP BY ALL) USING (station_id, obs_day)
+"""
+
 WET_RATES = f"""{_REPORTS}
 SELECT weather, count(*) AS n_rows, avg(wet) AS wet_rate,
        avg(wet) - 1.96 * stddev_samp(wet) / sqrt(count(*)) AS ci_lower,

@@ -1,13 +1,15 @@
-"""A Spark session with the settings that suit this library.
+"""A Spark session with the settings that suit this library, and ways to keep its cores busy.
 
 Every job also runs in a session built elsewhere; none of them changes a session setting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +21,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark does not split an input into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def build_session(
     app_name: str = "tidetable",
@@ -33,3 +38,30 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate: close for a scan, and far too high after a join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal out an input that has fewer splits than there are cores, ahead of heavy work per row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES else df
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that small ones do not idle the cluster.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

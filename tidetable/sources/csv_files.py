@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidetable.functions.names import as_column, quoted
+from tidetable.operators.columns import stack_tables
 from tidetable.sources.csv_text import MISSING_TOKENS, inferred_type, typed_value
 
 # Standard quoting, with every character of a field kept.
@@ -28,6 +31,7 @@ _EXPORT = {
 }
 # What Spark and pandas call a column that has no name, which is how row numbers get saved.
 _UNNAMED = re.compile(r"_c\d+|Unnamed: \d+")
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -51,14 +55,15 @@ def read_csv(
     missing: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files of any size that share one header; a file with another header is an error.
+    """Stack CSV files of any size, with one scan for each distinct header.
 
     Columns are found by name, and a saved row-number column is dropped. Absent columns, ``missing``
-    tokens and values that do not fit their type are null. Without a ``schema``, types are inferred
-    from all records in an extra scan. If no field holds a line break, turn ``multi_line`` off so
-    that Spark can split large files.
+    tokens and values that do not fit their type are null. Without a ``schema``, all named columns
+    are kept and their types are inferred from all records in an extra scan. If no field holds a
+    line break, turn ``multi_line`` off so that Spark can split large files.
     """
-    texts = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(paths)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    texts = stack_tables(reader.csv(files) for files in _files_by_header(spark, paths))
     if schema is None:
         names = [name for name in texts.columns if not _UNNAMED.fullmatch(name)]
         present = [F.when(~as_column(name).isin(*missing), as_column(name)) for name in names]
@@ -76,11 +81,27 @@ def read_csv(
     )
 
 
+def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
+    """The non-empty files, grouped by their first line. Spark would align them by position."""
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND value != ''")
+    first_lines = (
+        lines.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS n")
+        .groupBy("uri")
+        .agg(F.min_by("value", "n"))
+    )
+    groups = defaultdict(list)
+    # One row per file, like the listing that Spark itself keeps.
+    for uri, header in sorted(first_lines.collect()):
+        groups[header].append(_GLOB_SYNTAX.sub(r"\\\g<0>", unquote(uri)))
+    return list(groups.values())
+
+
 def read_file_texts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """The files directly in ``folder`` as ``(file_name, file_text)`` rows for ``csv_records``.
 
-    This is the way to stack files whose headers differ; each must fit in a task's memory. Saved
+    This suits many small files with many different headers; each must fit in a task's memory. Saved
     tables live in subfolders, so a job that exports into the same folder never reads its output.
     """
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS file_text")
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return files.selectExpr(f"{name} AS file_name", "value AS file_text")

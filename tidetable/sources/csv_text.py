@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from tidetable.functions.numeric import DECIMAL_NUMBER, WHOLE_NUMBER, parse_double
+from tidetable.session import spread_if_small
 
 # Field texts that mean "no value". 'None' is not among them: it is a real label in some columns.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -29,7 +30,8 @@ _RECORD = rf"(?![\n]|\r\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 def _split(record: Column) -> Column:
     """The record's fields, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
@@ -47,7 +49,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     """``(file_name, text, header)``: the text without byte order mark, and its column names."""
     text = F.expr(r"if(startswith(file_text, '﻿'), substr(file_text, 2), file_text) AS text")
     header = F.transform(_split(F.regexp_extract("text", _RECORD, 0)), _unquote)
-    return files.select("file_name", text).withColumn("header", header)
+    return spread_if_small(files).select("file_name", text).withColumn("header", header)
 
 
 def _with_records(headed: DataFrame, *keep: str) -> DataFrame:
@@ -60,50 +62,44 @@ def _with_records(headed: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _declared_texts(files: DataFrame, schema: StructType) -> tuple[DataFrame, list[Column]]:
-    """The records, and for each declared column its unquoted text; null where that is absent."""
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
-    headed = _with_header(files).withColumns(
-        {"places": places.cast("array<int>"), "expected_fields": F.size("header")}
-    )
-    texts = {
-        f"text_{number}": _unquote(F.expr(f"get(fields, places[{number}])"))
-        for number in range(len(schema))
-    }
-    records = _with_records(headed, "places", "expected_fields").withColumns(texts)
-    return records, [F.col(name) for name in texts]
-
-
-def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
+def csv_records(files: DataFrame, schema: StructType, audit: bool = False) -> DataFrame:
     """One row per record: ``file_name`` and the columns of ``schema``, found by header name.
 
     Unnamed and undeclared columns and surplus fields are ignored. Absent fields, missing tokens
     and values that do not fit their type are null.
+
+    ``audit`` adds ``defect``, which is null for a sound record. If the field count differs from the
+    header's or a value does not fit, it holds the record, its number and what is wrong with it.
     """
-    records, texts = _declared_texts(files, schema)
-    values = [typed_value(text, f.dataType).alias(f.name) for text, f in zip(texts, schema)]
-    return records.select("file_name", *values)
-
-
-def malformed_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """The records whose field count differs from their header's, or with an unreadable value."""
-    records, texts = _declared_texts(files, schema)
-    unreadable = [
-        F.when(~text.isin(*MISSING_TOKENS) & typed_value(text, f.dataType).isNull(), f.name)
-        for text, f in zip(texts, schema)
-        if not isinstance(f.dataType, StringType)
-    ]
-    return records.select(
-        "file_name",
-        "record_no",
-        "record",
-        "expected_fields",
-        F.size("fields").alias("n_fields"),
-        F.concat_ws(",", *unreadable).alias("unreadable_columns"),
-    ).where("n_fields != expected_fields OR unreadable_columns != ''")
-
-
-def type_evidence(text: Column) -> Column:
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
+    headed = _with_header(files).withColumns(
+        {"places": places.cast("array<int>"), "expected_fields": F.size("header")}
+    )
+    texts = {f"text_{place}": field for place, field in enumerate(schema)}
+    records = _with_records(headed, "places", "expected_fields").withColumns(
+        {text: _unquote(F.expr(f"get(fields, places[{i}])")) for i, text in enumerate(texts)}
+    )
+    values = {text: typed_value(F.col(text), field.dataType) for text, field in texts.items()}
+    columns = [value.alias(texts[text].name) for text, value in values.items()]
+    if audit:
+        unreadable = [
+            F.when(~F.col(text).isin(*MISSING_TOKENS) & values[text].isNull(), field.name)
+            for text, field in texts.items()
+            if not isinstance(field.dataType, StringType)
+        ]
+        names = F.concat_ws(",", *unreadable)
+        n_fields = F.size("fields")
+        details = F.struct(
+            *("record_no", "record", "expected_fields"),
+            n_fields.alias("n_fields"),
+            names.alias("unreadable_columns"),
+        )
+        is_defective = (n_fields != F.col("expected_fields")) | (names != "")
+        columns.append(F.when(is_defective, details).alias("defect"))
+    return records.select("file_name", *columns)
+
+
+def _type_evidence(text: Column) -> Column:
     """The narrowest type that a field allows: 0 for bigint, 1 for double, 2 for string.
 
     A missing field asks for a double, because a gap in a column of numbers is traditionally NaN.
@@ -118,7 +114,7 @@ def type_evidence(text: Column) -> Column:
 
 def inferred_type(text: Column) -> Column:
     """An aggregate: 'bigint', 'double' or 'string', the narrowest that holds all the fields."""
-    return F.elt(F.max(type_evidence(text)) + 1, *map(F.lit, ("bigint", "double", "string")))
+    return F.elt(F.max(_type_evidence(text)) + 1, *map(F.lit, ("bigint", "double", "string")))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:

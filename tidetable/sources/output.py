@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidetable.filesystem import join_path
 from tidetable.scratch import scratch_path
+from tidetable.session import concurrently
 from tidetable.sources.saved import CsvTable, SavedTable
 
-log = logging.getLogger(__name__)
+# A table's rows, or a function for them if building them runs Spark jobs of its own.
+Content = DataFrame | Callable[[], DataFrame]
 
 
 class JobOutput:
@@ -36,22 +36,19 @@ class JobOutput:
         """The CSV table called ``name``, saved or not."""
         return CsvTable(self.spark, self.path(name), schema)
 
-    def save(self, **tables: DataFrame) -> None:
+    def save(self, **tables: Content) -> None:
         """Overwrite a Parquet table for each keyword."""
-        self.overwrite({self.table(name): df for name, df in tables.items()})
+        self.overwrite({self.table(name): content for name, content in tables.items()})
 
-    def export(self, name: str, df: DataFrame, **reports: DataFrame) -> None:
+    def export(self, name: str, df: DataFrame, **reports: Content) -> None:
         """Overwrite the CSV table ``name``, and a Parquet table for each keyword."""
-        tables = {self.table(report): rows for report, rows in reports.items()}
+        tables = {self.table(report): content for report, content in reports.items()}
         self.overwrite({self.csv_table(name): df, **tables})
 
-    def overwrite(self, contents: Mapping[SavedTable, DataFrame]) -> None:
-        """Overwrite several tables side by side, so small reports do not idle the cluster."""
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(table.overwrite), df)
-                for table, df in contents.items()
-            }
-        for table, write in writes.items():
-            write.result()
-            log.info("Saved %s", table.path)
+    def overwrite(self, contents: Mapping[SavedTable, Content]) -> None:
+        """Overwrite several tables side by side."""
+        concurrently(self.spark, *[partial(_overwrite, *entry) for entry in contents.items()])
+
+
+def _overwrite(table: SavedTable, content: Content) -> None:
+    table.overwrite(content if isinstance(content, DataFrame) else content())

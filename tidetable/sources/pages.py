@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tidetable.functions.numeric import total
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.ordering import latest_per_key
 
 # A listing is one resource of one feed.
 LISTING = ["feed_id", "resource_name"]
 _REQUEST = ["response_id", *LISTING, "page_no", "url_path", "http_status"]
+_TOTALS = ("n_responses", "n_failed", "n_records")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -48,18 +50,17 @@ def parse_responses(responses: DataFrame, **record_schemas: StructType) -> DataF
         "bodies array<struct<payload: map<string, string>>>, closed boolean, broken string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
+    # In the payload's map a list and a string that spells one look alike; in the body they do not.
+    is_text = r'''body RLIKE concat(r'"\Q', resource_name, r'\E"\s*:\s*"\[')'''
     opened = (
-        responses.select(*_REQUEST, F.when(F.col("http_status") == 200, document).alias("document"))
+        responses.withColumn("document", F.when(F.col("http_status") == 200, document))
         .selectExpr(
             *_REQUEST,
+            f"{is_text} AS is_text",
             "document.closed AND document.broken IS NULL AND size(document.bodies) = 1 AS valid",
             "get(document.bodies, 0).payload AS payload",
         )
-        .selectExpr(
-            "*",
-            "if(valid AND startswith(payload[resource_name], '['), payload[resource_name], NULL)"
-            " AS listed",
-        )
+        .selectExpr("*", "if(valid AND NOT is_text, payload[resource_name], NULL) AS listed")
         .selectExpr("*", "json_array_length(listed) AS n_records")
     )
     problem = """CASE WHEN http_status IS NULL THEN 'no answer'
@@ -108,54 +109,61 @@ def numbered_pages(parsed: DataFrame) -> DataFrame:
     return latest_usable(counted.where("page_no BETWEEN 1 AND last_page"), "page_no")
 
 
+def _page_blocks(parsed: DataFrame) -> DataFrame:
+    """Totals and ``gaps`` for each block of a listing's pages, so no task holds a whole listing."""
+    counts = "problem IS NULL AND page_no BETWEEN 1 AND last_page"
+    per_page = (
+        lookup_join(parsed, page_counts(parsed), LISTING)
+        .groupBy(*LISTING, "last_page", "page_no")
+        .agg(
+            F.expr("count(*) AS n_responses"),
+            F.expr("count(problem) AS n_failed"),
+            F.expr(f"max_by(n_records, response_id) FILTER (WHERE {counts}) AS n_records"),
+        )
+    )
+    block = F.expr(f"page_no DIV {_BLOCK_PAGES} AS block")
+    blocks = per_page.groupBy(*LISTING, "last_page", block).agg(
+        *[total(name).alias(name) for name in _TOTALS],
+        F.expr("array_sort(collect_list(if(n_records IS NULL, NULL, page_no))) AS loaded"),
+    )
+    backwards = Window.partitionBy(*LISTING).orderBy(F.desc("block"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    after_each_page = """transform(loaded, (page, place) -> named_struct(
+        'first_missing', try_add(page, 1),
+        'last_missing', coalesce(get(loaded, place + 1) - 1, next_loaded - 1, last_page)))"""
+    gaps = f"""if(
+        last_page IS NULL AND is_last_block,
+        array(named_struct('first_missing', 1, 'last_missing', int(NULL))),
+        filter({after_each_page}, gap -> gap.first_missing <= gap.last_missing))"""
+    return blocks.withColumns(
+        {
+            "next_loaded": F.min(F.get("loaded", 0)).over(later),
+            "is_last_block": F.row_number().over(backwards) == 1,
+        }
+    ).withColumn("gaps", F.expr(gaps))
+
+
 def missing_pages(parsed: DataFrame) -> DataFrame:
     """Each run of pages without a usable response: ``(*LISTING, first_missing, last_missing)``.
 
     A listing without a page count misses everything from page 1, and ``last_missing`` is null.
-    Gaps are found within blocks of pages and then between them, so no task holds a whole listing.
     """
-    loaded = numbered_pages(parsed).selectExpr(
-        *LISTING, "last_page", "page_no", f"page_no DIV {_BLOCK_PAGES} AS block"
-    )
-    in_block = Window.partitionBy(*LISTING, "block").orderBy("page_no")
-    within = loaded.select(
-        *LISTING, "page_no", (F.lead("page_no").over(in_block) - 1).alias("last_missing")
-    )
-    blocks = loaded.groupBy(*LISTING, "last_page", "block").agg(
-        F.min("page_no").alias("lowest"), F.max("page_no").alias("page_no")
-    )
-    next_block = F.lead("lowest").over(Window.partitionBy(*LISTING).orderBy("block"))
-    between = blocks.select(
-        *LISTING, "page_no", F.coalesce(next_block - 1, "last_page").alias("last_missing")
-    )
-    gaps = within.union(between).where("last_missing > page_no")
-    uncounted = parsed.select(*LISTING).distinct().join(page_counts(parsed), LISTING, "anti")
-    return gaps.selectExpr(*LISTING, "page_no + 1 AS first_missing", "last_missing").union(
-        uncounted.selectExpr(*LISTING, "1", "NULL")
-    )
+    return _page_blocks(parsed).select(*LISTING, F.inline("gaps"))
 
 
 def paging_report(parsed: DataFrame) -> DataFrame:
     """One row per listing: its failed requests, loaded pages and records, and its first gap."""
-    requests = parsed.groupBy(*LISTING).agg(
-        F.count("*").alias("n_responses"), F.count("problem").alias("n_failed")
-    )
-    loaded = (
-        numbered_pages(parsed)
-        .groupBy(*LISTING)
-        .agg(F.count("*").alias("pages_loaded"), F.sum("n_records").alias("n_records"))
-    )
-    gaps = missing_pages(parsed).groupBy(*LISTING).agg(F.min("first_missing").alias("first_gap"))
+    n_responses, n_failed, n_records = (F.sum(name).alias(name) for name in _TOTALS)
     return (
-        requests.join(page_counts(parsed), LISTING, "left")
-        .join(loaded, LISTING, "left")
-        .join(gaps, LISTING, "left")
-        .selectExpr(
-            *requests.columns,
-            "last_page AS max_page",
-            "coalesce(pages_loaded, 0) AS pages_loaded",
-            "coalesce(n_records, 0) AS n_records",
-            "first_gap AS first_missing_page",
-            "first_gap IS NULL AS is_complete",
+        _page_blocks(parsed)
+        .groupBy(*LISTING)
+        .agg(
+            n_responses,
+            n_failed,
+            F.expr("max(last_page) AS max_page"),
+            F.expr("sum(size(loaded)) AS pages_loaded"),
+            n_records,
+            F.expr("min(get(gaps, 0).first_missing) AS first_missing_page"),
         )
+        .withColumn("is_complete", F.isnull("first_missing_page"))
     )

@@ -8,6 +8,8 @@ A table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -16,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidetable.filesystem import exists, join_path, list_names, touch
-from tidetable.operators.joins import fits_broadcast, lookup_join
+from tidetable.operators.joins import lookup_join
+from tidetable.session import fits_broadcast
 from tidetable.sources.csv_files import read_exported_csv, write_csv
 
+log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 
 
@@ -35,9 +40,9 @@ class Version(NamedTuple):
         return f"{self.number:010d}-{self.kind}-{self.batches}-{self.token}"
 
     @classmethod
-    def named(cls, name: str) -> Version:
-        number, kind, batches, token = name.split("-")
-        return cls(int(number), kind, int(batches), token)
+    def named(cls, name: str) -> Version | None:
+        parts = re.fullmatch(r"(\d{10})-(full|changes)-(\d+)-(\w+)", name)
+        return cls(int(parts[1]), parts[2], int(parts[3]), parts[4]) if parts else None
 
 
 class SavedTable:
@@ -79,15 +84,16 @@ class SavedTable:
         live = self._live_versions()
         if not live:
             return []
-        oldest_needed = f"{live[0].number:010d}"
-        names = list_names(self.spark, self.path)
-        return [join_path(self.path, n) for n in names if n[0].isdigit() and n < oldest_needed]
+        stored = self._versions_in(self.path)
+        return [self._folder(version) for version in stored if version.number < live[0].number]
+
+    def _versions_in(self, folder: str) -> list[Version]:
+        return [version for name in list_names(self.spark, folder) if (version := Version.named(name))]
 
     def _live_versions(self) -> list[Version]:
         """The last full version and the changes after it."""
         live: list[Version] = []
-        for name in list_names(self.spark, join_path(self.path, _COMMITS)):
-            version = Version.named(name)
+        for version in self._versions_in(join_path(self.path, _COMMITS)):
             live = [version] if version.kind == "full" else [*live, version]
         return live
 
@@ -100,6 +106,7 @@ class SavedTable:
         self._write(df, self._folder(version))
         touch(self.spark, join_path(self.path, _COMMITS, version.name))
         self.schema = df.schema
+        log.info("Saved %s", self._folder(version))
 
     def _write(self, df: DataFrame, folder: str) -> None:
         df.write.parquet(folder)
@@ -123,7 +130,8 @@ class KeyedTable(SavedTable):
     """A saved table with one row per key, into which new rows are merged.
 
     ``merge`` holds the aggregates that reduce several rows of a key to one, such as the newest
-    value or a sum. They must give the same result in any order and grouping.
+    value or a sum. They must give the same result in any order and grouping. ``overwrite`` takes
+    rows that are already merged.
 
     An upsert writes only its own rows, and reading merges them with the keys they touch. After
     ``max_changes`` upserts the table is written whole again, which keeps reading cheap.
@@ -142,9 +150,6 @@ class KeyedTable(SavedTable):
         self.merge = list(merge)
         self.max_changes = max_changes
 
-    def overwrite(self, df: DataFrame) -> None:
-        super().overwrite(self._merged(df))
-
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``rows`` into the table. A stream's ``batch_id`` is applied at most once."""
         live = self._live_versions()
@@ -170,8 +175,9 @@ class KeyedTable(SavedTable):
         if not fits_broadcast(touched):
             return self._merged(base.unionByName(changes))
         # Few keys have changed, so the rest of the table is passed on without a shuffle.
-        merged = self._merged(lookup_join(base, touched, self.keys, "semi", True).union(changes))
-        return lookup_join(base, touched, self.keys, "anti", True).unionByName(merged)
+        changed = lookup_join(base, touched, self.keys, "semi", match_nulls=True)
+        unchanged = lookup_join(base, touched, self.keys, "anti", match_nulls=True)
+        return unchanged.unionByName(self._merged(changed.unionByName(changes)))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.merge)

@@ -17,7 +17,7 @@ from tidetable.sources.catalog import load_table, stream_table
 from tidetable.sources.output import JobOutput
 from tidetable.sources.pages import unusable_responses
 from tidetable.sources.saved import KeyedTable
-from tidetable.streaming.runner import run_batches
+from tidetable.streaming.runner import stream_into
 
 
 def stream_daily_temperature(
@@ -31,24 +31,23 @@ def stream_daily_temperature(
 
     The table ``daily_temperature`` holds sums and counts, so a late reading corrects the mean.
     """
-    output = JobOutput(spark, output_dir)
     merge = [
         F.sum("n_readings").alias("n_readings"),
         F.sum("temp_sum").alias("temp_sum"),
         F.min("temp_min").alias("temp_min"),
         F.max("temp_max").alias("temp_max"),
     ]
-    days = KeyedTable(spark, output.path("daily_temperature"), ["station_id", "obs_day"], merge)
-    readings = (
-        stream_table(spark, data_dir, "temperatures", files_per_batch)
-        .where("read_at IS NOT NULL AND temperature IS NOT NULL")
-        .selectExpr(
+    path = JobOutput(spark, output_dir).path("daily_temperature")
+    days = KeyedTable(spark, path, ["station_id", "obs_day"], merge)
+
+    def as_days(readings: DataFrame) -> DataFrame:
+        return readings.where("read_at IS NOT NULL AND temperature IS NOT NULL").selectExpr(
             *("station_id", "date(read_at) AS obs_day", "1L AS n_readings"),
             *[f"temperature AS temp_{figure}" for figure in ("sum", "min", "max")],
         )
-    )
-    run_batches(readings, days.upsert, output.path("daily_temperature_progress"), every)
-    return days.read().selectExpr(
+
+    readings = stream_table(spark, data_dir, "temperatures", files_per_batch)
+    return stream_into(days, readings, as_days, every).selectExpr(
         *("station_id", "obs_day", "n_readings", "temp_min"),
         *("temp_sum / n_readings AS temp_mean", "temp_max", "temp_max - temp_min AS temp_diff"),
     )
@@ -62,22 +61,18 @@ def stream_monthly_revenue(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each store's monthly sales and revenue up to date in the table ``monthly_revenue``."""
-    output = JobOutput(spark, output_dir)
     figures = {"n_sales": ("sale_id", "size"), "revenue": ("sales_total", "sum")}
     merge = [F.sum(name).alias(name) for name in figures]
-    months = KeyedTable(spark, output.path("monthly_revenue"), ["store", "month_end"], merge)
+    path = JobOutput(spark, output_dir).path("monthly_revenue")
+    months = KeyedTable(spark, path, ["store", "month_end"], merge)
 
-    def add_sales(sales: DataFrame, batch_id: int) -> None:
+    def as_months(sales: DataFrame) -> DataFrame:
         items = load_table(sales.sparkSession, data_dir, "store_items")
-        priced = with_sales_total(with_sale_day(sales), items)
-        months.upsert(
-            resample(priced, "sale_day", "month", figures, ["store"], "month_end", fill_gaps=False),
-            batch_id,
-        )
+        sales = with_sales_total(with_sale_day(sales.where("store IS NOT NULL")), items)
+        return resample(sales, "sale_day", "month", figures, ["store"], "month_end", fill_gaps=False)
 
-    sales = stream_table(spark, data_dir, "store_sales", files_per_batch).where("store IS NOT NULL")
-    run_batches(sales, add_sales, output.path("monthly_revenue_progress"), every)
-    return months.read()
+    sales = stream_table(spark, data_dir, "store_sales", files_per_batch)
+    return stream_into(months, sales, as_months, every)
 
 
 def stream_sales_pages(
@@ -94,15 +89,16 @@ def stream_sales_pages(
     """
     output = JobOutput(spark, output_dir)
     sales = KeyedTable(spark, output.path("latest_sales"), ["sale_id"], newest_sale())
-    details = [F.max(name).alias(name) for name in ("feed_id", "url_path", "http_status", "problem")]
-    failures = KeyedTable(spark, output.path("unusable_responses"), ["response_id"], details)
+    details = ["feed_id", "url_path", "http_status", "problem"]
+    unchanged = [F.max(name).alias(name) for name in details]
+    failures = KeyedTable(spark, output.path("unusable_responses"), ["response_id"], unchanged)
 
-    def add_pages(responses: DataFrame, batch_id: int) -> None:
+    def as_sales(responses: DataFrame) -> DataFrame:
         parsed = parse_listings(responses, "sales")
-        failures.upsert(unusable_responses(parsed).drop("resource_name", "page_no"), batch_id)
-        sales.upsert(fetched_sales(parsed).where("sale_id IS NOT NULL"), batch_id)
+        # A repeated batch reports the same responses again, which their key absorbs.
+        failures.upsert(unusable_responses(parsed).select("response_id", *details))
+        return fetched_sales(parsed).where("sale_id IS NOT NULL")
 
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    pages = responses.where("resource_name = 'sales'")
-    run_batches(pages, add_pages, output.path("latest_sales_progress"), every)
-    return sales.read().select("sale_id", *SALE_DETAILS, "response_id")
+    latest = stream_into(sales, responses.where("resource_name = 'sales'"), as_sales, every)
+    return latest.select("sale_id", *SALE_DETAILS, "response_id")

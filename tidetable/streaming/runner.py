@@ -1,7 +1,7 @@
 """Running a stream into a keyed table.
 
 The running figures live in the saved table, not in Spark's state store. So no watermark has to
-drop late rows to bound the state, and each micro-batch costs work in proportion to its own size.
+drop late rows to bound the state, and a micro-batch writes only the keys that it touches.
 """
 
 from __future__ import annotations
@@ -10,24 +10,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tidetable.filesystem import join_path
+from tidetable.scratch import literal_table
+from tidetable.sources.saved import KeyedTable
 
-def run_batches(
+
+def stream_into(
+    table: KeyedTable,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    progress_dir: str,
+    changes: Callable[[DataFrame], DataFrame],
     every: str | None = None,
-) -> None:
-    """Call ``apply_batch(rows, batch_id)`` for each micro-batch, resuming from ``progress_dir``.
+) -> DataFrame:
+    """Upsert ``changes(rows)`` of each micro-batch into ``table``, and return the table's rows.
 
     By default this takes in all that has arrived and returns; with an interval such as '1 minute'
-    in ``every`` it runs until it is stopped. After a failure Spark repeats the unfinished batch
-    with the same rows and id, which ``KeyedTable.upsert`` recognises. Keep ``progress_dir`` for as
-    long as the tables: batch ids mean nothing without it.
+    in ``every`` it runs until it is stopped. The stream's progress is kept in the table's folder.
+    After a failure Spark repeats the unfinished batch under the same id, and the table applies
+    each id once, so no row is lost or doubled.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", progress_dir)
+        stream.writeStream.foreachBatch(lambda rows, number: table.upsert(changes(rows), number))
+        .option("checkpointLocation", join_path(table.path, "_progress"))
         .trigger(**trigger)
         .start()
     )
@@ -35,3 +39,6 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.is_saved():
+        table.upsert(changes(literal_table(table.spark, [], stream.schema)))
+    return table.read()
