@@ -102,6 +102,16 @@ def test_quoted_fields_may_hold_anything(spark, rows, crlf):
     assert tuples(records) == [("f", b or None, a or None) for a, b in rows]
 
 
+def test_a_large_file_is_parsed_by_many_tasks(spark):
+    lines = [f'{number},"{"x" * 90}\n"' for number in range(1, 12_001)]
+    text = "\n".join(["n,note", *lines, "last"])
+    files = literal_table(spark, [("f", text)], "file_name string, file_text string")
+    records = csv_records(files, schema_of(n=ID), audit=True)
+    rows = tuples(records.selectExpr("n", "defect.record_no", "spark_partition_id()"))
+    assert_rows([row[:2] for row in rows], [*[(n, None) for n in range(1, 12_001)], (None, 12_001)])
+    assert len({row[2] for row in rows}) > 1
+
+
 @given(st.lists(st.tuples(*[st.none() | tricky_text] * 2, st.none() | st.floats()), min_size=30))
 def test_an_export_reads_back_exactly(spark, tmp_path, rows):
     rows = [(*row, at("2020-02-29 01:02:03.000004")) for row in rows]

@@ -24,6 +24,12 @@ def missing_sql(field: StructField) -> str:
     return f"({name} IS NULL OR isnan({name}))" if can_hold_nan(field) else f"({name} IS NULL)"
 
 
+def present_sql(field: StructField) -> str:
+    """A SQL condition that is true where the field is neither null nor NaN."""
+    name = quoted(field.name)
+    return f"({f'nanvl({name}, NULL)' if can_hold_nan(field) else name} IS NOT NULL)"
+
+
 def finite_sql(name: str) -> str:
     """SQL for the column as a double, null where it is NaN or infinite."""
     value = f"double({quoted(name)})"

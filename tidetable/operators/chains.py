@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.operators.joins import lookup_join
 from tidetable.scratch import materialize
 
 # A group with at most this many links is walked inside one task.
-WALK_LINKS = 2_000
+WALK_LINKS = 100_000
 
 
 def follow_links(links: DataFrame, by: Sequence[str], walk_links: int = WALK_LINKS) -> DataFrame:
@@ -20,8 +20,8 @@ def follow_links(links: DataFrame, by: Sequence[str], walk_links: int = WALK_LIN
     ``links`` has one row ``(*by, node, next, is_start)`` per node, and at most one start in each
     group. A chain ends where ``next`` is null, is no node of the group or was visited before.
 
-    Small groups are walked directly, in one shuffle. Larger ones never meet in one task: they are
-    resolved by pointer doubling, in a number of steps logarithmic in the length of the chain.
+    Small groups are walked inside a task, after one shuffle. Larger ones never meet in one task:
+    they are resolved by joins, whose number is logarithmic in the length of the chain.
     """
     large = links.groupBy(*by).count().where(F.col("count") > walk_links).select(*by)
     if large.isEmpty():
@@ -32,27 +32,26 @@ def follow_links(links: DataFrame, by: Sequence[str], walk_links: int = WALK_LIN
 
 
 def _walk(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Nodes are known by their place in the group's list, and place 0 is nowhere.
+    """Pointer doubling on one array per group. Nodes are numbered from 1, and 0 is nowhere."""
+    numbered = links.withColumn("number", F.row_number().over(Window.partitionBy(*by).orderBy("node")))
+    # Each link is listed under both its ends, so that it meets the node that it leads to.
+    ends = numbered.selectExpr("*", "stack(2, node, true, next, false) AS (name, is_own)")
+    target = F.expr("max(if(is_own, number, 0))").over(Window.partitionBy(*by, "name"))
+    rows = ends.withColumn("target", target).where("NOT is_own")
     path = """aggregate(
-        successors,
-        named_struct('path', CAST(array() AS array<int>), 'at', start),
-        (walk, unused) -> if(
-            walk.at = 0 OR array_contains(walk.path, walk.at),
-            walk,
-            named_struct('path', concat(walk.path, array(walk.at)), 'at', successors[walk.at - 1])
-        )
-    ).path"""
+        sequence(0, int(log2(size(nodes)))),
+        named_struct('path', array(start), 'jump', concat(array(0), nodes.target)),
+        (known, unused) -> named_struct(
+            'path', concat(known.path, transform(known.path, at -> known.jump[at])),
+            'jump', transform(known.jump, at -> known.jump[at])),
+        known -> transform(array_remove(array_distinct(known.path), 0), at -> nodes[at - 1].node))"""
     return (
-        links.groupBy(*by)
-        .agg(F.collect_list(F.struct("node", "next", "is_start")).alias("links"))
-        .selectExpr(*by, "links.node AS nodes", "links.next AS targets", "links.is_start AS starts")
-        .selectExpr(
-            *by,
-            "nodes",
-            "int(array_position(starts, true)) AS start",
-            "transform(targets, t -> int(coalesce(array_position(nodes, t), 0))) AS successors",
+        rows.groupBy(*by)
+        .agg(
+            F.expr("sort_array(collect_list(struct(number, node, target))) AS nodes"),
+            F.expr("max(if(is_start, number, 0)) AS start"),
         )
-        .selectExpr(*by, f"posexplode(transform({path}, at -> nodes[at - 1])) AS (place, node)")
+        .selectExpr(*by, f"posexplode({path}) AS (place, node)")
         .selectExpr(*by, "node", "place + 1L AS hop")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.binning import cut
-from tidetable.functions.missing import finite
+from tidetable.functions.missing import finite, present_sql
 from tidetable.functions.names import quoted
 from tidetable.operators.columns import nan_to_null, require_columns
 from tidetable.operators.quantiles import quantile_values
@@ -45,12 +45,11 @@ def _drop_sparse(
     to_count: Callable[[float], int],
 ) -> DataFrame:
     """The result's columns depend on the data, so this counts all of them at once, eagerly."""
-    df = nan_to_null(require_columns(df, keys))
-    judged = [name for name in df.columns if name not in keys]
-    n_rows, *filled = df.selectExpr("count(*)", *[f"count({quoted(n)})" for n in judged]).first()
-    kept = [name for name, n in zip(judged, filled) if n >= to_count(column_share * n_rows)]
-    dense = df.drop(*[name for name in judged if name not in kept])
-    n_values = " + ".join(["0", *[f"int({quoted(name)} IS NOT NULL)" for name in kept]])
+    judged = [field for field in require_columns(df, keys).schema if field.name not in keys]
+    n_rows, *filled = df.selectExpr("count(*)", *[f"count_if{present_sql(f)}" for f in judged]).first()
+    kept = [field for field, n in zip(judged, filled) if n >= to_count(column_share * n_rows)]
+    dense = df.drop(*[field.name for field in judged if field not in kept])
+    n_values = " + ".join(["0", *[f"double{present_sql(field)}" for field in kept]])
     # The optimizer restates a deterministic filter for every subset of the derived columns in it,
     # which takes forever on a wide table. Mentioning the partition id exempts this one.
     return dense.where(f"{n_values} >= {to_count(row_share * len(kept))} + 0 * spark_partition_id()")
@@ -58,8 +57,8 @@ def _drop_sparse(
 
 def drop_incomplete_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop the rows that miss a value in any column but the ignored ones."""
-    present = [f"{quoted(name)} IS NOT NULL" for name in df.columns if name not in ignore]
-    return nan_to_null(df).where(" AND ".join(present) or "true")
+    present = [present_sql(field) for field in df.schema if field.name not in ignore]
+    return df.where(" AND ".join(present) or "true")
 
 
 def fill_with_zero(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

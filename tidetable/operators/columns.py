@@ -48,11 +48,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into null in every floating-point column."""
-    floats = [field.name for field in df.schema if can_hold_nan(field)]
+def nan_to_null(df: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Turn NaN into null in the named or, by default, in all columns."""
+    floats = filter(can_hold_nan, df.schema if names is None else [df.schema[n] for n in names])
     return replace_columns(
-        df, {name: f"if(isnan({quoted(name)}), NULL, {quoted(name)})" for name in floats}
+        df, {f.name: f"nanvl({quoted(f.name)}, {f.dataType.simpleString()}(NULL))" for f in floats}
     )
 
 

@@ -15,8 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.missing import finite, finite_sql
+from tidetable.functions.missing import finite
 from tidetable.functions.probability import explained_variance_p
+from tidetable.operators.cleaning import drop_incomplete_rows
+from tidetable.operators.columns import finite_only, select_columns
 from tidetable.operators.correlation import PERFECT_WITHIN
 from tidetable.scratch import literal_table
 
@@ -78,17 +80,22 @@ class Moments:
         """Aggregate the rows in which the target and all features are finite."""
         names = [*features, target]
         slots = [f"v{place}" for place in range(len(names))]
-        upper = np.triu_indices(len(names))
-        rows = df.selectExpr(*[f"{finite_sql(n)} AS {slot}" for n, slot in zip(names, slots)])
-        n_rows, *arrays = rows.where(" AND ".join(f"{s} IS NOT NULL" for s in slots)).selectExpr(
-            "count(*)",
-            f"array({', '.join(f'avg({slot})' for slot in slots)})",
-            f"array({', '.join(f'max({slot}) - min({slot})' for slot in slots)})",
-            f"array({', '.join(f'covar_pop(v{a}, v{b})' for a, b in zip(*upper))})",
-        ).first()
-        mean, span, triangle = (np.nan_to_num(np.array(array, dtype=float)) for array in arrays)
-        covariance = np.zeros((len(names), len(names)))
-        covariance[upper] = covariance.T[upper] = triangle
+        complete = drop_incomplete_rows(select_columns(finite_only(df, names), names).toDF(*slots))
+        # One group per row of the matrix keeps the generated code linear in the number of columns.
+        matrix_rows = (
+            complete.select("*", F.posexplode(F.array(*slots)).alias("place", "value"))
+            .groupBy("place")
+            .agg(
+                F.expr("count(*)"),
+                F.expr("avg(value)"),
+                F.expr("max(value) - min(value)"),
+                *[F.covar_pop("value", slot) for slot in slots],
+            )
+        )
+        n_rows, figures = 0, np.zeros((len(names), len(names) + 2))
+        for place, n_rows, *values in matrix_rows.collect():
+            figures[place] = values
+        mean, span, covariance = figures[:, 0], figures[:, 1], figures[:, 2:]
         # Rounding can leave a constant column a tiny variance.
         covariance *= np.outer(span > 0, span > 0)
         return cls(list(features), n_rows, mean, span, covariance)

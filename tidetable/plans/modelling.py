@@ -10,8 +10,8 @@ from tidetable.operators.scaling import MinMaxScale
 from tidetable.operators.splitting import assign_splits, separate_splits, stable_split_name
 from tidetable.plans.properties import assemble_properties, load_transactions
 from tidetable.plans.property_cleaning import modelling_table
-from tidetable.scratch import literal_table
-from tidetable.sources.catalog import load_table, measure_columns
+from tidetable.scratch import literal_table, materialize
+from tidetable.sources.catalog import load_table, measure_columns, read_table
 from tidetable.sources.output import JobOutput
 
 SEED = 3210
@@ -68,7 +68,7 @@ def min_max_scale(
     Saves the fit as ``scale``, from which ``MinMaxScale.from_table`` restores it.
     """
     columns = measure_columns("properties_2017")
-    properties = load_table(spark, data_dir, "properties_2017").select(
+    properties = read_table(spark, data_dir, "properties_2017").select(
         "parcelid", stable_split_name("parcelid", seed).alias("split_name"), *columns
     )
     scale = MinMaxScale.fit(properties.where("split_name = 'train'"), columns)
@@ -124,7 +124,7 @@ def logerror_model(
     """
     keys = ["parcelid", "logerror"]
     homes = modelling_table(assemble_properties(spark, data_dir, output_dir))
-    homes = assign_splits(homes.select(*keys, *MODEL_CANDIDATES), keys, seed)
+    homes = assign_splits(materialize(homes.select(*keys, *MODEL_CANDIDATES)), keys, seed)
     scale = MinMaxScale.fit(homes.where("split_name = 'train'"), MODEL_CANDIDATES)
     # A candidate that cleaning found too sparse is null throughout, and so becomes a constant.
     scaled = scale.transform(homes).na.fill(0, list(MODEL_CANDIDATES))

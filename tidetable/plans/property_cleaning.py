@@ -15,7 +15,7 @@ from tidetable.operators import cleaning
 from tidetable.operators.cleaning import QuantileBins
 from tidetable.operators.columns import cast_columns, nan_to_null, pad_to_schema, split_by_type
 from tidetable.plans.properties import CITY_OF_LA, STUDY_YEAR, assemble_properties, county
-from tidetable.sources.catalog import load_table
+from tidetable.sources.catalog import load_table, read_table
 from tidetable.sources.output import JobOutput
 
 
@@ -36,7 +36,8 @@ class HomeRules:
         A column that ``prune`` finds too sparse stays in the result as all null, so the schema
         never depends on the data. It is not filled, and it makes no row incomplete.
         """
-        homes = nan_to_null(assembled).where(
+        tested = ["bedroomcnt", "bathroomcnt", "unitcnt", "calculatedfinishedsquarefeet"]
+        homes = nan_to_null(assembled, tested).where(
             F.col("propertylandusetypeid").isin(*self.land_uses)
             & F.expr("bedroomcnt > 0 AND bathroomcnt > 0 AND coalesce(unitcnt, 1) <= 1")
             & (F.col("calculatedfinishedsquarefeet") > self.area_above)
@@ -209,7 +210,7 @@ def clean_properties_full(
 
 def property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive age, acreage, value ratios, five binned features and a city flag for each property."""
-    return with_features(load_table(spark, data_dir, "properties_2017")).select(
+    return with_features(read_table(spark, data_dir, "properties_2017")).select(
         *("parcelid", "age", "age_bin", "acres", "acres_bin", "sqft_bin"),
         *("structure_dollar_per_sqft", "structure_dollar_sqft_bin"),
         *("land_dollar_per_sqft", "lot_dollar_sqft_bin", "bath_bed_ratio", "cola"),
@@ -219,8 +220,8 @@ def property_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pruned_roll(
     spark: SparkSession, data_dir: str, output_dir: str | None, rules: HomeRules
 ) -> DataFrame:
-    properties = load_table(spark, data_dir, "properties_2017")
-    dense = rules.prune(properties)
+    properties = read_table(spark, data_dir, "properties_2017")
+    dense = nan_to_null(rules.prune(properties))
     JobOutput(spark, output_dir).save(dense_properties=dense)
     return pad_to_schema(dense, properties.schema)
 

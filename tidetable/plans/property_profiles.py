@@ -10,14 +10,14 @@ from tidetable.operators.histograms import finite_points, histogram, pair_grid
 from tidetable.operators.ordering import sample_rows
 from tidetable.operators.ranks import with_average_rank
 from tidetable.plans.properties import COUNTIES, OTHER_COUNTY, county
-from tidetable.sources.catalog import load_table, measure_columns
+from tidetable.sources.catalog import measure_columns, read_table
 from tidetable.sources.output import JobOutput
 
 AREA, LOT, VALUE = "calculatedfinishedsquarefeet", "lotsizesquarefeet", "taxvaluedollarcnt"
 
 
 def _roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "properties_2017")
+    return read_table(spark, data_dir, "properties_2017")
 
 
 def property_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.dates import day_name, parse_http_date, parse_http_time, utc_instant
 from tidetable.functions.numeric import total
-from tidetable.operators.columns import nan_to_null, require_columns
+from tidetable.operators.columns import require_columns
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.ordering import mark_best, sort_rows
 from tidetable.operators.resample import resample
@@ -21,6 +21,7 @@ from tidetable.sources.catalog import check_table, load_table
 from tidetable.sources.output import JobOutput
 
 _TABLES = ("store_sales", "store_items", "stores")
+_SALES_TOTAL = "nanvl(sale_amount * item_price, NULL)"
 
 # The columns of a prepared sale between its date and its derived fields, in order.
 PREPARED_COLUMNS = (
@@ -62,7 +63,7 @@ def with_sales_total(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``item_price``, and ``sales_total`` as ``sale_amount`` times that price."""
     prices = items.selectExpr("item_id AS item", "item_price")
     priced = lookup_join(sales, prices, ["item"])
-    return priced.withColumn("sales_total", F.expr("nanvl(sale_amount * item_price, NULL)"))
+    return priced.withColumn("sales_total", F.expr(_SALES_TOTAL))
 
 
 def with_sale_day(sales: DataFrame) -> DataFrame:
@@ -75,17 +76,17 @@ def unreadable_sale_dates(sales: DataFrame) -> DataFrame:
     return sales.where(parse_http_date("sale_date").isNull()).select("sale_id", "sale_date")
 
 
-def prepare_combined_sales(combined: DataFrame) -> DataFrame:
-    """Order the result of ``join_sales`` by time, and add month, weekday and sales total."""
-    require_columns(combined, ["sale_date", *PREPARED_COLUMNS], "The combined sales table")
-    prepared = combined.withColumn("_utc", parse_http_time("sale_date")).select(
+def sales_timeline(sales: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
+    """The combined sales in time order, with month, weekday and sales total."""
+    timed = require_columns(sales, ["sale_date"]).withColumn("_utc", parse_http_time("sale_date"))
+    combined = require_columns(join_sales(timed, items, stores), PREPARED_COLUMNS)
+    return sort_rows(combined.select("_utc", *PREPARED_COLUMNS), "_utc", "sale_id").select(
         utc_instant("_utc").alias("sale_date"),
         *PREPARED_COLUMNS,
         F.month("_utc").alias("month"),
         day_name("_utc").alias("day_of_week"),
-        F.expr("sale_amount * item_price AS sales_total"),
+        F.expr(f"{_SALES_TOTAL} AS sales_total"),
     )
-    return sort_rows(nan_to_null(prepared), "sale_date", "sale_id")
 
 
 def combine_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,7 +116,7 @@ def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
         check_table(spark, data_dir, name)
     sales, items, stores = load_retail(spark, data_dir)
     JobOutput(spark, output_dir).save(unreadable_dates=unreadable_sale_dates(sales))
-    return prepare_combined_sales(join_sales(sales, items, stores))
+    return sales_timeline(sales, items, stores)
 
 
 def _item_months(sales: DataFrame) -> DataFrame:
@@ -136,7 +137,9 @@ def monthly_sales_revenue(
     """
     sales = load_table(spark, data_dir, "store_sales")
     JobOutput(spark, output_dir).save(unreadable_dates=unreadable_sale_dates(sales))
-    priced = with_sales_total(_item_months(sales), load_table(spark, data_dir, "store_items"))
+    items = load_table(spark, data_dir, "store_items")
+    priced = _item_months(sales).join(items, F.expr("item = item_id"), "left")
+    priced = priced.withColumn("sales_total", F.expr(_SALES_TOTAL))
     figures = {"n_sales": ("n_sales", "sum"), "revenue": ("sales_total", "sum")}
     return resample(priced, "month_end", "month", figures, label="month_end")
 
@@ -187,5 +190,5 @@ def item_peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_id",
         "month_end AS peak_month",
         "sale_amount AS units",
-        "nanvl(sale_amount * item_price, NULL) AS revenue",
+        f"{_SALES_TOTAL} AS revenue",
     )

@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so very wide stages are better generated in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

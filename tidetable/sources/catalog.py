@@ -114,9 +114,14 @@ def measure_columns(name: str) -> list[str]:
     return [field.name for field in SCHEMAS[name] if field.dataType == NUMBER]
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as stored, with its declared schema, for operators that handle NaN anyway."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, and NaN as null."""
-    return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    return nan_to_null(read_table(spark, data_dir, name))
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:

@@ -1,7 +1,7 @@
 """Records from a table of whole CSV texts, ``(file_name, file_text)``.
 
 Spark's CSV reader aligns the files of a folder by position. Here each file is matched by its own
-header, inside the scan, so any mix of headers is read in one pass and without a shuffle.
+header as it is read, so the work does not grow with the number of different headers.
 
 A text may start with a byte order mark and end its lines with LF or CRLF. Quoted fields may hold
 commas, line breaks and doubled quotes. Empty lines are skipped.
@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from tidetable.functions.numeric import DECIMAL_NUMBER, WHOLE_NUMBER, parse_double
-from tidetable.session import spread_if_small
+from tidetable.session import shuffle_partitions, spread_if_small
 
 # Field texts that mean "no value". 'None' is not among them: it is a real label in some columns.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
+# The records of a larger file are parsed by many tasks, in batches.
+LARGE_FILE_BYTES = 2**20
+_BATCH_RECORDS = 2_000
+
 # A quote is special only at the start of a field. No repetition backtracks, so matching takes
 # linear time and no stack however long a field or a file is.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
@@ -28,38 +32,55 @@ _FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?![\n]|\r\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def _split(record: Column) -> Column:
-    """The record's fields, still quoted."""
-    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
-
-
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _split(record: Column) -> Column:
+    """The texts of the record's fields."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
+        F.split(record, ",")
+    )
+
+
 def typed_value(text: Column, kind: DataType, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """A field's text as ``kind``; null if it is a ``missing`` token or does not fit the type."""
     value = parse_double(text) if isinstance(kind, DoubleType) else text.try_cast(kind)
-    return F.when(~text.isin(*missing), value)
+    return F.when(~F.array_contains(F.lit(list(missing)).cast("array<string>"), text), value)
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """``(file_name, text, header)``: the text without byte order mark, and its column names."""
-    text = F.expr(r"if(startswith(file_text, '﻿'), substr(file_text, 2), file_text) AS text")
-    header = F.transform(_split(F.regexp_extract("text", _RECORD, 0)), _unquote)
-    return spread_if_small(files).select("file_name", text).withColumn("header", header)
+def _record_batches(files: DataFrame) -> DataFrame:
+    """``(file_name, header, skipped, records)``: runs of records, after ``skipped`` earlier ones.
 
+    An ordinary file is one run. A large one is cut into many, which are dealt out to all tasks.
+    """
+    text = F.expr(r"if(startswith(file_text, '\ufeff'), substr(file_text, 2), file_text)")
+    lines = F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines")
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+
+    def runs(chosen: DataFrame, length: str) -> DataFrame:
+        starts = f"sequence(0, greatest(size(lines) - 2, 0), greatest({length}, 1))"
+        run = f"struct(skipped AS skipped, slice(lines, skipped + 2, {length}) AS records)"
+        return (
+            chosen.select("file_name", lines)
+            .withColumn("header", F.get("lines", 0))
+            .selectExpr("file_name", "header", f"inline(transform({starts}, skipped -> {run}))")
+        )
 
-def _with_records(headed: DataFrame, *keep: str) -> DataFrame:
-    """``(file_name, *keep, record_no, record, fields)`` for every record after the header."""
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    return (
-        headed.select("file_name", *keep, records.alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("fields", _split(F.col("record")))
-    )
+    whole = runs(spread_if_small(files.where(~is_large)), "size(lines)")
+    pieces = runs(files.where(is_large), str(_BATCH_RECORDS))
+    pieces = pieces.repartition(shuffle_partitions(files.sparkSession), "file_name", "skipped")
+    return whole.union(pieces).withColumn("header", _split(F.col("header")))
+
+
+def _with_records(batches: DataFrame, *keep: str) -> DataFrame:
+    """``(file_name, *keep, record_no, record, fields)`` for every record."""
+    records = batches.select("file_name", *keep, "skipped", F.posexplode("records"))
+    return records.selectExpr(
+        "file_name", *keep, "skipped + pos + 1 AS record_no", "col AS record"
+    ).withColumn("fields", _split(F.col("record")))
 
 
 def csv_records(files: DataFrame, schema: StructType, audit: bool = False) -> DataFrame:
@@ -72,12 +93,12 @@ def csv_records(files: DataFrame, schema: StructType, audit: bool = False) -> Da
     header's or a value does not fit, it holds the record, its number and what is wrong with it.
     """
     places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
-    headed = _with_header(files).withColumns(
+    headed = _record_batches(files).withColumns(
         {"places": places.cast("array<int>"), "expected_fields": F.size("header")}
     )
     texts = {f"text_{place}": field for place, field in enumerate(schema)}
     records = _with_records(headed, "places", "expected_fields").withColumns(
-        {text: _unquote(F.expr(f"get(fields, places[{i}])")) for i, text in enumerate(texts)}
+        {text: F.expr(f"get(fields, places[{i}])") for i, text in enumerate(texts)}
     )
     values = {text: typed_value(F.col(text), field.dataType) for text, field in texts.items()}
     columns = [value.alias(texts[text].name) for text, value in values.items()]
@@ -119,10 +140,10 @@ def inferred_type(text: Column) -> Column:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """One row per header field of each file with records: its type and how often it is filled."""
-    records = _with_records(_with_header(files), "header")
+    records = _with_records(_record_batches(files), "header")
     cells = records.select(
         "file_name", "fields", F.posexplode("header").alias("place", "column_name")
-    ).withColumn("text", _unquote(F.expr("get(fields, place)")))
+    ).withColumn("text", F.get("fields", "place"))
     text = F.col("text")
     return cells.groupBy("file_name", F.expr("place + 1 AS column_no"), "column_name").agg(
         inferred_type(text).alias("data_type"),
