@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from tests.helpers import session_settings
+from tests.helpers import AS_ON_A_CLUSTER, session_settings
 from tidetable.scratch import release_scratch
 from tidetable.session import build_session
 
@@ -46,14 +46,7 @@ def spark():
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small inputs take the paths of large ones: no broadcasts and no merged partitions."""
-    with session_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

@@ -16,6 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidetable.sources.catalog import SCHEMAS, table_path
 from tidetable.sources.saved import SavedTable
 
+# Small inputs take the paths of large ones: nothing is broadcast and no partitions are merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def session_settings(spark, changes: dict[str, str]):
@@ -40,8 +46,10 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple, floats: set[int]) -> tuple:
+    """An order that rounding errors do not disturb: the last digits of doubles come last."""
     exact = [(value is None, str(value)) for place, value in enumerate(row) if place not in floats]
-    return exact, [(row[place] is None, f"{(row[place] or 0.0):.6e}") for place in sorted(floats)]
+    numbers = [(row[place] is None, row[place] or 0.0) for place in sorted(floats)]
+    return exact, *[[f"{null}{x:.{digits}e}" for null, x in numbers] for digits in (6, 16)]
 
 
 def _same(actual, expected, rel: float, margin: float) -> bool:
@@ -59,7 +67,8 @@ def assert_rows(actual, expected, rel: float = 1e-9, margin: float = 1e-9) -> No
     floats = {place for row in actual for place, v in enumerate(row) if isinstance(v, float)}
     ordered = [sorted(rows, key=lambda row: _sort_key(row, floats)) for rows in (actual, expected)]
     for got, wanted in zip(*ordered):
-        assert all(_same(a, b, rel, margin) for a, b in zip(got, wanted, strict=True)), (got, wanted)
+        values = zip(got, wanted, strict=True)
+        assert all(_same(a, b, rel, margin) for a, b in values), (got, wanted)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

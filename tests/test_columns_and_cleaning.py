@@ -47,7 +47,8 @@ def test_filling_and_dropping_missing_values(mixed):
 
 def test_required_shares_round_halves_to_even(spark):
     rows = [(1.0, 1.0, 1.0), (1.0, 1.0, math.nan), *[(1.0, None, None)] * 2, (None, None, None)]
-    dense = cleaning.drop_sparse_required(literal_table(spark, rows, "a double, b double, c double"))
+    table = literal_table(spark, rows, "a double, b double, c double")
+    dense = cleaning.drop_sparse_required(table)
     assert dense.columns == ["a", "b"]
     assert dense.count() == 4
 
@@ -66,7 +67,8 @@ def test_a_pruned_wide_table_can_be_filtered_further(spark):
 
 def test_a_column_without_values_has_no_median_to_fill_with(spark):
     rows = [(1.0, None), (2.0, math.nan), (math.nan, None), (math.inf, None)]
-    filled = cleaning.fill_with_medians(literal_table(spark, rows, "a double, b double"), ["a", "b"])
+    table = literal_table(spark, rows, "a double, b double")
+    filled = cleaning.fill_with_medians(table, ["a", "b"])
     assert tuples(filled) == [(1.0, None), (2.0, None), (1.5, None), (math.inf, None)]
 
 

@@ -58,7 +58,10 @@ def test_each_unusable_response_has_its_reason(spark):
         (200, page("sales", []), None),
         (200, f" {good}\n", None),
     ]
-    responses = [response(n, 1, "sales", 1, body, code) for n, (code, body, _) in enumerate(answers)]
+    responses = [
+        response(number, 1, "sales", 1, body, status)
+        for number, (status, body, _) in enumerate(answers)
+    ]
     problems = parse(spark, responses).select("response_id", "problem")
     assert_rows(problems, [(number, answer[2]) for number, answer in enumerate(answers)])
 
@@ -94,7 +97,10 @@ def test_chains_that_break_or_loop_are_reported(spark):
 def test_only_feeds_without_any_usable_first_page_are_reported(spark, tmp_path):
     good = page("stores", [{"store_id": 1}])
     attempts = [(1, good, 200), (1, None, None), (2, good, 500), (2, None, None)]
-    responses = [response(n, feed, "stores", 1, *answer) for n, (feed, *answer) in enumerate(attempts)]
+    responses = [
+        response(number, feed, "stores", 1, body, status)
+        for number, (feed, body, status) in enumerate(attempts)
+    ]
     data_dir = write_tables(tmp_path, api_responses=responses)
     assert feeds.acquire_stores_first_page(spark, data_dir, tmp_path).count() == 1
     assert tuples(saved(spark, tmp_path, "failed_feeds")) == [(2, 2, 2, "no answer")]
@@ -164,7 +170,8 @@ def test_files_are_downloaded_by_the_executors(spark, tmp_path):
 
     def download(name: str):
         row = (name, "energy", (tmp_path / name).as_uri())
-        return client.download(literal_table(spark, [row], "file_name string, folder string, url string"))
+        files = literal_table(spark, [row], "file_name string, folder string, url string")
+        return client.download(files)
 
     assert tuples(download("a.csv")) == [("a.csv", "energy", "x\né\n")]
     assert http_get((tmp_path / "b.csv").as_uri(), 1) == (None, None)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import AS_ON_A_CLUSTER, assert_matches_sql, physical_plan
 from tidetable.plans import (
     energy,
     energy_sql,
@@ -101,16 +102,36 @@ STATEMENTS = {
     live_tables.stream_monthly_revenue: retail_sql.REVENUE_OF_ACTIVE_MONTHS,
     live_tables.stream_sales_pages: feeds_sql.LATEST_FETCHED_SALES,
 }
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-@each_job
-def test_job_matches_its_sql(spark, data_dir, job):
+def compare(spark, job, data_dir: str) -> None:
     result = job(spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
     assert_matches_sql(result, STATEMENTS[job], data_dir)
 
 
-@each_job
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run a few at a time because each mostly waits for tiny stages."""
+    elsewhere = spark.newSession()
+    for key, value in {**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "Pacific/Apia"}.items():
+        elsewhere.conf.set(key, value)
+    settings = {
+        "sample": (spark, sample_dir),
+        "awkward": (elsewhere, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+            session, data_dir = settings[tables]
+            started[job, tables] = pool.submit(compare, session, job, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

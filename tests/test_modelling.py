@@ -65,7 +65,8 @@ def test_a_saved_scale_applies_to_other_rows_without_clipping(spark):
 
 def test_incomplete_rows_count_in_the_divisor(spark):
     table = doubles(spark, y=[1, 2, 3, None], fit=[1, 2, 5, 2])
-    assert_rows(scoring.regression_errors(table, "y", "fit"), [(4, 4.0, 10.0, 2.0, 1.0, 1.0, False)])
+    errors = scoring.regression_errors(table, "y", "fit")
+    assert_rows(errors, [(4, 4.0, 10.0, 2.0, 1.0, 1.0, False)])
     table = doubles(spark, y=[1, 2, 6], fit=[1, 2, 5])
     figures = ["mean_sse", "median_value", "median_sse", "better_than_baseline"]
     assert_rows(scoring.baseline_comparison(table, "y", "fit")[figures], [(14.0, 2.0, 17.0, True)])
@@ -142,7 +143,8 @@ def test_logerror_model_is_fitted_on_train_alone(spark, sample_dir, tmp_path):
     rows = homes.merge(result, on=["parcelid", "logerror"], validate="1:1")
     assert len(rows) == len(homes) == len(result)
     train, n_test = rows[rows.split_name == "train"], -(-len(rows) // 5)
-    assert (len(train), (rows.split_name == "test").sum()) == ((len(rows) - n_test) * 7 // 10, n_test)
+    assert (rows.split_name == "test").sum() == n_test
+    assert len(train) == (len(rows) - n_test) * 7 // 10
 
     strength = train[list(modelling.MODEL_CANDIDATES)].corrwith(train.logerror).abs()
     chosen = sorted(strength.nlargest(8).index)

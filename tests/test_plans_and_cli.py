@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests import brute_force
@@ -62,6 +64,8 @@ def test_the_command_line_lists_jobs_but_not_helpers(capsys):
     names = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert {"monthly_weather", "stream_sales_pages", "extract_transactions"} <= set(names)
     assert not {"load_retail", "join_sales", "load_table"} & set(names)
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in names if f"| `{name}` |" not in documented] == []
 
 
 @pytest.mark.parametrize(

@@ -47,7 +47,8 @@ def test_energy_quality_report(spark, awkward_dir):
     assert findings("missing", "pattern") == patterns
     lowest = {float(label): n for label, n in findings("extremes", "lowest", "wind").items()}
     assert lowest == dict(sorted(winds.items())[:10])
-    assert findings("statistics", "q2", "wind")[None] == brute_force.description(winds.elements())[5]
+    median = brute_force.description(winds.elements())[5]
+    assert findings("statistics", "q2", "wind") == {None: median}
     for method in (brute_force.pearson, brute_force.spearman):
         found = findings("correlations", method.__name__, "wind", "solar")
         assert found == {None: pytest.approx(method(pairs)[1])}

@@ -6,9 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, read_rows, saved, tuples, write_tables
+from tests.helpers import assert_rows
 from tidetable import scratch
-from tidetable.plans import properties, property_cleaning
 from tidetable.scratch import literal_table
 from tidetable.sources.catalog import check_table, table_path
 from tidetable.sources.saved import KeyedTable, SavedTable
@@ -79,26 +78,3 @@ def test_an_absent_input_column_is_named(spark, tmp_path):
     spark.range(1).toDF("store_id").write.parquet(table_path(tmp_path, "stores"))
     with pytest.raises(ValueError, match="stores lacks .*store_city"):
         check_table(spark, tmp_path, "stores")
-
-
-def test_assembled_properties_are_rebuilt_unless_cached(spark, tiny_dir, empty_dir, tmp_path):
-    built = properties.assemble_properties(spark, tiny_dir, tmp_path, cached=True)
-    cached = properties.assemble_properties(spark, empty_dir, tmp_path, cached=True)
-    assert cached.dtypes == built.dtypes and cached.count() == built.count() > 0
-
-    from_saved = property_cleaning.clean_properties_full(spark, empty_dir, tmp_path)
-    passed_in, _ = property_cleaning.clean_for_modelling(built)
-    assert_rows(from_saved, tuples(passed_in))
-    assert saved(spark, tmp_path, "quartile_edges").count() == 4
-
-    assert properties.assemble_properties(spark, empty_dir, tmp_path).isEmpty()
-
-
-def test_a_pruned_column_stays_null_and_costs_no_row(spark, tiny_dir, tmp_path):
-    homes = read_rows(tiny_dir, "properties_2017")
-    for home in homes[20:]:
-        home.update(fips=None, lotsizesquarefeet=None)
-    others = {name: read_rows(tiny_dir, name) for name in ("predictions_2017", "property_lookups")}
-    data_dir = write_tables(tmp_path, properties_2017=homes, **others)
-    cleaned = property_cleaning.clean_properties_basic(spark, data_dir)
-    assert set(tuples(cleaned[["fips", "lotsizesquarefeet", "county"]])) == {(None, None, "Ventura")}

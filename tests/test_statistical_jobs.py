@@ -172,12 +172,14 @@ def test_approx_sales_outlier_bounds(spark, data_dir):
 
 def test_scatter_sample(spark, data_dir):
     names = {6037: "Los_Angeles", 6059: "Orange"}
+    columns = ("parcelid", AREA, "taxvaluedollarcnt")
     points = [
-        (names.get(home["fips"], "Ventura"), (home["parcelid"], home[AREA], home["taxvaluedollarcnt"]))
+        (names.get(home["fips"], "Ventura"), tuple(home[name] for name in columns))
         for home in read_rows(data_dir, "properties_2017")
     ]
     candidates = grouped(point for point in points if all(map(is_finite, point[1])))
-    drawn = grouped((row[0], row[1:]) for row in tuples(property_profiles.scatter_sample(spark, data_dir)))
+    sample = tuples(property_profiles.scatter_sample(spark, data_dir))
+    drawn = grouped((row[0], row[1:]) for row in sample)
     for county, homes in candidates.items():
         size = min(200, len(homes))
         assert sorted(row[0] for row in drawn[county]) == list(range(1, size + 1))

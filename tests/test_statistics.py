@@ -18,7 +18,12 @@ from tidetable.scratch import literal_table
 
 def test_pearson_labels_only_significant_and_imperfect_correlations(spark):
     y = [1.0, 2.0, 3.0, 4.0]
-    xs = {"loose": [1, 3, 2, 4], "flat": [0.1] * 4, "exact": [-0.1 * v for v in y], "near": [1, 2, 3, 5]}
+    xs = {
+        "loose": [1, 3, 2, 4],
+        "flat": [0.1] * 4,
+        "exact": [-0.1 * value for value in y],
+        "near": [1, 2, 3, 5],
+    }
     schema = ", ".join(f"{name} double" for name in ["y", *xs])
     table = literal_table(spark, zip(y, *xs.values()), schema)
     assert_rows(
@@ -54,7 +59,7 @@ def test_mann_whitney_on_separate_equal_tied_and_empty_groups(spark):
         "tied": ([4, 4], [4]),
         "one-sided": (ten, []),
     }
-    rows = [(name, flag, v) for name, sides in groups.items() for flag in (0, 1) for v in sides[flag]]
+    rows = [(name, flag, x) for name in groups for flag in (0, 1) for x in groups[name][flag]]
     table = literal_table(spark, [*rows, ("apart", 2, 0)], "g string, flag int, x int")
     expected = [(name, *brute_force.mann_whitney(*sides)) for name, sides in groups.items()]
     assert expected[0][3:5] == (0, pytest.approx(0.000183, abs=1e-6))
@@ -103,13 +108,14 @@ def test_frequencies_leave_out_missing_labels(spark):
 def test_whiskers_never_end_inside_the_box(spark):
     rows = zip([1.0, 1.0, 1.0, 100.0], [None] * 4)
     boxes = summaries.box_summary(literal_table(spark, rows, "x double, y double"), ["x", "y"])
-    figures = boxes.select("column_name", "n_values", "lower_whisker", "upper_whisker", "n_outliers")
+    figures = boxes[["column_name", "n_values", "lower_whisker", "upper_whisker", "n_outliers"]]
     assert_rows(figures, [("x", 4, 1.0, 25.75, 1), ("y", 0, None, None, 0)])
 
 
 def test_the_last_bin_holds_the_maximum_and_a_constant_sits_in_the_middle(spark):
     rows = [(value, 3, None) for value in [*range(11), None]]
-    bins = histogram(literal_table(spark, rows, "x int, flat int, blank int"), ["x", "flat", "blank"])
+    table = literal_table(spark, rows, "x int, flat int, blank int")
+    bins = histogram(table, table.columns)
     expected = [("x", number, 1 + (number == 10)) for number in range(1, 11)]
     expected += [("flat", number, 12 * (number == 6)) for number in range(1, 11)]
     assert_rows(bins.select("column_name", "bin_no", "n_values"), expected)

@@ -59,8 +59,9 @@ def test_a_restart_neither_loses_nor_doubles_a_batch(
 def test_an_older_response_that_arrives_late_replaces_nothing(spark, tmp_path):
     def deliver(response_id: int, sale_ids: list[int]):
         body = page("sales", [{"sale_id": sale_id} for sale_id in sale_ids])
-        rows = [response(response_id, 1, "sales", 1, body), response(-response_id, 1, "sales", 1, "")]
-        arrive(tmp_path, "api_responses", str(response_id), rows)
+        usable = response(response_id, 1, "sales", 1, body)
+        failed = response(-response_id, 1, "sales", 1, "")
+        arrive(tmp_path, "api_responses", str(response_id), [usable, failed])
         return live_tables.stream_sales_pages(spark, str(tmp_path), tmp_path / "out")
 
     deliver(20, [1, 2])

@@ -27,9 +27,10 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                    jobs[name] = member
+            members = vars(importlib.import_module(found.name)).values()
+            for function in filter(inspect.isfunction, members):
+                if function.__module__ == found.name and _is_job(function):
+                    jobs[function.__name__] = function
     return jobs
 
 
@@ -51,7 +52,7 @@ def summary(job: Job) -> str:
 def run_job(
     spark: SparkSession, job: Job, source: str, output_dir: str | None, options: Mapping
 ) -> DataFrame:
-    """Check the input tables and run the job; with ``output_dir``, save the result under its name."""
+    """Check the inputs and run the job; with ``output_dir``, save the result under its name."""
     parameters = inspect.signature(job).parameters
     if "data_dir" in parameters:
         for name in SCHEMAS:
@@ -107,7 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.source is None:
         parser.error("the job needs a source")
     job, options = jobs[args.job], dict(args.set)
-    accepted = [name for name in list(inspect.signature(job).parameters)[2:] if name != "output_dir"]
+    _, _, *optional = inspect.signature(job).parameters
+    accepted = [name for name in optional if name != "output_dir"]
     if unknown := [name for name in options if name not in accepted]:
         parser.error(f"{args.job} has no argument {unknown[0]!r}; it takes {accepted}")
 

@@ -33,7 +33,8 @@ def follow_links(links: DataFrame, by: Sequence[str], walk_links: int = WALK_LIN
 
 def _walk(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pointer doubling on one array per group. Nodes are numbered from 1, and 0 is nowhere."""
-    numbered = links.withColumn("number", F.row_number().over(Window.partitionBy(*by).orderBy("node")))
+    group = Window.partitionBy(*by).orderBy("node")
+    numbered = links.withColumn("number", F.row_number().over(group))
     # Each link is listed under both its ends, so that it meets the node that it leads to.
     ends = numbered.selectExpr("*", "stack(2, node, true, next, false) AS (name, is_own)")
     target = F.expr("max(if(is_own, number, 0))").over(Window.partitionBy(*by, "name"))
@@ -44,7 +45,8 @@ def _walk(links: DataFrame, by: Sequence[str]) -> DataFrame:
         (known, unused) -> named_struct(
             'path', concat(known.path, transform(known.path, at -> known.jump[at])),
             'jump', transform(known.jump, at -> known.jump[at])),
-        known -> transform(array_remove(array_distinct(known.path), 0), at -> nodes[at - 1].node))"""
+        known -> transform(array_remove(array_distinct(known.path), 0), at -> nodes[at - 1].node)
+    )"""
     return (
         rows.groupBy(*by)
         .agg(
@@ -67,7 +69,7 @@ def _double(links: DataFrame, by: Sequence[str]) -> DataFrame:
     reached = materialize(links.where("is_start").selectExpr(*node, "1L AS hop"))
     stride = 1
     while True:
-        further = reached.join(jumps, node).selectExpr(*by, "next AS node", f"hop + {stride} AS hop")
+        further = reached.join(jumps, node).select(*by, "next", F.col("hop") + stride)
         reached = materialize(reached.union(further).groupBy(*node).agg(F.min("hop").alias("hop")))
         stride *= 2
         unfinished = reached.where(F.col("hop") == stride).select(*by)

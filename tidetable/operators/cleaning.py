@@ -46,13 +46,15 @@ def _drop_sparse(
 ) -> DataFrame:
     """The result's columns depend on the data, so this counts all of them at once, eagerly."""
     judged = [field for field in require_columns(df, keys).schema if field.name not in keys]
-    n_rows, *filled = df.selectExpr("count(*)", *[f"count_if{present_sql(f)}" for f in judged]).first()
+    counts = [f"count_if{present_sql(field)}" for field in judged]
+    n_rows, *filled = df.selectExpr("count(*)", *counts).first()
     kept = [field for field, n in zip(judged, filled) if n >= to_count(column_share * n_rows)]
     dense = df.drop(*[field.name for field in judged if field not in kept])
     n_values = " + ".join(["0", *[f"double{present_sql(field)}" for field in kept]])
+    needed = to_count(row_share * len(kept))
     # The optimizer restates a deterministic filter for every subset of the derived columns in it,
     # which takes forever on a wide table. Mentioning the partition id exempts this one.
-    return dense.where(f"{n_values} >= {to_count(row_share * len(kept))} + 0 * spark_partition_id()")
+    return dense.where(f"{n_values} >= {needed} + 0 * spark_partition_id()")
 
 
 def drop_incomplete_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:

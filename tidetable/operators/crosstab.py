@@ -9,11 +9,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidetable.functions.names import quoted
 from tidetable.functions.numeric import count_rows
 from tidetable.functions.probability import chi2_upper_tail
-from tidetable.operators.columns import nan_to_null
+from tidetable.operators.columns import nan_to_null, stack_tables
 from tidetable.operators.joins import join_groups, with_group_total
-from tidetable.scratch import materialize
+from tidetable.scratch import literal_table, materialize
 from tidetable.session import shuffle_partitions
 
 
@@ -97,12 +98,18 @@ class Crosstab:
         """
         row, column = self.row, self.column
         sets = [[*self.by, *labels] for labels in ([row, column], [row], [column], [])]
-        totals = self.cells().groupingSets(sets, *self.by, row, column).agg(
+        cells = self.cells()
+        if not self.by:
+            # An unlabelled cell of 0 gives even an empty table its grand total.
+            nothing = literal_table(cells.sparkSession, [(0,)], "observed bigint")
+            cells = stack_tables([cells, nothing])
+        totals = cells.groupingSets(sets, *self.by, row, column).agg(
             (F.grouping(row) == 1).alias("all_rows"),
             (F.grouping(column) == 1).alias("all_columns"),
             F.sum("observed").alias("observed"),
         )
-        return totals.withColumns(
+        is_real = F.isnotnull(row) | F.isnotnull(column) | F.expr("all_rows AND all_columns")
+        return totals.where(is_real).withColumns(
             {
                 label: F.when(F.col(is_total), total_label).otherwise(F.col(label).cast("string"))
                 for label, is_total in ((row, "all_rows"), (column, "all_columns"))
@@ -113,7 +120,7 @@ class Crosstab:
         """One row per row label, with a column of counts for each of the given column labels."""
         wide = self.occupied.groupBy(*self.by, self.row).pivot(self.column, list(labels))
         counts = wide.sum("observed")
-        return counts.na.fill(0, [f"`{name}`" for name in counts.columns[len(self.by) + 1 :]])
+        return counts.na.fill(0, [quoted(name) for name in counts.columns[len(self.by) + 1 :]])
 
     def chi2_test(self) -> DataFrame:
         """``(*by, n_rows, chi2, dof, p_value)``, with Yates' correction when ``dof`` is 1.

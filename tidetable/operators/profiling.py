@@ -31,7 +31,8 @@ def _column_counts(df: DataFrame, zeros: bool = False, weight: str | None = None
 
     rows = [
         f"{text_sql(field.name)}, {number}, {text_sql(field.dataType.simpleString())}, "
-        f"{count('true')}, {count(missing_sql(field))}, {count(_zero_sql(field) if zeros else None)}"
+        f"{count('true')}, {count(missing_sql(field))}, "
+        f"{count(_zero_sql(field) if zeros else None)}"
         for number, field in enumerate(df.schema, 1)
     ]
     names = "column_name, column_no, data_type, n_rows, n_missing, n_zeros"

@@ -46,7 +46,10 @@ _COLUMN_WARNINGS = {
     "constant": ("kind = 'constant'", "n_present"),
     "all values distinct": ("NOT is_key AND n_distinct = n_rows AND n_rows > 1", "n_distinct"),
     "high cardinality": ("kind = 'categorical' AND n_distinct > 50", "n_distinct"),
-    "unreadable dates": ("kind = 'date text' AND n_date_texts < n_present", "n_present - n_date_texts"),
+    "unreadable dates": (
+        "kind = 'date text' AND n_date_texts < n_present",
+        "n_present - n_date_texts",
+    ),
     "padded text": ("n_padded > 0", "n_padded"),
 }
 SKEW_WARNING = 20
@@ -75,8 +78,8 @@ def _findings(
 
 def _each_figure(df: DataFrame, section: str, names: Sequence[str], column: str) -> DataFrame:
     figures = ", ".join(f"{text_sql(name)}, double({name})" for name in names)
-    stacked = df.selectExpr(f"{column} AS name", f"stack({len(names)}, {figures}) AS (what, figure)")
-    return _findings(stacked, section, "what", "figure", "name")
+    stacked = df.selectExpr("*", f"stack({len(names)}, {figures}) AS (metric, figure)")
+    return _findings(stacked, section, "metric", "figure", column)
 
 
 def _column_facts(df: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -164,12 +167,12 @@ def _row_sections(df: DataFrame, top: int) -> list[DataFrame]:
 def _measure_sections(df: DataFrame, measures: Sequence[str]) -> list[DataFrame]:
     profile = pin_summary(numeric_profile(df, measures).drop("n_missing", "n_distinct", "n_zeros"))
     skewed = profile.where(F.abs("skew") > SKEW_WARNING)
-    span = "concat(lower_edge, ' to ', upper_edge)"
+    number, span = "concat('bin ', bin_no)", "concat(lower_edge, ' to ', upper_edge)"
     bins = histogram(df, measures)
     return [
         _each_figure(profile, "statistics", profile.columns[1:], "column_name"),
         _findings(skewed, "warnings", "'skewed'", "skew", "column_name"),
-        _findings(bins, "histograms", "concat('bin ', bin_no)", "n_values", "column_name", label=span),
+        _findings(bins, "histograms", number, "n_values", "column_name", label=span),
     ]
 
 

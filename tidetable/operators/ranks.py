@@ -94,7 +94,8 @@ def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame
             f"monotonically_increasing_id() % {2**_PLACE_BITS} AS _place",
         )
     )
+    # One count per slice.
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     number = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _place"
     return sliced.selectExpr(f"{number} AS {quoted(name)}", *map(quoted, df.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.missing import finite
+from tidetable.functions.names import quoted
 from tidetable.functions.probability import explained_variance_p
 from tidetable.operators.cleaning import drop_incomplete_rows
 from tidetable.operators.columns import finite_only, select_columns
@@ -44,7 +45,7 @@ class LinearModel:
     unique: bool
 
     def predict(self) -> Column:
-        """The model's value for a row; null if a feature is missing or there were no rows to fit."""
+        """The model's value for a row; null if a feature is missing or no rows were fitted."""
         terms = [finite(name) * weight for name, weight in self.coefficients.items()]
         return sum(terms, F.lit(self.intercept).cast("double"))
 
@@ -60,9 +61,10 @@ class LinearModel:
         if self.unique and residual_dof > 0 and self.r_squared is not None:
             f_statistic = _f_statistic(self.r_squared, features, residual_dof)
             figures = [self.intercept, *self.coefficients.values(), self.r_squared, f_statistic]
-        schema = ", ".join(["n_rows bigint", *[f"`{name}` double" for name in names]])
+        schema = ", ".join(["n_rows bigint", *[f"{quoted(name)} double" for name in names]])
         p_value = explained_variance_p(F.col("r_squared"), features, F.lit(residual_dof))
-        return literal_table(spark, [(self.n_rows, *figures)], schema).withColumn("p_value", p_value)
+        row = literal_table(spark, [(self.n_rows, *figures)], schema)
+        return row.withColumn("p_value", p_value)
 
 
 @dataclass(frozen=True)

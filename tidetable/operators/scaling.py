@@ -37,7 +37,8 @@ class MinMaxScale:
                 return "double(NULL)"
             return f"({finite_sql(name)} - {double_sql(low)}) / {double_sql(high - low or 1)}"
 
-        return replace_columns(df, {name: scaled(name, *ends) for name, ends in self.ranges.items()})
+        expressions = {name: scaled(name, *ends) for name, ends in self.ranges.items()}
+        return replace_columns(df, expressions)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The fit as one row per column, for saving."""

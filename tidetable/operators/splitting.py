@@ -84,9 +84,7 @@ def _ticket_at(tickets: DataFrame, place: int, buckets: list[Row], bucket_rows:
         shift -= _BITS_PER_SCAN
         buckets = _bucket_counts(inside, shift)
     found = inside.orderBy(*tickets.columns).offset(place).first()
-    return F.struct(
-        *[F.lit(found[field.name]).cast(field.dataType).alias(field.name) for field in tickets.schema]
-    )
+    return F.struct(*[F.lit(found[name]).cast(kind).alias(name) for name, kind in tickets.dtypes])
 
 
 def stable_split_name(

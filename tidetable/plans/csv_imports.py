@@ -55,7 +55,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquire_energy_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the downloaded daily power files into one typed table; saves the CSV table ``energy``."""
+    """Read the downloaded power files into one typed table; saves the CSV table ``energy``."""
     records = csv_records(_csv_files(spark, data_dir, "energy"), ENERGY_FILE)
     table = JobOutput(spark, output_dir).csv_table("energy")
     table.overwrite(records.withColumnRenamed("Date", "date_text"))

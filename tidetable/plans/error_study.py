@@ -70,10 +70,10 @@ def bivariate_categorical_report(
     Saves ``crosstab``, with its totals, and ``rates``, the flag's rate in each quartile.
     """
     study = FlagStudy(_observations(spark, data_dir, [flag]), [flag], "logerror", "quartile")
-    reports = {"crosstab": study.crosstab.with_margins, "rates": study.rates}
-    mann_whitney, _ = concurrently(
-        spark, study.mann_whitney, partial(JobOutput(spark, output_dir).save, **reports)
+    save_reports = partial(
+        JobOutput(spark, output_dir).save, crosstab=study.crosstab.with_margins, rates=study.rates
     )
+    mann_whitney, _ = concurrently(spark, study.mann_whitney, save_reports)
     # Each test has one row.
     return (
         study.crosstab.expected()
@@ -96,10 +96,12 @@ def bivariate_numeric_report(
     """
     observations = _observations(spark, data_dir, columns=[column])
     study = NumericStudy(observations, [column], "logerror", "quartile")
-    reports = {"tail_quantiles": study.tails, "sample": study.points(200, ["parcelid"], seed=3210)}
-    summaries, spearman, _ = concurrently(
-        spark, study.summaries, study.spearman, partial(JobOutput(spark, output_dir).save, **reports)
+    save_reports = partial(
+        JobOutput(spark, output_dir).save,
+        tail_quantiles=study.tails,
+        sample=study.points(200, ["parcelid"], seed=3210),
     )
+    summaries, spearman, _ = concurrently(spark, study.summaries, study.spearman, save_reports)
     test = spearman.select(F.struct("rho", "p_value")).scalar()
     return (
         observations.select("quartile")

@@ -160,7 +160,8 @@ def refresh_sales_table(
     if not table.is_saved():
         # Rows with one sale_id are copies. Their null version is below that of any fetched record.
         version = ["bigint(NULL) AS response_id", "int(NULL) AS record_no", "true AS in_start"]
-        table.overwrite(load_table(spark, data_dir, "store_sales").distinct().selectExpr("*", *version))
+        sales = load_table(spark, data_dir, "store_sales").distinct()
+        table.overwrite(sales.selectExpr("*", *version))
 
     parsed = parse_listings(load_table(spark, data_dir, "api_responses"), "sales")
     records = fetched_sales(parsed)

@@ -18,19 +18,19 @@ SEED = 3210
 
 # Property columns offered to each method. Order matters: the earlier feature decides a tie.
 FITTED_FEATURES = ("bedroomcnt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt", "yearbuilt")
-ELIMINATED_FEATURES = tuple(
-    sorted([*FITTED_FEATURES, "bathroomcnt", "latitude", "longitude", "lotsizesquarefeet", "roomcnt"])
-)
-SCORED_FEATURES = tuple(
-    sorted(
-        [
-            *ELIMINATED_FEATURES,
-            "buildingqualitytypeid",
-            "landtaxvaluedollarcnt",
-            "structuretaxvaluedollarcnt",
-        ]
-    )
+ELIMINATED_FEATURES = (
+    "bathroomcnt",
+    "bedroomcnt",
+    "calculatedfinishedsquarefeet",
+    "latitude",
+    "longitude",
+    "lotsizesquarefeet",
+    "roomcnt",
+    "taxvaluedollarcnt",
+    "yearbuilt",
 )
+_GRADE_AND_VALUES = ("buildingqualitytypeid", "landtaxvaluedollarcnt", "structuretaxvaluedollarcnt")
+SCORED_FEATURES = tuple(sorted(ELIMINATED_FEATURES + _GRADE_AND_VALUES))
 
 # Columns of the modelling table from which the error model chooses.
 MODEL_CANDIDATES = (

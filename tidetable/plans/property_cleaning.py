@@ -14,7 +14,13 @@ from tidetable.functions.missing import indicator
 from tidetable.operators import cleaning
 from tidetable.operators.cleaning import QuantileBins
 from tidetable.operators.columns import cast_columns, nan_to_null, pad_to_schema, split_by_type
-from tidetable.plans.properties import CITY_OF_LA, STUDY_YEAR, assemble_properties, county
+from tidetable.plans.properties import (
+    CITY_OF_LA,
+    CODE_LISTS,
+    STUDY_YEAR,
+    assemble_properties,
+    county,
+)
 from tidetable.sources.catalog import load_table, read_table
 from tidetable.sources.output import JobOutput
 
@@ -90,7 +96,7 @@ MODELLING_RULES = HomeRules(
 )
 
 # Code lists that few properties use. Their columns are judged like any other, but not returned.
-_RARE_LISTS = ("airconditioning", "architecturalstyle", "buildingclass", "story", "typeconstruction")
+_RARE_LISTS = [name for name in CODE_LISTS if name not in ("heatingorsystem", "propertylanduse")]
 
 # The year from which the modelling table counts a home's age.
 AGE_YEAR = 2021
@@ -122,14 +128,15 @@ MODELLING_COLUMNS = {
 
 SQUARE_FEET_PER_ACRE = 43_560
 
+# Bin labels: a bin's place as a fraction of 1, for ten and for fifteen bins.
+_TENTHS = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+_FIFTEENTHS = [
+    0.0, 0.066, 0.133, 0.2, 0.266, 0.333, 0.4, 0.466, 0.533, 0.6, 0.666, 0.733, 0.8, 0.866, 0.933
+]
+
 # The binned features: each one's source column, its edges and its labels.
-_TENTHS = [step / 10 for step in range(10)]
 FEATURE_BINS = {
-    "age_bin": (
-        "age",
-        [0, 5, *range(10, 141, 10)],
-        [0.0, 0.066, 0.133, 0.2, 0.266, 0.333, 0.4, 0.466, 0.533, 0.6, 0.666, 0.733, 0.8, 0.866, 0.933],
-    ),
+    "age_bin": ("age", [0, 5, *range(10, 141, 10)], _FIFTEENTHS),
     "acres_bin": ("acres", [0, 0.1, 0.15, 0.25, 0.5, 1, 5, 10, 20, 50, 200], _TENTHS),
     "sqft_bin": (
         "calculatedfinishedsquarefeet",

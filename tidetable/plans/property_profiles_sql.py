@@ -133,7 +133,8 @@ points AS (
            coalesce(nullif((max(y) OVER () - y0) / 28, 0), 1) AS sy
     FROM (SELECT {_AREA} AS x, logerror AS y FROM sold) WHERE isfinite(x) AND isfinite(y)),
 placed AS (
-    SELECT *, (x - x0) / sx AS u, (y - y0) / sy AS v, round_even(u, 0) AS au, round_even(v, 0) AS av,
+    SELECT *, (x - x0) / sx AS u, (y - y0) / sy AS v,
+           round_even(u, 0) AS au, round_even(v, 0) AS av,
            floor(u) + 0.5 AS bu, floor(v) + 0.5 AS bv,
            (u - au) ** 2 + 3 * (v - av) ** 2 < (u - bu) ** 2 + 3 * (v - bv) ** 2 AS on_a,
            if(on_a, au, bu) AS cu, if(on_a, av, bv) AS cv

@@ -85,7 +85,8 @@ def with_quartile(source: str, name: str) -> str:
         FROM {source}"""
 
 
-DESCRIPTION = """count(value) AS n_values, avg(value) AS mean_value, stddev_samp(value) AS std_value,
+DESCRIPTION = """
+    count(value) AS n_values, avg(value) AS mean_value, stddev_samp(value) AS std_value,
     min(value) AS min_value, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
     quantile_cont(value, 0.75) AS q3, max(value) AS max_value"""
 

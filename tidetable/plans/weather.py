@@ -68,7 +68,8 @@ def weather_record_months(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = []
     for record, figure in records.items():
         months = mark_best(months, record, figure, "month_end", STATION)
-        answers += [at_best(record, "month_end").alias(record), at_best(record, figure).alias(figure)]
+        answers.append(at_best(record, "month_end").alias(record))
+        answers.append(at_best(record, figure).alias(figure))
     return months.groupBy(*STATION).agg(*answers)
 
 

@@ -85,9 +85,10 @@ def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[s
     """The non-empty files, grouped by their first line. Spark would align them by position."""
     lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND value != ''")
     first_lines = (
-        lines.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS n")
+        lines.selectExpr("_metadata.file_path AS uri", "value")
+        .withColumn("place", F.monotonically_increasing_id())
         .groupBy("uri")
-        .agg(F.min_by("value", "n"))
+        .agg(F.min_by("value", "place"))
     )
     groups = defaultdict(list)
     # One row per file, like the listing that Spark itself keeps.

@@ -50,8 +50,9 @@ def parse_responses(responses: DataFrame, **record_schemas: StructType) -> DataF
         "bodies array<struct<payload: map<string, string>>>, closed boolean, broken string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
-    # In the payload's map a list and a string that spells one look alike; in the body they do not.
-    is_text = r'''body RLIKE concat(r'"\Q', resource_name, r'\E"\s*:\s*"\[')'''
+    # In the payload's map a list and a string that spells one look alike; a variant tells which.
+    is_text = """contains(body, '"[') AND 'STRING' <=> schema_of_variant(try_variant_get(
+        try_parse_json(body), '$.payload', 'map<string, variant>')[resource_name])"""
     opened = (
         responses.withColumn("document", F.when(F.col("http_status") == 200, document))
         .selectExpr(

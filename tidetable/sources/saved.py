@@ -88,7 +88,7 @@ class SavedTable:
         return [self._folder(version) for version in stored if version.number < live[0].number]
 
     def _versions_in(self, folder: str) -> list[Version]:
-        return [version for name in list_names(self.spark, folder) if (version := Version.named(name))]
+        return list(filter(None, map(Version.named, list_names(self.spark, folder))))
 
     def _live_versions(self) -> list[Version]:
         """The last full version and the changes after it."""

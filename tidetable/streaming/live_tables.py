@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.operators.resample import resample
-from tidetable.plans.feeds import SALE_DETAILS, fetched_sales, newest_sale, parse_listings
+from tidetable.plans.feeds import RECORDS, SALE_DETAILS, fetched_sales, newest_sale
 from tidetable.plans.retail import with_sale_day, with_sales_total
 from tidetable.sources.catalog import load_table, stream_table
 from tidetable.sources.output import JobOutput
-from tidetable.sources.pages import unusable_responses
+from tidetable.sources.pages import parse_responses, unusable_responses
 from tidetable.sources.saved import KeyedTable
 from tidetable.streaming.runner import stream_into
 
@@ -47,7 +47,8 @@ def stream_daily_temperature(
         )
 
     readings = stream_table(spark, data_dir, "temperatures", files_per_batch)
-    return stream_into(days, readings, as_days, every).selectExpr(
+    stream_into(readings, {days: as_days}, every)
+    return days.read().selectExpr(
         *("station_id", "obs_day", "n_readings", "temp_min"),
         *("temp_sum / n_readings AS temp_mean", "temp_max", "temp_max - temp_min AS temp_diff"),
     )
@@ -68,11 +69,12 @@ def stream_monthly_revenue(
 
     def as_months(sales: DataFrame) -> DataFrame:
         items = load_table(sales.sparkSession, data_dir, "store_items")
-        sales = with_sales_total(with_sale_day(sales.where("store IS NOT NULL")), items)
-        return resample(sales, "sale_day", "month", figures, ["store"], "month_end", fill_gaps=False)
+        rows = with_sales_total(with_sale_day(sales.where("store IS NOT NULL")), items)
+        return resample(rows, "sale_day", "month", figures, ["store"], "month_end", fill_gaps=False)
 
     sales = stream_table(spark, data_dir, "store_sales", files_per_batch)
-    return stream_into(months, sales, as_months, every)
+    stream_into(sales, {months: as_months}, every)
+    return months.read()
 
 
 def stream_sales_pages(
@@ -93,12 +95,11 @@ def stream_sales_pages(
     unchanged = [F.max(name).alias(name) for name in details]
     failures = KeyedTable(spark, output.path("unusable_responses"), ["response_id"], unchanged)
 
-    def as_sales(responses: DataFrame) -> DataFrame:
-        parsed = parse_listings(responses, "sales")
-        # A repeated batch reports the same responses again, which their key absorbs.
-        failures.upsert(unusable_responses(parsed).select("response_id", *details))
-        return fetched_sales(parsed).where("sale_id IS NOT NULL")
-
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    latest = stream_into(sales, responses.where("resource_name = 'sales'"), as_sales, every)
-    return latest.select("sale_id", *SALE_DETAILS, "response_id")
+    parsed = parse_responses(responses.where("resource_name = 'sales'"), sales=RECORDS["sales"])
+    targets = {
+        sales: lambda pages: fetched_sales(pages).where("sale_id IS NOT NULL"),
+        failures: lambda pages: unusable_responses(pages).select("response_id", *details),
+    }
+    stream_into(parsed, targets, every)
+    return sales.read().select("sale_id", *SALE_DETAILS, "response_id")

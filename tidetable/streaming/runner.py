@@ -1,12 +1,12 @@
-"""Running a stream into a keyed table.
+"""Running a stream into keyed tables.
 
-The running figures live in the saved table, not in Spark's state store. So no watermark has to
+The running figures live in the saved tables, not in Spark's state store. So no watermark has to
 drop late rows to bound the state, and a micro-batch writes only the keys that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +16,31 @@ from tidetable.sources.saved import KeyedTable
 
 
 def stream_into(
-    table: KeyedTable,
     stream: DataFrame,
-    changes: Callable[[DataFrame], DataFrame],
+    targets: Mapping[KeyedTable, Callable[[DataFrame], DataFrame]],
     every: str | None = None,
-) -> DataFrame:
-    """Upsert ``changes(rows)`` of each micro-batch into ``table``, and return the table's rows.
+) -> None:
+    """For each micro-batch, upsert into each table what its function makes of the batch's rows.
 
     By default this takes in all that has arrived and returns; with an interval such as '1 minute'
-    in ``every`` it runs until it is stopped. The stream's progress is kept in the table's folder.
-    After a failure Spark repeats the unfinished batch under the same id, and the table applies
-    each id once, so no row is lost or doubled.
+    in ``every`` it runs until it is stopped. The stream's progress is kept in the first table's
+    folder. After a failure Spark repeats the unfinished batch under the same id, and each table
+    applies an id once, so no row is lost or doubled.
     """
+
+    def take_in(rows: DataFrame, batch_id: int) -> None:
+        if len(targets) > 1:
+            rows.persist()
+        try:
+            for table, changes in targets.items():
+                table.upsert(changes(rows), batch_id)
+        finally:
+            rows.unpersist()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: table.upsert(changes(rows), number))
-        .option("checkpointLocation", join_path(table.path, "_progress"))
+        stream.writeStream.foreachBatch(take_in)
+        .option("checkpointLocation", join_path(next(iter(targets)).path, "_progress"))
         .trigger(**trigger)
         .start()
     )
@@ -39,6 +48,8 @@ def stream_into(
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.is_saved():
-        table.upsert(changes(literal_table(table.spark, [], stream.schema)))
-    return table.read()
+
+    # Until a first file arrives there is no batch, and the tables start out empty.
+    for table, changes in targets.items():
+        if not table.is_saved():
+            table.upsert(changes(literal_table(table.spark, [], stream.schema)))
