@@ -38,7 +38,8 @@ def test_overwriting_replaces_the_rows_and_removes_no_file(spark, tmp_path):
     first = table.current_folders()
     table.overwrite(table.read().selectExpr("id + 10 AS id"))
     assert_rows(table.read(), [(10,), (11,)])
-    assert table.superseded_folders() == first and os.path.isdir(first[0])
+    marker, folder = table.superseded_paths()
+    assert [folder] == first and os.path.isdir(folder) and os.path.isfile(marker)
     assert (tmp_path / "0 notes.txt").exists()
 
 

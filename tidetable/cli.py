@@ -22,23 +22,23 @@ from tidetable.sources.output import JobOutput
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that needs only a session and a source."""
+def find_jobs(sources: Sequence[str] = ("data_dir", "url")) -> dict[str, Job]:
+    """Every public function of the job packages that needs only a session and such a source."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name)).values()
             for function in filter(inspect.isfunction, members):
-                if function.__module__ == found.name and _is_job(function):
+                if function.__module__ == found.name and _is_job(function, sources):
                     jobs[function.__name__] = function
     return jobs
 
 
-def _is_job(function: Job) -> bool:
+def _is_job(function: Job, sources: Sequence[str]) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
     return (
-        required in (["spark", "data_dir"], ["spark", "url"])
+        required in [["spark", source] for source in sources]
         and signature.return_annotation == "DataFrame"
         and not function.__name__.startswith("_")
     )

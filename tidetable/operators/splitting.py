@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.operators.columns import drop_columns, nan_to_null
@@ -18,7 +19,7 @@ SPLITS = ("train", "validate", "test")
 # The search for a cut reads this many more bits of the draw per scan, and ends when at most
 # BUCKET_ROWS rows share the bits read so far.
 _BITS_PER_SCAN = 10
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 1_000_000
 
 
 def split_sizes(n_rows: int, test_share: float, validate_share: float) -> tuple[int, int, int]:
@@ -50,41 +51,66 @@ def assign_splits(
     draw = random_draw(keys, seed)
     ticket = F.struct(draw.alias("draw"), *[F.col(k).alias(f"key{i}") for i, k in enumerate(keys)])
     tickets = df.select(ticket.alias("ticket")).select("ticket.*")
-    first_buckets = _bucket_counts(tickets, 64 - _BITS_PER_SCAN)
-    n_rows = sum(count for _, count in first_buckets)
-    train, validate, _ = split_sizes(n_rows, test_share, validate_share)
+    buckets = _bucket_sizes(tickets, 64 - _BITS_PER_SCAN)
+    train, validate, test = split_sizes(sum(buckets.values()), test_share, validate_share)
+    places = {train, train + validate} - {train + validate + test}
+    cuts = _tickets_at(tickets, places, buckets, bucket_rows)
 
     def among_first(n: int) -> Column:
-        if n in (0, n_rows):
-            return F.lit(n > 0)
-        return ticket < _ticket_at(tickets, n, first_buckets, bucket_rows)
+        return ticket < cuts[n] if n in cuts else F.lit(True)
 
     name = F.when(among_first(train), "train").when(among_first(train + validate), "validate")
     return df.withColumn("split_name", name.otherwise("test"))
 
 
-def _bucket_counts(tickets: DataFrame, shift: int) -> list[Row]:
-    """How many draws have each value in their bits above ``shift``, in ascending order."""
-    return sorted(tickets.groupBy(F.shiftright("draw", shift)).count().collect())
+class _Spot(NamedTuple):
+    """Where a wanted ticket is: in ``bucket``, after ``ahead`` others."""
 
+    bucket: int
+    ahead: int
 
-def _ticket_at(tickets: DataFrame, place: int, buckets: list[Row], bucket_rows: int) -> Column:
-    """The ticket that has ``place`` tickets before it, as a literal."""
+
+def _bucket_sizes(tickets: DataFrame, shift: int) -> dict[int, int]:
+    """How many draws have each value in their bits above ``shift``."""
+    return dict(tickets.groupBy(F.shiftright("draw", shift)).count().collect())
+
+
+def _locate(place: int, buckets: Mapping[int, int]) -> _Spot:
+    for bucket in sorted(buckets):
+        if place < buckets[bucket]:
+            return _Spot(bucket, place)
+        place -= buckets[bucket]
+    raise ValueError("The table changed while it was being split.")
+
+
+def _tickets_at(
+    tickets: DataFrame, places: set[int], buckets: Mapping[int, int], bucket_rows: int
+) -> dict[int, Column]:
+    """For each place, the ticket that has so many tickets before it, as a literal."""
     shift = 64 - _BITS_PER_SCAN
-    while True:
-        for bucket, size in buckets:
-            if place < size:
-                break
-            place -= size
-        inside = tickets.where(F.shiftright("draw", shift) == bucket)
-        if size <= bucket_rows:
-            break
+    spots = {place: _locate(place, buckets) for place in places}
+
+    def candidates() -> DataFrame:
+        bucketed = tickets.withColumn("bucket", F.shiftright("draw", shift))
+        return bucketed.where(F.col("bucket").isin([spot.bucket for spot in spots.values()]))
+
+    while any(buckets[spot.bucket] > bucket_rows for spot in spots.values()):
         if shift < _BITS_PER_SCAN:
             raise ValueError("The keys of a split must identify a row, but one has many copies.")
+        buckets = _bucket_sizes(candidates(), shift - _BITS_PER_SCAN)
         shift -= _BITS_PER_SCAN
-        buckets = _bucket_counts(inside, shift)
-    found = inside.orderBy(*tickets.columns).offset(place).first()
-    return F.struct(*[F.lit(found[name]).cast(kind).alias(name) for name, kind in tickets.dtypes])
+        for place, spot in spots.items():
+            inside = {b: size for b, size in buckets.items() if b >> _BITS_PER_SCAN == spot.bucket}
+            spots[place] = _locate(spot.ahead, inside)
+
+    in_order = Window.partitionBy("bucket").orderBy(*tickets.columns)
+    numbered = candidates().withColumn("ahead", F.row_number().over(in_order) - 1)
+    rows = numbered.where(F.col("ahead").isin([spot.ahead for spot in spots.values()])).collect()
+    found = {_Spot(row.bucket, row.ahead): row for row in rows}
+    return {
+        place: F.struct(*[F.lit(found[spot][n]).cast(kind).alias(n) for n, kind in tickets.dtypes])
+        for place, spot in spots.items()
+    }
 
 
 def stable_split_name(

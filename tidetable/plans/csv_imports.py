@@ -22,6 +22,11 @@ def _csv_files(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     return files.where(F.col("folder") == folder) if folder else files
 
 
+def energy_records(files: DataFrame) -> DataFrame:
+    """The typed records of daily power files; the date stays text, as ``date_text``."""
+    return csv_records(files, ENERGY_FILE).withColumnRenamed("Date", "date_text")
+
+
 def load_cached_sales_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,9 +61,8 @@ def acquire_energy_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the downloaded power files into one typed table; saves the CSV table ``energy``."""
-    records = csv_records(_csv_files(spark, data_dir, "energy"), ENERGY_FILE)
     table = JobOutput(spark, output_dir).csv_table("energy")
-    table.overwrite(records.withColumnRenamed("Date", "date_text"))
+    table.overwrite(energy_records(_csv_files(spark, data_dir, "energy")))
     return table.read()
 
 

@@ -87,7 +87,7 @@ BASIC_RULES = HomeRules(
     below={"taxvaluedollarcnt": 5_000_000},
 )
 MODELLING_RULES = HomeRules(
-    land_uses=(*range(260, 270), 273, 275, 276, 279),
+    land_uses=(260, 261, 262, 263, 264, 265, 266, 267, 268, 269, 273, 275, 276, 279),
     area_above=500,
     prune=partial(cleaning.drop_sparse_allowed, column_share=0.6, row_share=0.7, keys=["parcelid"]),
     unused=(*_REDUNDANT, "heatingorsystemdesc", "assessmentyear", "regionidcounty"),
@@ -136,7 +136,11 @@ _FIFTEENTHS = [
 
 # The binned features: each one's source column, its edges and its labels.
 FEATURE_BINS = {
-    "age_bin": ("age", [0, 5, *range(10, 141, 10)], _FIFTEENTHS),
+    "age_bin": (
+        "age",
+        [0, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 110, 120, 130, 140],
+        _FIFTEENTHS,
+    ),
     "acres_bin": ("acres", [0, 0.1, 0.15, 0.25, 0.5, 1, 5, 10, 20, 50, 200], _TENTHS),
     "sqft_bin": (
         "calculatedfinishedsquarefeet",

@@ -79,13 +79,15 @@ class SavedTable:
             raise FileNotFoundError(f"No table is saved in {self.path}.")
         return [self._folder(version) for version in live]
 
-    def superseded_folders(self) -> list[str]:
-        """Replaced and abandoned versions, for the retention policy of the storage to clear."""
+    def superseded_paths(self) -> list[str]:
+        """The markers and folders of replaced or abandoned versions, which are safe to clear."""
         live = self._live_versions()
-        if not live:
-            return []
-        stored = self._versions_in(self.path)
-        return [self._folder(version) for version in stored if version.number < live[0].number]
+        return [
+            join_path(folder, version.name)
+            for folder in (join_path(self.path, _COMMITS), self.path)
+            for version in self._versions_in(folder)
+            if live and version.number < live[0].number
+        ]
 
     def _versions_in(self, folder: str) -> list[Version]:
         return list(filter(None, map(Version.named, list_names(self.spark, folder))))
