@@ -28,6 +28,13 @@ def _sum_before(weight: str, by: Sequence[str], order: Sequence[str]) -> Column:
     return F.sum(weight).over(so_far) - F.col(weight)
 
 
+def _in_earlier_slices(sliced: DataFrame, weight: str | None = None) -> Column:
+    """The rows, or their ``weight``, in all slices before the row's own. Collects one per slice."""
+    sizes = dict(sliced.groupBy("_slice").agg(count_rows(weight)).collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return F.expr(f"array({', '.join(map(repr, starts))})[_slice]")
+
+
 def with_total_before(
     df: DataFrame, weight: str, order: Sequence[str], by: Sequence[str] = (), name: str = "before"
 ) -> DataFrame:
@@ -40,6 +47,11 @@ def with_total_before(
         df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )
     part = [*by, "_slice"]
+    within_slice = _sum_before(weight, part, order)
+    if not by:
+        before = _in_earlier_slices(sliced, weight) + within_slice
+        return sliced.withColumn(name, before).drop("_slice")
+
     # Only the first group of a slice can have begun earlier, so there is at most a row per slice.
     offsets = F.broadcast(
         sliced.groupBy(*part)
@@ -47,7 +59,7 @@ def with_total_before(
         .select(*part, _sum_before("_weight", by, ["_slice"]).alias("_offset"))
         .where("_offset != 0")
     )
-    before = F.expr("coalesce(_offset, 0)") + _sum_before(weight, part, order)
+    before = F.expr("coalesce(_offset, 0)") + within_slice
     return join_groups(sliced, offsets, part).withColumn(name, before).drop("_slice", "_offset")
 
 
@@ -94,8 +106,5 @@ def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame
             f"monotonically_increasing_id() % {2**_PLACE_BITS} AS _place",
         )
     )
-    # One count per slice.
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    number = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _place"
-    return sliced.selectExpr(f"{number} AS {quoted(name)}", *map(quoted, df.columns))
+    number = _in_earlier_slices(sliced) + F.col("_place") + 1
+    return sliced.select(number.alias(name), *map(quoted, df.columns))

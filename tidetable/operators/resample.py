@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.names import quoted
 from tidetable.operators.columns import nan_to_null
+from tidetable.scratch import materialize
 
 # Per frequency: SQL that numbers the period of a day consecutively, and SQL for its last day.
 _FREQUENCIES = {
@@ -62,7 +63,7 @@ def resample(
     for name, (column, statistic) in figures.items():
         aggregate, when_empty = _choose(_STATISTICS, statistic)
         aggregates.append(F.expr(f"{aggregate.format(quoted(column))} AS {quoted(name)}"))
-        filled.append(f"if(_step = 0, {quoted(name)}, {when_empty}) AS {quoted(name)}")
+        filled.append(f"if(_occupied, {quoted(name)}, {when_empty}) AS {quoted(name)}")
     series = [quoted(name) for name in by]
     names = [quoted(name) for name in figures]
     labelled = f"{last_day} AS {quoted(label)}"
@@ -77,11 +78,19 @@ def resample(
     )
     if not fill_gaps:
         return periods.selectExpr(*series, labelled, *names)
+    return _with_empty_periods(periods, series).selectExpr(*series, labelled, *filled)
 
+
+def _with_empty_periods(periods: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add a row for each period in a gap of its series; ``_occupied`` is false for those."""
+    if not series:
+        periods = materialize(periods)
+        calendar = periods.selectExpr("explode(sequence(min(_period), max(_period))) AS _period")
+        dense = calendar.join(periods, "_period", "left")
+        return dense.withColumn("_occupied", F.isnotnull("_dated"))
     following = F.lead("_period").over(Window.partitionBy(*series).orderBy("_period"))
-    until_next = "posexplode(sequence(_period, coalesce(_next - 1, _period))) AS (_step, _period)"
     return (
-        periods.withColumn("_next", following)
-        .selectExpr(*series, *names, until_next)
-        .selectExpr(*series, labelled, *filled)
+        periods.withColumn("_gap", following - F.col("_period") - 1)
+        .withColumn("_step", F.expr("explode(sequence(0, coalesce(_gap, 0)))"))
+        .withColumns({"_period": F.expr("_period + _step"), "_occupied": F.expr("_step = 0")})
     )
