@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.helpers import assert_rows, physical_plan, read_rows, saved, session_settings, tuples
 from tidetable import cli
 from tidetable.plans import energy, property_profiles, retail, temperature, weather
+from tidetable.session import spread_if_small
 
 
 @pytest.mark.parametrize(
@@ -37,6 +38,12 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir):
     assert "EqualTo(weather,rain)" in scan and "precipitation" not in scan
 
 
+def test_neither_a_tiny_nor_a_large_input_is_dealt_out(spark):
+    for rows in (10, 10**12):
+        table = spark.range(rows)
+        assert spread_if_small(table) is table
+
+
 def test_prepared_sales_are_in_time_order_with_unreadable_dates_last(spark, awkward_dir, tmp_path):
     rows = tuples(retail.prepare_sales(spark, awkward_dir, tmp_path).select("sale_date"))
     sales = read_rows(awkward_dir, "store_sales")

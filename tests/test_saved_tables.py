@@ -10,6 +10,7 @@ from tests.helpers import assert_rows
 from tidetable import scratch
 from tidetable.scratch import literal_table
 from tidetable.sources.catalog import check_table, table_path
+from tidetable.sources.output import JobOutput
 from tidetable.sources.saved import KeyedTable, SavedTable
 
 
@@ -58,6 +59,14 @@ def test_upserts_merge_once_per_batch_across_compactions(spark, tmp_path, reques
     assert_rows(table().read(), [(None, 10), *[(str(batch_id), 5) for batch_id in range(5)]])
 
 
+def test_a_report_that_fails_in_the_background_fails_the_job(spark, tmp_path):
+    output = JobOutput(spark, tmp_path)
+    with pytest.raises(Exception, match="stopped midway"):
+        with output.saving(broken=failing_rows(spark), sound=lambda: spark.range(1)):
+            pass
+    assert output.table("sound").is_saved() and not output.table("broken").is_saved()
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     class Cluster:
         master = "yarn"

@@ -8,12 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import as_column, quoted
-
-
-def double_sql(value: float) -> str:
-    """SQL for exactly this double."""
-    return f"double('{float(value)!r}')"
+from tidetable.functions.quoting import as_column, double_sql, literal_sql, quoted
 
 
 def map_codes(code: Column | str, labels: Mapping, default=None) -> Column:
@@ -23,7 +18,7 @@ def map_codes(code: Column | str, labels: Mapping, default=None) -> Column:
     return F.coalesce(*matches, F.lit(default))
 
 
-def cut(name: str, edges: Sequence[float], labels: Sequence) -> Column:
+def cut(name: str, edges: Sequence[float], labels: Sequence[str | float]) -> Column:
     """The label of the bin that holds the column's value; null outside the edges.
 
     A bin holds its upper edge but not its lower, so a bin between equal edges stays empty.
@@ -32,10 +27,11 @@ def cut(name: str, edges: Sequence[float], labels: Sequence) -> Column:
         raise ValueError(f"{len(edges)} edges need {len(edges) - 1} labels, not {len(labels)}.")
     if any(lower > upper for lower, upper in pairwise(edges)):
         raise ValueError(f"Edges must not decrease: {list(edges)}")
-    label, value = None, as_column(name)
-    for edge, edge_label in zip(edges, [None, *labels]):
-        label = (F.when if label is None else label.when)(value <= float(edge), edge_label)
-    return label
+    cases = " ".join(
+        f"WHEN {quoted(name)} <= {double_sql(edge)} THEN {literal_sql(label)}"
+        for edge, label in zip(edges, [None, *labels])
+    )
+    return F.expr(f"CASE {cases} END")
 
 
 def equal_width_edges(low: float, high: float, bins: int) -> list[float]:

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import as_column
+from tidetable.functions.quoting import as_column
 
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",

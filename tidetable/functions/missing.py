@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tidetable.functions.names import quoted
+from tidetable.functions.quoting import quoted
 
 
 def can_hold_nan(field: StructField) -> bool:

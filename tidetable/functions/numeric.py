@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import as_column
+from tidetable.functions.quoting import as_column
 
 # Whole numbers that always fit 64 bits, and decimal numbers with an optional exponent.
 WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"

@@ -1,4 +1,4 @@
-"""Referring to columns by their exact names, whatever characters those hold."""
+"""Writing column names and values into SQL expressions, whatever characters they hold."""
 
 from __future__ import annotations
 
@@ -19,3 +19,17 @@ def as_column(column: Column | str) -> Column:
 def text_sql(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double_sql(value: float) -> str:
+    """SQL for exactly this double."""
+    return f"double('{float(value)!r}')"
+
+
+def literal_sql(value: str | float | None) -> str:
+    """SQL for a text, a double, a whole number or null."""
+    if isinstance(value, str):
+        return text_sql(value)
+    if isinstance(value, float):
+        return double_sql(value)
+    return "NULL" if value is None else str(value)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.binning import cut
 from tidetable.functions.missing import finite, present_sql
-from tidetable.functions.names import quoted
+from tidetable.functions.quoting import quoted
 from tidetable.operators.columns import nan_to_null, require_columns
 from tidetable.operators.quantiles import quantile_values
 from tidetable.scratch import literal_table

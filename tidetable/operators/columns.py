@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from tidetable.functions.missing import can_hold_nan, finite_sql
-from tidetable.functions.names import quoted
+from tidetable.functions.quoting import quoted
 
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table") -> DataFrame:

@@ -8,8 +8,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import quoted, text_sql
 from tidetable.functions.probability import explained_variance_p
+from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.columns import finite_only
 
 # A correlation this close to 1 or -1 is perfect; the difference is rounding.

@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import quoted
 from tidetable.functions.numeric import count_rows
 from tidetable.functions.probability import chi2_upper_tail
+from tidetable.functions.quoting import quoted
 from tidetable.operators.columns import nan_to_null, stack_tables
 from tidetable.operators.joins import join_groups, with_group_total
 from tidetable.scratch import literal_table, materialize

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import quoted, text_sql
 from tidetable.functions.numeric import count_rows, round_half_even
+from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.cleaning import drop_incomplete_rows
 from tidetable.operators.columns import cast_columns, nan_to_null, numeric_columns
 

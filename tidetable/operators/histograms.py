@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.binning import bin_number, equal_width_edges
 from tidetable.functions.missing import finite, finite_sql
-from tidetable.functions.names import quoted, text_sql
 from tidetable.functions.numeric import count_rows
+from tidetable.functions.quoting import quoted, text_sql
 from tidetable.scratch import literal_table
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import quoted
+from tidetable.functions.quoting import quoted
 from tidetable.session import fits_broadcast, shuffle_partitions
 
 # Hot keys are looked for in a sample of the rows. A key is hot if it has more than one in
@@ -23,6 +23,7 @@ def lookup_join(
     on: Sequence[str] | Mapping[str, str],
     how: str = "left",
     match_nulls: bool = False,
+    bounded: bool = False,
 ) -> DataFrame:
     """Give each row of ``facts`` the columns of its matches in ``table``.
 
@@ -30,8 +31,9 @@ def lookup_join(
     shared key appears once and holds the value of ``facts``; other shared names get the suffixes
     ``_x`` and ``_y``. Null keys match each other only with ``match_nulls``.
 
-    ``table`` is broadcast if it is small enough. Otherwise both sides are shuffled, and the hot
-    keys of ``facts`` are salted so that their rows spread over all tasks.
+    ``table`` is broadcast if it is small enough, or ``bounded``: known not to grow with the data.
+    Otherwise both sides are shuffled, and the hot keys of ``facts`` are salted so that their rows
+    spread over all tasks.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"how must be 'left', 'inner', 'semi' or 'anti', not {how!r}.")
@@ -39,38 +41,49 @@ def lookup_join(
     if not pairs:
         raise ValueError("A join needs at least one key.")
 
+    # Both sides get distinct names, so that joining a table to its own aggregate is unambiguous.
     shared = [name for name in table.columns if name in facts.columns]
     hidden = {n: f"_other_{n}" for n in shared if pairs.get(n) == n or how in ("semi", "anti")}
     left_names = {name: f"{name}_x" for name in shared if name not in hidden}
     right_names = {name: f"{name}_y" for name in left_names} | hidden
-    left_keys = [quoted(left_names.get(key, key)) for key in pairs]
-    right_keys = [quoted(right_names.get(key, key)) for key in pairs.values()]
-    if left_names:
-        facts = facts.withColumnsRenamed(left_names)
-    if right_names:
-        table = table.withColumnsRenamed(right_names)
+    facts, table = facts.withColumnsRenamed(left_names), table.withColumnsRenamed(right_names)
+    keys = {quoted(left_names.get(a, a)): quoted(right_names.get(b, b)) for a, b in pairs.items()}
 
+    if bounded or fits_broadcast(table):
+        table = F.broadcast(table)
+    else:
+        facts, table, keys = _salted(facts, table, keys)
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{a} {equals} {b}" for a, b in zip(left_keys, right_keys))
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), F.expr(condition), how).drop(*hidden.values())
+    condition = " AND ".join(f"{left} {equals} {right}" for left, right in keys.items())
+    return facts.join(table, F.expr(condition), how).drop("_salt", "_other_salt", *hidden.values())
+
+
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: dict[str, str]
+) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """Both sides and their keys, with a salt as a further key if ``facts`` has hot keys.
 
+    Hot facts get one of many salts and their matches are copied once per salt; the rest get 0.
+    """
     # Equal keys must hash alike, so both sides are hashed as the type in which they are compared.
-    compared = facts.selectExpr(*left_keys).union(table.selectExpr(*right_keys)).dtypes
-    left_hash, right_hash = (
-        f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, (_, kind) in zip(keys, compared))})"
-        for keys in (left_keys, right_keys)
+    compared = facts.selectExpr(*keys).union(table.selectExpr(*keys.values())).dtypes
+
+    def key_hash(names: Iterable[str]) -> str:
+        casts = [f"CAST({name} AS {kind})" for name, (_, kind) in zip(names, compared)]
+        return f"xxhash64({', '.join(casts)})"
+
+    hot = ", ".join(f"{value}L" for value in _hot_hashes(facts, key_hash(keys)))
+    if not hot:
+        return facts, table, keys
+    salts = shuffle_partitions(facts.sparkSession)
+    # A row's input partition is the same in every attempt of a task, and it parts exact copies.
+    salt = f"if({key_hash(keys)} IN ({hot}), spark_partition_id() % {salts}, 0)"
+    every_salt = f"explode(sequence(0, if({key_hash(keys.values())} IN ({hot}), {salts - 1}, 0)))"
+    return (
+        facts.selectExpr("*", f"{salt} AS _salt"),
+        table.selectExpr("*", f"{every_salt} AS _other_salt"),
+        {**keys, "_salt": "_other_salt"},
     )
-    if hot := ", ".join(f"{value}L" for value in _hot_hashes(facts, left_hash)):
-        # Hot facts get one of many salts, and their matches are copied once per salt. A row's input
-        # partition is the same in every attempt of a task, and it parts even exact copies.
-        salts = shuffle_partitions(facts.sparkSession)
-        salt = f"if({left_hash} IN ({hot}), spark_partition_id() % {salts}, 0)"
-        every_salt = f"explode(sequence(0, if({right_hash} IN ({hot}), {salts - 1}, 0)))"
-        facts = facts.selectExpr("*", f"{salt} AS _salt")
-        table = table.selectExpr("*", f"{every_salt} AS _other_salt")
-        condition += " AND _salt = _other_salt"
-    return facts.join(table, F.expr(condition), how).drop("_salt", "_other_salt", *hidden.values())
 
 
 def _hot_hashes(facts: DataFrame, key_hash: str) -> list[int]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from tidetable.functions.missing import missing_sql
-from tidetable.functions.names import quoted, text_sql
 from tidetable.functions.numeric import count_rows, round_half_even
+from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.columns import finite_values
 from tidetable.operators.quantiles import QUARTILES
 from tidetable.operators.summaries import describe, for_every_column

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.dates import parse_usual_forms
 from tidetable.functions.missing import missing_sql
-from tidetable.functions.names import quoted, text_sql
 from tidetable.functions.numeric import parse_double
+from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.columns import cast_columns, nan_to_null, numeric_columns, stack_tables
 from tidetable.operators.correlation import correlations
 from tidetable.operators.frequencies import row_counts, value_counts_by_column

@@ -13,8 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.functions.binning import double_sql
-from tidetable.functions.names import quoted
+from tidetable.functions.quoting import double_sql, quoted
 from tidetable.operators.columns import finite_values
 from tidetable.operators.joins import lookup_join
 from tidetable.scratch import materialize, pin_summary
@@ -54,7 +53,8 @@ def quantiles(
     keep = materialize if by else pin_summary
 
     def cut(cells: DataFrame, part: str) -> DataFrame:
-        inside = lookup_join(values, cells, [*keys, "_first"], "inner", match_nulls=True)
+        on = [*keys, "_first"]
+        inside = lookup_join(values, cells, on, "inner", match_nulls=True, bounded=not by)
         parts = _count_cells(
             inside.where("value BETWEEN _low AND _high").withColumn("_part", F.expr(part)),
             [*keys, "n_values", "_first", "_before"],

@@ -13,8 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import quoted
 from tidetable.functions.numeric import count_rows
+from tidetable.functions.quoting import quoted
 from tidetable.operators.columns import nan_to_null
 from tidetable.operators.joins import join_groups, lookup_join
 from tidetable.scratch import materialize

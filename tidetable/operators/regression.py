@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.missing import finite
-from tidetable.functions.names import quoted
 from tidetable.functions.probability import explained_variance_p
+from tidetable.functions.quoting import quoted
 from tidetable.operators.cleaning import drop_incomplete_rows
 from tidetable.operators.columns import finite_only, select_columns
 from tidetable.operators.correlation import PERFECT_WITHIN

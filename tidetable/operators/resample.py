@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import quoted
+from tidetable.functions.quoting import quoted
 from tidetable.operators.columns import nan_to_null
 from tidetable.scratch import materialize
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidetable.functions.binning import double_sql
 from tidetable.functions.missing import finite_sql
+from tidetable.functions.quoting import double_sql
 from tidetable.operators.columns import replace_columns
 from tidetable.operators.histograms import column_ranges
 from tidetable.scratch import literal_table

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.names import as_column, quoted
+from tidetable.functions.quoting import as_column, quoted
 from tidetable.operators.columns import nan_to_null
 from tidetable.operators.joins import join_groups
 from tidetable.operators.quantiles import quantiles

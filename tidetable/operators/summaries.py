@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.missing import finite
-from tidetable.functions.names import quoted, text_sql
+from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.columns import finite_values
 from tidetable.operators.joins import join_groups, lookup_join
 from tidetable.operators.quantiles import QUARTILES, approx_quantiles, quantiles
@@ -55,7 +55,7 @@ def _against_fences(
     fences = materialize(fences) if by else pin_summary(fences)
     values = finite_values(df, columns, by)
     return (
-        lookup_join(values, fences, [*by, "column_name"], "inner", match_nulls=True)
+        lookup_join(values, fences, [*by, "column_name"], "inner", match_nulls=True, bounded=not by)
         .groupBy(*fences.columns)
         .agg(*map(F.expr, figures))
     )

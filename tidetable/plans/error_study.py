@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +57,8 @@ def hexbin_counts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     transactions = load_transactions(spark, data_dir, [AREA]).select(AREA, "logerror")
     points = materialize(finite_points(transactions, AREA, "logerror"))
-    JobOutput(spark, output_dir).save(margins=histogram(points, [AREA, "logerror"]))
-    return hexbin(points, AREA, "logerror")
+    with JobOutput(spark, output_dir).saving(margins=lambda: histogram(points, points.columns)):
+        return hexbin(points, AREA, "logerror")
 
 
 def bivariate_categorical_report(
@@ -70,10 +69,9 @@ def bivariate_categorical_report(
     Saves ``crosstab``, with its totals, and ``rates``, the flag's rate in each quartile.
     """
     study = FlagStudy(_observations(spark, data_dir, [flag]), [flag], "logerror", "quartile")
-    save_reports = partial(
-        JobOutput(spark, output_dir).save, crosstab=study.crosstab.with_margins, rates=study.rates
-    )
-    mann_whitney, _ = concurrently(spark, study.mann_whitney, save_reports)
+    output = JobOutput(spark, output_dir)
+    with output.saving(crosstab=study.crosstab.with_margins, rates=study.rates):
+        mann_whitney = study.mann_whitney()
     # Each test has one row.
     return (
         study.crosstab.expected()
@@ -96,12 +94,9 @@ def bivariate_numeric_report(
     """
     observations = _observations(spark, data_dir, columns=[column])
     study = NumericStudy(observations, [column], "logerror", "quartile")
-    save_reports = partial(
-        JobOutput(spark, output_dir).save,
-        tail_quantiles=study.tails,
-        sample=study.points(200, ["parcelid"], seed=3210),
-    )
-    summaries, spearman, _ = concurrently(spark, study.summaries, study.spearman, save_reports)
+    sample = study.points(200, ["parcelid"], seed=3210)
+    with JobOutput(spark, output_dir).saving(tail_quantiles=study.tails, sample=sample):
+        summaries, spearman = concurrently(spark, study.summaries, study.spearman)
     test = spearman.select(F.struct("rho", "p_value")).scalar()
     return (
         observations.select("quartile")
@@ -129,12 +124,9 @@ def bivariate_report(
     observations = _observations(spark, data_dir, flags, columns)
     flag_study = FlagStudy(observations, flags, "logerror", "quartile")
     numeric_study = NumericStudy(observations, columns, "logerror", "quartile")
-    save_reports = partial(
-        JobOutput(spark, output_dir).save,
+    with JobOutput(spark, output_dir).saving(
         flag_counts=flag_study.crosstab.expected,
         flag_rates=flag_study.rates,
         numeric_summaries=numeric_study.summaries,
-    )
-    screen = partial(screening_results, flag_study, numeric_study)
-    results, _ = concurrently(spark, screen, save_reports)
-    return results
+    ):
+        return screening_results(flag_study, numeric_study)

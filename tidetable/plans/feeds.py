@@ -165,11 +165,11 @@ def refresh_sales_table(
 
     parsed = parse_listings(load_table(spark, data_dir, "api_responses"), "sales")
     records = fetched_sales(parsed)
-    output.save(
+    with output.saving(
         unusable_responses=pages.unusable_responses(parsed),
         records_without_id=records.where("sale_id IS NULL"),
-    )
-    table.upsert(records.where("sale_id IS NOT NULL").withColumn("in_start", F.lit(False)))
+    ):
+        table.upsert(records.where("sale_id IS NOT NULL").withColumn("in_start", F.lit(False)))
     origin = """CASE WHEN response_id IS NULL THEN 'kept'
                      WHEN in_start THEN 'replaced' ELSE 'inserted' END"""
     return table.read().selectExpr("sale_id", *SALE_DETAILS, f"{origin} AS origin")

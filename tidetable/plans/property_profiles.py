@@ -64,8 +64,8 @@ def univariate_numeric_report(
     """Give summary statistics and box-plot figures of six columns; saves their ``histograms``."""
     properties = _roll(spark, data_dir)
     columns = ["bathroomcnt", "bedroomcnt", AREA, LOT, VALUE, "yearbuilt"]
-    JobOutput(spark, output_dir).save(histograms=histogram(properties, columns))
-    return summaries.box_summary(properties, columns)
+    with JobOutput(spark, output_dir).saving(histograms=lambda: histogram(properties, columns)):
+        return summaries.box_summary(properties, columns)
 
 
 def describe_by_county(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tidetable.operators.columns import require_columns
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.ordering import mark_best, sort_rows
 from tidetable.operators.resample import resample
+from tidetable.session import spread_if_small
 from tidetable.sources.catalog import check_table, load_table
 from tidetable.sources.output import JobOutput
 
@@ -91,7 +92,8 @@ def sales_timeline(sales: DataFrame, items: DataFrame, stores: DataFrame) -> Dat
 
 def combine_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join every sale to its item and store; saves the CSV table ``combined``."""
-    combined = join_sales(*load_retail(spark, data_dir))
+    sales, items, stores = load_retail(spark, data_dir)
+    combined = join_sales(spread_if_small(sales), items, stores)
     JobOutput(spark, output_dir).export("combined", combined)
     return combined
 
@@ -101,8 +103,9 @@ def combine_sales_shared_keys(
 ) -> DataFrame:
     """Like ``combine_sales`` with one item and one store column; saves the CSV table ``export``."""
     sales, items, stores = load_retail(spark, data_dir)
-    with_items = lookup_join(sales, items.withColumnRenamed("item_id", "item"), ["item"])
-    export = lookup_join(with_items, stores.withColumnRenamed("store_id", "store"), ["store"])
+    export = spread_if_small(sales)
+    for key, table in (("item", items), ("store", stores)):
+        export = lookup_join(export, table.withColumnRenamed(f"{key}_id", key), [key])
     JobOutput(spark, output_dir).export("export", export)
     return export
 
@@ -116,7 +119,7 @@ def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
         check_table(spark, data_dir, name)
     sales, items, stores = load_retail(spark, data_dir)
     JobOutput(spark, output_dir).save(unreadable_dates=unreadable_sale_dates(sales))
-    return sales_timeline(sales, items, stores)
+    return sales_timeline(spread_if_small(sales), items, stores)
 
 
 def _item_months(sales: DataFrame) -> DataFrame:
@@ -136,12 +139,12 @@ def monthly_sales_revenue(
     sales. Sales without a readable date are left out, and saved in ``unreadable_dates``.
     """
     sales = load_table(spark, data_dir, "store_sales")
-    JobOutput(spark, output_dir).save(unreadable_dates=unreadable_sale_dates(sales))
     items = load_table(spark, data_dir, "store_items")
     priced = _item_months(sales).join(items, F.expr("item = item_id"), "left")
     priced = priced.withColumn("sales_total", F.expr(_SALES_TOTAL))
     figures = {"n_sales": ("n_sales", "sum"), "revenue": ("sales_total", "sum")}
-    return resample(priced, "month_end", "month", figures, label="month_end")
+    with JobOutput(spark, output_dir).saving(unreadable_dates=unreadable_sale_dates(sales)):
+        return resample(priced, "month_end", "month", figures, label="month_end")
 
 
 def _priced_sales_of_known_stores(spark: SparkSession, data_dir: str) -> DataFrame:

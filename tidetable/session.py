@@ -5,8 +5,9 @@ Every job also runs in a session built elsewhere; none of them changes a session
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark does not split an input into pieces smaller than this.
+# The least compressed input that Spark gives a task, and the least that is worth one.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_TASK_BYTES = 64 * 2**10
 
 
 def build_session(
@@ -54,16 +56,30 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer splits than there are cores, ahead of heavy work per row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES else df
+    """Deal out an input whose few splits would idle most cores, ahead of heavy work per row.
 
+    A large input is returned as it is.
+    """
+    size = estimated_bytes(df)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return df.repartition(tasks) if tasks >= 4 * splits else df
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps side by side, so that small ones do not idle the cluster.
 
-    Returns their results in order. If one fails, the others finish before its error is raised.
+@contextmanager
+def in_background(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run independent steps beside the ``with`` block, so that small ones do not idle the cluster.
+
+    Leaving the block waits for all of them, and raises the error of the first that failed.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield running
+    for step in running:
+        step.result()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, and return their results in order."""
+    with in_background(spark, *steps) as running:
+        return [step.result() for step in running]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidetable.functions.names import as_column, quoted
+from tidetable.functions.quoting import as_column, quoted
 from tidetable.operators.columns import stack_tables
 from tidetable.sources.csv_text import MISSING_TOKENS, inferred_type, typed_value
 

@@ -29,7 +29,7 @@ _BATCH_RECORDS = 2_000
 # linear time and no stack however long a field or a file is.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?![\n]|\r\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\n|\r\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def _unquote(field: Column) -> Column:
@@ -60,17 +60,16 @@ def _record_batches(files: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines")
     is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
 
-    def runs(chosen: DataFrame, length: str) -> DataFrame:
-        starts = f"sequence(0, greatest(size(lines) - 2, 0), greatest({length}, 1))"
-        run = f"struct(skipped AS skipped, slice(lines, skipped + 2, {length}) AS records)"
-        return (
-            chosen.select("file_name", lines)
-            .withColumn("header", F.get("lines", 0))
-            .selectExpr("file_name", "header", f"inline(transform({starts}, skipped -> {run}))")
+    def runs(chosen: DataFrame, length: int) -> DataFrame:
+        starts = f"sequence(0, greatest(size(lines) - 2, 0), {length})"
+        run = f"named_struct('skipped', start, 'records', slice(lines, start + 2, {length}))"
+        return chosen.select("file_name", lines).selectExpr(
+            "file_name", "get(lines, 0) AS header", f"inline(transform({starts}, start -> {run}))"
         )
 
-    whole = runs(spread_if_small(files.where(~is_large)), "size(lines)")
-    pieces = runs(files.where(is_large), str(_BATCH_RECORDS))
+    # A file has fewer records than bytes.
+    whole = runs(spread_if_small(files.where(~is_large)), LARGE_FILE_BYTES)
+    pieces = runs(files.where(is_large), _BATCH_RECORDS)
     pieces = pieces.repartition(shuffle_partitions(files.sparkSession), "file_name", "skipped")
     return whole.union(pieces).withColumn("header", _split(F.col("header")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tidetable.filesystem import join_path
 from tidetable.scratch import scratch_path
-from tidetable.session import concurrently
+from tidetable.session import concurrently, in_background
 from tidetable.sources.saved import CsvTable, SavedTable
 
 # A table's rows, or a function for them if building them runs Spark jobs of its own.
@@ -40,6 +41,11 @@ class JobOutput:
         """Overwrite a Parquet table for each keyword."""
         self.overwrite({self.table(name): content for name, content in tables.items()})
 
+    def saving(self, **tables: Content) -> AbstractContextManager:
+        """Like ``save``, but beside the work of a ``with`` block, at whose end it is done."""
+        writes = [partial(_overwrite, self.table(name), rows) for name, rows in tables.items()]
+        return in_background(self.spark, *writes)
+
     def export(self, name: str, df: DataFrame, **reports: Content) -> None:
         """Overwrite the CSV table ``name``, and a Parquet table for each keyword."""
         tables = {self.table(report): content for report, content in reports.items()}
