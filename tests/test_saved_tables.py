@@ -88,3 +88,5 @@ def test_an_absent_input_column_is_named(spark, tmp_path):
     spark.range(1).toDF("store_id").write.parquet(table_path(tmp_path, "stores"))
     with pytest.raises(ValueError, match="stores lacks .*store_city"):
         check_table(spark, tmp_path, "stores")
+    (tmp_path / "temperatures.parquet").mkdir()
+    check_table(spark, tmp_path, "temperatures")

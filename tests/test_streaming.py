@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import page, response
 from tests.helpers import assert_matches_sql, assert_rows, at, tuples, write_rows
 from tidetable.plans import retail_sql
-from tidetable.sources.catalog import table_path
+from tidetable.sources.catalog import stream_table, table_path
 from tidetable.sources.saved import KeyedTable, SavedTable
 from tidetable.streaming import live_tables
+from tidetable.streaming.runner import stream_into
 
 
 def arrive(folder, table: str, file: str, rows) -> None:
@@ -56,6 +58,16 @@ def test_a_restart_neither_loses_nor_doubles_a_batch(
     assert_matches_sql(run(), retail_sql.REVENUE_OF_ACTIVE_MONTHS, awkward_dir)
 
 
+def test_a_stream_compacts_its_table_on_the_way(spark, tmp_path):
+    for number in range(4):
+        arrive(tmp_path, "temperatures", str(number), [(0, None, None), (number, None, None)])
+    table = KeyedTable(spark, tmp_path / "out", ["station_id"], [F.sum("n").alias("n")], 1)
+    readings = stream_table(spark, str(tmp_path), "temperatures", files_per_batch=1)
+    stream_into(readings, {table: lambda rows: rows.selectExpr("station_id", "1L AS n")})
+    assert len(table.current_folders()) == 2
+    assert_rows(table.read(), [(0, 5), (1, 1), (2, 1), (3, 1)])
+
+
 def test_an_older_response_that_arrives_late_replaces_nothing(spark, tmp_path):
     def deliver(response_id: int, sale_ids: list[int]):
         body = page("sales", [{"sale_id": sale_id} for sale_id in sale_ids])

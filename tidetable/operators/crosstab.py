@@ -54,22 +54,24 @@ class Crosstab:
         The grid is cut into tiles, and each label goes only to the tiles of its own strip. So
         neither margin has to fit in a task, and all tasks build about the same number of cells.
         """
-        strips = 2 * math.isqrt(shuffle_partitions(rows.sparkSession))
+        tasks = shuffle_partitions(rows.sparkSession)
+        strips = 2 * math.isqrt(tasks)
         every_strip = F.expr(f"explode(sequence(0L, {strips - 1}L))")
 
         def tiled(margin: DataFrame, label: str, own: str, other: str) -> DataFrame:
             strip = F.pmod(F.xxhash64(label), F.lit(strips))
-            return margin.select("*", strip.alias(own), every_strip.alias(other))
-
-        tile = [*self.by, "_down", "_across"]
-        grid = join_groups(
-            tiled(rows, self.row, "_down", "_across"),
-            tiled(columns, self.column, "_across", "_down"),
-            tile,
-            "inner",
+            # The number of tasks is fixed, or Spark would size them by their small input.
+            return (
+                margin.select("*", strip.alias(own), every_strip.alias(other))
+                .select(*margin.columns, F.struct(*self.by, "_down", "_across").alias("_tile"))
+                .repartition(tasks, "_tile")
+            )
+
+        grid = tiled(rows, self.row, "_down", "_across").join(
+            tiled(columns, self.column, "_across", "_down").drop(*self.by), "_tile"
         )
-        cells = join_groups(grid, self._counts, [*self.by, self.row, self.column])
-        return cells.drop("_down", "_across").na.fill(0, ["observed"])
+        cells = join_groups(grid.drop("_tile"), self._counts, [*self.by, self.row, self.column])
+        return cells.na.fill(0, ["observed"])
 
     def cells(self) -> DataFrame:
         """``(*by, row, column, observed)`` for each pair of occurring labels."""
@@ -126,7 +128,8 @@ class Crosstab:
         """``(*by, n_rows, chi2, dof, p_value)``, with Yates' correction when ``dof`` is 1.
 
         The statistic equals ``n * (sum(observed² / (row total * column total)) - 1)``, to which
-        empty cells add nothing, so only the occupied cells are visited.
+        empty cells add nothing, so only the occupied cells are visited. A task holds at most one
+        row or column of a table's counts.
         """
 
         def total_of(label: str) -> Column:

@@ -5,6 +5,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -126,7 +127,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the stored table lacks a declared column, which would otherwise be read as null."""
-    require_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name].names, name)
+    try:
+        stored = spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        # A folder in which no file has arrived yet is an empty table.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        require_columns(stored, SCHEMAS[name].names, name)
 
 
 def stream_table(
