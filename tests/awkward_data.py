@@ -11,13 +11,26 @@ from tests.helpers import read_rows, write_rows, write_tables
 from tidetable.sources.catalog import NUMBER, SCHEMAS, table_path
 
 NEVER_NULL = {
-    *("sale_id", "item_id", "store_id", "station_id", "area_id", "parcelid", "id"),
-    *("lookup_name", "type_code", "valuation_id", "model_name"),
+    "sale_id",
+    "item_id",
+    "store_id",
+    "station_id",
+    "area_id",
+    "parcelid",
+    "id",
+    "lookup_name",
+    "type_code",
+    "valuation_id",
+    "model_name",
 }
-# Sums over these are defined even if they hold infinities, because only finite values count.
+# The columns that also get infinities. Plain sums over the others would be undefined with them.
 MAY_BE_INFINITE = {
-    *("consumption", "solar", "lotsizesquarefeet", "calculatedfinishedsquarefeet"),
-    *("taxvaluedollarcnt", "logerror"),
+    "consumption",
+    "solar",
+    "lotsizesquarefeet",
+    "calculatedfinishedsquarefeet",
+    "taxvaluedollarcnt",
+    "logerror",
 }
 ODD_VALUES = {
     "sale_date": [
@@ -33,8 +46,17 @@ ODD_VALUES = {
         "Tue, 01 Jan 2013 00:00:00 CET",
     ],
     "date_text": [
-        *("2015-3-7", "2015-02-30", "2015-03-07T01:02:03", "2015-03-08 02:30:00", "\t2015-03-07"),
-        *("MAR 7 2015", " Mar 07 2015 ", "Mar 007 2015", "Feb:30:2016", "mar:7:2015", "2015"),
+        "2015-3-7",
+        "2015-02-30",
+        "2015-03-07T01:02:03",
+        "2015-03-08 02:30:00",
+        "\t2015-03-07",
+        "MAR 7 2015",
+        " Mar 07 2015 ",
+        "Mar 007 2015",
+        "Feb:30:2016",
+        "mar:7:2015",
+        "2015",
     ],
     "transactiondate": ["2017", " 2017-01-01", "2018-01-01", "2017-12-31é", ""],
     "store_state": ["All", "", "qe ", "😀"],

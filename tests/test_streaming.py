@@ -11,7 +11,8 @@ from tests.awkward_data import page, response
 from tests.helpers import assert_matches_sql, assert_rows, at, tuples, write_rows
 from tidetable.plans import retail_sql
 from tidetable.sources.catalog import stream_table, table_path
-from tidetable.sources.saved import KeyedTable, SavedTable
+from tidetable.sources.output import JobOutput
+from tidetable.sources.saved import KeyedTable
 from tidetable.streaming import live_tables
 from tidetable.streaming.runner import stream_into
 
@@ -79,5 +80,8 @@ def test_an_older_response_that_arrives_late_replaces_nothing(spark, tmp_path):
     deliver(20, [1, 2])
     latest = deliver(10, [2, 3]).select("sale_id", "response_id")
     assert_rows(latest, [(1, 20), (2, 20), (3, 10)])
-    failures = SavedTable(spark, tmp_path / "out" / "unusable_responses").read()
+    output = JobOutput(spark, tmp_path / "out")
+    failures = live_tables.failed_responses_table(output).read()
     assert sorted(tuples(failures.select("response_id"))) == [(-20,), (-10,)]
+    with pytest.raises(ValueError, match="changes to merge"):
+        output.table("latest_sales").read()

@@ -53,7 +53,10 @@ def regression_errors(
     """
     return _sums_of_squares(df, actual, predicted, by).selectExpr(
         *map(quoted, by),
-        *("n_rows", "sse", "ess", "tss"),
+        "n_rows",
+        "sse",
+        "ess",
+        "tss",
         *_errors("", "sse"),
         "sse < tss AS better_than_baseline",
     )
@@ -71,9 +74,12 @@ def baseline_comparison(
     median_sse = "tss + coalesce(_n_actual * pow(mean_value - median_value, 2), 0)"
     return scored.selectExpr(
         *map(quoted, by),
-        *("n_rows", "mean_value", "tss AS mean_sse"),
+        "n_rows",
+        "mean_value",
+        "tss AS mean_sse",
         *_errors("mean_", "tss"),
-        *("median_value", f"{median_sse} AS median_sse"),
+        "median_value",
+        f"{median_sse} AS median_sse",
         *_errors("median_", median_sse),
         "sqrt(try_divide(sse, n_rows)) AS model_rmse",
         "sse < tss AS better_than_baseline",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.missing import finite
+from tidetable.functions.numeric import total
 from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.columns import finite_values
 from tidetable.operators.joins import join_groups, lookup_join
@@ -165,18 +166,16 @@ def overview(df: DataFrame, time: str, measures: Sequence[str]) -> DataFrame:
         "first_date": F.min(time).cast("date"),
         "last_date": F.max(time).cast("date"),
     }
-    columns = [F.col(name) for name in figures]
     for name in measures:
         value = finite(name)
         figures |= {
             f"{name}_min": F.min(value),
             f"{name}_max": F.max(value),
             f"{name}_mean": F.avg(value),
-            f"{name}_sum": F.coalesce(F.sum(value), F.lit(0.0)),
+            f"{name}_median": medians[name],
+            f"{name}_sum": total(value),
         }
-        columns += [F.col(quoted(f"{name}_{statistic}")) for statistic in ("min", "max", "mean")]
-        columns += [medians[name].alias(f"{name}_median"), F.col(quoted(f"{name}_sum"))]
-    return df.agg(*[figure.alias(name) for name, figure in figures.items()]).select(*columns)
+    return df.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
 def transpose_summary(

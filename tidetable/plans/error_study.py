@@ -78,9 +78,16 @@ def bivariate_categorical_report(
         .join(F.broadcast(study.crosstab.chi2_test()), "variable_name")
         .join(F.broadcast(mann_whitney), "variable_name")
         .selectExpr(
-            *(f"flag AS {flag}", "quartile", "observed", "expected"),
+            f"flag AS {flag}",
+            "quartile",
+            "observed",
+            "expected",
             "observed / column_total AS class_share",
-            *("chi2", "dof", "p_value AS chi2_p", "u", "p_two_sided AS u_p"),
+            "chi2",
+            "dof",
+            "p_value AS chi2_p",
+            "u",
+            "p_two_sided AS u_p",
         )
     )
 

@@ -145,18 +145,23 @@ def newest_sale() -> list[Column]:
     return [newest[name].alias(name) for name in (*SALE_DETAILS, "response_id", "record_no")]
 
 
+def refreshed_sales_table(output: JobOutput) -> KeyedTable:
+    """The newest version of each sale; ``in_start`` says if the starting table had the sale."""
+    merge = [*newest_sale(), F.bool_or("in_start").alias("in_start")]
+    return output.keyed_table("refreshed_sales", ["sale_id"], merge)
+
+
 def refresh_sales_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the saved sales up to date: insert new sales from the pages, replace restated ones.
 
-    The table ``sales`` starts as ``store_sales``; later runs write only the fetched records.
+    The table ``refreshed_sales`` starts as ``store_sales``; later runs write only what is fetched.
     ``origin`` compares each sale with that starting table. Saves the reports ``unusable_responses``
     and ``records_without_id``.
     """
     output = JobOutput(spark, output_dir)
-    merge = [*newest_sale(), F.bool_or("in_start").alias("in_start")]
-    table = KeyedTable(spark, output.path("sales"), ["sale_id"], merge)
+    table = refreshed_sales_table(output)
     if not table.is_saved():
         # Rows with one sale_id are copies. Their null version is below that of any fetched record.
         version = ["bigint(NULL) AS response_id", "int(NULL) AS record_no", "true AS in_start"]

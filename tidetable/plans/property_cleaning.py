@@ -222,9 +222,18 @@ def clean_properties_full(
 def property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive age, acreage, value ratios, five binned features and a city flag for each property."""
     return with_features(read_table(spark, data_dir, "properties_2017")).select(
-        *("parcelid", "age", "age_bin", "acres", "acres_bin", "sqft_bin"),
-        *("structure_dollar_per_sqft", "structure_dollar_sqft_bin"),
-        *("land_dollar_per_sqft", "lot_dollar_sqft_bin", "bath_bed_ratio", "cola"),
+        "parcelid",
+        "age",
+        "age_bin",
+        "acres",
+        "acres_bin",
+        "sqft_bin",
+        "structure_dollar_per_sqft",
+        "structure_dollar_sqft_bin",
+        "land_dollar_per_sqft",
+        "lot_dollar_sqft_bin",
+        "bath_bed_ratio",
+        "cola",
     )
 
 

@@ -110,7 +110,9 @@ def csv_records(files: DataFrame, schema: StructType, audit: bool = False) -> Da
         names = F.concat_ws(",", *unreadable)
         n_fields = F.size("fields")
         details = F.struct(
-            *("record_no", "record", "expected_fields"),
+            "record_no",
+            "record",
+            "expected_fields",
             n_fields.alias("n_fields"),
             names.alias("unreadable_columns"),
         )

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidetable.filesystem import join_path
 from tidetable.scratch import scratch_path
 from tidetable.session import concurrently, in_background
-from tidetable.sources.saved import CsvTable, SavedTable
+from tidetable.sources.saved import CsvTable, KeyedTable, SavedTable
 
 # A table's rows, or a function for them if building them runs Spark jobs of its own.
 Content = DataFrame | Callable[[], DataFrame]
@@ -37,6 +37,10 @@ class JobOutput:
         """The CSV table called ``name``, saved or not."""
         return CsvTable(self.spark, self.path(name), schema)
 
+    def keyed_table(self, name: str, keys: Sequence[str], merge: Sequence[Column]) -> KeyedTable:
+        """The table called ``name`` into which rows are merged by key, saved or not."""
+        return KeyedTable(self.spark, self.path(name), keys, merge)
+
     def save(self, **tables: Content) -> None:
         """Overwrite a Parquet table for each keyword."""
         self.overwrite({self.table(name): content for name, content in tables.items()})

@@ -28,7 +28,11 @@ _COMMITS = "_commits"
 
 
 class Version(NamedTuple):
-    """One write: the whole table ('full') or rows to merge into it ('changes')."""
+    """One write: the whole table ('full') or rows to merge into it ('changes').
+
+    ``batches`` counts the micro-batches of a stream that the table holds after it. The random
+    ``token`` keeps a retried write out of the folder of the attempt that failed.
+    """
 
     number: int
     kind: str
@@ -64,7 +68,10 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The rows of the last finished write."""
-        return self._scan(self.current_folders())
+        folders = self.current_folders()
+        if len(folders) > 1:
+            raise ValueError(f"{self.path} has changes to merge; open it as a KeyedTable.")
+        return self._scan(folders)
 
     def load_or_build(self, build: Callable[[], DataFrame], cached: bool = True) -> DataFrame:
         """Read the table, after building it unless it is saved and ``cached`` is set."""
@@ -163,7 +170,8 @@ class KeyedTable(SavedTable):
         if not live:
             self._commit(self._merged(rows), "full", batches)
         elif len(live) > self.max_changes:
-            self._commit(self._merged(rows.unionByName(super().read())), "full", batches)
+            stored = self._scan(self.current_folders())
+            self._commit(self._merged(rows.unionByName(stored)), "full", batches)
         else:
             self._commit(self._merged(rows), "changes", batches)
 

@@ -2,7 +2,8 @@
 
 Every row counts however late it comes, and the result depends neither on the order of arrival nor
 on batch borders or restarts. Run a job again with the same ``output_dir`` to take in only the new
-files. ``files_per_batch`` limits the size of a micro-batch; ``every`` keeps the job running.
+files. ``files_per_batch`` limits the size of a micro-batch; ``every`` keeps the job running, and
+meanwhile the ``*_table`` functions open its tables for any reader.
 """
 
 from __future__ import annotations
@@ -19,6 +20,36 @@ from tidetable.sources.pages import parse_responses, unusable_responses
 from tidetable.sources.saved import KeyedTable
 from tidetable.streaming.runner import stream_into
 
+_FAILURE_DETAILS = ("feed_id", "url_path", "http_status", "problem")
+
+
+def daily_temperature_table(output: JobOutput) -> KeyedTable:
+    """Each station's days. They hold sums and counts, so that a late reading corrects the mean."""
+    merge = [
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("temp_sum").alias("temp_sum"),
+        F.min("temp_min").alias("temp_min"),
+        F.max("temp_max").alias("temp_max"),
+    ]
+    return output.keyed_table("daily_temperature", ["station_id", "obs_day"], merge)
+
+
+def monthly_revenue_table(output: JobOutput) -> KeyedTable:
+    """Each store's sales and revenue per month."""
+    merge = [F.sum(name).alias(name) for name in ("n_sales", "revenue")]
+    return output.keyed_table("monthly_revenue", ["store", "month_end"], merge)
+
+
+def latest_sales_table(output: JobOutput) -> KeyedTable:
+    """The latest version of each sale, with the response and record that it came from."""
+    return output.keyed_table("latest_sales", ["sale_id"], newest_sale())
+
+
+def failed_responses_table(output: JobOutput) -> KeyedTable:
+    """The responses that could not be used, each with its ``problem``."""
+    unchanged = [F.max(name).alias(name) for name in _FAILURE_DETAILS]
+    return output.keyed_table("failed_responses", ["response_id"], unchanged)
+
 
 def stream_daily_temperature(
     spark: SparkSession,
@@ -29,28 +60,27 @@ def stream_daily_temperature(
 ) -> DataFrame:
     """Keep each station's daily minimum, mean, maximum and range up to date.
 
-    The table ``daily_temperature`` holds sums and counts, so a late reading corrects the mean.
+    Saves ``daily_temperature``.
     """
-    merge = [
-        F.sum("n_readings").alias("n_readings"),
-        F.sum("temp_sum").alias("temp_sum"),
-        F.min("temp_min").alias("temp_min"),
-        F.max("temp_max").alias("temp_max"),
-    ]
-    path = JobOutput(spark, output_dir).path("daily_temperature")
-    days = KeyedTable(spark, path, ["station_id", "obs_day"], merge)
 
     def as_days(readings: DataFrame) -> DataFrame:
         return readings.where("read_at IS NOT NULL AND temperature IS NOT NULL").selectExpr(
-            *("station_id", "date(read_at) AS obs_day", "1L AS n_readings"),
+            "station_id",
+            "date(read_at) AS obs_day",
+            "1L AS n_readings",
             *[f"temperature AS temp_{figure}" for figure in ("sum", "min", "max")],
         )
 
+    days = daily_temperature_table(JobOutput(spark, output_dir))
     readings = stream_table(spark, data_dir, "temperatures", files_per_batch)
     stream_into(readings, {days: as_days}, every)
     return days.read().selectExpr(
-        *("station_id", "obs_day", "n_readings", "temp_min"),
-        *("temp_sum / n_readings AS temp_mean", "temp_max", "temp_max - temp_min AS temp_diff"),
+        *days.keys,
+        "n_readings",
+        "temp_min",
+        "temp_sum / n_readings AS temp_mean",
+        "temp_max",
+        "temp_max - temp_min AS temp_diff",
     )
 
 
@@ -63,15 +93,13 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep each store's monthly sales and revenue up to date in the table ``monthly_revenue``."""
     figures = {"n_sales": ("sale_id", "size"), "revenue": ("sales_total", "sum")}
-    merge = [F.sum(name).alias(name) for name in figures]
-    path = JobOutput(spark, output_dir).path("monthly_revenue")
-    months = KeyedTable(spark, path, ["store", "month_end"], merge)
 
     def as_months(sales: DataFrame) -> DataFrame:
         items = load_table(sales.sparkSession, data_dir, "store_items")
         rows = with_sales_total(with_sale_day(sales.where("store IS NOT NULL")), items)
         return resample(rows, "sale_day", "month", figures, ["store"], "month_end", fill_gaps=False)
 
+    months = monthly_revenue_table(JobOutput(spark, output_dir))
     sales = stream_table(spark, data_dir, "store_sales", files_per_batch)
     stream_into(sales, {months: as_months}, every)
     return months.read()
@@ -87,19 +115,15 @@ def stream_sales_pages(
     """Keep the latest version of each sale in the table ``latest_sales`` as pages arrive.
 
     An older response that comes late never replaces a newer one. Responses that cannot be used
-    are collected in ``unusable_responses``.
+    are collected in ``failed_responses``.
     """
     output = JobOutput(spark, output_dir)
-    sales = KeyedTable(spark, output.path("latest_sales"), ["sale_id"], newest_sale())
-    details = ["feed_id", "url_path", "http_status", "problem"]
-    unchanged = [F.max(name).alias(name) for name in details]
-    failures = KeyedTable(spark, output.path("unusable_responses"), ["response_id"], unchanged)
-
+    sales, failures = latest_sales_table(output), failed_responses_table(output)
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch)
     parsed = parse_responses(responses.where("resource_name = 'sales'"), sales=RECORDS["sales"])
     targets = {
         sales: lambda pages: fetched_sales(pages).where("sale_id IS NOT NULL"),
-        failures: lambda pages: unusable_responses(pages).select("response_id", *details),
+        failures: lambda pages: unusable_responses(pages).select("response_id", *_FAILURE_DETAILS),
     }
     stream_into(parsed, targets, every)
     return sales.read().select("sale_id", *SALE_DETAILS, "response_id")
