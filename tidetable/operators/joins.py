@@ -24,6 +24,7 @@ def lookup_join(
     how: str = "left",
     match_nulls: bool = False,
     bounded: bool = False,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row of ``facts`` the columns of its matches in ``table``.
 
@@ -33,7 +34,8 @@ def lookup_join(
 
     ``table`` is broadcast if it is small enough, or ``bounded``: known not to grow with the data.
     Otherwise both sides are shuffled, and the hot keys of ``facts`` are salted so that their rows
-    spread over all tasks.
+    spread over all tasks. Finding them takes a scan; if ``facts`` is itself a join, pass the table
+    that its keys come from as ``key_source``, so that the join does not run twice.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"how must be 'left', 'inner', 'semi' or 'anti', not {how!r}.")
@@ -52,16 +54,17 @@ def lookup_join(
     if bounded or fits_broadcast(table):
         table = F.broadcast(table)
     else:
-        facts, table, keys = _salted(facts, table, keys)
+        scanned = facts if key_source is None else key_source.withColumnsRenamed(left_names)
+        facts, table, keys = _salted(facts, table, keys, scanned)
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"{left} {equals} {right}" for left, right in keys.items())
     return facts.join(table, F.expr(condition), how).drop("_salt", "_other_salt", *hidden.values())
 
 
 def _salted(
-    facts: DataFrame, table: DataFrame, keys: dict[str, str]
+    facts: DataFrame, table: DataFrame, keys: dict[str, str], key_source: DataFrame
 ) -> tuple[DataFrame, DataFrame, dict[str, str]]:
-    """Both sides and their keys, with a salt as a further key if ``facts`` has hot keys.
+    """Both sides and their keys, with a salt as a further key if there are hot keys.
 
     Hot facts get one of many salts and their matches are copied once per salt; the rest get 0.
     """
@@ -72,7 +75,7 @@ def _salted(
         casts = [f"CAST({name} AS {kind})" for name, (_, kind) in zip(names, compared)]
         return f"xxhash64({', '.join(casts)})"
 
-    hot = ", ".join(f"{value}L" for value in _hot_hashes(facts, key_hash(keys)))
+    hot = ", ".join(f"{value}L" for value in _hot_hashes(key_source, key_hash(keys)))
     if not hot:
         return facts, table, keys
     salts = shuffle_partitions(facts.sparkSession)

@@ -34,11 +34,13 @@ def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
         .agg(count_rows().alias("_ties"))
     )
     ranks = materialize(rank_counts(counts, "_value", "_ties", [*by, "_axis"]))
+    ranked = pairs
     for axis in ("_x", "_y"):
         of_axis = ranks.where(F.col("_axis") == axis).select(
             *by, F.col("_value").alias(axis), F.col("rank").alias(f"{axis}_rank")
         )
-        pairs = lookup_join(pairs, of_axis, [*by, axis], "inner", match_nulls=True)
+        on = [*by, axis]
+        ranked = lookup_join(ranked, of_axis, on, "inner", match_nulls=True, key_source=pairs)
 
     # Perfect agreement is recognised from the ranks themselves, which hold no rounding error.
     rho = """CASE
@@ -49,7 +51,7 @@ def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
             covar_pop(_x_rank, _y_rank) / (stddev_pop(_x_rank) * stddev_pop(_y_rank))))
         END"""
     return (
-        pairs.groupBy(*by)
+        ranked.groupBy(*by)
         .agg(count_rows().alias("n_pairs"), F.expr(rho).alias("rho"))
         .withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n_pairs")))
     )

@@ -56,7 +56,7 @@ def join_sales(
     """
     shared = {key: key for key in within}
     with_items = lookup_join(sales, items, {**shared, "item": "item_id"})
-    combined = lookup_join(with_items, stores, {**shared, "store": "store_id"})
+    combined = lookup_join(with_items, stores, {**shared, "store": "store_id"}, key_source=sales)
     return combined.select(*dict.fromkeys([*items.columns, *sales.columns, *stores.columns]))
 
 
