@@ -32,7 +32,11 @@ def follow_links(links: DataFrame, by: Sequence[str], walk_links: int = WALK_LIN
 
 
 def _walk(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pointer doubling on one array per group. Nodes are numbered from 1, and 0 is nowhere."""
+    """Follow each group's chain within one array. Nodes are numbered from 1, and 0 is nowhere.
+
+    ``jump[n]`` is the node that lies as many links beyond n as ``path`` is long. Applying it to the
+    path doubles the path, and applying it to itself doubles the jump. Repeats are then removed.
+    """
     group = Window.partitionBy(*by).orderBy("node")
     numbered = links.withColumn("number", F.row_number().over(group))
     # Each link is listed under both its ends, so that it meets the node that it leads to.

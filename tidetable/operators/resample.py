@@ -52,7 +52,8 @@ def resample(
 
     ``figures`` maps each output name to ``(column, statistic)``, where the statistic is 'size',
     'count', 'sum', 'mean', 'min', 'max' or 'range'. Missing values are skipped, and so are rows
-    without a time. ``label`` is the last day of the period.
+    without a time. ``label`` is the last day of the period. Dates and timestamps without zone are
+    taken as stored; an instant falls on its day in the session's time zone.
 
     With ``fill_gaps`` no period between a series' first and last is left out; an empty one has 0
     for sizes, counts and sums, and null otherwise. Gaps are found after aggregating, so the rows
