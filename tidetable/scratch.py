@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from tidetable.filesystem import join_path, locate
 
+# A function that computes a table once and returns a scan of it.
+Keep = Callable[[DataFrame], DataFrame]
+
 # The folder that this process made for each running application.
 _own_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
@@ -52,7 +56,21 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a Parquet table has a known size for choosing joins, and each later
     step reads only the columns it needs.
     """
-    path = scratch_path(df.sparkSession, "table")
+    return _written(df, scratch_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A ``materialize`` for the steps of a ``with`` block, whose tables are removed at its end."""
+    folder = scratch_path(spark, "steps")
+    try:
+        yield lambda df: _written(df, join_path(folder, uuid.uuid4().hex))
+    finally:
+        filesystem, location = locate(spark, folder)
+        filesystem.delete(location, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
