@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 from tidetable import scratch
 from tidetable.scratch import literal_table
-from tidetable.sources.catalog import check_table, table_path
+from tidetable.sources import saved
+from tidetable.sources.catalog import load_table, stream_table, table_path
 from tidetable.sources.output import JobOutput
-from tidetable.sources.saved import KeyedTable, SavedTable
+from tidetable.sources.saved import Batch, KeyedTable, SavedTable
 
 
 def failing_rows(spark):
@@ -39,24 +41,57 @@ def test_overwriting_replaces_the_rows_and_removes_no_file(spark, tmp_path):
     first = table.current_folders()
     table.overwrite(table.read().selectExpr("id + 10 AS id"))
     assert_rows(table.read(), [(10,), (11,)])
-    marker, folder = table.superseded_paths()
-    assert [folder] == first and os.path.isdir(folder) and os.path.isfile(marker)
+    assert_rows(table.read(version=1), [(0,), (1,)])
+    assert table.superseded_paths() == first and os.path.isdir(first[0])
     assert (tmp_path / "0 notes.txt").exists()
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_upserts_merge_once_per_batch_across_compactions(spark, tmp_path, request, large):
-    if large:
-        request.getfixturevalue("as_on_a_cluster")
+def sums_by_tens(spark, path) -> KeyedTable:
+    return KeyedTable(spark, path, ["key"], [F.sum("n").alias("n")], F.expr("key div 10"))
 
-    def table() -> KeyedTable:
-        return KeyedTable(spark, tmp_path, ["key"], [F.sum("n").alias("n")], max_changes=2)
 
-    for batch_id in [0, 1, 1, 2, 3, 3, 2, 4]:
-        rows = [(None, 1), (None, 1), (str(batch_id), 5)]
-        table().upsert(literal_table(spark, rows, "key string, n bigint"), batch_id)
-    assert len(table().current_folders()) == 2
-    assert_rows(table().read(), [(None, 10), *[(str(batch_id), 5) for batch_id in range(5)]])
+def ones(spark, *keys):
+    return literal_table(spark, [(key, 1) for key in keys], "key int, n bigint")
+
+
+def test_upserts_merge_once_per_batch(spark, tmp_path):
+    for number in [0, 1, 1, 2, 3, 3, 2]:
+        rows = ones(spark, None, None, 7 * number)
+        sums_by_tens(spark, tmp_path).upsert(rows, Batch("stream", number))
+    assert_rows(SavedTable(spark, tmp_path).read(), [(None, 8), (0, 1), (7, 1), (14, 1), (21, 1)])
+
+
+@pytest.mark.parametrize("batch", [Batch("other", 0), Batch("other", 1), Batch("stream", 2)])
+def test_a_batch_of_another_stream_or_after_a_gap_is_refused(spark, tmp_path, batch):
+    sums_by_tens(spark, tmp_path).upsert(ones(spark, 1), Batch("stream", 0))
+    with pytest.raises(ValueError, match="holds 1 batches of stream stream"):
+        sums_by_tens(spark, tmp_path).upsert(ones(spark, 2), batch)
+
+
+def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path, as_on_a_cluster):
+    table = sums_by_tens(spark, tmp_path)
+    table.upsert(ones(spark, 1, 11, 12, 21))
+    first, second, third = table.current_folders()
+    table.upsert(ones(spark, 12, 35))
+    table.upsert(ones(spark))
+    assert {first, third} < set(table.current_folders()) and table.superseded_paths() == [second]
+    assert "Exchange" not in physical_plan(table.read())
+    assert_rows(table.read(), [(1, 1), (11, 1), (12, 2), (21, 1), (35, 1)])
+
+
+@pytest.mark.parametrize("versions", [0, 1, 2, 7, 8, 10_080])
+def test_finding_the_current_version_lists_no_history(spark, tmp_path, monkeypatch, versions):
+    probes = []
+
+    def exists(_, path: str) -> bool:
+        probes.append(path)
+        return int(Path(path).stem) <= versions
+
+    monkeypatch.setattr(saved, "exists", exists)
+    table = SavedTable(spark, tmp_path)
+    assert table.version() == versions and len(probes) < 30
+    probes.clear()
+    assert table.version() == versions and len(probes) == 1
 
 
 def test_a_report_that_fails_in_the_background_fails_the_job(spark, tmp_path):
@@ -84,9 +119,11 @@ def test_a_cluster_needs_a_shared_scratch_folder():
         scratch.scratch_path(session({}), "x")
 
 
-def test_an_absent_input_column_is_named(spark, tmp_path):
-    spark.range(1).toDF("store_id").write.parquet(table_path(tmp_path, "stores"))
+@pytest.mark.parametrize("read", [load_table, stream_table])
+def test_an_absent_input_column_is_named(spark, tmp_path, read):
+    data_dir = tmp_path / "odd 100% name"
+    spark.range(1).toDF("store_id").write.parquet(table_path(data_dir, "stores"))
     with pytest.raises(ValueError, match="stores lacks .*store_city"):
-        check_table(spark, tmp_path, "stores")
-    (tmp_path / "temperatures.parquet").mkdir()
-    check_table(spark, tmp_path, "temperatures")
+        read(spark, data_dir, "stores")
+    (data_dir / "temperatures.parquet").mkdir()
+    read(spark, data_dir, "temperatures")

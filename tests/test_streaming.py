@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_data import page, response
 from tests.helpers import assert_matches_sql, assert_rows, at, tuples, write_rows
 from tidetable.plans import retail_sql
-from tidetable.sources.catalog import stream_table, table_path
+from tidetable.sources.catalog import table_path
 from tidetable.sources.output import JobOutput
 from tidetable.sources.saved import KeyedTable
 from tidetable.streaming import live_tables
-from tidetable.streaming.runner import stream_into
 
 
 def arrive(folder, table: str, file: str, rows) -> None:
@@ -47,10 +46,10 @@ def test_a_restart_neither_loses_nor_doubles_a_batch(
 
     upsert = KeyedTable.upsert
 
-    def stop_in_second_batch(table, rows, batch_id=None):
-        if batch_id != 1 or after_saving:
-            upsert(table, rows, batch_id)
-        if batch_id == 1:
+    def stop_in_second_batch(table, rows, batch):
+        if batch.number != 1 or after_saving:
+            upsert(table, rows, batch)
+        if batch.number == 1:
             raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -59,14 +58,14 @@ def test_a_restart_neither_loses_nor_doubles_a_batch(
     assert_matches_sql(run(), retail_sql.REVENUE_OF_ACTIVE_MONTHS, awkward_dir)
 
 
-def test_a_stream_compacts_its_table_on_the_way(spark, tmp_path):
-    for number in range(4):
-        arrive(tmp_path, "temperatures", str(number), [(0, None, None), (number, None, None)])
-    table = KeyedTable(spark, tmp_path / "out", ["station_id"], [F.sum("n").alias("n")], 1)
-    readings = stream_table(spark, str(tmp_path), "temperatures", files_per_batch=1)
-    stream_into(readings, {table: lambda rows: rows.selectExpr("station_id", "1L AS n")})
-    assert len(table.current_folders()) == 2
-    assert_rows(table.read(), [(0, 5), (1, 1), (2, 1), (3, 1)])
+def test_a_table_without_its_checkpoint_refuses_a_new_stream(spark, tmp_path):
+    arrive(tmp_path, "temperatures", "a", [(1, at("2016-01-01"), 10.0)])
+    live_tables.stream_daily_temperature(spark, str(tmp_path), tmp_path / "out")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    arrive(tmp_path, "temperatures", "b", [(2, at("2016-01-01"), 20.0)])
+    for _ in range(2):
+        with pytest.raises(Exception, match="Restore the stream's own checkpoint"):
+            live_tables.stream_daily_temperature(spark, str(tmp_path), tmp_path / "copy")
 
 
 def test_an_older_response_that_arrives_late_replaces_nothing(spark, tmp_path):
@@ -80,8 +79,5 @@ def test_an_older_response_that_arrives_late_replaces_nothing(spark, tmp_path):
     deliver(20, [1, 2])
     latest = deliver(10, [2, 3]).select("sale_id", "response_id")
     assert_rows(latest, [(1, 20), (2, 20), (3, 10)])
-    output = JobOutput(spark, tmp_path / "out")
-    failures = live_tables.failed_responses_table(output).read()
+    failures = JobOutput(spark, tmp_path / "out").table("failed_responses").read()
     assert sorted(tuples(failures.select("response_id"))) == [(-20,), (-10,)]
-    with pytest.raises(ValueError, match="changes to merge"):
-        output.table("latest_sales").read()

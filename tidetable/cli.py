@@ -13,16 +13,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetable import plans, streaming
-from tidetable.filesystem import exists
 from tidetable.scratch import release_scratch
 from tidetable.session import build_session
-from tidetable.sources.catalog import SCHEMAS, check_table, table_path
 from tidetable.sources.output import JobOutput
 
 Job = Callable[..., DataFrame]
 
 
-def find_jobs(sources: Sequence[str] = ("data_dir", "url")) -> dict[str, Job]:
+def find_jobs(sources: Sequence[str] = ("data_dir", "folder", "url")) -> dict[str, Job]:
     """Every public function of the job packages that needs only a session and such a source."""
     jobs = {}
     for package in (plans, streaming):
@@ -52,12 +50,8 @@ def summary(job: Job) -> str:
 def run_job(
     spark: SparkSession, job: Job, source: str, output_dir: str | None, options: Mapping
 ) -> DataFrame:
-    """Check the inputs and run the job; with ``output_dir``, save the result under its name."""
+    """Run the job; with ``output_dir``, save the result under its name."""
     parameters = inspect.signature(job).parameters
-    if "data_dir" in parameters:
-        for name in SCHEMAS:
-            if exists(spark, table_path(source, name)):
-                check_table(spark, source, name)
     if "output_dir" in parameters:
         options = {**options, "output_dir": output_dir}
     result = job(spark, source, **options)
@@ -81,7 +75,7 @@ def _option(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tidetable", description="Run a job on Spark.")
     parser.add_argument("job", nargs="?", help="the job to run; leave it out to list all jobs")
-    parser.add_argument("source", nargs="?", help="the folder of input tables, or a JDBC address")
+    parser.add_argument("source", nargs="?", help="the folder of input tables or files, or an address")
     parser.add_argument("--output-dir", help="where to save the result and the job's reports")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

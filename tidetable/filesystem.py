@@ -5,6 +5,11 @@ They go through Hadoop, so they work wherever Spark can write: HDFS, object stor
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +20,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,7 +38,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which appears in one step; fail if there is one already."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full URI, which means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
+def absent_parquet_columns(spark: SparkSession, uri: str, names: Iterable[str]) -> list[str]:
+    """Those ``names`` that the Parquet file has no column for. Only its footer is read."""
+    _, location = locate(spark, unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    stored = footer.getFileMetaData().getSchema()
+    return [name for name in names if not stored.containsField(name)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; fail if there is one already."""
     filesystem, location = locate(spark, path)
-    filesystem.create(location, False).close()
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another writer.")

@@ -10,10 +10,10 @@ from tidetable.plans.retail import join_sales
 from tidetable.scratch import materialize
 from tidetable.session import spread_if_small
 from tidetable.sources import pages
-from tidetable.sources.catalog import ID, INT, SCHEMAS, load_table, schema_of
+from tidetable.sources.catalog import SCHEMAS, load_table
 from tidetable.sources.links import LinkedListings
 from tidetable.sources.output import JobOutput
-from tidetable.sources.saved import KeyedTable
+from tidetable.sources.saved import KeyedTable, id_range
 
 # The fields of each resource's records.
 RECORDS = {
@@ -22,9 +22,6 @@ RECORDS = {
     "sales": SCHEMAS["store_sales"],
 }
 SALE_DETAILS = [name for name in RECORDS["sales"].names if name != "sale_id"]
-_PAGED_SALES = schema_of(
-    feed_id=ID, page_no=INT, record_no=INT, **{f.name: f.dataType for f in RECORDS["sales"]}
-)
 
 
 def parse_listings(responses: DataFrame, *resources: str) -> DataFrame:
@@ -69,12 +66,13 @@ def acquire_sales_pages(
     is read instead of the pages.
     """
     output = JobOutput(spark, output_dir)
-    table = output.csv_table("sales", _PAGED_SALES)
-    if not (cached and table.is_saved()):
-        parsed = parse_listings(load_table(spark, data_dir, "api_responses"), "sales")
-        sales = pages.explode_records(pages.numbered_pages(parsed), "sales", ["feed_id", "page_no"])
-        output.overwrite({table: sales, output.table("missing_pages"): pages.missing_pages(parsed)})
-    return table.read()
+    if cached and output.csv_table("sales").is_saved():
+        return output.csv_table("sales").read()
+    parsed = parse_listings(load_table(spark, data_dir, "api_responses"), "sales")
+    numbered = materialize(pages.numbered_pages(parsed).select("feed_id", "page_no", "sales"))
+    sales = pages.explode_records(numbered, "sales", ["feed_id", "page_no"])
+    output.export("sales", sales, missing_pages=pages.missing_pages(parsed))
+    return sales
 
 
 def acquire_items_by_cursor(
@@ -148,7 +146,7 @@ def newest_sale() -> list[Column]:
 def refreshed_sales_table(output: JobOutput) -> KeyedTable:
     """The newest version of each sale; ``in_start`` says if the starting table had the sale."""
     merge = [*newest_sale(), F.bool_or("in_start").alias("in_start")]
-    return output.keyed_table("refreshed_sales", ["sale_id"], merge)
+    return output.keyed_table("refreshed_sales", ["sale_id"], merge, id_range("sale_id"))
 
 
 def refresh_sales_table(
@@ -156,9 +154,9 @@ def refresh_sales_table(
 ) -> DataFrame:
     """Bring the saved sales up to date: insert new sales from the pages, replace restated ones.
 
-    The table ``refreshed_sales`` starts as ``store_sales``; later runs write only what is fetched.
-    ``origin`` compares each sale with that starting table. Saves the reports ``unusable_responses``
-    and ``records_without_id``.
+    The table ``refreshed_sales`` starts as ``store_sales``; a run rewrites only the ranges of ids
+    that it fetched. ``origin`` compares each sale with that starting table. Saves the reports
+    ``unusable_responses`` and ``records_without_id``.
     """
     output = JobOutput(spark, output_dir)
     table = refreshed_sales_table(output)

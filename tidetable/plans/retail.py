@@ -7,6 +7,7 @@ Repeated sales rows count as they stand. A sale's date is readable only in the f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tidetable.operators.columns import require_columns
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.ordering import mark_best, sort_rows
 from tidetable.operators.resample import resample
-from tidetable.session import spread_if_small
-from tidetable.sources.catalog import check_table, load_table
+from tidetable.session import fits_broadcast, spread_if_small
+from tidetable.sources.catalog import load_table
 from tidetable.sources.output import JobOutput
 
 _TABLES = ("store_sales", "store_items", "stores")
@@ -80,8 +81,17 @@ def unreadable_sale_dates(sales: DataFrame) -> DataFrame:
 def sales_timeline(sales: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """The combined sales in time order, with month, weekday and sales total."""
     timed = require_columns(sales, ["sale_date"]).withColumn("_utc", parse_http_time("sale_date"))
-    combined = require_columns(join_sales(timed, items, stores), PREPARED_COLUMNS)
-    return sort_rows(combined.select("_utc", *PREPARED_COLUMNS), "_utc", "sale_id").select(
+    # A broadcast join keeps the order, so a small table's text need not travel through the sort.
+    lookups = [(items, {"item": "item_id"}), (stores, {"store": "store_id"})]
+    is_small = [fits_broadcast(table) for table, _ in lookups]
+    rows = timed
+    for table, on in compress(lookups, [not small for small in is_small]):
+        rows = lookup_join(rows, table, on, key_source=timed)
+    # The optimizer drops a sort below a join, unless a step between them depends on row placement.
+    rows = sort_rows(rows.drop("sale_date"), "_utc", "sale_id").where("spark_partition_id() >= 0")
+    for table, on in compress(lookups, is_small):
+        rows = lookup_join(rows, table, on)
+    return require_columns(rows, PREPARED_COLUMNS).select(
         utc_instant("_utc").alias("sale_date"),
         *PREPARED_COLUMNS,
         F.month("_utc").alias("month"),
@@ -115,19 +125,16 @@ def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Sales without a readable date come last, and are saved in ``unreadable_dates``.
     """
-    for name in _TABLES:
-        check_table(spark, data_dir, name)
     sales, items, stores = load_retail(spark, data_dir)
     JobOutput(spark, output_dir).save(unreadable_dates=unreadable_sale_dates(sales))
     return sales_timeline(spread_if_small(sales), items, stores)
 
 
-def _item_months(sales: DataFrame) -> DataFrame:
-    """``(item, month_end, n_sales, sale_amount)`` for each item and month with a dated sale."""
+def _item_months(sales: DataFrame, *by: str) -> DataFrame:
+    """``(item, *by, month_end, n_sales, sale_amount)`` for each item and month with a dated sale."""
     figures = {"n_sales": ("sale_id", "size"), "sale_amount": ("sale_amount", "sum")}
-    return resample(
-        with_sale_day(sales), "sale_day", "month", figures, ["item"], "month_end", fill_gaps=False
-    )
+    dated = with_sale_day(sales)
+    return resample(dated, "sale_day", "month", figures, ["item", *by], "month_end", fill_gaps=False)
 
 
 def monthly_sales_revenue(
@@ -140,7 +147,10 @@ def monthly_sales_revenue(
     """
     sales = load_table(spark, data_dir, "store_sales")
     items = load_table(spark, data_dir, "store_items")
-    priced = _item_months(sales).join(items, F.expr("item = item_id"), "left")
+    # Amounts of one kind have a total at the same prices, and their sum is never undefined.
+    kind = F.expr("signum(sale_amount) * if(abs(sale_amount) = double('Infinity'), 2, 1)")
+    units = _item_months(sales.withColumn("_kind", kind), "_kind")
+    priced = units.join(items, F.expr("item = item_id"), "left")
     priced = priced.withColumn("sales_total", F.expr(_SALES_TOTAL))
     figures = {"n_sales": ("n_sales", "sum"), "revenue": ("sales_total", "sum")}
     with JobOutput(spark, output_dir).saving(unreadable_dates=unreadable_sale_dates(sales)):

@@ -5,7 +5,6 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -18,8 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tidetable.filesystem import join_path
-from tidetable.operators.columns import nan_to_null, require_columns
+from tidetable.filesystem import absent_parquet_columns, exists, join_path
+from tidetable.operators.columns import nan_to_null
 
 ID, INT, NUMBER = LongType(), IntegerType(), DoubleType()
 TEXT, TIME = StringType(), TimestampNTZType()
@@ -116,8 +115,16 @@ def measure_columns(name: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as stored, with its declared schema, for operators that handle NaN anyway."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table as stored, with its declared schema, for operators that handle NaN anyway.
+
+    It is an error if the table lacks a declared column, which Spark would read as null.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    files = table._jdf.inputFiles()
+    # A folder in which no file has arrived yet is an empty table.
+    if len(files) and (absent := absent_parquet_columns(spark, files[0], table.columns)):
+        raise ValueError(f"{name} lacks the columns {absent}.")
+    return table
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,22 +132,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(read_table(spark, data_dir, name))
 
 
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail if the stored table lacks a declared column, which would otherwise be read as null."""
-    try:
-        stored = spark.read.parquet(table_path(data_dir, name))
-    except AnalysisException as error:
-        # A folder in which no file has arrived yet is an empty table.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    else:
-        require_columns(stored, SCHEMAS[name].names, name)
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema and NaN as null."""
+    if exists(spark, table_path(data_dir, name)):
+        # Checks the columns of what has arrived so far.
+        read_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

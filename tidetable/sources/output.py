@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tidetable.filesystem import join_path
+from tidetable.filesystem import join_path, make_folder
 from tidetable.scratch import scratch_path
 from tidetable.session import concurrently, in_background
 from tidetable.sources.saved import CsvTable, KeyedTable, SavedTable
@@ -29,17 +29,23 @@ class JobOutput:
         """Where the output called ``name`` is kept."""
         return join_path(self.folder, name)
 
-    def table(self, name: str, schema: StructType | None = None) -> SavedTable:
+    def new_folder(self, name: str) -> str:
+        """The URI of a new, empty folder under the output ``name``, for this run's own files."""
+        return make_folder(self.spark, join_path(self.path(name), uuid.uuid4().hex))
+
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> SavedTable:
         """The Parquet table called ``name``, saved or not."""
-        return SavedTable(self.spark, self.path(name), schema)
+        return SavedTable(self.spark, self.path(name), partition_by)
 
-    def csv_table(self, name: str, schema: StructType | None = None) -> CsvTable:
+    def csv_table(self, name: str) -> CsvTable:
         """The CSV table called ``name``, saved or not."""
-        return CsvTable(self.spark, self.path(name), schema)
+        return CsvTable(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, keys: Sequence[str], merge: Sequence[Column]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, keys: Sequence[str], merge: Sequence[Column], part: Column
+    ) -> KeyedTable:
         """The table called ``name`` into which rows are merged by key, saved or not."""
-        return KeyedTable(self.spark, self.path(name), keys, merge)
+        return KeyedTable(self.spark, self.path(name), keys, merge, part)
 
     def save(self, **tables: Content) -> None:
         """Overwrite a Parquet table for each keyword."""

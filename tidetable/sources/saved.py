@@ -1,77 +1,85 @@
 """Saved tables that are replaced in one step.
 
 Spark's overwrite mode deletes a table before it writes the next, so a job that stops midway leaves
-nothing. Here every write goes to a new version folder and counts only once an empty marker of the
-same name is in ``_commits``. Readers get the old table or the new one, and nothing is deleted.
+nothing. Here every write goes to a new folder and counts only once a numbered manifest in
+``_commits`` lists it. Readers get the old table or the new one, and nothing is deleted.
 A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidetable.filesystem import exists, join_path, list_names, touch
-from tidetable.operators.joins import lookup_join
-from tidetable.session import fits_broadcast
+from tidetable.filesystem import exists, join_path, list_names, publish_text, read_text
+from tidetable.scratch import intermediate_tables
 from tidetable.sources.csv_files import read_exported_csv, write_csv
 
 log = logging.getLogger(__name__)
 
-_COMMITS = "_commits"
+# A keyed table has at most this many parts, which bounds its manifests.
+MAX_PARTS = 4096
 
 
-class Version(NamedTuple):
-    """One write: the whole table ('full') or rows to merge into it ('changes').
-
-    ``batches`` counts the micro-batches of a stream that the table holds after it. The random
-    ``token`` keeps a retried write out of the folder of the attempt that failed.
-    """
+class Batch(NamedTuple):
+    """A micro-batch: the id of its streaming query, and its number in that query from 0."""
 
+    stream: str
     number: int
-    kind: str
-    batches: int
-    token: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.batches}-{self.token}"
 
-    @classmethod
-    def named(cls, name: str) -> Version | None:
-        parts = re.fullmatch(r"(\d{10})-(full|changes)-(\d+)-(\w+)", name)
-        return cls(int(parts[1]), parts[2], int(parts[3]), parts[4]) if parts else None
+class Manifest(NamedTuple):
+    """The table after write ``number``: each part's folder, and the batches that it holds."""
+
+    number: int = 0
+    parts: Mapping[str, str] = {}
+    schema: dict | None = None
+    stream: str | None = None
+    batches: int = 0
 
 
 class SavedTable:
-    """A Parquet table in the folder ``path``."""
+    """A Parquet table in the folder ``path``, with a subfolder per value of ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path)
-        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._seen_version = 0
+
+    def version(self) -> int:
+        """How many writes have finished. Found by probing numbers, so no history is listed."""
+        step = 1
+        while exists(self.spark, self._manifest_path(self._seen_version + step)):
+            self._seen_version += step
+            step *= 2
+        while step := step // 2:
+            if exists(self.spark, self._manifest_path(self._seen_version + step)):
+                self._seen_version += step
+        return self._seen_version
 
     def is_saved(self) -> bool:
         """Whether a write has finished and its files are still there."""
-        live = self._live_versions()
-        return bool(live) and all(exists(self.spark, self._folder(version)) for version in live)
+        return self.version() > 0 and all(exists(self.spark, f) for f in self.current_folders())
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the table's rows. ``df`` may itself read the table."""
-        self._commit(df, "full")
+        self._commit(df, Manifest(self.version()))
 
-    def read(self) -> DataFrame:
-        """The rows of the last finished write."""
-        folders = self.current_folders()
-        if len(folders) > 1:
-            raise ValueError(f"{self.path} has changes to merge; open it as a KeyedTable.")
-        return self._scan(folders)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows after the last finished write, or after an earlier ``version``."""
+        manifest = self._manifest(version)
+        if not manifest.number:
+            raise FileNotFoundError(f"No table is saved in {self.path}.")
+        return self._scan(self._folders(manifest), StructType.fromJson(manifest.schema))
 
     def load_or_build(self, build: Callable[[], DataFrame], cached: bool = True) -> DataFrame:
         """Read the table, after building it unless it is saved and ``cached`` is set."""
@@ -80,59 +88,65 @@ class SavedTable:
         return self.read()
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the table's files now, oldest first."""
-        live = self._live_versions()
-        if not live:
-            raise FileNotFoundError(f"No table is saved in {self.path}.")
-        return [self._folder(version) for version in live]
+        """The folders that hold the table's files now."""
+        return self._folders(self._manifest())
 
     def superseded_paths(self) -> list[str]:
-        """The markers and folders of replaced or abandoned versions, which are safe to clear."""
-        live = self._live_versions()
-        return [
-            join_path(folder, version.name)
-            for folder in (join_path(self.path, _COMMITS), self.path)
-            for version in self._versions_in(folder)
-            if live and version.number < live[0].number
-        ]
-
-    def _versions_in(self, folder: str) -> list[Version]:
-        return list(filter(None, map(Version.named, list_names(self.spark, folder))))
-
-    def _live_versions(self) -> list[Version]:
-        """The last full version and the changes after it."""
-        live: list[Version] = []
-        for version in self._versions_in(join_path(self.path, _COMMITS)):
-            live = [version] if version.kind == "full" else [*live, version]
-        return live
-
-    def _folder(self, version: Version) -> str:
-        return join_path(self.path, version.name)
-
-    def _commit(self, df: DataFrame, kind: str, batches: int = 0) -> None:
-        live = self._live_versions()
-        version = Version(live[-1].number + 1 if live else 1, kind, batches, uuid.uuid4().hex[:8])
-        self._write(df, self._folder(version))
-        touch(self.spark, join_path(self.path, _COMMITS, version.name))
-        self.schema = df.schema
-        log.info("Saved %s", self._folder(version))
-
-    def _write(self, df: DataFrame, folder: str) -> None:
-        df.write.parquet(folder)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders)
+        """The folders of replaced or abandoned rows, which are safe to clear. Manifests must stay."""
+        manifest = self._manifest()
+        live = set(self._folders(manifest))
+        superseded = []
+        for name in list_names(self.spark, self.path):
+            if re.fullmatch(r"\d{10}-\w+", name) and int(name[:10]) <= manifest.number:
+                folder = join_path(self.path, name)
+                parts = [part for part in list_names(self.spark, folder) if part[:6] == "_part="]
+                superseded += [join_path(folder, part) for part in parts] or [folder]
+        return [folder for folder in superseded if folder not in live]
+
+    def _manifest_path(self, number: int) -> str:
+        return join_path(self.path, "_commits", f"{number:010d}.json")
+
+    def _manifest(self, version: int | None = None) -> Manifest:
+        number = self.version() if version is None else version
+        if not number:
+            return Manifest()
+        return Manifest(**json.loads(read_text(self.spark, self._manifest_path(number))))
+
+    def _folders(self, manifest: Manifest) -> list[str]:
+        return [join_path(self.path, folder) for folder in manifest.parts.values()]
+
+    def _commit(self, df: DataFrame, base: Manifest) -> None:
+        """Write the version after ``base``: its parts, except those that ``df`` replaces."""
+        number = base.number + 1
+        # The random ending keeps a retried write out of the folder of the attempt that failed.
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        parts = {**base.parts, **self._write(df, name)}
+        manifest = base._replace(number=number, parts=parts, schema=df.schema.jsonValue())
+        publish_text(self.spark, self._manifest_path(number), json.dumps(manifest._asdict()))
+        log.info("Saved %s", join_path(self.path, name))
+
+    def _write(self, df: DataFrame, name: str) -> dict[str, str]:
+        df.write.parquet(join_path(self.path, name), partitionBy=self.partition_by)
+        return {"all": name}
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class CsvTable(SavedTable):
     """A saved table of UTF-8 CSV files, each with a header and none with row numbers."""
 
-    def _write(self, df: DataFrame, folder: str) -> None:
-        write_csv(df, folder)
+    def _write(self, df: DataFrame, name: str) -> dict[str, str]:
+        write_csv(df, join_path(self.path, name))
+        return {"all": name}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return read_exported_csv(self.spark, folders, self.schema)
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return read_exported_csv(self.spark, folders, schema)
+
+
+def id_range(column: str) -> Column:
+    """A ``part`` for ids that are given out in order: runs of about 16 million of them."""
+    return F.shiftright(column, 24)
 
 
 class KeyedTable(SavedTable):
@@ -142,8 +156,9 @@ class KeyedTable(SavedTable):
     value or a sum. They must give the same result in any order and grouping. ``overwrite`` takes
     rows that are already merged.
 
-    An upsert writes only its own rows, and reading merges them with the keys they touch. After
-    ``max_changes`` upserts the table is written whole again, which keeps reading cheap.
+    ``part`` is a whole number computed from the keys that is equal for keys which tend to change
+    together, such as those of one month. An upsert merges and rewrites only the parts that it
+    touches, and reading is a plain scan.
     """
 
     def __init__(
@@ -152,42 +167,47 @@ class KeyedTable(SavedTable):
         path: str,
         keys: Sequence[str],
         merge: Sequence[Column],
-        max_changes: int = 32,
+        part: Column,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, ["_part"])
         self.keys = list(keys)
         self.merge = list(merge)
-        self.max_changes = max_changes
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``rows`` into the table. A stream's ``batch_id`` is applied at most once."""
-        live = self._live_versions()
-        batches = live[-1].batches if live else 0
-        if batch_id is not None:
-            if batch_id < batches:
+        self._part = F.pmod(F.coalesce(part, F.lit(0)), F.lit(MAX_PARTS)).cast("string")
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge ``rows`` into the table. A stream's ``batch`` is applied exactly once.
+
+        A batch of another stream than the table's, or one that comes after a gap, is an error:
+        the table could not tell which of its rows it already holds.
+        """
+        manifest = self._manifest()
+        if batch:
+            if manifest.stream not in (None, batch.stream) or batch.number > manifest.batches:
+                raise ValueError(
+                    f"{self.path} holds {manifest.batches} batches of stream {manifest.stream}, so "
+                    f"it cannot take {batch}. Restore the stream's own checkpoint, or start again "
+                    "in a new folder."
+                )
+            if batch.number < manifest.batches:
                 return
-            batches = batch_id + 1
-        if not live:
-            self._commit(self._merged(rows), "full", batches)
-        elif len(live) > self.max_changes:
-            stored = self._scan(self.current_folders())
-            self._commit(self._merged(rows.unionByName(stored)), "full", batches)
-        else:
-            self._commit(self._merged(rows), "changes", batches)
-
-    def read(self) -> DataFrame:
-        base_folder, *change_folders = self.current_folders()
-        base = self._scan([base_folder])
-        if not change_folders:
-            return base
-        changes = self._scan(change_folders)
-        touched = changes.select(*self.keys)
-        if not fits_broadcast(touched):
-            return self._merged(base.unionByName(changes))
-        # Few keys have changed, so the rest of the table is passed on without a shuffle.
-        changed = lookup_join(base, touched, self.keys, "semi", match_nulls=True)
-        unchanged = lookup_join(base, touched, self.keys, "anti", match_nulls=True)
-        return unchanged.unionByName(self._merged(changed.unionByName(changes)))
+            manifest = manifest._replace(stream=batch.stream, batches=batch.number + 1)
+        if not manifest.parts:
+            self._commit(self._merged(rows), manifest)
+            return
+        with intermediate_tables(self.spark) as keep:
+            changes = keep(self._merged(rows))
+            touched = {part for (part,) in changes.select(self._part).distinct().collect()}
+            if not touched and not batch:
+                return
+            stored = {part: manifest.parts[part] for part in touched & manifest.parts.keys()}
+            old_rows = self._scan(self._folders(Manifest(parts=stored)), changes.schema)
+            self._commit(self._merged(changes.unionByName(old_rows)), manifest)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.merge)
+
+    def _write(self, df: DataFrame, name: str) -> dict[str, str]:
+        # Rebalancing gives a small part one file and splits a large one over many tasks.
+        super()._write(df.withColumn("_part", self._part).hint("rebalance", "_part"), name)
+        written = list_names(self.spark, join_path(self.path, name))
+        return {part[6:]: join_path(name, part) for part in written if part[:6] == "_part="}

@@ -3,7 +3,7 @@
 Every row counts however late it comes, and the result depends neither on the order of arrival nor
 on batch borders or restarts. Run a job again with the same ``output_dir`` to take in only the new
 files. ``files_per_batch`` limits the size of a micro-batch; ``every`` keeps the job running, and
-meanwhile the ``*_table`` functions open its tables for any reader.
+meanwhile any reader can open its tables.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tidetable.plans.retail import with_sale_day, with_sales_total
 from tidetable.sources.catalog import load_table, stream_table
 from tidetable.sources.output import JobOutput
 from tidetable.sources.pages import parse_responses, unusable_responses
-from tidetable.sources.saved import KeyedTable
+from tidetable.sources.saved import KeyedTable, id_range
 from tidetable.streaming.runner import stream_into
 
 _FAILURE_DETAILS = ("feed_id", "url_path", "http_status", "problem")
@@ -31,24 +31,26 @@ def daily_temperature_table(output: JobOutput) -> KeyedTable:
         F.min("temp_min").alias("temp_min"),
         F.max("temp_max").alias("temp_max"),
     ]
-    return output.keyed_table("daily_temperature", ["station_id", "obs_day"], merge)
+    month = F.year("obs_day") * 12 + F.month("obs_day")
+    return output.keyed_table("daily_temperature", ["station_id", "obs_day"], merge, month)
 
 
 def monthly_revenue_table(output: JobOutput) -> KeyedTable:
     """Each store's sales and revenue per month."""
     merge = [F.sum(name).alias(name) for name in ("n_sales", "revenue")]
-    return output.keyed_table("monthly_revenue", ["store", "month_end"], merge)
+    return output.keyed_table("monthly_revenue", ["store", "month_end"], merge, F.year("month_end"))
 
 
 def latest_sales_table(output: JobOutput) -> KeyedTable:
     """The latest version of each sale, with the response and record that it came from."""
-    return output.keyed_table("latest_sales", ["sale_id"], newest_sale())
+    return output.keyed_table("latest_sales", ["sale_id"], newest_sale(), id_range("sale_id"))
 
 
 def failed_responses_table(output: JobOutput) -> KeyedTable:
     """The responses that could not be used, each with its ``problem``."""
     unchanged = [F.max(name).alias(name) for name in _FAILURE_DETAILS]
-    return output.keyed_table("failed_responses", ["response_id"], unchanged)
+    part = id_range("response_id")
+    return output.keyed_table("failed_responses", ["response_id"], unchanged, part)
 
 
 def stream_daily_temperature(

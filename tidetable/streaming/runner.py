@@ -1,18 +1,19 @@
 """Running a stream into keyed tables.
 
 The running figures live in the saved tables, not in Spark's state store. So no watermark has to
-drop late rows to bound the state, and a micro-batch writes only the keys that it touches.
+drop late rows to bound the state, and a micro-batch rewrites only the parts that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 
 from tidetable.filesystem import join_path
 from tidetable.scratch import literal_table
-from tidetable.sources.saved import KeyedTable
+from tidetable.sources.saved import Batch, KeyedTable
 
 
 def stream_into(
@@ -25,15 +26,17 @@ def stream_into(
     By default this takes in all that has arrived and returns; with an interval such as '1 minute'
     in ``every`` it runs until it is stopped. The stream's progress is kept in the first table's
     folder. After a failure Spark repeats the unfinished batch under the same id, and each table
-    applies an id once, so no row is lost or doubled.
+    applies an id once, so no row is lost or doubled. If that progress is lost, the tables refuse
+    the batches of the new stream that Spark then starts.
     """
+    stream_id: Future[str] = Future()
 
     def take_in(rows: DataFrame, batch_id: int) -> None:
         if len(targets) > 1:
             rows.persist()
         try:
             for table, changes in targets.items():
-                table.upsert(changes(rows), batch_id)
+                table.upsert(changes(rows), Batch(stream_id.result(), batch_id))
         finally:
             rows.unpersist()
 
@@ -44,6 +47,7 @@ def stream_into(
         .trigger(**trigger)
         .start()
     )
+    stream_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:
