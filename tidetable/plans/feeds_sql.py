@@ -35,7 +35,8 @@ WITH RECURSIVE opened AS (
     FROM api_responses),
 usable AS (
     SELECT response_id, feed_id, resource_name, page_no, url_path,
-           try_cast(payload ->> '$.max_page' AS INT) AS max_page,
+           CASE WHEN json_type(payload, '$.max_page') IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(payload ->> '$.max_page' AS INT) END AS max_page,
            payload ->> '$.next_page' AS next_page,
            json_extract(json_extract(payload, '/' || resource_name), '$[*]') AS records
     FROM opened WHERE json_type(payload, '/' || resource_name) = 'ARRAY'),

@@ -30,6 +30,7 @@ class LinkedListings:
             F.col("next_page").alias("next"),
             (F.col("url_path") == self._start).alias("is_start"),
         )
+        links = materialize(links)
         self._visited = materialize(follow_links(links, LISTING).join(links, [*LISTING, "node"]))
 
     def records(self, resource: str) -> DataFrame:

@@ -7,6 +7,7 @@ When a page was fetched more than once, the usable response with the highest id
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,10 @@ _REQUEST = ["response_id", *LISTING, "page_no", "url_path", "http_status"]
 _TOTALS = ("n_responses", "n_failed", "n_records")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = f"mark{uuid.uuid4().hex}"
+
+# Read as a typed field, since in a map of strings the text "2" would pass for the number.
+_PAGE_COUNT = "from_json(body, 'payload struct<max_page: int>').payload.max_page"
 
 # Page numbers are 32-bit, so a listing has at most 32,768 blocks of this many pages.
 _BLOCK_PAGES = 65_536
@@ -41,15 +46,18 @@ def parse_responses(responses: DataFrame, **record_schemas: StructType) -> DataF
 
     ``problem`` says why the response is unusable, and is null if it is usable. Each keyword names a
     resource and adds a column of that name with the records of that resource's responses. Absent
-    fields and values that do not fit their type are null; undeclared fields are ignored.
+    fields and values that do not fit their type are null; undeclared fields are ignored. Only a
+    first page has a ``max_page``, since no other page's count is ever used.
     """
-    # Spark stops reading after the first JSON value. Inside a wrapper, trailing text is an error.
-    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
+    # Spark stops reading after the first JSON value. Inside a wrapper, trailing text is an error,
+    # and a body that tries to close the wrapper itself cannot supply the secret mark at its end.
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"{_MARK}":true}}]}}'))
     document = F.from_json(
         wrapped,
-        "bodies array<struct<payload: map<string, string>>>, closed boolean, broken string",
+        f"{_MARK} array<struct<payload: map<string, string>, {_MARK}: boolean>>, broken string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
+    bodies = f"document.{_MARK}"
     # In the payload's map a list and a string that spells one look alike; a variant tells which.
     is_text = """contains(body, '"[') AND 'STRING' <=> schema_of_variant(try_variant_get(
         try_parse_json(body), '$.payload', 'map<string, variant>')[resource_name])"""
@@ -58,8 +66,9 @@ def parse_responses(responses: DataFrame, **record_schemas: StructType) -> DataF
         .selectExpr(
             *_REQUEST,
             f"{is_text} AS is_text",
-            "document.closed AND document.broken IS NULL AND size(document.bodies) = 1 AS valid",
-            "get(document.bodies, 0).payload AS payload",
+            f"document.broken IS NULL AND get({bodies}, 1).{_MARK} AS valid",
+            f"get({bodies}, 0).payload AS payload",
+            f"if(page_no = 1, {_PAGE_COUNT}, NULL) AS max_page",
         )
         .selectExpr("*", "if(valid AND NOT is_text, payload[resource_name], NULL) AS listed")
         .selectExpr("*", "json_array_length(listed) AS n_records")
@@ -75,7 +84,7 @@ def parse_responses(responses: DataFrame, **record_schemas: StructType) -> DataF
     return opened.select(
         *_REQUEST,
         F.expr(f"{problem} AS problem"),
-        F.expr("try_cast(payload['max_page'] AS int) AS max_page"),
+        "max_page",
         F.expr("payload['next_page'] AS next_page"),
         "n_records",
         *records,
