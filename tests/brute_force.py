@@ -124,6 +124,17 @@ def sale_time(text: str | None) -> datetime | None:
     return time if text in [f"{day}, {time:%d %b %Y %H:%M:%S} GMT" for day in days] else None
 
 
+def kendall(pairs) -> tuple[int, float | None]:
+    """The number of finite pairs and their tau-b, from comparing every row with every other."""
+    x, y = np.array([pair for pair in pairs if all(map(is_finite, pair))], float).reshape(-1, 2).T
+    signs = np.zeros((2, 2))
+    for a, b in zip(x, y):
+        orders = np.sign([x - a, y - b])
+        signs += orders @ orders.T
+    scale = math.sqrt(signs[0, 0] * signs[1, 1])
+    return len(x), float(signs[0, 1] / scale) if scale else None
+
+
 def usual_time(text: str | None) -> datetime | None:
     text = (text or "").strip(" ")
     for form in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%b %d %Y"):

@@ -131,6 +131,10 @@ def test_recursive_feature_elimination(spark, data_dir):
     assert_rows(modelling.recursive_feature_elimination(spark, data_dir), expected, rel=1e-7)
 
 
+def saved_split(spark, output_dir, table: str, name: str):
+    return saved(spark, output_dir, table).where(f"split_name = '{name}'").drop("split_name")
+
+
 def test_models_of_no_rows(spark, empty_dir):
     assert tuples(modelling.ols_significance(spark, empty_dir)) == [(0, *[None] * 8)]
     assert modelling.recursive_feature_elimination(spark, empty_dir).isEmpty()
@@ -163,7 +167,7 @@ def test_split_three_way(spark, tiny_dir, tmp_path):
     names = dict(tuples(modelling.split_three_way(spark, tiny_dir, tmp_path)))
     assert names.keys() == {home["parcelid"] for home in read_rows(tiny_dir, "properties_2017")}
     for name, size in zip(splitting.SPLITS, splitting.split_sizes(len(names), 0.2, 0.3)):
-        table = saved(spark, tmp_path, name)
+        table = saved_split(spark, tmp_path, "splits", name)
         assert table.columns == SCHEMAS["properties_2017"].names
         assert [names[key] for (key,) in tuples(table.select("parcelid"))] == [name] * size
 
@@ -178,5 +182,5 @@ def test_split_features_target(spark, awkward_dir, as_on_a_cluster, tmp_path):
     for name, size in zip(splitting.SPLITS, splitting.split_sizes(len(rows), 0.2, 0.3)):
         members = [(row[0], *row[2:]) for row in rows if row[1] == name]
         assert len(members) == size
-        assert_rows(saved(spark, tmp_path, f"{name}_features"), [row[:-1] for row in members])
-        assert_rows(saved(spark, tmp_path, f"{name}_target"), [(r[0], r[-1]) for r in members])
+        assert_rows(saved_split(spark, tmp_path, "features", name), [row[:-1] for row in members])
+        assert_rows(saved_split(spark, tmp_path, "target", name), [(r[0], r[-1]) for r in members])

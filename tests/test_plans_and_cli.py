@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests import brute_force
 from tests.helpers import assert_rows, physical_plan, read_rows, saved, session_settings, tuples
 from tidetable import cli
-from tidetable.plans import energy, property_profiles, retail, temperature, weather
+from tidetable.operators import joins
+from tidetable.plans import (
+    csv_imports,
+    energy,
+    modelling,
+    properties,
+    property_profiles,
+    retail,
+    temperature,
+    weather,
+)
 from tidetable.session import spread_if_small
+from tidetable.sources.catalog import load_table
 
 
 @pytest.mark.parametrize(
@@ -32,6 +45,46 @@ def test_one_scan_is_aggregated_before_any_shuffle(spark, tiny_dir, job, shuffle
     assert "partial_" in plan.split("Exchange")[-1]
 
 
+def scans_of(spark, table: str, run: Callable[[], DataFrame]) -> int:
+    """How often the plans of all queries that ``run`` starts, and of its result, scan a table."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        queries = map(recent.apply, range(recent.size()))
+        return {query.executionId(): query.physicalPlanDescription() for query in queries}
+
+    earlier = plans()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        run().write.format("noop").mode("overwrite").save()
+    return sum(plan.count(f"{table}.parquet") for n, plan in plans().items() if n not in earlier)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (energy.energy_quality_report, "daily_energy", 4),
+        (energy.prepare_energy, "daily_energy", 1),
+        (energy.energy_kendall_tau, "daily_energy", 1),
+        (modelling.split_three_way, "properties_2017", 3),
+        (csv_imports.stack_csv_files, "csv_files", 1),
+    ],
+)
+def test_a_job_does_not_keep_going_back_to_its_source(spark, tiny_dir, job, table, scans):
+    assert scans_of(spark, table, lambda: job(spark, tiny_dir)) == scans
+
+
+def test_hot_parcels_are_looked_for_without_aggregating_again(
+    spark, tiny_dir, as_on_a_cluster, monkeypatch
+):
+    searched = []
+    monkeypatch.setattr(joins, "_hot_hashes", lambda facts, _: searched.append(facts) or [])
+    names = ("properties_2017", "predictions_2017", "property_lookups")
+    properties.assemble(*[load_table(spark, tiny_dir, name) for name in names])
+    assert "Aggregate" not in physical_plan(searched[0])
+
+
 def test_filters_and_projections_reach_the_scan(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         scan = physical_plan(weather.rain_days_by_month(spark, tiny_dir)).split("FileScan")[1]
@@ -44,9 +97,9 @@ def test_neither_a_tiny_nor_a_large_input_is_dealt_out(spark):
         assert spread_if_small(table) is table
 
 
-def test_prepared_sales_are_in_time_order_with_unreadable_dates_last(spark, awkward_dir, tmp_path):
-    rows = tuples(retail.prepare_sales(spark, awkward_dir, tmp_path).select("sale_date"))
-    sales = read_rows(awkward_dir, "store_sales")
+def test_prepared_sales_are_in_time_order_with_unreadable_dates_last(spark, data_dir, tmp_path):
+    rows = tuples(retail.prepare_sales(spark, data_dir, tmp_path).select("sale_date"))
+    sales = read_rows(data_dir, "store_sales")
     times = [brute_force.sale_time(sale["sale_date"]) for sale in sales]
     assert [time for (time,) in rows] == sorted(filter(None, times)) + [None] * times.count(None)
     unreadable = [(s["sale_id"], s["sale_date"]) for s, time in zip(sales, times) if not time]

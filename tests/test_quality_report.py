@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import is_finite, read_rows, tuples
 from tidetable.operators.quality import quality_report
-from tidetable.plans.energy import energy_quality_report
+from tidetable.plans.energy import energy_profile, energy_quality_report
 from tidetable.scratch import literal_table
 
 
@@ -49,7 +49,13 @@ def test_energy_quality_report(spark, awkward_dir):
     assert lowest == dict(sorted(winds.items())[:10])
     median = brute_force.description(winds.elements())[5]
     assert findings("statistics", "q2", "wind") == {None: median}
-    for method in (brute_force.pearson, brute_force.spearman):
+    profile = energy_profile(spark, awkward_dir).where("column_name = 'wind'").first()
+    for figure in ("n_values", "mean_value", "std_value", "max_value", "skew", "excess_kurtosis"):
+        assert findings("statistics", figure, "wind") == {None: pytest.approx(profile[figure])}
+    gaps = [(float(wind is None), float(solar is None)) for wind, solar in pairs]
+    found = findings("missing", "correlation", "wind", "solar")
+    assert found == {None: pytest.approx(brute_force.pearson(gaps)[1])}
+    for method in (brute_force.pearson, brute_force.spearman, brute_force.kendall):
         found = findings("correlations", method.__name__, "wind", "solar")
         assert found == {None: pytest.approx(method(pairs)[1])}
     cells = findings("interactions", "n_rows", "wind", "solar")

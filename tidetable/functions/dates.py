@@ -8,6 +8,7 @@ and impossible dates such as 30 February, give null.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ _DIRECTIVES = {
     "%A": ("weekday", "|".join(DAY_NAMES)),
     "%Z": ("zone", "GMT|UTC"),
 }
+_TWO_DIGIT_DIRECTIVES = ("%m", "%d", "%H", "%M", "%S")
 
 
 def _month_digits(name: Column, around: str = "") -> Column:
@@ -87,17 +89,19 @@ def utc_instant(wall_clock: Column | str) -> Column:
     return F.timestamp_micros((hours * 60 + F.minute(time)) * 60_000_000 + micros)
 
 
-def parse_with_pattern(text: Column | str, pattern: str) -> Column:
+def parse_with_pattern(text: Column | str, pattern: str, padded: bool = False) -> Column:
     """Text in a strftime ``pattern`` such as '%b:%d:%Y', as a timestamp without zone.
 
     Surrounding spaces are ignored. Fields that the pattern lacks come from 1900-01-01 00:00:00.
+    With ``padded``, numbers need their leading zero unless their directive has a dash, as in '%-d'.
     """
     shape, fields = "", []
-    for piece in re.split("(%.?)", pattern):
-        if piece in _DIRECTIVES:
-            field, accepted = _DIRECTIVES[piece]
+    for piece in re.split("(%-?.?)", pattern):
+        if (directive := piece.replace("%-", "%")) in _DIRECTIVES:
+            field, accepted = _DIRECTIVES[directive]
             fields.append(field)
-            shape += f"({accepted})"
+            two_digits = r"(?=\d\d)" if padded and piece in _TWO_DIGIT_DIRECTIVES else ""
+            shape += f"{two_digits}({accepted})"
         elif piece.startswith("%") and piece != "%%":
             raise ValueError(f"Unsupported directive {piece!r}; use {' '.join(_DIRECTIVES)}.")
         else:
@@ -120,16 +124,20 @@ def parse_with_pattern(text: Column | str, pattern: str) -> Column:
     return F.when(text.rlike(shape), iso.try_cast("timestamp_ntz"))
 
 
-def parse_usual_forms(text: Column | str, strict: bool = False) -> Column:
+def parse_usual_forms(
+    text: Column | str, strict: bool = False, further: Sequence[str] = ()
+) -> Column:
     """Text like '2015-03-07', '2015-03-07 13:05:00' or 'Mar 7 2015', as a timestamp without zone.
 
-    Surrounding spaces are ignored. With ``strict``, any other non-null text fails the job.
+    Surrounding spaces are ignored. Other text is tried in the ``further`` patterns in turn, which
+    are ``padded`` ones. With ``strict``, non-null text that is still unreadable fails the job.
     """
     text = as_column(text)
     trimmed = F.trim(text)
     parsed = F.when(trimmed.rlike(_ISO_SHAPE), trimmed.try_cast("timestamp_ntz")).otherwise(
         parse_with_pattern(text, "%b %d %Y")
     )
+    parsed = F.coalesce(parsed, *[parse_with_pattern(text, form, padded=True) for form in further])
     if not strict:
         return parsed
     failure = F.raise_error(F.format_string("Unreadable date text: '%s'", text))

@@ -29,10 +29,9 @@ def count_rows(weight: str | None = None) -> Column:
 
 
 def parse_double(text: Column | str) -> Column:
-    """A decimal number or a spelled infinity as a double; null for anything else.
+    """A decimal number as a double; null for anything else.
 
-    A plain cast would also accept ``NaN`` and Java literals such as ``3d`` and ``0x1p4``.
+    A plain cast would also accept the words ``NaN`` and ``inf``, and literals such as ``0x1p4``.
     """
     text = F.trim(as_column(text))
-    readable = text.rlike(DECIMAL_NUMBER + r"|\A[+-]?(?i:inf|infinity)\z")
-    return F.when(readable, text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

@@ -105,13 +105,18 @@ def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row ``(*keep, column_name, value)`` for each finite value in ``columns``.
+def stacked_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``(*keep, column_name, _value)`` for each value in ``columns`` that is not missing.
 
     In this form one aggregation serves any number of columns with a single scan.
     """
     require_columns(df, [*keep, *columns])
     doubles = replace_columns(df, {name: f"double({quoted(name)})" for name in columns})
     return doubles.unpivot(
-        [quoted(name) for name in keep], [quoted(name) for name in columns], "column_name", "value"
-    ).where("abs(value) < double('Infinity')")
+        [quoted(name) for name in keep], [quoted(name) for name in columns], "column_name", "_value"
+    ).where("_value <= double('Infinity')")
+
+
+def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``stacked_values`` without the infinite ones."""
+    return stacked_values(df, columns, keep).where("abs(_value) < double('Infinity')")

@@ -17,6 +17,9 @@ from tidetable.operators.joins import join_groups, with_group_total
 from tidetable.scratch import literal_table, materialize
 from tidetable.session import shuffle_partitions
 
+# Counts as a type in which their products are exact.
+_COUNT = "decimal(18, 0)"
+
 
 class Crosstab:
     """The counts of two categorical columns against each other, for each group in ``by``.
@@ -127,37 +130,47 @@ class Crosstab:
     def chi2_test(self) -> DataFrame:
         """``(*by, n_rows, chi2, dof, p_value)``, with Yates' correction when ``dof`` is 1.
 
-        The statistic equals ``n * (sum(observed² / (row total * column total)) - 1)``, to which
-        empty cells add nothing, so only the occupied cells are visited. A task holds at most one
-        row or column of a table's counts.
+        An empty cell adds its expected count, and all expected counts add up to ``n_rows``, so only
+        the occupied cells are visited. Differences are taken between exact whole numbers, which
+        keeps the statistic accurate for any size. A task holds at most one row or column of counts.
         """
 
         def total_of(label: str) -> Column:
-            return F.sum("observed").over(Window.partitionBy(*self.by, label)).cast("double")
+            return F.sum("observed").over(Window.partitionBy(*self.by, label)).cast(_COUNT)
 
+        totals = self.occupied.groupBy(*self.by).agg(F.sum("observed").cast(_COUNT).alias("_all"))
         cells = self.occupied.select(
             *self.by,
             "observed",
             total_of(self.row).alias("_row"),
             total_of(self.column).alias("_column"),
         )
+        if self.by:
+            cells = join_groups(cells, totals, self.by)
+        else:
+            cells = cells.withColumn("_all", totals.scalar())
+        excess = f"double(CAST(observed AS {_COUNT}) * _all - _row * _column)"
+        occupied = f"sum(pow({excess}, 2) / double(_row * _column))"
+        empty = "double(max(_all) * max(_all) - sum(_row * _column))"
         # The shares of a row's cells add up to 1, so all shares add up to the number of rows.
-        summary = cells.groupBy(*self.by).agg(
-            F.expr("sum(observed) AS n_rows"),
-            F.expr("rint(sum(observed / _row)) AS _rows"),
-            F.expr("rint(sum(observed / _column)) AS _columns"),
-            F.expr("sum(observed / _row * (observed / _column)) - 1 AS _phi2"),
-            F.expr("max(struct(observed, _row, _column)) AS _cell"),
+        summary = (
+            cells.where("observed > 0")
+            .groupBy(*self.by)
+            .agg(
+                F.expr("sum(observed) AS n_rows"),
+                F.expr("rint(sum(observed / double(_row))) AS _rows"),
+                F.expr("rint(sum(observed / double(_column))) AS _columns"),
+                F.expr(f"({occupied} + {empty}) / sum(observed) AS _chi2"),
+                F.expr(f"max(abs({excess})) / sum(observed) AS _distance"),
+            )
         )
-        # All four cells of a 2 x 2 table are equally far from their expectation, so one will do.
-        statistic = """CASE dof
-            WHEN 0 THEN 0d
-            WHEN 1 THEN pow(greatest(abs(observed - _row * _column / n_rows) - 0.5d, 0d), 2)
-                * pow(n_rows, 3) / (_row * (n_rows - _row) * _column * (n_rows - _column))
-            ELSE n_rows * greatest(_phi2, 0d) END"""
+        # All four cells of a 2 x 2 table are equally far from their expectation.
+        statistic = """CASE WHEN dof > 1 THEN _chi2
+                            WHEN _distance > 0.5 THEN _chi2 * pow(1 - 0.5d / _distance, 2)
+                            ELSE 0d END"""
         tested = (
             summary.where("n_rows > 0")
-            .selectExpr("*", "_cell.*", "int((_rows - 1) * (_columns - 1)) AS dof")
+            .selectExpr("*", "int((_rows - 1) * (_columns - 1)) AS dof")
             .select(*self.by, "n_rows", F.expr(f"{statistic} AS chi2"), "dof")
         )
         tail = chi2_upper_tail(F.col("chi2"), F.col("dof"))

@@ -60,12 +60,13 @@ class NumericStudy:
     def points(self, n: int, keys: Sequence[str], seed: int) -> DataFrame:
         """A repeatable sample of ``n`` points ``(value, target)`` per column and class."""
         points = self._stacked(*keys, self.classes)
-        identity = [*keys, self.target, "value"]
-        return sample_rows(points, n, identity, seed, [*_VARIABLE, self.classes], "point_no")
+        identity = [*keys, self.target, "_value"]
+        sample = sample_rows(points, n, identity, seed, [*_VARIABLE, self.classes], "point_no")
+        return sample.withColumnRenamed("_value", "value")
 
     def spearman(self) -> DataFrame:
         """The rank correlation of each column with the target."""
-        return spearman_test(self._stacked(), "value", self.target, _VARIABLE)
+        return spearman_test(self._stacked(), "_value", self.target, _VARIABLE)
 
 
 def screening_results(flags: FlagStudy, numbers: NumericStudy) -> DataFrame:

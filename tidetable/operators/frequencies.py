@@ -6,15 +6,17 @@ and joining their attributes afterwards is far cheaper than joining every fact.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 
 from tidetable.functions.numeric import count_rows, round_half_even
 from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.cleaning import drop_incomplete_rows
-from tidetable.operators.columns import cast_columns, nan_to_null, numeric_columns
+from tidetable.operators.columns import cast_columns, nan_to_null
 
 
 def value_counts(df: DataFrame, column: str, keep_missing: bool = False) -> DataFrame:
@@ -28,16 +30,21 @@ def value_counts(df: DataFrame, column: str, keep_missing: bool = False) -> Data
 def value_counts_by_column(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """``(column_name, number_value, text_value, n_rows)`` for every value of every column.
 
-    Numbers go in ``number_value`` and all else in ``text_value``; missing values are left out.
+    Numbers go in ``number_value`` and all else in ``text_value``; missing values are left out. A
+    number with more digits than a double holds has its exact digits in ``text_value`` as well.
     """
-    numeric = set(numeric_columns(df))
-    cells = [
-        f"{text_sql(name)}, double({quoted(name)}), string(NULL)"
-        if name in numeric
-        else f"{text_sql(name)}, double(NULL), string({quoted(name)})"
-        for name in df.columns
-        if name not in ignore
-    ]
+
+    def cell(field: StructField) -> str:
+        value, kind = quoted(field.name), field.dataType
+        if not isinstance(kind, NumericType):
+            return f"double(NULL), string({value})"
+        if isinstance(kind, LongType):
+            is_rounded = f"{value} NOT BETWEEN {-(2**53)} AND {2**53}"
+        else:
+            is_rounded = isinstance(kind, DecimalType) and kind.precision > sys.float_info.dig
+        return f"double({value}), if({is_rounded}, string({value}), NULL)"
+
+    cells = [f"{text_sql(f.name)}, {cell(f)}" for f in df.schema if f.name not in ignore]
     names = ["column_name", "number_value", "text_value"]
     return (
         nan_to_null(df)

@@ -17,8 +17,10 @@ from tidetable.functions.numeric import count_rows
 from tidetable.functions.quoting import quoted, text_sql
 from tidetable.scratch import literal_table
 
+Ranges = dict[str, tuple[float, float]]
 
-def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+
+def column_ranges(df: DataFrame, columns: Sequence[str]) -> Ranges:
     """The least and greatest finite value of each column that has one."""
     ends = [f"array(min({finite_sql(name)}), max({finite_sql(name)}))" for name in columns]
     ranges = zip(columns, df.selectExpr(*ends).first())
@@ -26,13 +28,10 @@ def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[floa
 
 
 def _binned(
-    df: DataFrame, columns: Sequence[str], bins: int, keep: Sequence[str]
+    df: DataFrame, columns: Sequence[str], bins: int, keep: Sequence[str], ranges: Ranges
 ) -> tuple[DataFrame, dict[str, list[float]]]:
     """The ``keep`` columns and the bin number ``_bin<i>`` of column i, and each column's edges."""
-    edges = {
-        name: equal_width_edges(low, high, bins)
-        for name, (low, high) in column_ranges(df, columns).items()
-    }
+    edges = {name: equal_width_edges(low, high, bins) for name, (low, high) in ranges.items()}
     numbers = [
         (bin_number(name, edges[name]) if name in edges else F.expr("int(NULL)")).alias(f"_bin{i}")
         for i, name in enumerate(columns)
@@ -41,15 +40,20 @@ def _binned(
 
 
 def histogram(
-    df: DataFrame, columns: Sequence[str], bins: int = 10, weight: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    bins: int = 10,
+    weight: str | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """``(column_name, bin_no, lower_edge, upper_edge, n_values)``, empty bins included.
 
     The bins have equal widths and span each column's finite values; a column without any gives no
-    rows. With ``weight``, a row stands for that many rows.
+    rows. With ``weight``, a row stands for that many rows. Known ``ranges`` save a scan.
     """
     weights = [weight] if weight else []
-    binned, edges = _binned(df, columns, bins, weights)
+    ranges = column_ranges(df, columns) if ranges is None else ranges
+    binned, edges = _binned(df, columns, bins, weights, ranges)
     cells = ", ".join(f"{text_sql(name)}, _bin{i}" for i, name in enumerate(columns))
     counts = (
         binned.selectExpr(*weights, f"stack({len(columns)}, {cells}) AS (column_name, bin_no)")
@@ -76,7 +80,7 @@ def pair_grid(
 
     All groups share the bins of ``histogram``. A column paired with itself gives its histogram.
     """
-    binned, _ = _binned(df, columns, bins, by)
+    binned, _ = _binned(df, columns, bins, by, column_ranges(df, columns))
     pairs = [
         f"{text_sql(columns[a])}, {text_sql(columns[b])}, _bin{a}, _bin{b}"
         for a, b in combinations_with_replacement(range(len(columns)), 2)

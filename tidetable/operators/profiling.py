@@ -66,9 +66,9 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
 
 
 def missing_patterns(df: DataFrame) -> DataFrame:
-    """``(missing_columns, n_rows)`` for each set of columns that are missing together."""
+    """``(missing_columns, n_rows)`` for each list of columns that are missing together."""
     names = ", ".join(f"if({missing_sql(f)}, {text_sql(f.name)}, NULL)" for f in df.schema)
-    pattern = F.expr(f"concat_ws(', ', {names}) AS missing_columns")
+    pattern = F.expr(f"array_compact(array({names})) AS missing_columns")
     return df.groupBy(pattern).agg(count_rows().alias("n_rows"))
 
 
@@ -108,9 +108,9 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     described = describe(
         df,
         columns,
-        n_zeros="count_if(value = 0)",
-        skew="if(min(value) < max(value), skewness(value), NULL)",
-        excess_kurtosis="if(min(value) < max(value), kurtosis(value), NULL)",
+        n_zeros="count_if(_value = 0)",
+        skew="if(min(_value) < max(_value), skewness(_value), NULL)",
+        excess_kurtosis="if(min(_value) < max(_value), kurtosis(_value), NULL)",
     )
     # One row per column.
     distinct = F.broadcast(finite_values(df, columns).distinct().groupBy("column_name").count())
@@ -133,15 +133,15 @@ def approx_profile(
     error of about ``2 ** (-sketch_bits / 2)``, which is 0.6% by default.
     """
     # Adding 0.0 makes -0.0 and 0.0 one value.
-    distinct = F.hll_sketch_agg(F.xxhash64(F.col("value") + 0.0), sketch_bits)
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
+    distinct = F.hll_sketch_agg(F.xxhash64(F.col("_value") + 0.0), sketch_bits)
+    quartiles = F.percentile_approx("_value", list(QUARTILES.values()), round(1 / rank_error))
     summary = (
         finite_values(df, columns)
         .groupBy("column_name")
         .agg(
             count_rows().alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.min("_value").alias("min_value"),
+            F.max("_value").alias("max_value"),
             F.hll_sketch_estimate(distinct).alias("approx_distinct"),
             *[quartiles[place].alias(f"approx_{name}") for place, name in enumerate(QUARTILES)],
         )

@@ -1,26 +1,31 @@
-"""An automatic data-quality profile of any table, as one long table of findings."""
+"""An automatic data-quality profile of any table, as one long table of findings.
+
+The table is read four times: to count its values, its rows, its patterns of gaps and its pairs of
+numbers. Every finding is derived from those counts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain, combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidetable.functions.binning import bin_number, equal_width_edges
 from tidetable.functions.dates import parse_usual_forms
-from tidetable.functions.missing import missing_sql
-from tidetable.functions.numeric import parse_double
+from tidetable.functions.numeric import count_rows, parse_double
 from tidetable.functions.quoting import quoted, text_sql
 from tidetable.operators.columns import cast_columns, nan_to_null, numeric_columns, stack_tables
-from tidetable.operators.correlation import correlations
 from tidetable.operators.frequencies import row_counts, value_counts_by_column
-from tidetable.operators.histograms import histogram, pair_grid
+from tidetable.operators.histograms import Ranges, histogram
 from tidetable.operators.ordering import first_rows
-from tidetable.operators.profiling import missing_patterns, numeric_profile, table_info
-from tidetable.operators.rank_tests import spearman_test
-from tidetable.scratch import materialize, pin_summary
+from tidetable.operators.pair_counts import PAIR, PairCounts
+from tidetable.operators.profiling import missing_patterns
+from tidetable.operators.quantiles import QUARTILES, quantiles
+from tidetable.operators.summaries import for_every_column
+from tidetable.scratch import literal_table, materialize, pin_summary
 from tidetable.session import concurrently
 
 # Text is taken for dates or numbers if at least this share of it reads as such.
@@ -82,7 +87,7 @@ def _each_figure(df: DataFrame, section: str, names: Sequence[str], column: str)
     return _findings(stacked, section, "metric", "figure", column)
 
 
-def _column_facts(df: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _column_facts(df: DataFrame, counts: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     """One row per column. Text is examined once per distinct value, not once per row."""
     tallies = {
         "n_numbers": F.expr("number_value IS NOT NULL"),
@@ -95,22 +100,25 @@ def _column_facts(df: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Data
     }
     of_values = counts.groupBy("column_name").agg(
         F.count("*").alias("n_distinct"),
+        F.sum("n_rows").alias("n_present"),
         *[F.sum(F.when(holds, F.col("n_rows"))).alias(name) for name, holds in tallies.items()],
     )
+    columns = [(name, kind, n_rows) for name, kind in df.dtypes]
     return pin_summary(
-        table_info(df)
+        literal_table(df.sparkSession, columns, "column_name string, data_type string, n_rows long")
         .join(of_values, "column_name", "left")
         .na.fill(0)
+        .withColumn("n_missing", F.expr("n_rows - n_present"))
         .withColumn("is_key", F.col("column_name").isin(*keys))
         .withColumn("kind", F.expr(_KIND))
     )
 
 
-def _column_sections(df: DataFrame, keys: Sequence[str], top: int) -> list[DataFrame]:
+def _column_sections(
+    df: DataFrame, counts: DataFrame, n_rows: int, keys: Sequence[str], top: int
+) -> list[DataFrame]:
     """Everything that follows from how often each value of each column occurs."""
-    # As doubles, large ids would run together.
-    counts = materialize(value_counts_by_column(cast_columns(df, dict.fromkeys(keys, "string"))))
-    facts = _column_facts(df, counts, keys)
+    facts = _column_facts(df, counts, n_rows, keys)
     shape = facts.selectExpr(
         "max(n_rows) AS n_rows", "count(*) AS n_columns", "sum(n_missing) AS n_missing_cells"
     )
@@ -141,7 +149,7 @@ def _column_sections(df: DataFrame, keys: Sequence[str], top: int) -> list[DataF
 
 
 def _row_sections(df: DataFrame, top: int) -> list[DataFrame]:
-    """Repeated rows, and the columns that go missing together."""
+    """The repeated rows."""
     fields = df.toDF(*[f"c{place}" for place in range(len(df.columns))])
     content = ", ".join(f"{text_sql(name)}, c{place}" for place, name in enumerate(df.columns))
     repeated = materialize(
@@ -151,24 +159,61 @@ def _row_sections(df: DataFrame, top: int) -> list[DataFrame]:
     )
     surplus = repeated.selectExpr("coalesce(sum(n_rows - 1), 0) AS n")
     most_repeated = repeated.orderBy(F.desc("n_rows"), "content").limit(top)
-    sections = [
+    return [
         _findings(surplus, "overview", "'n_duplicate_rows'", "n"),
         _findings(surplus.where("n > 0"), "warnings", "'duplicate rows'", "n"),
         _findings(most_repeated, "duplicates", "'n_rows'", "n_rows", label="content"),
-        _findings(missing_patterns(df), "missing", "'pattern'", "n_rows", label="missing_columns"),
     ]
-    if len(df.columns) > 1:
-        gaps = df.selectExpr(*[f"int{missing_sql(f)} AS {quoted(f.name)}" for f in df.schema])
-        linked = correlations(gaps, list(combinations(df.columns, 2))).where("r IS NOT NULL")
-        sections.append(_findings(linked, "missing", "'correlation'", "r", "column_a", "column_b"))
+
+
+def _gap_sections(patterns: DataFrame, columns: Sequence[str], n_rows: int) -> list[DataFrame]:
+    """The columns that go missing together."""
+    label = "array_join(missing_columns, ', ')"
+    sections = [_findings(patterns, "missing", "'pattern'", "n_rows", label=label)]
+
+    def share_without(*names: str) -> str:
+        lacks_all = " AND ".join(f"array_contains(missing_columns, {text_sql(n)})" for n in names)
+        return f"try_divide(sum(if({lacks_all}, n_rows, 0)), {n_rows})"
+
+    shares = [
+        f"{text_sql(a)}, {text_sql(b)}, {share_without(a)}, {share_without(b)}, {share_without(a, b)}"
+        for a, b in combinations(columns, 2)
+    ]
+    if shares:
+        stacked = f"stack({len(shares)}, {', '.join(shares)}) AS (column_a, column_b, a, b, both)"
+        r = F.expr("try_divide(both - a * b, sqrt(a * (1 - a) * b * (1 - b)))")
+        linked = patterns.selectExpr(stacked).withColumn("r", r).where("r IS NOT NULL")
+        sections.append(_findings(linked, "missing", "'correlation'", "r", *PAIR))
     return sections
 
 
-def _measure_sections(df: DataFrame, measures: Sequence[str]) -> list[DataFrame]:
-    profile = pin_summary(numeric_profile(df, measures).drop("n_missing", "n_distinct", "n_zeros"))
-    skewed = profile.where(F.abs("skew") > SKEW_WARNING)
+def _moments(values: DataFrame) -> DataFrame:
+    """One row per column, from the counts of its finite values."""
+    means = values.groupBy("column_name").agg(F.expr("sum(n_rows * x) / sum(n_rows) AS mean_value"))
+    m2, m3, m4 = (f"(sum(n_rows * pow(x - mean_value, {k})) / sum(n_rows))" for k in (2, 3, 4))
+    spread = f"if(min(x) < max(x), {m2}, 0)"
+    figures = [
+        "sum(n_rows) AS n_values",
+        f"sqrt(try_divide({spread} * sum(n_rows), sum(n_rows) - 1)) AS std_value",
+        "min(x) AS min_value",
+        "max(x) AS max_value",
+        f"try_divide({m3}, pow({spread}, 1.5)) AS skew",
+        f"try_divide({m4}, pow({spread}, 2)) - 3 AS excess_kurtosis",
+    ]
+    centred = values.join(F.broadcast(means), "column_name")
+    return pin_summary(centred.groupBy(*means.columns).agg(*map(F.expr, figures)))
+
+
+def _measure_sections(
+    values: DataFrame, moments: DataFrame, measures: Sequence[str], ranges: Ranges
+) -> list[DataFrame]:
+    own = [f"if(column_name = {text_sql(name)}, x, NULL) AS {quoted(name)}" for name in measures]
+    counts = values.selectExpr("n_rows AS _count", *own)
+    quartiles = quantiles(counts, measures, QUARTILES, weight="_count").drop("n_values")
+    profile = for_every_column(moments.join(quartiles, "column_name"), measures)
+    skewed = moments.where(F.abs("skew") > SKEW_WARNING)
     number, span = "concat('bin ', bin_no)", "concat(lower_edge, ' to ', upper_edge)"
-    bins = histogram(df, measures)
+    bins = histogram(counts, measures, weight="_count", ranges=ranges)
     return [
         _each_figure(profile, "statistics", profile.columns[1:], "column_name"),
         _findings(skewed, "warnings", "'skewed'", "skew", "column_name"),
@@ -176,21 +221,28 @@ def _measure_sections(df: DataFrame, measures: Sequence[str]) -> list[DataFrame]
     ]
 
 
-def _pair_sections(df: DataFrame, measures: Sequence[str]) -> list[DataFrame]:
-    pairs, both = list(combinations(measures, 2)), ["column_a", "column_b"]
-    points = ", ".join(
-        f"{text_sql(a)}, {text_sql(b)}, double({quoted(a)}), double({quoted(b)})" for a, b in pairs
-    )
-    stacked = df.selectExpr(f"stack({len(pairs)}, {points}) AS (column_a, column_b, x, y)")
-    pearson = correlations(df, pairs).selectExpr(*both, "'pearson' AS method", "r")
-    spearman = spearman_test(stacked, "x", "y", both).selectExpr(*both, "'spearman'", "rho")
-    related = pin_summary(pearson.union(spearman))
+def _pair_sections(df: DataFrame, measures: Sequence[str], ranges: Ranges) -> list[DataFrame]:
+    pairs = PairCounts(df, measures)
+
+    def coefficient(method: Callable[[], DataFrame]) -> DataFrame:
+        return pin_summary(method().withColumn("method", F.lit(method.__name__)))
+
+    def bin_of(axis: str, column: str) -> Column:
+        numbers = [
+            F.when(F.col(column) == name, bin_number(axis, equal_width_edges(*ends, 10)))
+            for name, ends in ranges.items()
+        ]
+        return F.coalesce(*numbers, F.lit(None).cast("int"))
+
+    methods = [partial(coefficient, m) for m in (pairs.pearson, pairs.spearman, pairs.kendall)]
+    related = stack_tables(concurrently(df.sparkSession, *methods))
     strong = related.where(F.abs("r") > CORRELATION_WARNING)
-    cells = pair_grid(df, measures).where("column_a != column_b")
+    cell = F.concat_ws(",", bin_of("_x", "column_a"), bin_of("_y", "column_b"))
+    cells = pairs.points.groupBy(*PAIR, cell.alias("cell")).agg(F.sum("n_rows").alias("n_rows"))
     return [
-        _findings(related, "correlations", "method", "r", *both),
-        _findings(strong, "warnings", "'high correlation'", "r", *both, "method"),
-        _findings(cells, "interactions", "'n_rows'", "n_rows", *both, "concat(bin_a, ',', bin_b)"),
+        _findings(related, "correlations", "method", "r", *PAIR),
+        _findings(strong, "warnings", "'high correlation'", "r", *PAIR, "method"),
+        _findings(cells, "interactions", "'n_rows'", "n_rows", *PAIR, "cell"),
     ]
 
 
@@ -207,7 +259,7 @@ def quality_report(df: DataFrame, keys: Sequence[str] = (), top: int = 10) -> Da
     extremes      The ``top`` lowest and highest numbers of each column, with their counts
     duplicates    The ``top`` most repeated rows, as JSON
     missing       Each set of columns missing together, and how their absence correlates
-    correlations  Pearson's and Spearman's coefficient for each pair of numeric columns
+    correlations  Pearson's, Spearman's and Kendall's coefficient for each pair of numeric columns
     interactions  The joint histogram of each such pair, labelled by the two bin numbers
     ============= ==============================================================================
 
@@ -215,9 +267,25 @@ def quality_report(df: DataFrame, keys: Sequence[str] = (), top: int = 10) -> Da
     """
     df = nan_to_null(df)
     measures = [name for name in numeric_columns(df) if name not in keys]
-    steps = [partial(_column_sections, df, keys, top), partial(_row_sections, df, top)]
+    # Keys are labels, so they are counted as text.
+    labelled = cast_columns(df, dict.fromkeys(keys, "string"))
+    counts, patterns = concurrently(
+        df.sparkSession,
+        partial(materialize, value_counts_by_column(labelled)),
+        partial(materialize, missing_patterns(df)),
+    )
+    n_rows = patterns.agg(count_rows("n_rows")).first()[0]
+    values = counts.selectExpr("column_name", "number_value AS x", "n_rows")
+    values = values.where("abs(x) < double('Infinity')")
+    moments = _moments(values)
+    ranges = {row.column_name: (row.min_value, row.max_value) for row in moments.collect()}
+    steps = [
+        partial(_column_sections, df, counts, n_rows, keys, top),
+        partial(_row_sections, df, top),
+        partial(_gap_sections, patterns, df.columns, n_rows),
+    ]
     if measures:
-        steps.append(partial(_measure_sections, df, measures))
+        steps.append(partial(_measure_sections, values, moments, measures, ranges))
     if len(measures) > 1:
-        steps.append(partial(_pair_sections, df, measures))
+        steps.append(partial(_pair_sections, df, measures, ranges))
     return stack_tables(chain.from_iterable(concurrently(df.sparkSession, *steps)))

@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.functions.quoting import double_sql, quoted
-from tidetable.operators.columns import finite_values
+from tidetable.functions.quoting import as_column, double_sql, quoted
+from tidetable.operators.columns import finite_values, stacked_values
 from tidetable.operators.joins import lookup_join
 from tidetable.scratch import materialize, pin_summary
 
@@ -25,8 +25,9 @@ CELL_ROWS = 200_000
 
 # The first cells need no knowledge of the data: 16 per doubling of magnitude, on either side of
 # zero, which makes fewer than 70,000 for all doubles. Later cuts are 16,384 equal steps.
-_FIRST_CELL = "if(value = 0, 0, int(signum(value) * floor((log2(abs(value)) + 1100) * 16)))"
-_FINER_CELL = "if(_low = _high, 0, floor((value - _low) / (_high - _low) * 16384))"
+_MAGNITUDE = "least(log2(abs(_value)), 1025) + 1100"
+_FIRST_CELL = f"if(_value = 0, 0, int(signum(_value) * floor(({_MAGNITUDE}) * 16)))"
+_FINER_CELL = "if(_low = _high, 0, floor((_value - _low) / (_high - _low) * 16384))"
 
 
 def quantiles(
@@ -35,28 +36,34 @@ def quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     cell_rows: int = CELL_ROWS,
+    weight: str | None = None,
+    infinite: bool = False,
 ) -> DataFrame:
     """One row ``(*by, column_name, n_values, *probabilities)`` per group and column with values.
 
     ``probabilities`` maps each output name to its p. Quantile p interpolates linearly at position
-    ``p * (n - 1)`` of the column's sorted finite values, counted from 0.
+    ``p * (n - 1)`` of the column's sorted finite values, counted from 0; with ``infinite``, the
+    infinities take places too. With ``weight``, a row stands for that many rows.
     """
     if not probabilities or not all(0 <= p <= 1 for p in probabilities.values()):
         raise ValueError(f"Probabilities must lie between 0 and 1: {dict(probabilities)}")
-    keys = [*by, "column_name"]
+    group = [*by, "column_name"]
+    keys = list(map(quoted, group))
     positions = {name: f"({double_sql(p)} * (n_values - 1))" for name, p in probabilities.items()}
     is_wanted = " OR ".join(
         f"({at} > _before - 1 AND {at} < _before + _rows)" for at in sorted(set(positions.values()))
     )
-    values = finite_values(df, columns, by).selectExpr("*", f"{_FIRST_CELL} AS _first")
+    weighted = df.withColumn("_weight", as_column(weight) if weight else F.lit(1))
+    values = (stacked_values if infinite else finite_values)(weighted, columns, [*by, "_weight"])
+    values = values.selectExpr("*", f"{_FIRST_CELL} AS _first")
     # Without groups there are at most two wanted cells per column and probability.
     keep = materialize if by else pin_summary
 
     def cut(cells: DataFrame, part: str) -> DataFrame:
-        on = [*keys, "_first"]
+        on = [*group, "_first"]
         inside = lookup_join(values, cells, on, "inner", match_nulls=True, bounded=not by)
         parts = _count_cells(
-            inside.where("value BETWEEN _low AND _high").withColumn("_part", F.expr(part)),
+            inside.where("_value BETWEEN _low AND _high").withColumn("_part", F.expr(part)),
             [*keys, "n_values", "_first", "_before"],
             "_part",
         )
@@ -72,7 +79,7 @@ def quantiles(
         cells = keep(cut(cells, _FINER_CELL).where(is_wanted))
 
     return (
-        cut(cells, "value")
+        cut(cells, "_value")
         .where(is_wanted)
         .groupBy(*keys, "n_values")
         .agg(*[F.expr(f"{_interpolate(at)} AS {quoted(name)}") for name, at in positions.items()])
@@ -82,7 +89,7 @@ def quantiles(
 def _count_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFrame:
     """Per cell its ``_rows``, ``_low`` and ``_high``, and the rows ``_ahead`` in its parent."""
     so_far = Window.partitionBy(*parent).orderBy(cell).rowsBetween(Window.unboundedPreceding, 0)
-    summary = ["count(*) AS _rows", "min(value) AS _low", "max(value) AS _high"]
+    summary = ["sum(_weight) AS _rows", "min(_value) AS _low", "max(_value) AS _high"]
     return (
         values.groupBy(*parent, cell)
         .agg(*map(F.expr, summary))
@@ -94,7 +101,9 @@ def _interpolate(position: str) -> str:
     """SQL that aggregates single-valued cells to the value at a fractional position."""
     below = f"max(if(_before <= floor({position}), _low, NULL))"
     above = f"max(if(_before <= ceil({position}), _low, NULL))"
-    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
+    between = f"{below} + ({above} - {below}) * ({position} - floor({position}))"
+    # Next to an infinity the step is undefined, and the sum of the two is that infinity.
+    return f"nanvl({between}, {below} + {above})"
 
 
 def quantile_values(
@@ -114,11 +123,11 @@ def approx_quantiles(
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """Like ``quantiles`` in a single scan, each off by at most ``rank_error * n`` places."""
-    sketch = F.percentile_approx("value", list(probabilities.values()), round(1 / rank_error))
+    sketch = F.percentile_approx("_value", list(probabilities.values()), round(1 / rank_error))
     estimates = [f"_sketch[{place}] AS {quoted(name)}" for place, name in enumerate(probabilities)]
     return (
         finite_values(df, columns, by)
-        .groupBy(*by, "column_name")
-        .agg(F.count("value").alias("n_values"), sketch.alias("_sketch"))
+        .groupBy(*map(quoted, by), "column_name")
+        .agg(F.count("_value").alias("n_values"), sketch.alias("_sketch"))
         .selectExpr(*map(quoted, by), "column_name", "n_values", *estimates)
     )

@@ -19,19 +19,12 @@ from tidetable.operators.ranks import rank_counts, with_total_before
 from tidetable.scratch import materialize
 
 
-def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, n_pairs, rho, p_value)`` over the rows where ``x`` and ``y`` are both finite.
-
-    Tied values share their mean rank. ``rho`` and its two-sided p-value are null with fewer than
-    three pairs or a constant column.
-    """
-    pairs = df.select(*by, finite(x).alias("_x"), finite(y).alias("_y")).where(
-        "_x IS NOT NULL AND _y IS NOT NULL"
-    )
+def with_pair_ranks(pairs: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Add ``_x_rank`` and ``_y_rank`` to rows of ``_x`` and ``_y`` that each count ``weight`` times."""
     counts = (
-        pairs.unpivot(list(by), ["_x", "_y"], "_axis", "_value")
+        pairs.unpivot([*by, weight] if weight else list(by), ["_x", "_y"], "_axis", "_value")
         .groupBy(*by, "_axis", "_value")
-        .agg(count_rows().alias("_ties"))
+        .agg(count_rows(weight).alias("_ties"))
     )
     ranks = materialize(rank_counts(counts, "_value", "_ties", [*by, "_axis"]))
     ranked = pairs
@@ -41,7 +34,18 @@ def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
         )
         on = [*by, axis]
         ranked = lookup_join(ranked, of_axis, on, "inner", match_nulls=True, key_source=pairs)
+    return ranked
+
 
+def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, n_pairs, rho, p_value)`` over the rows where ``x`` and ``y`` are both finite.
+
+    Tied values share their mean rank. ``rho`` and its two-sided p-value are null with fewer than
+    three pairs or a constant column.
+    """
+    pairs = df.select(*by, finite(x).alias("_x"), finite(y).alias("_y")).where(
+        "_x IS NOT NULL AND _y IS NOT NULL"
+    )
     # Perfect agreement is recognised from the ranks themselves, which hold no rounding error.
     rho = """CASE
         WHEN count(*) < 3 OR min(_x) = max(_x) OR min(_y) = max(_y) THEN NULL
@@ -51,7 +55,8 @@ def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
             covar_pop(_x_rank, _y_rank) / (stddev_pop(_x_rank) * stddev_pop(_y_rank))))
         END"""
     return (
-        ranked.groupBy(*by)
+        with_pair_ranks(pairs, by)
+        .groupBy(*by)
         .agg(count_rows().alias("n_pairs"), F.expr(rho).alias("rho"))
         .withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n_pairs")))
     )

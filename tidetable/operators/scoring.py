@@ -23,15 +23,16 @@ _SUMS = (
     "avg(_y) AS mean_value",
     "coalesce(sum((_y - _fit) * (_y - _fit)), 0) AS sse",
     "coalesce(count(_fit) * (var_pop(_fit) + pow(avg(_fit) - avg(_y), 2)), 0) AS ess",
-    "if(min(_y) < max(_y), count(_y) * var_pop(_y), 0) AS tss",
+    "if(max(_y) - min(_y) != 0, count(_y) * var_pop(_y), 0) AS tss",
 )
+_IS_BETTER = "sse < tss AND NOT isnan(tss) AS better_than_baseline"
 
 
 def _sums_of_squares(df: DataFrame, actual: str, predicted: str, by: Sequence[str]) -> DataFrame:
     pairs = nan_to_null(df).selectExpr(
         *map(quoted, by), f"double({quoted(actual)}) AS _y", f"double({quoted(predicted)}) AS _fit"
     )
-    return pairs.groupBy(*by).agg(*map(F.expr, _SUMS))
+    return pairs.groupBy(*map(quoted, by)).agg(*map(F.expr, _SUMS))
 
 
 def _errors(prefix: str, sse: str) -> list[str]:
@@ -58,7 +59,7 @@ def regression_errors(
         "ess",
         "tss",
         *_errors("", "sse"),
-        "sse < tss AS better_than_baseline",
+        _IS_BETTER,
     )
 
 
@@ -67,11 +68,15 @@ def baseline_comparison(
 ) -> DataFrame:
     """Per group: the errors of always predicting the mean or the exact median, and the model's."""
     sums = _sums_of_squares(df, actual, predicted, by)
-    medians = quantiles(df, [actual], {"median_value": 0.5}, by).select(*by, "median_value")
+    medians = quantiles(df, [actual], {"median_value": 0.5}, by, infinite=True)
+    medians = medians.drop("column_name", "n_values")
     scored = (
         join_groups(sums, medians, by) if by else sums.withColumn("median_value", medians.scalar())
     )
-    median_sse = "tss + coalesce(_n_actual * pow(mean_value - median_value, 2), 0)"
+    # An infinite value is infinitely far from a finite median, though its distance from the mean is
+    # undefined.
+    median_sse = """if(isnan(tss) AND abs(median_value) < double('Infinity'), double('Infinity'),
+                       tss + coalesce(_n_actual * pow(mean_value - median_value, 2), 0))"""
     return scored.selectExpr(
         *map(quoted, by),
         "n_rows",
@@ -82,5 +87,5 @@ def baseline_comparison(
         f"{median_sse} AS median_sse",
         *_errors("median_", median_sse),
         "sqrt(try_divide(sse, n_rows)) AS model_rmse",
-        "sse < tss AS better_than_baseline",
+        _IS_BETTER,
     )

@@ -132,17 +132,8 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return with_row_number(nan_to_null(df), df.columns, "row_id")
 
 
-def separate_splits(assigned: DataFrame) -> dict[str, DataFrame]:
-    """The rows of each split, by its name."""
-    return {name: assigned.where(F.col("split_name") == name).drop("split_name") for name in SPLITS}
-
-
-def features_and_targets(
+def features_and_target(
     assigned: DataFrame, target: str, keys: Sequence[str]
-) -> dict[str, DataFrame]:
-    """Six tables, ``<split>_features`` and ``<split>_target``, that match on ``keys``."""
-    tables = {}
-    for name, rows in separate_splits(assigned).items():
-        tables[f"{name}_features"] = drop_columns(rows, [target])
-        tables[f"{name}_target"] = rows.select(*keys, target)
-    return tables
+) -> tuple[DataFrame, DataFrame]:
+    """The rows without the ``target``, and the target alone; both have ``keys`` and the split."""
+    return drop_columns(assigned, [target]), assigned.select(*keys, target, "split_name")

@@ -24,13 +24,13 @@ Z_95 = 1.96
 
 # Rounding can leave a constant column a tiny deviation, so its extremes decide.
 _MOMENTS = (
-    "avg(value) AS mean_value",
-    "if(count(*) > 1 AND min(value) = max(value), 0d, stddev_samp(value)) AS std_value",
-    "min(value) AS min_value",
-    "max(value) AS max_value",
+    "avg(_value) AS mean_value",
+    "if(count(*) > 1 AND min(_value) = max(_value), 0d, stddev_samp(_value)) AS std_value",
+    "min(_value) AS min_value",
+    "max(_value) AS max_value",
 )
 _DESCRIPTION = ("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-_OUTLIERS = "count_if(value < lower_bound OR value > upper_bound) AS n_outliers"
+_OUTLIERS = "count_if(_value < lower_bound OR _value > upper_bound) AS n_outliers"
 
 
 def for_every_column(
@@ -57,7 +57,7 @@ def _against_fences(
     values = finite_values(df, columns, by)
     return (
         lookup_join(values, fences, [*by, "column_name"], "inner", match_nulls=True, bounded=not by)
-        .groupBy(*fences.columns)
+        .groupBy(*map(quoted, fences.columns))
         .agg(*map(F.expr, figures))
     )
 
@@ -67,12 +67,13 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample standard deviation, minimum, exact quartiles and maximum.
 
-    Each keyword adds a column: a SQL aggregate over ``value``, computed in the same scan.
+    Each keyword adds a column: a SQL aggregate over ``_value``, computed in the same scan.
     """
-    keys = [*by, "column_name"]
+    group = [*by, "column_name"]
+    keys = list(map(quoted, group))
     figures = [*_MOMENTS, *[f"{aggregate} AS {name}" for name, aggregate in extra.items()]]
     moments = finite_values(df, columns, by).groupBy(*keys).agg(*map(F.expr, figures))
-    summary = join_groups(moments, quantiles(df, columns, QUARTILES, by), keys)
+    summary = join_groups(moments, quantiles(df, columns, QUARTILES, by), group)
     return for_every_column(summary.select(*keys, *_DESCRIPTION, *extra), columns, by)
 
 
@@ -86,11 +87,12 @@ def box_summary(
         by,
         quantiles(df, columns, QUARTILES, by).withColumns(_fences(multiplier)),
         *_MOMENTS,
-        "least(q1, min(value) FILTER (WHERE value >= lower_bound)) AS lower_whisker",
-        "greatest(q3, max(value) FILTER (WHERE value <= upper_bound)) AS upper_whisker",
+        "least(q1, min(_value) FILTER (WHERE _value >= lower_bound)) AS lower_whisker",
+        "greatest(q3, max(_value) FILTER (WHERE _value <= upper_bound)) AS upper_whisker",
         _OUTLIERS,
-    ).select(*by, "column_name", *_DESCRIPTION, "lower_whisker", "upper_whisker", "n_outliers")
-    return for_every_column(summary, columns, by)
+    )
+    figures = [*_DESCRIPTION, "lower_whisker", "upper_whisker", "n_outliers"]
+    return for_every_column(summary.select(*map(quoted, by), "column_name", *figures), columns, by)
 
 
 def outlier_bounds(
@@ -124,7 +126,7 @@ def letter_values(
     tails = {f"lower{i}": 0.5**i for i in levels} | {f"upper{i}": 1 - 0.5**i for i in levels}
     rows = ", ".join(f"{i}, n_values, lower{i}, upper{i}" for i in levels)
     # One row per column.
-    means = finite_values(df, columns).groupBy("column_name").agg(F.avg("value").alias("mean"))
+    means = finite_values(df, columns).groupBy("column_name").agg(F.avg("_value").alias("mean"))
     return (
         quantiles(df, columns, tails, by)
         .join(F.broadcast(means), "column_name")
@@ -142,8 +144,8 @@ def rate_by_class(df: DataFrame, flag: str, by: Sequence[str]) -> DataFrame:
     value = finite(flag)
     rate, margin = F.avg(value), Z_95 * F.stddev_samp(value) / F.sqrt(F.count(value))
     return (
-        df.na.drop(subset=list(by))
-        .groupBy(*by)
+        df.na.drop(subset=list(map(quoted, by)))
+        .groupBy(*map(quoted, by))
         .agg(
             F.count(value).alias("n_rows"),
             rate.alias("rate"),

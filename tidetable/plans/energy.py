@@ -10,21 +10,44 @@ from tidetable.operators import rank_tests
 from tidetable.operators.cleaning import fill_with_zero
 from tidetable.operators.correlation import correlation_matrix
 from tidetable.operators.histograms import histogram
+from tidetable.operators.pair_counts import PairCounts
 from tidetable.operators.profiling import numeric_profile, table_info
 from tidetable.operators.quality import quality_report
-from tidetable.operators.splitting import assign_splits, features_and_targets, with_row_id
+from tidetable.operators.splitting import assign_splits, features_and_target, with_row_id
+from tidetable.scratch import materialize
 from tidetable.sources.catalog import load_table, measure_columns
 from tidetable.sources.output import JobOutput
 
 MEASURES = measure_columns("daily_energy")
 
 
-def with_energy_calendar(energy: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace ``date_text`` by ``energy_date``, and add its ``month`` and ``year``."""
-    energy_date = parse_usual_forms("date_text", strict).alias("energy_date")
-    return energy.select("area_id", energy_date, *MEASURES).withColumns(
-        {"month": F.month("energy_date"), "year": F.year("energy_date")}
+def prepare_series(
+    energy: DataFrame,
+    key: str,
+    output: JobOutput,
+    date_forms: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """``prepare_energy`` for a table of ``key``, ``date_text`` and the measures, which is read once.
+
+    ``date_forms`` are further patterns for the dates.
+    """
+    energy_date = parse_usual_forms("date_text", strict, date_forms).alias("energy_date")
+    parsed = materialize(energy.select(key, energy_date, "date_text", *MEASURES))
+    calendar = {"month": F.month("energy_date"), "year": F.year("energy_date")}
+    dated = parsed.drop("date_text").withColumns(calendar)
+    filled = fill_with_zero(dated, keys=[key])
+    is_filled = F.col("column_name").isin(*MEASURES, *calendar)
+    output.save(
+        unreadable_dates=parsed.where("energy_date IS NULL").drop("energy_date"),
+        missing_values=table_info(dated).select(
+            "column_name",
+            F.col("n_missing").alias("missing_before"),
+            F.when(is_filled, 0).otherwise(F.col("n_missing")).alias("missing_after"),
+        ),
+        histograms=lambda: histogram(filled, [*MEASURES, *calendar]),
     )
+    return filled
 
 
 def prepare_energy(
@@ -36,16 +59,7 @@ def prepare_energy(
     ``unreadable_dates``, ``missing_values`` (before and after the fill) and ``histograms``.
     """
     energy = load_table(spark, data_dir, "daily_energy")
-    dated = with_energy_calendar(energy, strict)
-    filled = fill_with_zero(dated, keys=["area_id"])
-    before = table_info(dated).selectExpr("column_name", "n_missing AS missing_before")
-    after = table_info(filled).selectExpr("column_name", "n_missing AS missing_after")
-    JobOutput(spark, output_dir).save(
-        unreadable_dates=energy.where(parse_usual_forms("date_text").isNull()),
-        missing_values=before.join(after, "column_name"),
-        histograms=histogram(filled, [*MEASURES, "month", "year"]),
-    )
-    return filled
+    return prepare_series(energy, "area_id", JobOutput(spark, output_dir), strict=strict)
 
 
 def parse_dates_with_pattern(
@@ -76,6 +90,12 @@ def energy_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(load_table(spark, data_dir, "daily_energy"), MEASURES)
 
 
+def energy_kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often two power measures order any two reports alike, by Kendall's tau-b."""
+    pairs = PairCounts(load_table(spark, data_dir, "daily_energy"), MEASURES)
+    return pairs.kendall().withColumnRenamed("r", "tau")
+
+
 def energy_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the whole power table: column kinds, warnings, gaps, duplicates and interactions."""
     return quality_report(load_table(spark, data_dir, "daily_energy"), keys=["area_id"])
@@ -92,12 +112,14 @@ def split_features_target(
 ) -> DataFrame:
     """Split the power table, which has no key, for a model of ``consumption``.
 
-    Saves ``<split>_features`` and ``<split>_target`` for train, validate and test; ``row_id`` ties
-    a row's features to its target.
+    Saves ``features`` and ``target``, each with a folder for train, validate and test; ``row_id``
+    ties a row's features to its target.
     """
     rows = with_row_id(load_table(spark, data_dir, "daily_energy"))
     assigned = assign_splits(rows, ["row_id"], seed).select(
         "row_id", "split_name", "area_id", "date_text", "wind", "solar", "consumption"
     )
-    JobOutput(spark, output_dir).save(**features_and_targets(assigned, "consumption", ["row_id"]))
+    output = JobOutput(spark, output_dir)
+    tables = [output.table(name, partition_by=["split_name"]) for name in ("features", "target")]
+    output.overwrite(dict(zip(tables, features_and_target(assigned, "consumption", ["row_id"]))))
     return assigned

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidetable.operators import regression, scoring
 from tidetable.operators.regression import Moments
 from tidetable.operators.scaling import MinMaxScale
-from tidetable.operators.splitting import assign_splits, separate_splits, stable_split_name
+from tidetable.operators.splitting import assign_splits, stable_split_name
 from tidetable.plans.properties import assemble_properties, load_transactions
 from tidetable.plans.property_cleaning import modelling_table
 from tidetable.scratch import literal_table, materialize
@@ -53,11 +53,12 @@ def split_three_way(
 ) -> DataFrame:
     """Assign exactly 56%, 24% and 20% of the properties to train, validate and test, at random.
 
-    Saves ``train``, ``validate`` and ``test`` with all property columns.
+    Saves ``splits`` with all property columns and a folder for each ``split_name``.
     """
     assigned = assign_splits(load_table(spark, data_dir, "properties_2017"), ["parcelid"], seed)
-    JobOutput(spark, output_dir).save(**separate_splits(assigned))
-    return assigned.select("parcelid", "split_name")
+    table = JobOutput(spark, output_dir).table("splits", partition_by=["split_name"])
+    table.overwrite(assigned)
+    return table.read().select("parcelid", "split_name")
 
 
 def min_max_scale(

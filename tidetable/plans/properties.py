@@ -67,13 +67,14 @@ def assemble(properties: DataFrame, transactions: DataFrame, lookups: DataFrame)
     """
     date, year = F.col("transactiondate"), str(STUDY_YEAR)
     # Earlier dates can never be the last one of a pair that is kept, so the scan skips them.
+    recent = transactions.where(date >= year)
     last_seen = (
-        transactions.where(date >= year)
-        .groupBy("parcelid", "logerror")
+        recent.groupBy("parcelid", "logerror")
         .agg(F.max(date).alias("transactiondate"))
         .where(date.startswith(year))
     )
-    sold = lookup_join(last_seen, properties.where(_LOCATED), ["parcelid"], "inner")
+    located = properties.where(_LOCATED)
+    sold = lookup_join(last_seen, located, ["parcelid"], "inner", key_source=recent)
     sold = sold.select(*properties.columns, "logerror", "transactiondate")
     return with_descriptions(sold, lookups)
 

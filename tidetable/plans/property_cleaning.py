@@ -21,6 +21,7 @@ from tidetable.plans.properties import (
     assemble_properties,
     county,
 )
+from tidetable.scratch import materialize
 from tidetable.sources.catalog import load_table, read_table
 from tidetable.sources.output import JobOutput
 
@@ -176,7 +177,7 @@ def modelling_table(assembled: DataFrame) -> DataFrame:
 
 def clean_for_modelling(assembled: DataFrame) -> tuple[DataFrame, QuantileBins]:
     """``clean_properties_full`` for a table passed in: the homes, and their error quartiles."""
-    homes = modelling_table(assembled)
+    homes = materialize(modelling_table(assembled))
     quartiles = QuantileBins.fit(homes, "logerror")
     return homes.withColumn("logerror_quartiles", quartiles.label()), quartiles
 
