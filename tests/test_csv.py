@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tests.brute_force import DECIMAL, MISSING, csv_table, typed, usual_time
-from tests.helpers import assert_rows, at, read_rows, saved, tuples
+from tests.helpers import assert_rows, at, physical_plan, read_rows, saved, tuples
 from tidetable.plans import csv_imports, retail
 from tidetable.scratch import literal_table
 from tidetable.sources.catalog import ID, SCHEMAS, TEXT, schema_of
@@ -101,6 +101,10 @@ def test_quoted_fields_may_hold_anything(spark, rows, crlf):
     assert tuples(records) == [("f", b or None, a or None) for a, b in rows]
 
 
+def test_the_texts_are_scanned_once(spark, tiny_dir):
+    assert physical_plan(csv_imports.infer_csv_schemas(spark, tiny_dir)).count("FileScan") == 1
+
+
 def test_a_large_file_is_parsed_by_many_tasks(spark):
     lines = [f'{number},"{"x" * 90}\n"' for number in range(1, 12_001)]
     text = "\n".join(["n,note", *lines, "last"])
@@ -123,7 +127,7 @@ def test_an_export_reads_back_exactly(spark, tmp_path, rows):
 def test_a_rerun_of_an_export_leaves_the_same_rows(spark, awkward_dir, tmp_path):
     retail.combine_sales(spark, awkward_dir, tmp_path)
     combined = retail.combine_sales(spark, awkward_dir, tmp_path)
-    assert_rows(CsvTable(spark, tmp_path / "combined", combined.schema).read(), tuples(combined))
+    assert_rows(CsvTable(spark, tmp_path / "combined").read(), tuples(combined))
 
 
 def test_files_on_storage_are_typed_from_all_their_records(spark, tmp_path):

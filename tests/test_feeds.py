@@ -164,16 +164,17 @@ def test_every_page_is_fetched_once_and_failures_are_retried(spark, method, opti
     assert_rows(fetched.select("sale_id"), zip(range(1, n_pages + 1)))
 
 
-def test_files_are_downloaded_by_the_executors(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x\né\n", encoding="utf-8")
-    client = WebClient(attempts=1, connections=1)
+def test_files_are_downloaded_unchanged_by_the_executors(spark, tmp_path):
+    source, content, copies = tmp_path / "_a b.csv.gz", bytes(range(256)) * 1000, tmp_path / "copies"
+    source.write_bytes(content)
+    copies.mkdir()
 
-    def download(name: str):
-        row = (name, "energy", (tmp_path / name).as_uri())
-        files = literal_table(spark, [row], "file_name string, folder string, url string")
-        return client.download(files)
+    def download(*urls: str):
+        addresses = literal_table(spark, zip(urls), "url string")
+        return tuples(WebClient(attempts=1, connections=1).download(addresses, copies.as_uri()))
 
-    assert tuples(download("a.csv")) == [("a.csv", "energy", "x\né\n")]
+    [(_, file_name, copy_name)] = download(source.as_uri(), source.as_uri())
+    assert file_name == source.name and (copies / copy_name).read_bytes() == content
     assert http_get((tmp_path / "b.csv").as_uri(), 1) == (None, None)
     with pytest.raises(Exception, match="Could not download"):
-        download("b.csv")
+        download((tmp_path / "b.csv").as_uri())

@@ -22,11 +22,6 @@ def _csv_files(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     return files.where(F.col("folder") == folder) if folder else files
 
 
-def energy_records(files: DataFrame) -> DataFrame:
-    """The typed records of daily power files; the date stays text, as ``date_text``."""
-    return csv_records(files, ENERGY_FILE).withColumnRenamed("Date", "date_text")
-
-
 def load_cached_sales_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,10 +41,9 @@ def stack_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Saves the CSV table ``stacked``. It lies outside the input, so a rerun never reads it.
     """
-    stacked = csv_records(_csv_files(spark, data_dir, "retail"), RETAIL_FILE)
-    table = JobOutput(spark, output_dir).csv_table("stacked")
-    table.overwrite(stacked)
-    return table.read()
+    stacked = materialize(csv_records(_csv_files(spark, data_dir, "retail"), RETAIL_FILE))
+    JobOutput(spark, output_dir).export("stacked", stacked)
+    return stacked
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +55,10 @@ def acquire_energy_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the downloaded power files into one typed table; saves the CSV table ``energy``."""
-    table = JobOutput(spark, output_dir).csv_table("energy")
-    table.overwrite(energy_records(_csv_files(spark, data_dir, "energy")))
-    return table.read()
+    records = csv_records(_csv_files(spark, data_dir, "energy"), ENERGY_FILE)
+    energy = materialize(records.withColumnRenamed("Date", "date_text"))
+    JobOutput(spark, output_dir).export("energy", energy)
+    return energy
 
 
 def coffee_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidetable.functions.quoting import as_column, quoted
 from tidetable.operators.columns import stack_tables
-from tidetable.sources.csv_text import MISSING_TOKENS, inferred_type, typed_value
+from tidetable.sources.csv_text import MISSING_TOKENS, csv_records, inferred_type, typed_value
 
 # Standard quoting, with every character of a field kept.
 _DIALECT = {
@@ -32,6 +32,10 @@ _EXPORT = {
 # What Spark and pandas call a column that has no name, which is how row numbers get saved.
 _UNNAMED = re.compile(r"_c\d+|Unnamed: \d+")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
+# A task reads a file of up to this size as one text.
+WHOLE_FILE_BYTES = 64 * 2**20
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -54,33 +58,65 @@ def read_csv(
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = True,
+    with_file_name: bool = False,
 ) -> DataFrame:
     """Stack CSV files of any size, with one scan for each distinct header.
 
-    Columns are found by name, and a saved row-number column is dropped. Absent columns, ``missing``
-    tokens and values that do not fit their type are null. Without a ``schema``, all named columns
-    are kept and their types are inferred from all records in an extra scan. If no field holds a
-    line break, turn ``multi_line`` off so that Spark can split large files.
+    Columns are found by their exact name, and a saved row-number column is dropped. Absent columns,
+    ``missing`` tokens and values that do not fit their type are null. Without a ``schema``, all
+    named columns are kept and their types are inferred from all records in an extra scan. If no
+    field holds a line break, turn ``multi_line`` off so that Spark can split large files.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
-    texts = stack_tables(reader.csv(files) for files in _files_by_header(spark, paths))
+
+    def is_wanted(name: str) -> bool:
+        return name in schema.names if schema else not _UNNAMED.fullmatch(name)
+
+    def scan(files: list[str]) -> DataFrame:
+        header = spark.read.options(**_DIALECT).csv(files[0]).schema
+        # Left to detect CRLF, Spark would also turn it into LF inside quoted fields.
+        fields = spark.read.options(**_DIALECT, multiLine=multi_line, lineSep="\n").csv(files, header)
+        first, *others = map(as_column, header.names)
+        is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+        return fields.where(~is_empty_line).select(
+            F.expr(f"{_FILE_NAME} AS _file_name"),
+            *[F.rtrim(as_column(n), F.lit("\r")).alias(n) for n in filter(is_wanted, header.names)],
+        )
+
+    texts = stack_tables(map(scan, _files_by_header(spark, paths)))
     if schema is None:
-        names = [name for name in texts.columns if not _UNNAMED.fullmatch(name)]
+        names = texts.columns[1:]
         present = [F.when(~as_column(name).isin(*missing), as_column(name)) for name in names]
         kinds = texts.agg(*map(inferred_type, present)).first()
         schema = StructType.fromDDL(", ".join(f"{quoted(n)} {k}" for n, k in zip(names, kinds)))
-    return texts.select(
-        *[
-            typed_value(
-                as_column(field.name) if field.name in texts.columns else F.expr("string(NULL)"),
-                field.dataType,
-                missing,
-            ).alias(field.name)
-            for field in schema
-        ]
+    absent = {name: F.expr("string(NULL)") for name in schema.names if name not in texts.columns}
+    return texts.withColumns(absent).select(
+        *[F.col("_file_name").alias("file_name")] * with_file_name,
+        *[typed_value(as_column(f.name), f.dataType, missing).alias(f.name) for f in schema],
     )
 
 
+def read_csv_folder(
+    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.csv"
+) -> DataFrame:
+    """``file_name`` and the columns of ``schema`` for each record of a folder's matching files.
+
+    Files that a task can hold share one scan, however many headers they have. Larger ones are
+    streamed by ``read_csv``. Without any file, the table is empty.
+    """
+    records = csv_records(read_file_texts(spark, folder, pattern, WHOLE_FILE_BYTES), schema)
+    listing = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
+    # One row per large file, fewer than in the listing that Spark itself keeps.
+    large = listing.where(F.col("length") > WHOLE_FILE_BYTES).select("_metadata.file_path").collect()
+    if not large:
+        return records
+    paths = [_literal_path(uri) for (uri,) in large]
+    return records.union(read_csv(spark, paths, schema, with_file_name=True))
+
+
+def _literal_path(uri: str) -> str:
+    return _GLOB_SYNTAX.sub(r"\\\g<0>", unquote(uri))
+
+
 def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
     """The non-empty files, grouped by their first line. Spark would align them by position."""
     lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND value != ''")
@@ -93,16 +129,20 @@ def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[s
     groups = defaultdict(list)
     # One row per file, like the listing that Spark itself keeps.
     for uri, header in sorted(first_lines.collect()):
-        groups[header].append(_GLOB_SYNTAX.sub(r"\\\g<0>", unquote(uri)))
+        groups[header].append(_literal_path(uri))
     return list(groups.values())
 
 
-def read_file_texts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_file_texts(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", max_bytes: int | None = None
+) -> DataFrame:
     """The files directly in ``folder`` as ``(file_name, file_text)`` rows for ``csv_records``.
 
-    This suits many small files with many different headers; each must fit in a task's memory. Saved
-    tables live in subfolders, so a job that exports into the same folder never reads its output.
+    This suits many small files with many different headers; each must fit in a task's memory, or be
+    left out by ``max_bytes``. Saved tables live in subfolders, so a job that exports into the same
+    folder never reads its output.
     """
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern)
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return files.selectExpr(f"{name} AS file_name", "value AS file_text")
+    if max_bytes is not None:
+        files = files.where(F.col("_metadata.file_size") <= max_bytes)
+    return files.selectExpr(f"{_FILE_NAME} AS file_name", "value AS file_text")

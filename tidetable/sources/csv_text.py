@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from tidetable.functions.numeric import DECIMAL_NUMBER, WHOLE_NUMBER, parse_double
-from tidetable.session import shuffle_partitions, spread_if_small
+from tidetable.session import shuffle_partitions
 
 # Field texts that mean "no value". 'None' is not among them: it is a real label in some columns.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
-# The records of a larger file are parsed by many tasks, in batches.
-LARGE_FILE_BYTES = 2**20
+# The records of a file are parsed in batches of this many, each by any task.
 _BATCH_RECORDS = 2_000
 
 # A quote is special only at the start of a field. No repetition backtracks, so matching takes
@@ -54,24 +53,19 @@ def typed_value(text: Column, kind: DataType, missing: Sequence[str] = MISSING_T
 def _record_batches(files: DataFrame) -> DataFrame:
     """``(file_name, header, skipped, records)``: runs of records, after ``skipped`` earlier ones.
 
-    An ordinary file is one run. A large one is cut into many, which are dealt out to all tasks.
+    The runs are dealt out to all tasks, so that a large file holds up none of them.
     """
     text = F.expr(r"if(startswith(file_text, '\ufeff'), substr(file_text, 2), file_text)")
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines")
-    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
-
-    def runs(chosen: DataFrame, length: int) -> DataFrame:
-        starts = f"sequence(0, greatest(size(lines) - 2, 0), {length})"
-        run = f"named_struct('skipped', start, 'records', slice(lines, start + 2, {length}))"
-        return chosen.select("file_name", lines).selectExpr(
-            "file_name", "get(lines, 0) AS header", f"inline(transform({starts}, start -> {run}))"
-        )
-
-    # A file has fewer records than bytes.
-    whole = runs(spread_if_small(files.where(~is_large)), LARGE_FILE_BYTES)
-    pieces = runs(files.where(is_large), _BATCH_RECORDS)
-    pieces = pieces.repartition(shuffle_partitions(files.sparkSession), "file_name", "skipped")
-    return whole.union(pieces).withColumn("header", _split(F.col("header")))
+    starts = f"sequence(0, greatest(size(lines) - 2, 0), {_BATCH_RECORDS})"
+    run = f"named_struct('skipped', start, 'records', slice(lines, start + 2, {_BATCH_RECORDS}))"
+    runs = f"inline(transform({starts}, start -> {run}))"
+    return (
+        files.select("file_name", lines)
+        .selectExpr("file_name", "get(lines, 0) AS header", runs)
+        .repartition(shuffle_partitions(files.sparkSession), "file_name", "skipped")
+        .withColumn("header", _split(F.col("header")))
+    )
 
 
 def _with_records(batches: DataFrame, *keep: str) -> DataFrame:

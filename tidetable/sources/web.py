@@ -1,34 +1,40 @@
 """Fetching API pages and text files from the executors.
 
-Every answer is recorded in shared scratch space before anything reads it, so a retried task later
-in the job never repeats a request. The results have the layouts of the ``api_responses`` and
-``csv_files`` tables. This module runs on the executors, so the package must be installed there or
-sent along with ``--py-files``.
+Every answer is recorded on shared storage before anything reads it, so a retried task later in the
+job never repeats a request. Pages have the layout of the ``api_responses`` table. This module runs
+on the executors, so the package must be installed there or sent along with ``--py-files``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import shutil
 import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
 from urllib.error import HTTPError
+from urllib.parse import unquote, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidetable.operators.ranks import with_row_number
 from tidetable.scratch import materialize
-from tidetable.sources.catalog import SCHEMAS
+from tidetable.session import share_package
+from tidetable.sources.catalog import SCHEMAS, TEXT, schema_of
 from tidetable.sources.links import PAGE_PATH
 from tidetable.sources.pages import LISTING, page_counts, parse_responses
 
 _ANSWER = StructType([field for field in SCHEMAS["api_responses"] if field.name != "response_id"])
+_COPY = schema_of(url=TEXT, file_name=TEXT, copy_name=TEXT)
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
@@ -54,16 +60,24 @@ class WebClient:
     connections: int = 16
     page_path: str = PAGE_PATH
 
-    def download(self, files: DataFrame) -> DataFrame:
-        """Turn ``(file_name, folder, url)`` into ``(file_name, folder, file_text)``, or fail."""
+    def download(self, addresses: DataFrame, folder: str) -> DataFrame:
+        """Stream the file at each distinct ``url``, of any size, into the folder with that URI.
 
-        def text_of(file: dict) -> Iterator[dict]:
-            *_, (status, text) = self._answers(file["url"])
-            if status != 200:
-                raise OSError(f"Could not download {file['url']}: status {status}")
-            yield {**file, "file_text": text}
+        Returns ``(url, file_name, copy_name)``, or fails if a file cannot be fetched whole. A copy
+        gets its name, which ends in '.copy', only when it is complete.
+        """
+
+        def fetch(request: dict) -> Iterator[dict]:
+            url = request["url"]
+            storage, root = FileSystem.from_uri(folder)
+            copy_name = f"{hashlib.sha256(url.encode()).hexdigest()}.copy"
+            draft = f"{root}/_{uuid.uuid4().hex}"
+            self._copy(url, storage, draft)
+            storage.move(draft, f"{root}/{copy_name}")
+            file_name = unquote(urlsplit(url).path.rpartition("/")[2])
+            yield {"url": url, "file_name": file_name, "copy_name": copy_name}
 
-        return self._run(files, text_of, SCHEMAS["csv_files"])
+        return self._run(addresses.select("url").distinct(), fetch, _COPY)
 
     def fetch_numbered(
         self, listings: DataFrame, max_pages: int | None = None, last_id: int = 0
@@ -106,6 +120,22 @@ class WebClient:
             if status is not None and status != 429 and status < 500:
                 return
 
+    def _copy(self, url: str, storage: FileSystem, path: str) -> None:
+        for attempt in range(self.attempts):
+            time.sleep(self.pause * (2**attempt - 1))
+            try:
+                with (
+                    urlopen(url, timeout=self.timeout) as answer,
+                    storage.open_output_stream(path, compression=None) as copy,
+                ):
+                    shutil.copyfileobj(answer, copy)
+                    if copy.tell() == int(answer.headers.get("Content-Length", copy.tell())):
+                        return
+                    problem = "the answer was cut short"
+            except (OSError, HTTPException) as error:
+                problem = str(error)
+        raise OSError(f"Could not download {url}: {problem}")
+
     def _page(self, listing: dict, page_no: int, path: str) -> Iterator[dict]:
         for status, body in self._answers(listing["base_url"].rstrip("/") + path):
             now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -136,6 +166,7 @@ class WebClient:
                     for answer in fetch(request):
                         yield pa.RecordBatch.from_pylist([answer], layout)
 
+        share_package(requests.sparkSession)
         spread = requests.repartition(self.connections, *requests.columns)
         return materialize(spread.mapInArrow(fetch_all, schema))
 
