@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise, starmap
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidetable.llm.corpus import whole_text
+from tidetable.session import share_package
 
 # A batch ends with the text that takes it past this size, so its working arrays stay small.
 BATCH_BYTES = 2**21
 
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 32
-
 
 def map_texts(
-    docs: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str
+    docs: DataFrame,
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to batches of ``docs``; it returns the columns of ``schema``, in order.
 
@@ -36,7 +35,7 @@ def map_texts(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _bounded_batches(batch["text"]):
+            for rows in _bounded_batches(batch["text"], batch_bytes):
                 yield pa.RecordBatch.from_arrays(list(function(batch[rows])), schema=layout)
 
     share_package(docs.sparkSession)
@@ -54,19 +53,12 @@ def text_function(function: Callable[[pa.Array], np.ndarray], kind: str) -> Colu
     return apply(F.make_valid_utf8(whole_text()))
 
 
-def _bounded_batches(texts: pa.Array) -> Iterator[slice]:
+def _bounded_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     _, offsets = text_bytes(texts)
-    _, firsts = np.unique(offsets[:-1] // BATCH_BYTES, return_index=True)
+    _, firsts = np.unique(offsets[:-1] // batch_bytes, return_index=True)
     return starmap(slice, pairwise([*firsts, len(texts)]))
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers that can see this package's folder import it without installing it."""
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which they begin and the last ends."""
     texts = texts.cast(pa.large_binary())
@@ -95,7 +87,7 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Words(NamedTuple):
     """The words of some texts: text ``i`` has ``distinct[codes[offsets[i] : offsets[i + 1]]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -107,11 +99,7 @@ def split_words(texts: pa.Array) -> Words:
     codes, offsets = coded.indices.to_numpy(), lists.offsets.to_numpy()
     # White space at either end of a text leaves an empty piece there.
     empty = np.flatnonzero(codes == pc.index(coded.dictionary, "").as_py())
-    return Words(
-        as_strings(coded.dictionary),
-        np.delete(codes, empty),
-        offsets - np.searchsorted(empty, offsets),
-    )
+    return Words(coded.dictionary, np.delete(codes, empty), offsets - np.searchsorted(empty, offsets))
 
 
 def as_strings(texts: pa.Array) -> list[str]:
@@ -119,6 +107,10 @@ def as_strings(texts: pa.Array) -> list[str]:
     return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
+_CACHED_WORDS = 2**19
+_LONGEST_CACHED_WORD = 32
+
+
 class WordCache(dict):
     """What ``compute`` returns for each word. Short words are remembered, up to a fixed number."""
 

@@ -118,7 +118,8 @@ class _ShingledTexts:
 
     def hashed_sets(self) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes, the same in every batch."""
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*self.words.distinct, ""]), "u8")
+        words = self.words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*words.tolist(), b""]), np.uint64)
         hashes = np.zeros(max(len(self.codes) - self.width + 1, 0), np.uint64)
         for column in self._columns(word_hashes[self.codes]):
             hashes += column

@@ -23,7 +23,7 @@ from tidetable.llm.batches import map_texts, text_function
 from tidetable.llm.boosting import BoostedTrees, Calibration
 from tidetable.llm.corpus import document_id
 from tidetable.llm.shingles import Similarity
-from tidetable.llm.toxicity_features import Lexicon, document_terms, text_features
+from tidetable.llm.toxicity_features import Lexicon, count_terms, text_features
 from tidetable.scratch import intermediate_tables
 from tidetable.session import spread_if_small
 
@@ -123,24 +123,26 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     """The terms most likely to be abusive: a row of weights without each fold, then one with all."""
+    classes = [f"{label}{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
     def count(batch: pa.RecordBatch) -> list:
-        rows, terms = document_terms(batch["text"])
-        uses = batch.select(["fold", "toxic"]).take(rows).append_column("term", terms)
-        counted = pa.table(uses).group_by(uses.column_names, use_threads=False)
-        return [column.combine_chunks() for column in counted.aggregate([([], "count_all")])]
+        numbers = np.asarray(batch["toxic"]) * FOLDS + batch["fold"].to_numpy()
+        terms, counts = count_terms(batch["text"], numbers, len(classes))
+        return [terms, *counts]
 
     # The log of how much likelier a document's label is if the term is abusive than if it is not.
     toxic_evidence = math.log((1 - _CLEAN_USE * (1 - base_rate)) / base_rate)
     clean_evidence = math.log(_CLEAN_USE)
 
     def weight_without(fold: int) -> Column:
-        toxic = F.expr(f"sum(if(toxic AND fold != {fold}, uses, 0))")
-        clean = F.expr(f"sum(if(NOT toxic AND fold != {fold}, uses, 0))")
+        clean, toxic = (
+            F.expr(" + ".join(f"sum({label}{other})" for other in range(FOLDS) if other != fold))
+            for label in ("clean", "toxic")
+        )
         return 1 / (1 + F.exp(-toxic * toxic_evidence - clean * clean_evidence) / _ABUSIVE_SHARE)
 
     learned = (
-        map_texts(examples, count, "fold int, toxic boolean, term string, uses long")
+        map_texts(examples, count, ", ".join(["term string", *[f"{c} int" for c in classes]]))
         .groupBy("term")
         .agg(F.array(*map(weight_without, range(FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights") >= _LEAST_WEIGHT)

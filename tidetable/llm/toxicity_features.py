@@ -2,80 +2,83 @@
 
 from __future__ import annotations
 
-import re
-import struct
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
-from tidetable.llm.batches import WordCache, Words, expand, offsets_of, split_words
+from tidetable.llm.batches import Words, as_strings, expand, offsets_of, split_words
 
 # Common English insults and obscenities. Those of other languages are learned from the labels.
-SEED_LEXICON = frozenset(
-    """arsehole asshole bastard bitch bullshit clown coward crap cretin cunt dickhead dimwit
-    disgusting douchebag dumb dumbass filth fool fuck fucker fucking garbage idiot idiotic imbecile
-    jackass jerk liar loser moron moronic motherfucker pathetic prick scum scumbag shit slut stupid
-    trash twat ugly useless vermin wanker whore worthless""".split()
-)
+SEED_LEXICON = """arsehole asshole bastard bitch bullshit clown coward crap cretin cunt dickhead
+    dimwit disgusting douchebag dumb dumbass filth fool fuck fucker fucking garbage idiot idiotic
+    imbecile jackass jerk liar loser moron moronic motherfucker pathetic prick scum scumbag shit
+    slut stupid trash twat ugly useless vermin wanker whore worthless""".split()
 
 # Second-person pronouns of English, German, French and Spanish.
-SECOND_PERSON = frozenset(
-    """you you're your yours yourself yourselves u ur
+SECOND_PERSON = """you you're your yours yourself yourselves u ur
     du dich dir dein deine euch
     tu te toi ton ta tes vous votre
     tú ti tus usted ustedes vosotros""".split()
-)
 
-# Digits and signs that stand in for letters.
-_LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+_SURROUNDING_SIGNS = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…"
 
-_CORE = re.compile(r"[\w@$](?:.*[\w$])?", re.DOTALL)
-_DISGUISE = re.compile(r"[^\W\d_][\d@$!*._]+[^\W\d_]|^[\d@$][^\W\d_]{3}|([^\W\d_])\1\1")
-_FILLERS = re.compile(r"[*._]")
-_STRETCHED = re.compile(r"(.)\1{2,}")
+# A disguise is a digit or sign in place of a letter or between letters, or a stretched vowel.
+_DISGUISE = r"\pL[0-9@$!*._]+\pL|^[0-9@$]\pL{3}|aaa|eee|iii|ooo|uuu"
+_LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*._")
+_STRETCHED = regex.compile(r"(.)\1{2,}")
 
-# The lexicon also lists beginnings of this length, which match other forms of the same word.
-_STEM_LETTERS = 5
+# The lexicon also lists beginnings of these lengths, which match other forms of the same word.
+_STEM_LETTERS = (4, 5, 6, 7)
 _LONGEST_TERM = 40
+_MAX_USES = 3
 
 # A lexicon word is near a pronoun, or part of a burst of them, within so many words.
 _NEAR_WORDS = 5
 _BURST_WORDS = 100
 
-_WORD = np.dtype(
-    [
-        *[(name, "<i4") for name in ("term", "stem", "letters", "capitals", "marks", "symbols")],
-        *[(name, "?") for name in ("listed", "addresses", "shouted", "disguised")],
-    ]
-)
 
+def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words in lower case without surrounding signs and disguises, and which had a disguise."""
+    plain = pc.utf8_ltrim(pc.utf8_lower(words), _SURROUNDING_SIGNS)
+    plain = pc.utf8_rtrim(plain, _SURROUNDING_SIGNS + "@$")
+    is_disguised = pc.match_substring_regex(plain, _DISGUISE)
+    disguised = as_strings(plain.filter(is_disguised))
+    revealed = [_STRETCHED.sub(r"\1", word.translate(_LOOKALIKES)) for word in disguised]
+    plain = pc.replace_with_mask(plain, is_disguised, pa.array(revealed, plain.type))
+    return plain, np.asarray(is_disguised)
 
-def plain_form(word: str) -> tuple[str, bool]:
-    """The word in lower case without surrounding signs and disguises, and whether it had one."""
-    word = word.lower()
-    if not word.isalpha():
-        word = core[0] if (core := _CORE.search(word)) else ""
-    if not _DISGUISE.search(word):
-        return word, False
-    return _STRETCHED.sub(r"\1", _FILLERS.sub("", word.translate(_LOOKALIKES))), True
 
+def terms_of(plain: pa.Array) -> list[pa.Array]:
+    """The entries of a lexicon that words can match: themselves, ended by a space, and their stems."""
+    ended = pc.binary_join_element_wise(plain.cast(pa.string()), "", " ")
+    return [pc.utf8_slice_codeunits(ended, 0, n) for n in (*_STEM_LETTERS, _LONGEST_TERM)]
 
-def terms_of(plain: str) -> tuple[str, str]:
-    """The two entries of a lexicon that a word can match: itself, and its beginning."""
-    return plain if len(plain) <= _LONGEST_TERM else "", plain[:_STEM_LETTERS] + "*"
 
+def count_terms(
+    texts: pa.Array, classes: np.ndarray, n_classes: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms, and for each class a row with how often its texts use each term.
 
-def document_terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each text's distinct terms, as the number of the text and the term."""
+    A text uses a term once for each different word that matches it, up to ``_MAX_USES`` times.
+    """
     words = split_words(texts)
-    coded = pa.array([term for word in words.distinct for term in _terms_of_word(word)], pa.string())
-    coded = coded.dictionary_encode()
+    plain = plain_forms(words.distinct)[0].dictionary_encode()
     rows, _ = expand(np.diff(words.offsets))
-    pairs = coded.indices.to_numpy().reshape(-1, 2)[words.codes] + (rows[:, None] << 32)
-    pairs = pa.array(pairs.ravel()).unique().to_numpy()
-    return pairs >> 32, coded.dictionary.take(pairs & (2**32 - 1))
+    pairs, _ = _tally((rows << 32) + plain.indices.to_numpy()[words.codes])
+
+    terms = terms_of(plain.dictionary)
+    coded = pa.concat_arrays(terms).dictionary_encode()
+    matched = coded.indices.to_numpy().reshape(len(terms), -1).T[pairs % 2**32]
+    # The longer stems of a short word are all the word itself.
+    is_new = np.diff(matched, prepend=-1) != 0
+    pairs, uses = _tally((matched + (pairs >> 32 << 32)[:, None])[is_new])
+    counts = np.zeros((n_classes, len(coded.dictionary)), np.int32)
+    np.add.at(counts, (classes[pairs >> 32], pairs % 2**32), np.minimum(uses, _MAX_USES, dtype="i4"))
+    return coded.dictionary, counts
 
 
 @dataclass(frozen=True)
@@ -91,83 +94,66 @@ def text_features(
 ) -> dict[str, np.ndarray]:
     """The features of whole texts, by name. Each text uses its own row of the lexicon's weights."""
     words = split_words(texts)
-    traits = np.frombuffer(b"".join(_describer(lexicon.terms)(words.distinct)), _WORD)
+    plain, is_disguised = plain_forms(words.distinct)
     n_words = np.diff(words.offsets)
-    per_word = 1 / np.maximum(n_words, 1)
 
-    def total(name: str) -> np.ndarray:
-        return np.diff(offsets_of(np.ascontiguousarray(traits[name])[words.codes])[words.offsets])
+    def count(rows: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(rows, amounts, len(texts))
+
+    def density(rows: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        return count(rows, amounts) / np.maximum(n_words, 1)
 
-    is_known = traits["listed"] | (traits["term"] >= 0) | (traits["stem"] >= 0)
-    hit_rows, hit_places, hit_codes = _occurrences(words, is_known)
-    hits = traits[hit_codes]
+    def share(is_such: pa.Array | np.ndarray) -> np.ndarray:
+        before = offsets_of(np.asarray(is_such)[words.codes])
+        return np.diff(before[words.offsets]) / np.maximum(n_words, 1)
+
+    is_seed = _places_in(plain, [*SEED_LEXICON, *[f"{word}s" for word in SEED_LEXICON]]) >= 0
+    terms = terms_of(plain)
+    terms = _places_in(pa.concat_arrays(terms), lexicon.terms).reshape(len(terms), -1)
+    hit_rows, hit_places, hits = _occurrences(words, is_seed | (terms >= 0).any(axis=0))
     # The column of zeros is the weight of term -1, which is no term.
     weights = np.pad(lexicon.weights, [(0, 0), (0, 1)])
-    learned = np.maximum(*[weights[weight_rows[hit_rows], hits[kind]] for kind in ("term", "stem")])
-    abusive = np.maximum(learned, hits["listed"])
+    abusive = np.maximum(weights[weight_rows[hit_rows], terms[:, hits]].max(axis=0), is_seed[hits])
     is_sure = abusive >= 0.5
     rows, places = hit_rows[is_sure], hit_places[is_sure]
 
-    def per_text(rows: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(rows, amounts, len(texts))
-
-    _, pronouns, _ = _occurrences(words, traits["addresses"])
-    aimed = _count_between(pronouns, places - _NEAR_WORDS, places + _NEAR_WORDS) > 0
+    pronoun_rows, pronouns, _ = _occurrences(words, _places_in(plain, SECOND_PERSON) >= 0)
+    is_aimed = _count_between(pronouns, places - _NEAR_WORDS, places + _NEAR_WORDS) > 0
     burst = np.zeros(len(texts))
     np.maximum.at(burst, rows, _count_between(places, places, places + _BURST_WORDS))
     return {
-        "lexicon_density": per_text(rows) * per_word,
-        "weighted_density": per_text(hit_rows, abusive) * per_word,
-        "seed_density": per_text(hit_rows, hits["listed"]) * per_word,
-        "lexicon_words": per_text(rows),
+        "lexicon_density": density(rows),
+        "weighted_density": density(hit_rows, abusive),
+        "seed_density": density(hit_rows, is_seed[hits]),
+        "lexicon_words": count(rows),
         "largest_burst": burst,
-        "aimed_density": per_text(rows, aimed) * per_word,
-        "second_person_density": total("addresses") * per_word,
-        "capital_share": total("capitals") / np.maximum(total("letters"), 1),
-        "shouted_share": total("shouted") * per_word,
-        "exclamation_rate": total("marks") * per_word,
-        "symbol_rate": total("symbols") * per_word,
-        "disguise_rate": total("disguised") * per_word,
-        "disguised_lexicon_density": per_text(rows, hits["disguised"][is_sure]) * per_word,
+        "aimed_density": density(rows, is_aimed),
+        "second_person_density": density(pronoun_rows),
+        "capitalized_share": share(pc.utf8_is_title(words.distinct)),
+        "shouted_share": share(pc.utf8_is_upper(words.distinct)),
+        "exclamation_rate": share(pc.ends_with(words.distinct, "!")),
+        "punctuation_rate": share(pc.invert(pc.utf8_is_alnum(words.distinct))),
+        "disguise_rate": share(is_disguised),
+        "disguised_lexicon_density": density(rows, is_disguised[hits[is_sure]]),
         "words": n_words,
     }
 
 
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(values, return_counts=True)
+
+
+def _places_in(words: pa.Array, listed: Iterable[str]) -> np.ndarray:
+    """Where each word is in a list, or -1."""
+    return pc.index_in(words, pa.array(listed, words.type)).fill_null(-1).to_numpy()
+
+
 def _occurrences(words: Words, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, place and code of the wanted words. Places of different texts are never near."""
-    places = np.flatnonzero(np.ascontiguousarray(is_wanted)[words.codes])
+    places = np.flatnonzero(is_wanted[words.codes])
     rows = np.searchsorted(words.offsets, places, "right") - 1
     return rows, places + rows * (_BURST_WORDS + 1), words.codes[places]
 
 
 def _count_between(ordered: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, highs, "right") - np.searchsorted(ordered, lows)
-
-
-@lru_cache(maxsize=2**17)
-def _terms_of_word(word: str) -> tuple[str, str]:
-    return terms_of(plain_form(word)[0])
-
-
-@lru_cache(maxsize=1)
-def _describer(terms: tuple[str, ...]) -> WordCache:
-    """Gives words their traits as ``_WORD`` records; later tasks of this process reuse it."""
-    numbers = {term: number for number, term in enumerate(terms)}
-
-    def describe(word: str) -> bytes:
-        plain, disguised = plain_form(word)
-        letters, capitals = sum(map(str.isalpha, word)), sum(map(str.isupper, word))
-        return struct.pack(
-            "<6i4?",
-            *(numbers.get(term, -1) for term in terms_of(plain)),
-            letters,
-            capitals,
-            word.count("!") + word.count("?"),
-            len(word) - sum(map(str.isalnum, word)),
-            plain in SEED_LEXICON or plain.removesuffix("s") in SEED_LEXICON,
-            plain in SECOND_PERSON,
-            capitals == letters > 2,
-            disguised,
-        )
-
-    return WordCache(describe)
