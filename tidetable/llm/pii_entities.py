@@ -44,8 +44,8 @@ _PATTERNS = {
                  | \b(?:{_KEY_PREFIXES}|Bearer\ )(?P<secret>[\w-]{{16,}})""",
     "email": r"(?<![\w.+-])[.+-]*+(?P<email>[\w.+-]++@(?:[\w-]++\.)+\p{L}{2,})",
     "iban": r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){3,7}(?:\ ?[0-9]{1,3})?)\b",
-    "card": r"""(?<![\w+]|[0-9][.,])(?P<card>[2-6][0-9]{13,18}
-                 | [2-6][0-9]{3}(?:[ -][0-9]{4}){3} | 3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})\b""",
+    "card": r"""(?<![\w+]|[0-9][.,])(?P<card>[0-9]{16} | [3-6][0-9]{12,18}
+                 | [0-9]{4}(?:[ -][0-9]{4}){3} | 3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})\b""",
     "ssn": r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
     "ipv4": r"(?<!\w|[0-9]\.)(?P<ipv4>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])",
     "ipv6": r"(?<![\w:])(?P<ipv6>[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7})(?![\w:])",
