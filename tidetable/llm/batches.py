@@ -105,26 +105,3 @@ def split_words(texts: pa.Array) -> Words:
 def as_strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings; much faster than ``to_pylist``."""
     return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-
-
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 32
-
-
-class WordCache(dict):
-    """What ``compute`` returns for each word. Short words are remembered, up to a fixed number."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: str) -> bytes:
-        value = self._compute(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = value
-        return value
-
-    def __call__(self, words: list[str]) -> list[bytes]:
-        return list(map(self.__getitem__, words))

@@ -22,7 +22,7 @@ from tidetable.llm.batches import byte_slices, expand, map_texts, offsets_of
 from tidetable.llm.corpus import document_id, whole_text
 from tidetable.llm.cutting_stock import Pattern, plan_patterns
 from tidetable.llm.seeded_order import in_seeded_order, slice_totals, with_position
-from tidetable.llm.tokenizing import ID_TYPE, Vocabulary
+from tidetable.llm.tokenizing import ID_TYPE, TOKEN_BATCH_BYTES, Vocabulary
 from tidetable.scratch import literal_table, materialize
 from tidetable.session import spread_if_small
 
@@ -105,7 +105,8 @@ def _cut_pieces(
             columns.append(byte_slices(ended, offsets_of(lengths) * ID_TYPE.itemsize))
         return columns
 
-    return map_texts(texts, cut, f"{_PIECES}, ids binary" if with_ids else _PIECES)
+    schema = f"{_PIECES}, ids binary" if with_ids else _PIECES
+    return map_texts(texts, cut, schema, TOKEN_BATCH_BYTES)
 
 
 def _places(patterns: Sequence[Pattern], capacity: int, max_padding: float) -> Iterator[tuple]:

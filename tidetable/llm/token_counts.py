@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidetable.llm.batches import map_texts, text_bytes
 from tidetable.llm.corpus import document_id
-from tidetable.llm.tokenizing import Vocabulary
+from tidetable.llm.tokenizing import TOKEN_BATCH_BYTES, Vocabulary
 from tidetable.scratch import intermediate_tables, literal_table
 from tidetable.session import spread_if_small
 from tidetable.sources.saved import SavedTable
@@ -40,6 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         spread_if_small(docs.select(document_id(), *labels, "text")),
         count,
         "doc_id long, source string, lang string, n_tokens long, n_bytes long",
+        TOKEN_BATCH_BYTES,
     )
     constants = {"tokenizer_version": F.lit(vocabulary.version), "n_documents": F.expr("1L")}
     return counts.withColumns(constants).select("doc_id", *GROUP, *FIGURES)

@@ -5,27 +5,40 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from tidetable.llm.batches import WordCache, as_strings, byte_slices, text_bytes
+from tidetable.llm.batches import as_strings, byte_slices, text_bytes
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
+# The larger a batch, the more of its words are repeats that need no encoding.
+TOKEN_BATCH_BYTES = 2**23
+
+# How byte-level tokenizers split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Regex engines may disagree about newer characters, but not about Latin, Greek, Cyrillic, general
+# punctuation and the basic Chinese and Korean blocks.
+_UNUSUAL_CHARACTER = r"[^\x01-\x{4FF}\x{2000}-\x{206F}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]"
+_LONGEST_USUAL_WORD = 1000
+_SEPARATOR, _SEPARATOR_ID = "\0", 2**31
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels to the tasks so that they need no file.
 
-    With ``wordwise``, texts are cut before spaces and each distinct word is encoded once. That is
-    many times faster, and gives the same ids if the tokenizer itself always splits there.
+    With ``wordwise``, texts are cut before spaces and each distinct word of a batch is encoded
+    once. That is faster, and gives the same ids if the tokenizer itself always splits there.
     """
 
     name: str
@@ -62,33 +75,74 @@ class Vocabulary:
             is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = byte_slices(data, cuts).dictionary_encode()
-        encoded = pa.array(_encoder(self)(as_strings(words.dictionary)), pa.large_binary())
+        words = byte_slices(data, cuts).view(pa.large_string()).dictionary_encode()
+        encoded = _encoder(self.definition).encode(words.dictionary)
         ids, word_offsets = text_bytes(encoded.take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
 
+class _Encoder:
+    """Encodes with ``tokenizers``, or several times faster with ``tiktoken`` where both agree."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._fast = None
+        if _is_plain_byte_level(parsed := json.loads(definition)):
+            self._fast = tiktoken.Encoding(
+                "words",
+                pat_str=_BYTE_LEVEL_SPLIT,
+                mergeable_ranks=_token_bytes(parsed["model"]["vocab"]),
+                special_tokens={_SEPARATOR: _SEPARATOR_ID},
+            )
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        if self._fast is None:
+            return self._one_by_one(words)
+        is_usual = np.asarray(pc.binary_length(words)) <= _LONGEST_USUAL_WORD
+        is_usual &= ~np.asarray(pc.match_substring_regex(words, _UNUSUAL_CHARACTER))
+        encoded = [self._at_once(words.filter(is_usual)), self._one_by_one(words.filter(~is_usual))]
+        places = np.where(is_usual, np.cumsum(is_usual), is_usual.sum() + np.cumsum(~is_usual))
+        return pa.concat_arrays(encoded).take(places - 1)
+
+    def _at_once(self, words: pa.Array) -> pa.Array:
+        joined = _SEPARATOR.join(["", *as_strings(words), ""])
+        ids = self._fast.encode_to_numpy(joined, allowed_special="all").astype(ID_TYPE)
+        borders = np.flatnonzero(ids == _SEPARATOR_ID)
+        offsets = (borders - np.arange(len(borders))) * ID_TYPE.itemsize
+        return byte_slices(np.delete(ids, borders), offsets)
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(w, add_special_tokens=False) for w in as_strings(words))
+        return pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encodings], pa.large_binary())
+
+
+# Later tasks of the same process reuse the encoder.
+_encoder = lru_cache(maxsize=1)(_Encoder)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> WordCache:
-    """The encoder of this process, which later tasks reuse together with the words it has seen."""
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(word: str) -> bytes:
-        ids = tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return WordCache(encode)
+    """Whether texts are only split by the usual pattern, and bytes merged in the order of the ids."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if (
+        (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+        or any(map(model.get, extras))
+        or not all(token["special"] for token in definition.get("added_tokens", []))
+    ):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(set(merged))
+
+
+def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Undo the spelling of bytes as characters, in which invisible ones count up from U+0100."""
+    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    spelling = dict(enumerate(invisible, 256))
+    return {token.translate(spelling).encode("latin-1"): n for token, n in vocabulary.items()}
