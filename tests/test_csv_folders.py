@@ -38,7 +38,8 @@ def test_small_and_large_files_are_read_alike(spark, tmp_path, monkeypatch, whol
 
 def test_retail_files_become_prepared_sales_beside_their_own_output(spark, tmp_path):
     texts = {
-        "sales_1.csv": ',sale_id,item,sale_amount,sale_date\n0,1,7,2,"Mon, 02 Jan 2012 00:00:00 GMT"\n',
+        "sales_1.csv": ',sale_id,item,sale_amount,sale_date\n'
+        '0,1,7,2,"Mon, 02 Jan 2012 00:00:00 GMT"\n',
         "sales_2.csv": 'sale_date,item,sale_id\nsoon,8,\n"Mon, 01 Jan 2012 09:00:00 GMT",7,2\n',
         "items_1.csv": "item_id,item_price,item_upc12\n7,1.5,007\n,9,009\n",
         "items_2.csv": "item_price,item_id\n2.5,7\n",

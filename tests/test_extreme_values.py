@@ -85,7 +85,6 @@ def test_kendalls_tau_matches_comparing_all_pairs(spark, monkeypatch, points_per
     rows = [(a, draw.randrange(60) + 9.0 * (a == 5), a and -a, 1.0, None) for a in tied]
     table = literal_table(spark, rows, ", ".join(f"{name} double" for name in "abcde"))
     columns = dict(zip("abcde", zip(*rows)))
-    expected = [
-        (a, b, *brute_force.kendall(zip(columns[a], columns[b]))) for a, b in combinations("abcde", 2)
-    ]
+    pairs = combinations("abcde", 2)
+    expected = [(a, b, *brute_force.kendall(zip(columns[a], columns[b]))) for a, b in pairs]
     assert_rows(pair_counts.PairCounts(table, "abcde").kendall(), expected)

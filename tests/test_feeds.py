@@ -165,7 +165,8 @@ def test_every_page_is_fetched_once_and_failures_are_retried(spark, method, opti
 
 
 def test_files_are_downloaded_unchanged_by_the_executors(spark, tmp_path):
-    source, content, copies = tmp_path / "_a b.csv.gz", bytes(range(256)) * 1000, tmp_path / "copies"
+    source, copies = tmp_path / "_a b.csv.gz", tmp_path / "copies"
+    content = bytes(range(256)) * 1000
     source.write_bytes(content)
     copies.mkdir()
 

@@ -149,7 +149,8 @@ EXAMPLES = {
     retail_reports.letter_values: (
         "tail_level IN (1, 3)",
         "*",
-        [(1, 1, 3, 6, 6, 8.4), (1, 3, 3, 0, 6, 8.4), (9, 1, 1, 14, 14, 8.4), (9, 3, 1, 14, 14, 8.4)],
+        [(1, 1, 3, 6, 6, 8.4), (1, 3, 3, 0, 6, 8.4)]
+        + [(9, 1, 1, 14, 14, 8.4), (9, 3, 1, 14, 14, 8.4)],
     ),
     feeds.acquire_items_by_cursor: (
         "true",
@@ -365,7 +366,12 @@ def test_a_year_without_sun_counts_zero_and_the_earliest_tied_year_wins(spark, t
 
 @pytest.mark.parametrize(
     ("price", "amounts", "revenue"),
-    [(2.0, [inf, -inf, 5.0], nan), (0.0, [inf, 5.0], 3.0), (inf, [0.0, 1.0], inf), (inf, [2.0, -1.0], nan)],
+    [
+        (2.0, [inf, -inf, 5.0], nan),
+        (0.0, [inf, 5.0], 3.0),
+        (inf, [0.0, 1.0], inf),
+        (inf, [2.0, -1.0], nan),
+    ],
 )
 def test_both_monthly_revenues_judge_each_sale_by_itself(spark, tmp_path, price, amounts, revenue):
     data_dir = write_tables(

@@ -75,7 +75,7 @@ def _option(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tidetable", description="Run a job on Spark.")
     parser.add_argument("job", nargs="?", help="the job to run; leave it out to list all jobs")
-    parser.add_argument("source", nargs="?", help="the folder of input tables or files, or an address")
+    parser.add_argument("source", nargs="?", help="a folder of tables or files, or an address")
     parser.add_argument("--output-dir", help="where to save the result and the job's reports")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

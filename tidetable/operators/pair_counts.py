@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,9 @@ class PairCounts:
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
         self._pairs = list(combinations(columns, 2))
-        rows = ", ".join(
-            f"{text_sql(a)}, {text_sql(b)}, {finite_sql(a)}, {finite_sql(b)}" for a, b in self._pairs
-        )
-        stacked = df.selectExpr(f"stack({len(self._pairs)}, {rows}) AS (column_a, column_b, _x, _y)")
+        fields = [[*map(text_sql, pair), *map(finite_sql, pair)] for pair in self._pairs]
+        rows = ", ".join(chain.from_iterable(fields))
+        stacked = df.selectExpr(f"stack({len(fields)}, {rows}) AS (column_a, column_b, _x, _y)")
         self.points = materialize(
             stacked.dropna().groupBy(*stacked.columns).agg(count_rows().alias("n_rows"))
         )

@@ -171,12 +171,12 @@ def _gap_sections(patterns: DataFrame, columns: Sequence[str], n_rows: int) -> l
     label = "array_join(missing_columns, ', ')"
     sections = [_findings(patterns, "missing", "'pattern'", "n_rows", label=label)]
 
-    def share_without(*names: str) -> str:
+    def lacking(*names: str) -> str:
         lacks_all = " AND ".join(f"array_contains(missing_columns, {text_sql(n)})" for n in names)
         return f"try_divide(sum(if({lacks_all}, n_rows, 0)), {n_rows})"
 
     shares = [
-        f"{text_sql(a)}, {text_sql(b)}, {share_without(a)}, {share_without(b)}, {share_without(a, b)}"
+        f"{text_sql(a)}, {text_sql(b)}, {lacking(a)}, {lacking(b)}, {lacking(a, b)}"
         for a, b in combinations(columns, 2)
     ]
     if shares:

@@ -20,7 +20,7 @@ from tidetable.scratch import materialize
 
 
 def with_pair_ranks(pairs: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Add ``_x_rank`` and ``_y_rank`` to rows of ``_x`` and ``_y`` that each count ``weight`` times."""
+    """Add ``_x_rank`` and ``_y_rank`` to rows of ``_x`` and ``_y`` that count ``weight`` each."""
     counts = (
         pairs.unpivot([*by, weight] if weight else list(by), ["_x", "_y"], "_axis", "_value")
         .groupBy(*by, "_axis", "_value")

@@ -27,7 +27,8 @@ def load_retail_files(spark: SparkSession, folder: str, output_dir: str | None =
     """
 
     def load(prefix: str, table: str, key: str | None = None) -> DataFrame:
-        records = read_csv_folder(spark, folder, SCHEMAS[table], f"{prefix}_*.csv").drop("file_name")
+        records = read_csv_folder(spark, folder, SCHEMAS[table], f"{prefix}_*.csv")
+        records = records.drop("file_name")
         if key:
             details = [F.max(name).alias(name) for name in records.columns if name != key]
             records = records.where(F.isnotnull(key)).groupBy(key).agg(*details)
@@ -65,7 +66,7 @@ def download_energy_series(
     output_dir: str | None = None,
     date_forms: Sequence[str] = (),
 ) -> DataFrame:
-    """Fetch daily power CSV files like ``download_energy``, and prepare them like ``prepare_energy``.
+    """Fetch power files like ``download_energy``, and prepare them like ``prepare_energy``.
 
     ``date_forms`` are strftime patterns, such as '%Y/%m/%d', for dates in none of the usual forms.
     """

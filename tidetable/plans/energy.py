@@ -28,7 +28,7 @@ def prepare_series(
     date_forms: Sequence[str] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """``prepare_energy`` for a table of ``key``, ``date_text`` and the measures, which is read once.
+    """``prepare_energy`` for a table of ``key``, ``date_text`` and the measures, read just once.
 
     ``date_forms`` are further patterns for the dates.
     """

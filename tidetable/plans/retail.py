@@ -131,10 +131,10 @@ def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _item_months(sales: DataFrame, *by: str) -> DataFrame:
-    """``(item, *by, month_end, n_sales, sale_amount)`` for each item and month with a dated sale."""
+    """``(item, *by, month_end, n_sales, sale_amount)`` for the months with dated sales."""
     figures = {"n_sales": ("sale_id", "size"), "sale_amount": ("sale_amount", "sum")}
-    dated = with_sale_day(sales)
-    return resample(dated, "sale_day", "month", figures, ["item", *by], "month_end", fill_gaps=False)
+    dated, series = with_sale_day(sales), ["item", *by]
+    return resample(dated, "sale_day", "month", figures, series, "month_end", fill_gaps=False)
 
 
 def monthly_sales_revenue(

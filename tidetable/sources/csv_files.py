@@ -74,7 +74,8 @@ def read_csv(
     def scan(files: list[str]) -> DataFrame:
         header = spark.read.options(**_DIALECT).csv(files[0]).schema
         # Left to detect CRLF, Spark would also turn it into LF inside quoted fields.
-        fields = spark.read.options(**_DIALECT, multiLine=multi_line, lineSep="\n").csv(files, header)
+        reader = spark.read.options(**_DIALECT, multiLine=multi_line, lineSep="\n")
+        fields = reader.csv(files, header)
         first, *others = map(as_column, header.names)
         is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
         return fields.where(~is_empty_line).select(
@@ -105,11 +106,11 @@ def read_csv_folder(
     """
     records = csv_records(read_file_texts(spark, folder, pattern, WHOLE_FILE_BYTES), schema)
     listing = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
+    large = listing.where(F.col("length") > WHOLE_FILE_BYTES).select("_metadata.file_path")
     # One row per large file, fewer than in the listing that Spark itself keeps.
-    large = listing.where(F.col("length") > WHOLE_FILE_BYTES).select("_metadata.file_path").collect()
-    if not large:
+    paths = [_literal_path(uri) for (uri,) in large.collect()]
+    if not paths:
         return records
-    paths = [_literal_path(uri) for (uri,) in large]
     return records.union(read_csv(spark, paths, schema, with_file_name=True))
 
 

@@ -92,7 +92,7 @@ class SavedTable:
         return self._folders(self._manifest())
 
     def superseded_paths(self) -> list[str]:
-        """The folders of replaced or abandoned rows, which are safe to clear. Manifests must stay."""
+        """The folders of replaced or abandoned rows. Unlike manifests, they are safe to clear."""
         manifest = self._manifest()
         live = set(self._folders(manifest))
         superseded = []
