@@ -34,13 +34,14 @@ def rolled_marks(text: str | None, k: int = 5, window: int = 8) -> list[dict]:
 @pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 1), (2, 3)])
 def test_marks_match_a_rolling_hash_with_rightmost_ties(spark, k, window):
     draw = random.Random(5)
-    texts = [prose(n, n) for n in range(30)] + [" ".join(draw.choices("aB", k=n)) for n in range(40)]
-    marks = Winnowing(k, window).fingerprint_documents(numbered(spark, [*texts, "a " * 30]))
-    assert_rows(marks, [(n, rolled_marks(t, k, window)) for n, t in enumerate([*texts, "a " * 30])])
+    texts = [prose(n, n) for n in range(30)] + ["a " * 30]
+    texts += [" ".join(draw.choices("aB", k=n)) for n in range(40)]
+    marks = Winnowing(k, window).fingerprint_documents(numbered(spark, texts))
+    assert_rows(marks, [(n, rolled_marks(t, k, window)) for n, t in enumerate(texts)])
 
 
 def test_twelve_shared_words_always_share_a_mark_at_the_same_place(spark):
-    texts = [f"{prose(n, n % 17)} {prose(('shared', n // 2), 12)} {prose(-n, 9)}" for n in range(200)]
+    texts = [f"{prose(n, n % 17)} {prose(1000 + n // 2, 12)} {prose(-n, 9)}" for n in range(200)]
     marks = dict(tuples(Winnowing().fingerprint_documents(numbered(spark, texts))))
     aligned = [{(m["hash"], m["position"] - n % 17) for m in marks[n]} for n in range(200)]
     assert all(first & second for first, second in zip(aligned[::2], aligned[1::2]))

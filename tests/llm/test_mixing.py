@@ -18,9 +18,9 @@ WEIGHTS = "source string, weight double"
 def reshared_targets(sizes: dict, weights: dict, total: float) -> dict:
     spent = {}
     while True:
-        free = sum(weights[source] for source in sizes if source not in spent)
-        level = (total - sum(spent.values())) / free
-        above = {s: 2 * sizes[s] for s in sizes if s not in spent and weights[s] * level > 2 * sizes[s]}
+        free = sizes.keys() - spent
+        level = (total - sum(spent.values())) / sum(weights[source] for source in free)
+        above = {s: 2 * sizes[s] for s in free if weights[s] * level > 2 * sizes[s]}
         if not above:
             return {source: spent.get(source, weights[source] * level) for source in sizes}
         spent |= above

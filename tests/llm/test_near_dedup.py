@@ -43,7 +43,8 @@ def tangled_texts() -> list[str]:
     for _ in range(40):
         chain.append(edited(chain[-1], 2, draw))
     sharing = [f"{prose('passage', 100)} {prose(n, n)}" for n in range(1, 60)]
-    short = ["a b", "A\tb ", "a b c", "b a", "a b c d e", "a b c d e f", "É b", "é b", "x " * 40, "x"]
+    short = ["a b", "A\tb ", "a b c", "b a", "a b c d e", "a b c d e f"]
+    short += ["É b", "é b", "x " * 40, "x"]
     return draw.sample(texts := star + chain + sharing + short, len(texts))
 
 
@@ -62,8 +63,8 @@ def test_groups_split_over_many_blocks_match_all_pairs(spark, as_on_a_cluster, m
 @pytest.mark.parametrize("threshold", ["0.6", "0.8", "0.85", "1"])
 def test_one_block_matches_all_pairs(threshold):
     texts = tangled_texts()
-    everyone = np.ones(len(texts), bool)
-    labels = Similarity(float(threshold)).merge_linked(pa.array(texts), np.arange(len(texts)), everyone)
+    similarity, everyone = Similarity(float(threshold)), np.ones(len(texts), bool)
+    labels = similarity.merge_linked(pa.array(texts), np.arange(len(texts)), everyone)
     assert labels.tolist() == [row[2] for row in all_pairs_groups(texts, threshold)]
 
 

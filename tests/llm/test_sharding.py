@@ -18,7 +18,8 @@ def shards_of(placed, shards: int) -> dict[int, int]:
     """Each id's shard, after checking that sizes are even and slots have no gaps."""
     rows = tuples(placed.select(["doc_id", "shard", "slot"]))
     sizes = [len(rows) // shards + (shard < len(rows) % shards) for shard in range(shards)]
-    assert sorted(row[1:] for row in rows) == [(s, n) for s in range(shards) for n in range(sizes[s])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted(row[1:] for row in rows) == places
     return {doc_id: shard for doc_id, shard, _ in rows}
 
 

@@ -27,9 +27,10 @@ def counts(spark):
 
 
 def test_inserts_revisions_and_deletes_add_up(spark, tmp_path, counts):
+    drafts = counts(("web", None, 7), ("web", "en", 5))
     batches = [
         inserted(counts(("web", "en", 10), ("web", "en", 5), ("web", None, 7), (None, "de", 1))),
-        revised(counts(("web", None, 7), ("web", "en", 5)), counts(("web", "fr", 8), ("web", "en", 6))),
+        revised(drafts, counts(("web", "fr", 8), ("web", "en", 6))),
         deleted(counts(("web", "en", 10))),
     ]
     for number, is_new in [(0, True), (1, True), (1, False), (2, True), (0, False)]:

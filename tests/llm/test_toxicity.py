@@ -39,7 +39,8 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
-    clean, toxic = [np.array([r[2] for r in rows if r[1] and labels.get(r[0]) == y]) for y in (0, 1)]
+    unseen = [(labels.get(doc_id), score) for doc_id, held_out, score, _ in rows if held_out]
+    clean, toxic = [np.array([score for label, score in unseen if label == y]) for y in (0, 1)]
     assert (toxic[:, None] > clean).mean() > 0.99
     # About one in twenty texts with the toxic label is junk without any abusive word.
     assert (toxic >= 0.5).mean() > 0.9 and (clean >= 0.5).mean() < 0.01
@@ -47,8 +48,8 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
 
 def test_held_out_labels_never_reach_the_model(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(ToxicityModel, "fit", lambda docs, labels: tuples(labels[["doc_id"]]))
-    used = [zlib.crc32(str(doc_id).encode()) % 5 for (doc_id,) in jobs.toxicity_model(spark, tiny_dir)]
-    assert set(used) == {1, 2, 3, 4}
+    used = jobs.toxicity_model(spark, tiny_dir)
+    assert {zlib.crc32(str(doc_id).encode()) % 5 for (doc_id,) in used} == {1, 2, 3, 4}
 
 
 def test_learned_words_are_found_in_disguise_and_in_other_forms(model):

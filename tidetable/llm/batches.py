@@ -99,7 +99,8 @@ def split_words(texts: pa.Array) -> Words:
     codes, offsets = coded.indices.to_numpy(), lists.offsets.to_numpy()
     # White space at either end of a text leaves an empty piece there.
     empty = np.flatnonzero(codes == pc.index(coded.dictionary, "").as_py())
-    return Words(coded.dictionary, np.delete(codes, empty), offsets - np.searchsorted(empty, offsets))
+    offsets = offsets - np.searchsorted(empty, offsets)
+    return Words(coded.dictionary, np.delete(codes, empty), offsets)
 
 
 def as_strings(texts: pa.Array) -> list[str]:

@@ -16,7 +16,7 @@ _MIN_LEAF_ROWS = 2
 class BoostedTrees:
     """Complete binary trees, one per row, whose leaves add up to log-odds.
 
-    Node ``n`` sends a row to node ``2n + 2`` if its feature is above the threshold, else ``2n + 1``.
+    Node ``n`` sends a row to ``2n + 2`` if its feature is above the threshold, else ``2n + 1``.
     """
 
     bias: float

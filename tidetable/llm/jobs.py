@@ -46,11 +46,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, data_dir))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens, with its ids' checksum."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in sequences of 1024 tokens, with its ids' checksum."""
     vocabulary = Vocabulary.load(VOCABULARY, tokenizer_dir)
-    return pack_documents(read_documents(spark, data_dir), vocabulary).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(read_documents(spark, data_dir), vocabulary).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -61,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of texts that differ at most in the case of A to Z; the largest id of each stays."""
+    """The groups of texts that differ at most in the case of A to Z; the largest id stays."""
     return exact_duplicate_groups(read_documents(spark, data_dir), lower_ascii, keep="largest")
 
 
@@ -85,7 +88,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pseudonymized_texts(spark: SparkSession, data_dir: str, key: str = "for trials only") -> DataFrame:
+def pseudonymized_texts(
+    spark: SparkSession, data_dir: str, key: str = "for trials only"
+) -> DataFrame:
     """Every text with surrogates for its personal data. Pass a secret ``key`` for real data."""
     return replace_personal_data(read_documents(spark, data_dir), key)
 

@@ -19,7 +19,7 @@ WITH RECURSIVE worded AS (
 sets AS MATERIALIZED (
     SELECT doc_id, list_distinct(list_transform(
         range(CASE WHEN len(words) = 0 THEN 0 ELSE greatest(len(words) - 4, 1) END),
-        i -> array_to_string(words[i + 1 : i + 5], ' '))) AS shingles
+        lambda i: array_to_string(words[i + 1 : i + 5], ' '))) AS shingles
     FROM worded),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (

@@ -115,7 +115,8 @@ class Mixture:
             .withColumn("open", F.col("seats") - F.sum("sure").over(house))
             .withColumn("held", F.expr("explode(sequence(sure, ceil(share * (seats + slack))))"))
         )
-        highest = house.orderBy(F.expr("target / (2 * held + 1)").desc(), F.asc_nulls_last("source"))
+        quotient = F.expr("target / (2 * held + 1)")
+        highest = house.orderBy(quotient.desc(), F.asc_nulls_last("source"))
         earlier = F.lag("end_block", default=0).over(Window.partitionBy("source").orderBy("shard"))
         return (
             claims.withColumn("won", F.row_number().over(highest) <= F.col("open"))

@@ -4,8 +4,8 @@ A document is cut into full sequences and a last, shorter piece. Spark counts th
 ``cutting_stock`` turns that histogram into patterns, and the pieces of each length are ranked in a
 seeded order and take the places that the patterns have for that length.
 
-Texts are tokenized twice, first for the histogram alone. That costs less than storing the ids, which
-are shuffled once and never written to scratch space.
+Texts are tokenized twice, first for the histogram alone. That costs less than storing the ids,
+which are shuffled once and never written to scratch space.
 """
 
 from __future__ import annotations
@@ -73,7 +73,9 @@ def pack_documents(
     return _cut_at_sequence_ends(placed, sequence_tokens)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, its padded ``ids``, and its ``pieces`` in order."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece.ids))

@@ -20,7 +20,7 @@ _SLICES_PER_TASK = 4
 def in_seeded_order(
     df: DataFrame, by: Sequence[str], keys: Sequence[Column | str], seed: int = 0
 ) -> DataFrame:
-    """Add ``group``, a struct of the ``by`` columns; ``draw``, a hash of ``keys``; and ``slice``."""
+    """Add ``group``, a struct of ``by``; ``draw``, a hash of ``keys``; and ``slice``."""
     bits = (_SLICES_PER_TASK * shuffle_partitions(df.sparkSession)).bit_length()
     draw = F.xxhash64(F.lit(seed), *keys)
     group = F.struct(*by) if by else F.lit(0)
@@ -40,8 +40,8 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``: the rows, or their ``weight``, that come earlier in the row's group.
 
-    ``totals`` are the ``slice_totals`` of the same rows, if the caller has them already; its further
-    columns are added too. Rows with equal draws are ordered by ``ties``, and then in any order.
+    ``totals`` are the ``slice_totals`` of the same rows, if the caller has them already. Its
+    further columns are added too. Rows with equal draws go by ``ties``, and then in any order.
     """
 
     def before(amount: Column, window) -> Column:

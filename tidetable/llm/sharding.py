@@ -20,7 +20,7 @@ from tidetable.scratch import Keep, intermediate_tables, literal_table, material
 
 
 def group_links(docs: DataFrame, group: str) -> DataFrame:
-    """Links ``a`` to ``b`` from each document to the smallest id with the same non-null ``group``."""
+    """Links ``a`` to ``b`` from each document to the smallest id of its ``group``, if any."""
     members = docs.select(document_id().alias("a"), F.col(group).alias("group")).dropna()
     firsts = members.groupBy("group").agg(F.min("a").alias("b"), F.count("*").alias("members"))
     linked = lookup_join(members, materialize(firsts.where("members > 1")), ["group"], "inner")
@@ -80,9 +80,10 @@ def _propagate(
     for number in range(max_rounds):
         wishes = keep(_wishes(placed, edges, seed))
         counts = np.zeros((2, len(room), len(room)), np.int64)
-        for follows, origin, target, n in wishes.groupBy("follows", "shard", "target").count().collect():
+        tally = wishes.groupBy("follows", "shard", "target").count()
+        for follows, origin, target, n in tally.collect():
             counts[int(follows), origin, target] = n
-        # Neighbours that moved at once would only trade places, so followers and leaders take turns.
+        # Neighbours moving at once would only trade places, so followers and leaders take turns.
         quotas = [move_quotas(own, room) for own in counts]
         turns = [turn for turn in (1 - number % 2, number % 2) if quotas[turn].any()]
         if not turns:

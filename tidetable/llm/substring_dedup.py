@@ -35,7 +35,9 @@ _UNSPACED_LIMIT = 2**GEAR_WINDOW // 8
 
 # The hash of the text tells different texts under one id apart.
 _DOCUMENT = ["doc_id", "text_key"]
-_CHUNKS = "doc_id long, text_key int, start int, end int, words int, high long, low long, seen boolean"
+# A chunk's digest is its ``high`` and ``low`` 64 bits.
+_CHUNKS = """doc_id long, text_key int, start int, end int, words int, high long, low long,
+             seen boolean"""
 
 
 def remove_repeated_passages(
@@ -79,7 +81,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_starts(data: np.ndarray, offsets: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+def chunk_starts(
+    data: np.ndarray, offsets: np.ndarray, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The offset and the number of words of each chunk, for texts that lie end to end in ``data``.
 
     A chunk starts where a text does, and at each word whose hash is below that of the ``reach``

@@ -144,7 +144,7 @@ class Surrogates:
         return moved[::-1]
 
     def _permute(self, number: int, size: int, context: str, backwards: bool = False) -> int:
-        """A keyed permutation of ``range(size)``: a Feistel network, repeated until it lands there."""
+        """A keyed permutation of ``range(size)``: a Feistel network, repeated until it fits."""
         side = math.isqrt(size - 1) + 1
         seed = hashlib.sha256(self.key).digest() + f"{context}/{size}/".encode()
 

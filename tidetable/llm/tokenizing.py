@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 TOKEN_BATCH_BYTES = 2**23
 
 # How byte-level tokenizers split a text before they merge its bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Regex engines may disagree about newer characters, but not about Latin, Greek, Cyrillic, general
 # punctuation and the basic Chinese and Korean blocks.
@@ -93,7 +93,7 @@ class _Encoder:
         if _is_plain_byte_level(parsed := json.loads(definition)):
             self._fast = tiktoken.Encoding(
                 "words",
-                pat_str=_BYTE_LEVEL_SPLIT,
+                pat_str=_SPLIT_PATTERN,
                 mergeable_ranks=_token_bytes(parsed["model"]["vocab"]),
                 special_tokens={_SEPARATOR: _SEPARATOR_ID},
             )
@@ -125,7 +125,7 @@ _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether texts are only split by the usual pattern, and bytes merged in the order of the ids."""
+    """Whether texts are only split by the usual pattern, and bytes merged in order of ids."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (

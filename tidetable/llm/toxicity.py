@@ -85,8 +85,8 @@ class ToxicityModel:
         for fold in np.unique(folds):
             models.append(BoostedTrees.fit(x[folds != fold], y[folds != fold]))
             margins[folds == fold] = models[-1].margins(x[folds == fold])
-        whole_lexicon = Lexicon(lexicon.terms, lexicon.weights[FOLDS:])
-        return cls(base_rate, whole_lexicon, BoostedTrees.average(models), Calibration.fit(margins, y))
+        lexicon = Lexicon(lexicon.terms, lexicon.weights[FOLDS:])
+        return cls(base_rate, lexicon, BoostedTrees.average(models), Calibration.fit(margins, y))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
@@ -122,7 +122,7 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """The terms most likely to be abusive: a row of weights without each fold, then one with all."""
+    """The likeliest abusive terms: a row of weights without each fold, then one with all."""
     classes = [f"{label}{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
     def count(batch: pa.RecordBatch) -> list:

@@ -53,7 +53,7 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def terms_of(plain: pa.Array) -> list[pa.Array]:
-    """The entries of a lexicon that words can match: themselves, ended by a space, and their stems."""
+    """The lexicon entries that words can match: their stems, and themselves ended by a space."""
     ended = pc.binary_join_element_wise(plain.cast(pa.string()), "", " ")
     return [pc.utf8_slice_codeunits(ended, 0, n) for n in (*_STEM_LETTERS, _LONGEST_TERM)]
 
@@ -77,7 +77,8 @@ def count_terms(
     is_new = np.diff(matched, prepend=-1) != 0
     pairs, uses = _tally((matched + (pairs >> 32 << 32)[:, None])[is_new])
     counts = np.zeros((n_classes, len(coded.dictionary)), np.int32)
-    np.add.at(counts, (classes[pairs >> 32], pairs % 2**32), np.minimum(uses, _MAX_USES, dtype="i4"))
+    uses = np.minimum(uses, _MAX_USES, dtype=np.int32)
+    np.add.at(counts, (classes[pairs >> 32], pairs % 2**32), uses)
     return coded.dictionary, counts
 
 
