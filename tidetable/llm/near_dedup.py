@@ -7,16 +7,18 @@
    overlaps, the sketch of the union rules out unlikely pairs, and the exact Jaccard index decides.
 4. The links are joined into connected components.
 
-Pairs are never listed. Step 3 runs twice: first each node meets its hub, the most typical text of
-its lists, which settles even a huge group in linear time; then blocks meet wherever a list still
-has nodes of different components, so that no link which could change a group is lost.
+Pairs are never listed, and step 3 runs twice. First each node meets its hub, the most typical text
+of its lists, which settles even a huge group in linear time. What can remain is a list with many
+texts that are alike but not alike enough, which sketches are too coarse to tell. Those texts are
+listed again by the rarest shingles of their full sets, under an exact bound, and their blocks meet
+wherever such a list still has different components. So no link that could change a group is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.llm.batches import map_texts
@@ -32,6 +34,9 @@ from tidetable.session import spread_if_small
 BLOCK_BYTES = 2**21
 _BYTES_PER_ROW = 2**12
 
+# What a list knows about each of its members.
+_MEMBER = ["typical", "node", "component"]
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -74,7 +79,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .where("component IS NOT NULL OR copies > 1")
             .selectExpr("hash", "first_id", "coalesce(component, node) AS component")
         )
-        names = keep(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
+        names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = keep(lookup_join(members, names, ["component"]).select("hash", "component_id"))
         component_id = F.coalesce("component_id", "doc_id")
         return materialize(
@@ -88,102 +93,138 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def _components(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
     """``node`` and ``component`` for every node that shares an inverted list with another."""
-    entries = keep(_inverted_lists(nodes, similarity, keep))
-    hubs = entries.groupBy("node").agg(F.max("leader")["node"].alias("hub"))
-    wanted = keep(hubs.join(nodes.select("node", "hash"), "node"))
+    entries = _open_lists(keep(_sketch_entries(nodes, similarity, keep)), keep)
+    wanted = keep(_hubs(entries).join(nodes.select("node", "hash"), "node"))
     possible, _ = split_by_keys(texts.select("hash", "text"), wanted, "hash")
+    size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
     candidates = keep(
         possible.distinct()
         .join(wanted, "hash")
-        .select(
-            "node",
-            "hub",
-            F.make_valid_utf8("text").alias("text"),
-            (F.octet_length("text").cast("long") + _BYTES_PER_ROW).alias("bytes"),
-        )
+        .withColumns({"text": F.make_valid_utf8("text"), "bytes": size})
     )
-    members, contents = candidates.drop("text"), candidates.select("node", "text")
+    contents = candidates.select("node", "text")
 
-    blocks = _with_block(members, F.col("hub"), keep)
-    seats = blocks.select("block", F.explode(F.array("node", "hub")).alias("node")).distinct()
+    blocks = _with_block(candidates.drop("text", "hash"), F.col("hub.node"))
+    seats = blocks.select("block", F.explode(F.array("node", "hub.node")).alias("node")).distinct()
     seats = seats.join(contents, "node").selectExpr(
         "block AS low", "block AS high", "block", "node AS component", "text"
     )
-    near_hubs = connected_components(_links(seats, similarity), keep)
+    members = keep(_merged(blocks, _links(seats, similarity), keep))
 
-    # Nodes that did not join their hub get blocks of their own, apart from the many that did.
-    members = _with_component(members, "node", near_hubs, "component")
-    members = keep(_with_component(members, "hub", near_hubs, "hub_component"))
-    joined_hub = F.col("component") == F.col("hub_component")
-    blocks = keep(_with_block(members, F.xxhash64("hub", joined_hub), keep))
-    meetings = _open_meetings(entries, blocks, keep)
-    seats = blocks.join(contents, "node").join(meetings, "block")
-    merged = connected_components(_links(seats, similarity), keep)
-    return _with_component(members, "component", merged, "component").select("node", "component")
+    unsettled = _unsettled(entries, members, keep).join(contents, "node")
+    entries = _open_lists(_shingle_entries(unsettled, similarity, keep), keep)
+    # Nodes outside the component of their hub get blocks of their own, apart from the many in it.
+    family = F.xxhash64("hub.node", F.col("component") == F.col("hub.component"))
+    sized = keep(_hubs(entries).join(members.select("node", "bytes"), "node"))
+    blocks = _with_block(sized, family)
+    seats = blocks.join(contents, "node").join(_meetings(entries, blocks), "block")
+    return _merged(members, _links(seats, similarity), keep).select("node", "component")
 
 
-def _inverted_lists(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """``value`` and ``node`` for lists of two or more, with the list's most typical as ``leader``.
+def _sketch_entries(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Each node under every ``value`` that can be the rarest it shares with a near duplicate.
 
-    Two sketches that share ``needed`` values cannot have the rarest of them among the last
-    ``needed - 1`` of either, in the order of how many sketches hold a value.
+    Two sketches that share ``needed`` values cannot have the rarest of them among the most common
+    ``needed - 1`` of either. The more common a node's values are, the more ``typical`` it is.
     """
     values = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     shared = keep(values.groupBy("value").count().where("count > 1"))
     numerator, denominator = similarity.ratio.as_integer_ratio()
     share_of_set = F.expr(f"(n_shingles * {numerator} + {denominator - 1}) div {denominator}")
     needed = F.least(F.lit(similarity.min_matches), share_of_set).cast("int")
-    entries = keep(
+    return (
         lookup_join(values, shared, ["value"], "inner")
         .groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .where(F.size("shared") >= needed)
         .select(
+            F.expr("aggregate(shared, 0D, (total, item) -> total + ln(item.count)) AS typical"),
             "node",
-            F.expr("aggregate(shared, 0D, (total, item) -> total + ln(item.count))").alias("typical"),
+            F.col("node").alias("component"),
             F.explode(F.slice("shared.value", 1, F.size("shared") - needed + 1)).alias("value"),
         )
     )
-    leaders = keep(
-        entries.groupBy("value")
-        .agg(F.max(F.struct("typical", "node")).alias("leader"), F.count("*").alias("length"))
-        .where("length > 1")
+
+
+def _shingle_entries(unsettled: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Each node under every shingle that can be the rarest it shares over a link still unknown.
+
+    Two sets then have at most that shingle and the more common ones ``in_common``, of those that
+    occur in several components. A link needs ``in_common * (1 + t) >= t * (sum of the sizes)``.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> list:
+        return [*batch.select(_MEMBER).columns, *similarity.hashed_sets(batch["text"])]
+
+    schema = "typical double, node long, component long, size long, shingles array<long>"
+    sets = keep(map_texts(unsettled.select(*_MEMBER, "text"), list_shingles, schema))
+    values = sets.select(*_MEMBER, "size", F.explode("shingles").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("count"), _varies("component"))
+    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
+    t, one = similarity.ratio.as_integer_ratio()
+    entries = keep(
+        lookup_join(values, keep(shared.where("component_varies")), ["value"], "inner")
+        .withColumn("in_common", F.row_number().over(common_first).cast("long"))
+        .where(f"in_common * {one} >= {t} * size")
+    )
+    smallest = entries.groupBy("value").agg(F.min("size").alias("smallest"))
+    return lookup_join(entries, smallest, ["value"], "inner").where(
+        f"in_common * {one + t} >= {t} * (size + smallest)"
     )
-    return lookup_join(entries, leaders, ["value"], "inner").select("value", "node", "leader")
 
 
-def _with_block(members: DataFrame, family: Column, keep: Keep) -> DataFrame:
+def _open_lists(entries: DataFrame, keep: Keep) -> DataFrame:
+    """The entries of lists with several components, with the most typical member as ``leader``."""
+    leader = F.max(F.struct(*_MEMBER)).alias("leader")
+    lists = entries.groupBy("value").agg(leader, _varies("component")).where("component_varies")
+    listed = lookup_join(entries, keep(lists), ["value"], "inner")
+    return keep(listed.select("value", *_MEMBER, "leader"))
+
+
+def _hubs(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_MEMBER).agg(F.max("leader").alias("hub"))
+
+
+def _with_block(members: DataFrame, family: Column) -> DataFrame:
     """Add ``block``, which splits each ``family`` of nodes into parts of bounded size."""
     members = members.withColumn("family", family)
     parts = members.groupBy("family").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    split = lookup_join(members, keep(parts.where("parts > 1")), ["family"])
-    return split.withColumn("block", F.xxhash64("family", part)).drop("family", "parts")
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
+    return lookup_join(members, parts, ["family"]).withColumn("block", block)
 
 
-def _with_component(df: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
-    found = lookup_join(df, components.toDF(node, "found"), [node])
-    return found.withColumn(name, F.coalesce("found", node)).drop("found")
+def _merged(members: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+    """The members with one ``component`` for all that the links between components connect."""
+    merged = connected_components(links, keep).toDF("component", "merged")
+    found = lookup_join(members, merged, ["component"])
+    return found.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _open_meetings(entries: DataFrame, blocks: DataFrame, keep: Keep) -> DataFrame:
+def _unsettled(entries: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
+    """The members of lists whose nodes are not all connected, and have not all met in one block."""
+    listed = entries.select("value", "node")
+    lists = listed.join(members, "node").groupBy("value").agg(*map(_varies, ("component", "block")))
+    lists = keep(lists.where("component_varies AND block_varies"))
+    return members.join(lookup_join(listed, lists, ["value"], "semi"), "node", "semi")
+
+
+def _meetings(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs of blocks, ``low`` and ``high``, that must meet; one row for each ``block`` of one.
 
     Of two nodes in a list that are not connected, at least one is not connected to its leader.
     """
-    cells = keep(
-        entries.join(blocks, "node")
-        .groupBy("value", "block", F.col("leader.node").alias("leader"))
-        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-    )
-    leaders = blocks.selectExpr("node AS leader", "component")
-    astray = lookup_join(cells, leaders, ["leader"]).where(
-        "least != component OR greatest != component"
+    cells = (
+        entries.join(blocks.select("node", "block"), "node")
+        .groupBy("value", "block")
+        .agg(F.expr("bool_or(component != leader.component) AS astray"))
     )
     return (
-        astray.selectExpr("value", "block AS other")
+        cells.where("astray")
+        .selectExpr("value", "block AS other")
         .join(cells, "value")
         .selectExpr("least(block, other) AS low", "greatest(block, other) AS high")
         .distinct()
@@ -191,6 +232,10 @@ def _open_meetings(entries: DataFrame, blocks: DataFrame, keep: Keep) -> DataFra
     )
 
 
+def _varies(column: str) -> Column:
+    return (F.min(column) != F.max(column)).alias(f"{column}_varies")
+
+
 def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a`` to ``b`` between components, at most one for each seat at a meeting of blocks."""
 

@@ -55,16 +55,19 @@ class Similarity:
 
     def matches_needed(self, sizes: np.ndarray) -> np.ndarray:
         """``min_matches``, or fewer for sets so small that their sketches hold them whole."""
-        return np.minimum(self.min_matches, -(-sizes * self.ratio.numerator // self.ratio.denominator))
+        share_of_set = -(-sizes * self.ratio.numerator // self.ratio.denominator)
+        return np.minimum(self.min_matches, share_of_set)
 
-    def sketches(self, texts: pa.Array) -> tuple[list[int], pa.Array]:
-        """The size of each text's set, and its sketch in ascending order."""
+    def hashed_sets(self, texts: pa.Array, smallest: int | None = None) -> tuple[list, pa.Array]:
+        """The size of each text's set, and all or the ``smallest`` of its hashes, ascending."""
         sets = _ShingledTexts(texts, self.shingle_words).hashed_sets()
-        sketches = [hashes[: self.sketch_size] for hashes in sets]
-        offsets = offsets_of([len(sketch) for sketch in sketches])
-        return [len(hashes) for hashes in sets], pa.ListArray.from_arrays(
-            offsets, np.concatenate(sketches)
-        )
+        kept = [hashes[:smallest] for hashes in sets]
+        lists = pa.ListArray.from_arrays(offsets_of(list(map(len, kept))), np.concatenate(kept))
+        return list(map(len, sets)), lists
+
+    def sketches(self, texts: pa.Array) -> tuple[list, pa.Array]:
+        """The size of each text's set, and its sketch."""
+        return self.hashed_sets(texts, self.sketch_size)
 
     def merge_linked(self, texts: pa.Array, labels: np.ndarray, probes: np.ndarray) -> np.ndarray:
         """``labels`` after giving linked texts, and all that share their labels, the smallest.
