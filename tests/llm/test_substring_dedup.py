@@ -35,6 +35,10 @@ def test_an_insertion_changes_only_the_chunks_beside_it(separator):
     assert len(before) > 200 and len(set(before) - set(after)) <= 3
 
 
+def test_text_that_repeats_itself_has_short_chunks():
+    assert max(words for _, words in chunks_of("spam " * 500, "buy this now " * 500)) < 10
+
+
 def test_chunks_do_not_depend_on_the_batch():
     texts = [prose(n, n * 7).replace(" ", " " * (n % 3)) for n in range(20)]
     assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_of(text)]

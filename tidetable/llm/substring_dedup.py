@@ -1,7 +1,7 @@
 """Removing repeated passages by content-defined chunking.
 
 A gear hash rolls over the bytes of each text, and a chunk ends before every word at which that hash
-is lower than at the neighbouring words. Where a text is cut therefore depends only on the few words
+is lowest among the neighbouring words. Where a text is cut therefore depends only on the few words
 around the cut: an insertion changes the chunks next to it and no others. Chunks with equal 128-bit
 digests are copies, and a long enough run of copied chunks is a repeated passage.
 """
@@ -86,8 +86,8 @@ def chunk_starts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The offset and the number of words of each chunk, for texts that lie end to end in ``data``.
 
-    A chunk starts where a text does, and at each word whose hash is below that of the ``reach``
-    words on either side.
+    A chunk starts where a text does, and at each word whose hash is not above that of the
+    ``reach`` words on either side. Ties count, so that text which repeats itself is cut too.
     """
     hashes = gear_hashes(data)
     text_starts = offsets[:-1][np.diff(offsets) > 0]
@@ -100,7 +100,7 @@ def chunk_starts(
     padded = np.pad(scores, reach, constant_values=-1)
     is_start = np.ones(len(places), bool)
     for shift in (*range(reach), *range(reach + 1, 2 * reach + 1)):
-        is_start &= scores < padded[shift : shift + len(places)]
+        is_start &= scores <= padded[shift : shift + len(places)]
     is_start[first_places] = True
     return places[is_start], np.diff(np.flatnonzero(is_start), append=len(places))
 
