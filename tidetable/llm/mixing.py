@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.llm.corpus import document_id, whole_row, word_count
-from tidetable.llm.seeded_order import in_seeded_order, slice_totals, with_position
+from tidetable.llm.seeded_order import in_seeded_order, slice_starts, with_position
 from tidetable.operators.joins import join_groups
 from tidetable.scratch import materialize
 
@@ -128,35 +128,39 @@ class Mixture:
 
     def _select(self, sized: DataFrame) -> DataFrame:
         ordered = in_seeded_order(sized, ["source"], ["doc_id", "size"], self.seed)
-        totals = materialize(slice_totals(ordered, "size"))
-        sources = totals.groupBy("group.source").agg(F.sum("total").alias("source_size"))
+        starts = materialize(slice_starts(ordered, "size"))
+        sources = starts.groupBy("group.source").agg(F.sum("total").alias("source_size"))
         targets = materialize(self.targets(sources))
         quota = F.struct("shard", "first_block", "blocks")
         quotas = self.quotas(targets).groupBy("source").agg(F.collect_list(quota).alias("quotas"))
         plan = join_groups(targets, quotas, ["source"])
 
         # The plan reaches the documents with their slices, which no large source can make uneven.
-        plan = plan.withColumn("group", F.struct("source")).drop("source")
-        placed = with_position(ordered, totals.join(plan, "group"), "size", ["doc_id"])
+        # A slice takes along only the quotas that it overlaps, however many shards there are.
+        starts = starts.join(plan.withColumn("group", F.struct("source")).drop("source"), "group")
+        overlapped = F.array_distinct(self._portions("total")["quota"])
+        placed = with_position(ordered, starts.withColumn("quotas", overlapped), "size", ["doc_id"])
+        portions = F.transform(self._portions("size"), lambda portion: portion.dropFields("quota"))
         taken = F.expr("aggregate(portions, 0L, (total, portion) -> total + portion.tokens)")
         return (
-            placed.withColumn("portions", self._portions())
+            placed.withColumn("portions", portions)
             .withColumn("taken", taken)
             .drop("position", "quotas")
         )
 
-    def _portions(self) -> Column:
-        """Where each repeat of a document overlaps the blocks that each shard has of its source."""
+    def _portions(self, size: str) -> Column:
+        """Where each repeat of a row's ``size`` tokens overlaps each quota of its source."""
 
         def overlap(quota: Column, repeat: int) -> Column:
             begin = F.col("position") + repeat * F.col("source_size")
             start = F.greatest(quota.first_block * self.block_tokens - begin, F.lit(0))
-            end = F.least((quota.first_block + quota.blocks) * self.block_tokens - begin, "size")
+            end = F.least((quota.first_block + quota.blocks) * self.block_tokens - begin, size)
             return F.struct(
                 quota.shard.alias("shard"),
                 F.lit(repeat).alias("repeat"),
                 start.alias("start"),
                 (end - start).alias("tokens"),
+                quota.alias("quota"),
             )
 
         def overlaps(repeat: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidetable.llm.batches import byte_slices, expand, map_texts, offsets_of
 from tidetable.llm.corpus import document_id, whole_text
 from tidetable.llm.cutting_stock import Pattern, plan_patterns
-from tidetable.llm.seeded_order import in_seeded_order, slice_totals, with_position
+from tidetable.llm.seeded_order import in_seeded_order, slice_starts, with_position
 from tidetable.llm.tokenizing import ID_TYPE, TOKEN_BATCH_BYTES, Vocabulary
 from tidetable.scratch import literal_table, materialize
 from tidetable.session import spread_if_small
@@ -58,14 +58,14 @@ def pack_documents(
         pieces = _cut_pieces(texts, vocabulary, sequence_tokens, end_id, with_ids)
         return in_seeded_order(pieces, ["length"], ["doc_id", "text_key", "start"], seed)
 
-    totals = materialize(slice_totals(ordered_pieces(with_ids=False)))
-    histogram = dict(totals.groupBy("group.length").agg(F.sum("total")).collect())
+    starts = materialize(slice_starts(ordered_pieces(with_ids=False)))
+    histogram = dict(starts.groupBy("group.length").agg(F.sum("total")).collect())
     patterns = plan_patterns(histogram, sequence_tokens)
     places = literal_table(
         docs.sparkSession, _places(patterns, sequence_tokens, max_padding), _PLACES
     )
     # The number of places is bounded by the length of a sequence, like that of the patterns.
-    ranked = with_position(ordered_pieces(with_ids=True), totals, ties=["doc_id", "start"])
+    ranked = with_position(ordered_pieces(with_ids=True), starts, ties=["doc_id", "start"])
     own_place = F.expr("length = place_length AND position >= first_rank AND position < end_rank")
     placed = ranked.join(F.broadcast(places), own_place).withColumn(
         "token", F.expr("first_token + (position - first_rank) * stride")

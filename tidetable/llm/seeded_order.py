@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidetable.session import shuffle_partitions
@@ -27,34 +27,34 @@ def in_seeded_order(
     return df.withColumns({"group": group, "draw": draw, "slice": F.shiftright(draw, 64 - bits)})
 
 
-def slice_totals(ordered: DataFrame, weight: str | None = None) -> DataFrame:
-    """The number of rows, or the sum of ``weight``, as ``total`` for each group and slice."""
-    return ordered.groupBy("group", "slice").agg(F.sum(weight or F.lit(1)).alias("total"))
+def slice_starts(ordered: DataFrame, weight: str | None = None) -> DataFrame:
+    """For each group and slice: the ``total`` of rows or ``weight``, and its first ``position``."""
+    totals = ordered.groupBy("group", "slice").agg(F.sum(weight or F.lit(1)).alias("total"))
+    slices = Window.partitionBy("group").orderBy("slice")
+    return totals.withColumn("position", _sum_before(F.col("total"), slices))
 
 
 def with_position(
     ordered: DataFrame,
-    totals: DataFrame | None = None,
+    starts: DataFrame | None = None,
     weight: str | None = None,
     ties: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add ``position``: the rows, or their ``weight``, that come earlier in the row's group.
 
-    ``totals`` are the ``slice_totals`` of the same rows, if the caller has them already. Its
+    ``starts`` are the ``slice_starts`` of the same rows, if the caller has them already. Its
     further columns are added too. Rows with equal draws go by ``ties``, and then in any order.
     """
-
-    def before(amount: Column, window) -> Column:
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-    if totals is None:
-        totals = slice_totals(ordered, weight)
-    slices = Window.partitionBy("group").orderBy("slice")
-    starts = totals.withColumn("position", before(F.col("total"), slices)).drop("total")
+    if starts is None:
+        starts = slice_starts(ordered, weight)
     rows = Window.partitionBy("group", "slice").orderBy("draw", *ties)
-    position = F.col("position") + before(F.col(weight) if weight else F.lit(1), rows)
+    within_slice = _sum_before(F.col(weight) if weight else F.lit(1), rows)
     return (
-        ordered.join(starts, ["group", "slice"], "left")
-        .withColumn("position", position)
+        ordered.join(starts.drop("total"), ["group", "slice"], "left")
+        .withColumn("position", F.col("position") + within_slice)
         .drop("group", "slice", "draw")
     )
+
+
+def _sum_before(amount: Column, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
