@@ -17,6 +17,18 @@ from itertools import batched
 
 from tidetable.llm.pii_entities import GIVEN_NAMES, iban_remainder
 
+# The first and last letter of Hebrew, Arabic, Devanagari, Thai, the two kana, Han and Hangul.
+_LETTER_RANGES = (
+    (0x05D0, 0x05EA),
+    (0x0627, 0x064A),
+    (0x0915, 0x0939),
+    (0x0E01, 0x0E2E),
+    (0x3041, 0x3093),
+    (0x30A1, 0x30F3),
+    (0x4E00, 0x9FA5),
+    (0xAC00, 0xD7A3),
+)
+
 # Characters that can stand in for each other: digits, then vowels and consonants of each script.
 _ALPHABETS = (
     string.digits,
@@ -29,6 +41,7 @@ _ALPHABETS = (
     "αεηιουω",
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
+    *("".join(map(chr, range(first, last + 1))) for first, last in _LETTER_RANGES),
 )
 _ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in alphabet}
 _HEX = "0123456789abcdef"
