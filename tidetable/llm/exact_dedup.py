@@ -3,6 +3,9 @@
 Documents are grouped by a 128-bit hash of their content. Inside a group the bytes are compared too,
 so two different texts are never merged, whatever the hash does. Copies are combined in the task
 that reads them, so a group of any size sends one text per task through the shuffle.
+
+Texts of any length are compared whole, and an empty table gives an empty result. Further columns,
+null or not and whatever their names, take no part in the comparison.
 """
 
 from __future__ import annotations

@@ -8,6 +8,9 @@ and repeats a document only when it has used them all.
 
 The plan is made on tables with a row per source, or per source and shard. The documents themselves
 are spread by a hash, so a source may be of any size.
+
+A null text has no tokens, a long one may span several blocks and shards, and an empty table gives
+an empty mix. Further columns, whatever their names, do not affect the selection.
 """
 
 from __future__ import annotations

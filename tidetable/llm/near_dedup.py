@@ -12,6 +12,9 @@ of its lists, which settles even a huge group in linear time. What can remain is
 texts that are alike but not alike enough, which sketches are too coarse to tell. Those texts are
 listed again by the rarest shingles of their full sets, under an exact bound, and their blocks meet
 wherever such a list still has different components. So no link that could change a group is lost.
+
+A null text is an empty one, a text of any length is shingled whole, and an empty table gives an
+empty result. Further columns, null or not and whatever their names, take no part in the comparison.
 """
 
 from __future__ import annotations

@@ -6,6 +6,8 @@ seeded order and take the places that the patterns have for that length.
 
 Texts are tokenized twice, first for the histogram alone. That costs less than storing the ids,
 which are shuffled once and never written to scratch space.
+
+A null text is an empty one, further columns are ignored, and an empty table gives no pieces.
 """
 
 from __future__ import annotations

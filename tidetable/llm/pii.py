@@ -2,6 +2,9 @@
 
 Surrogates are a function of a secret key and the value, so the same person, number or address gets
 the same one in every document, task and rerun, without a shuffle or a stored table of originals.
+
+A null text comes back empty, a text of any length is searched whole, repeated rows get the same
+result, further columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Linked documents start evenly spread. In each round a join counts every document
 shard, and those with more of them elsewhere ask to move. A shard takes in as many as leave it in
 exchange, plus what its capacity allows, and the largest gains go first. Documents without links
 then fill the room that is left. Only counts per pair of shards are ever collected.
+
+Only ``doc_id`` is looked at. All other columns, whatever their names, lengths or nulls, are carried
+along unchanged, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ A gear hash rolls over the bytes of each text, and a chunk ends before every wor
 is lowest among the neighbouring words. Where a text is cut therefore depends only on the few words
 around the cut: an insertion changes the chunks next to it and no others. Chunks with equal 128-bit
 digests are copies, and a long enough run of copied chunks is a repeated passage.
+
+A null text comes back empty, a text of any length is chunked whole, further columns are ignored,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Only documents that change are tokenized. Their counts get a sign, are added up in the tasks that
 make them, and the sums are added to the saved totals. So the work of a batch depends on its own
 size and on the number of groups, never on the size of the corpus.
+
+Texts of any length are counted whole, a null text is an empty one, and further columns are ignored.
+A batch without rows is committed and changes no total.
 """
 
 from __future__ import annotations

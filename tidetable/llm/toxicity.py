@@ -7,6 +7,10 @@ task that reads it. A score depends on the text alone.
 Training is cross-fitted. A document's features use the lexicon learned from the other folds, and
 the calibration sees only margins from trees that were not fitted on it. Both therefore describe
 how the model does on text it has not seen.
+
+Texts of any length are scored whole, and a null text like an empty one. Rows with a null or
+repeated id are scored like any other, further columns never affect a score, and no rows give no
+scores.
 """
 
 from __future__ import annotations

@@ -67,15 +67,16 @@ def count_terms(
     """
     words = split_words(texts)
     plain = plain_forms(words.distinct)[0].dictionary_encode()
+    # A pair is the number of a text in its high 32 bits, and that of a word or term in the others.
     rows, _ = expand(np.diff(words.offsets))
-    pairs, _ = _tally((rows << 32) + plain.indices.to_numpy()[words.codes])
+    pairs, _ = np.unique((rows << 32) + plain.indices.to_numpy()[words.codes], return_counts=True)
 
     terms = terms_of(plain.dictionary)
     coded = pa.concat_arrays(terms).dictionary_encode()
     matched = coded.indices.to_numpy().reshape(len(terms), -1).T[pairs % 2**32]
     # The longer stems of a short word are all the word itself.
     is_new = np.diff(matched, prepend=-1) != 0
-    pairs, uses = _tally((matched + (pairs >> 32 << 32)[:, None])[is_new])
+    pairs, uses = np.unique((matched + (pairs >> 32 << 32)[:, None])[is_new], return_counts=True)
     counts = np.zeros((n_classes, len(coded.dictionary)), np.int32)
     uses = np.minimum(uses, _MAX_USES, dtype=np.int32)
     np.add.at(counts, (classes[pairs >> 32], pairs % 2**32), uses)
@@ -140,10 +141,6 @@ def text_features(
     }
 
 
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
 def _places_in(words: pa.Array, listed: Iterable[str]) -> np.ndarray:
     """Where each word is in a list, or -1."""
     return pc.index_in(words, pa.array(listed, words.type)).fill_null(-1).to_numpy()
