@@ -1,4 +1,7 @@
-"""Working on texts inside a task, a bounded batch at a time, with Arrow and NumPy."""
+"""Working on texts inside a task, a bounded batch at a time, with Arrow and NumPy.
+
+Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself, this lowers it.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +23,10 @@ from tidetable.session import share_package
 # A batch ends with the text that takes it past this size, so its working arrays stay small.
 BATCH_BYTES = 2**21
 
+# Spark holds what it sends to Python at once several times over, outside the JVM's heap.
+TRANSFER_BYTES = 2**22
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(
     docs: DataFrame,
@@ -37,8 +44,9 @@ def map_texts(
         for batch in batches:
             for rows in _bounded_batches(batch["text"], batch_bytes):
                 yield pa.RecordBatch.from_arrays(list(function(batch[rows])), schema=layout)
+        _release_memory()
 
-    share_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     return docs.withColumn("text", F.make_valid_utf8(whole_text())).mapInArrow(apply, schema)
 
 
@@ -46,13 +54,29 @@ def text_function(function: Callable[[pa.Array], np.ndarray], kind: str) -> Colu
     """The column of type ``kind`` that ``function`` computes from such batches of ``text``."""
 
     @F.arrow_udf(kind)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([function(texts[rows]) for rows in _bounded_batches(texts)]))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in _bounded_batches(texts):
+                yield pa.array(function(texts[rows]))
+        _release_memory()
 
-    share_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return apply(F.make_valid_utf8(whole_text()))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make the package importable, and limit transfers unless the session has its own limit."""
+    share_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker lives on beside tasks that do not need it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _bounded_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     _, offsets = text_bytes(texts)
     _, firsts = np.unique(offsets[:-1] // batch_bytes, return_index=True)

@@ -6,7 +6,7 @@ import hashlib
 import json
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tidetable.llm.batches import as_strings, byte_slices, text_bytes
+from tidetable.llm.batches import TRANSFER_BYTES, as_strings, byte_slices, text_bytes
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
 # The larger a batch, the more of its words are repeats that need no encoding.
-TOKEN_BATCH_BYTES = 2**23
+TOKEN_BATCH_BYTES = TRANSFER_BYTES
 
 # How byte-level tokenizers split a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,10 +85,7 @@ class _Encoder:
     """Encodes with ``tokenizers``, or several times faster with ``tiktoken`` where both agree."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._fast = None
         if _is_plain_byte_level(parsed := json.loads(definition)):
             self._fast = tiktoken.Encoding(
@@ -98,6 +95,14 @@ class _Encoder:
                 special_tokens={_SEPARATOR: _SEPARATOR_ID},
             )
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as bytes."""
         if self._fast is None:
