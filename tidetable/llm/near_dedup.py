@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.llm.batches import map_texts
+from tidetable.llm.batches import expand, map_texts
 from tidetable.llm.components import connected_components
 from tidetable.llm.corpus import content_hash, document_id, whole_row, whole_text
 from tidetable.llm.key_filter import split_by_keys
@@ -39,6 +39,10 @@ _BYTES_PER_ROW = 2**12
 
 # What a list knows about each of its members.
 _MEMBER = ["typical", "node", "component"]
+_SHINGLE_COUNTS = """block long, value long,
+                     component_count long, component_min long, component_max long"""
+_SHINGLE_ENTRIES = """typical double, node long, component long,
+                      size long, value long, in_common long"""
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -158,22 +162,35 @@ def _shingle_entries(unsettled: DataFrame, similarity: Similarity, keep: Keep) -
 
     Two sets then have at most that shingle and the more common ones ``in_common``, of those that
     occur in several components. A link needs ``in_common * (1 + t) >= t * (sum of the sizes)``.
+    Shingles are counted and ranked a block at a time, so those of a group travel once per block.
     """
-
-    def list_shingles(batch: pa.RecordBatch) -> list:
-        return [*batch.select(_MEMBER).columns, *similarity.hashed_sets(batch["text"])]
-
-    schema = "typical double, node long, component long, size long, shingles array<long>"
-    sets = keep(map_texts(unsettled.select(*_MEMBER, "text"), list_shingles, schema))
-    values = sets.select(*_MEMBER, "size", F.explode("shingles").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("count"), _varies("component"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     t, one = similarity.ratio.as_integer_ratio()
-    entries = keep(
-        lookup_join(values, keep(shared.where("component_varies")), ["value"], "inner")
-        .withColumn("in_common", F.row_number().over(common_first).cast("long"))
-        .where(f"in_common * {one} >= {t} * size")
+
+    def shingles_of(block: pa.Table) -> pa.Table:
+        sizes, sets = similarity.hashed_sets(block["text"].combine_chunks())
+        members = block.drop_columns("text").append_column("size", pa.array(sizes, pa.int64()))
+        return members.take(sets.value_parent_indices()).append_column("value", sets.flatten())
+
+    def count(block: pa.Table) -> pa.Table:
+        figures = [("component", figure) for figure in ("count", "min", "max")]
+        return shingles_of(block).group_by(["block", "value"], use_threads=False).aggregate(figures)
+
+    def rarest(block: pa.Table, totals: pa.Table) -> pa.Table:
+        shared = shingles_of(block).join(totals, ["block", "value"], join_type="inner")
+        order = {"node": "ascending", "total": "descending", "value": "ascending"}
+        shared = shared.sort_by(list(order.items())).select([*_MEMBER, "size", "value"])
+        in_common = expand(np.unique(shared["node"].to_numpy(), return_counts=True)[1])[1] + 1
+        is_enough = in_common * one >= t * shared["size"].to_numpy()
+        return shared.append_column("in_common", pa.array(in_common)).filter(is_enough)
+
+    blocks = keep(unsettled.select(*_MEMBER, "block", "text")).groupBy("block")
+    counts = keep(blocks.applyInArrow(count, _SHINGLE_COUNTS))
+    totals = counts.groupBy("value").agg(
+        F.sum("component_count").alias("total"),
+        (F.min("component_min") != F.max("component_max")).alias("is_shared"),
     )
+    totals = counts.join(totals.where("is_shared"), "value").select("block", "value", "total")
+    entries = keep(blocks.cogroup(totals.groupBy("block")).applyInArrow(rarest, _SHINGLE_ENTRIES))
     smallest = entries.groupBy("value").agg(F.min("size").alias("smallest"))
     return lookup_join(entries, smallest, ["value"], "inner").where(
         f"in_common * {one + t} >= {t} * (size + smallest)"
