@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit this library, and ways to keep its cores busy.
 
-Every job also runs in a session built elsewhere; none of them changes a session setting.
+Every job also runs in a session built elsewhere, and none changes a setting that affects results.
 """
 
 from __future__ import annotations
