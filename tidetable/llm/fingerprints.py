@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tidetable.llm.corpus import document_id
 
 # In scripts written without spaces (Thai, Lao, Japanese and Chinese), each character is a word.
-_UNSPACED = r"฀-໿　-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3000}-\x{9FFF}"
 _TOKEN = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
+_POSITION_BITS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -34,57 +36,52 @@ class Winnowing:
             raise ValueError("gram_words must be from 1 to 64, and window at least 1.")
 
     def fingerprint_documents(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``fingerprint`` for every input row, whatever its id."""
+        """``doc_id`` and the ``fingerprint`` of the whole text for every input row, if any.
+
+        Rows with a null or repeated id count like any other, and further columns are ignored.
+        """
         return docs.select(document_id(), self.fingerprint(F.col("text")).alias("fingerprint"))
 
     def fingerprint(self, text: Column) -> Column:
         """The marks of a text in order, each a ``hash`` and the ``position`` of its first word.
 
-        Of equal smallest hashes in a window the rightmost is kept. A text that is shorter than a
-        gram or a window is taken as one; a null text and one without words have no marks.
+        Hashes are compared by their leading 33 bits, and of equal smallest ones in a window the
+        rightmost is kept. A text that is shorter than a gram or a window is taken as one; a null
+        text and one without words have no marks.
         """
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
         word_hashes = F.transform(words, lambda word: F.xxhash64(word))
         return _once(_once(word_hashes, self._gram_hashes), self._marks)
 
     def _gram_hashes(self, words: Column) -> Column:
-        """The cyclic polynomial hash, which rolls by a rotation and two exclusive ors per word.
+        """The cyclic polynomial hash, which rolls by a rotation and an exclusive or per word.
 
-        Spark has no scan over an array, so each value comes from the unrolled recurrence.
+        Spark has no scan over an array, so all grams take in their next word at the same time.
         """
 
         def roll(hashed: Column, word: Column) -> Column:
-            return _rotate(hashed, 1).bitwiseXOR(word)
-
-        def gram(start: Column) -> Column:
-            ages = enumerate(reversed(range(self.gram_words)))
-            return reduce(_xor, (_rotate(words[start + place], age) for place, age in ages))
+            rotated = F.shiftleft(hashed, 1).bitwiseOR(F.shiftrightunsigned(hashed, 63))
+            return rotated.bitwiseXOR(word)
 
-        starts = F.sequence(F.lit(0), F.size(words) - self.gram_words)
-        return (
-            F.when(F.size(words) >= self.gram_words, F.transform(starts, gram))
-            .when(F.size(words) > 0, F.array(F.aggregate(words, F.lit(0).cast("long"), roll)))
-            .otherwise(words)
-        )
+        n_grams = F.size(words) - self.gram_words + 1
+        grams = F.slice(words, 1, n_grams)
+        for taken in range(1, self.gram_words):
+            grams = F.zip_with(grams, F.slice(words, taken + 1, n_grams), roll)
+        whole = F.array(F.aggregate(words, F.lit(0).cast("long"), roll))
+        return F.when(n_grams > 0, grams).when(F.size(words) > 0, whole).otherwise(words)
 
     def _marks(self, grams: Column) -> Column:
-        def steps_to_smallest(backwards: Column) -> Column:
-            return (F.array_position(backwards, F.array_min(backwards)) - 1).cast("int")
+        def mark(key: Column) -> Column:
+            position = F.bitwise_not(key).bitwiseAND(_POSITION_BITS).cast("int")
+            return F.struct(grams[position].alias("hash"), position.alias("position"))
 
-        def chosen(end: Column) -> Column:
-            backwards = F.array(*[grams[end - step] for step in range(self.window)])
-            return end - _once(backwards, steps_to_smallest)
-
-        last = F.size(grams) - 1
-        window_ends = F.sequence(F.lit(self.window - 1), last)
-        positions = (
-            F.when(F.size(grams) >= self.window, F.array_distinct(F.transform(window_ends, chosen)))
-            .when(F.size(grams) > 0, F.array(last - steps_to_smallest(F.reverse(grams))))
-            .otherwise(F.array())
-        )
-        return F.transform(
-            positions, lambda at: F.struct(grams[at].alias("hash"), at.alias("position"))
-        )
+        # A key is the leading bits of a hash, and then a number that falls from left to right.
+        keys = F.transform(grams, lambda gram, position: gram.bitwiseOR(_POSITION_BITS) - position)
+        covered = 1
+        while covered < self.window:
+            step = min(covered, self.window - covered)
+            keys, covered = _once(keys, partial(_least_with_later, step=step)), covered + step
+        return F.transform(F.array_distinct(keys), mark)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -105,11 +102,9 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _rotate(value: Column, bits: int) -> Column:
-    if not bits:
-        return value
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
-
-
-def _xor(first: Column, second: Column) -> Column:
-    return first.bitwiseXOR(second)
+def _least_with_later(minima: Column, step: int) -> Column:
+    """From the minima of some windows, those of the windows that are ``step`` longer."""
+    n_windows = F.size(minima) - step
+    pairs = F.slice(minima, 1, n_windows), F.slice(minima, step + 1, n_windows)
+    longer = F.zip_with(*pairs, lambda first, later: F.least(first, later))
+    return F.when(n_windows > 0, longer).otherwise(F.slice(F.sort_array(minima), 1, 1))
