@@ -22,6 +22,7 @@ from tidetable.plans import (
     temperature,
     weather,
 )
+from tidetable.streaming import live_tables
 
 JAN, FEB, MAR, APR = date(2016, 1, 31), date(2016, 2, 29), date(2016, 3, 31), date(2016, 4, 30)
 A_SUNDAY, A_TUESDAY = "Mon, 31 Jan 2016 23:59:59 GMT", "Tue, 01 Mar 2016 00:00:00 GMT"
@@ -382,3 +383,31 @@ def test_both_monthly_revenues_judge_each_sale_by_itself(spark, tmp_path, price,
     )
     for job in (retail.monthly_sales_revenue, retail.monthly_store_revenue):
         assert_rows(job(spark, data_dir)[["n_sales", "revenue"]], [(len(amounts) + 1, revenue)])
+
+
+def test_a_point_between_hexagons_goes_to_the_offset_one_and_halves_round_to_even(spark, tmp_path):
+    # The first two points make a step on either axis 1.
+    points = [(0.0, 0.0), (50.0, 28.0), (0.25, 0.25), (2.5, 0.0), (3.5, 0.0), (inf, 1.0), (9.0, nan)]
+    transactions = [(parcel, y, None) for parcel, (_, y) in enumerate(points)]
+    data_dir = write_tables(
+        tmp_path,
+        properties_2017=[home(parcel, **{AREA: x}) for parcel, (x, _) in enumerate(points)],
+        predictions_2017=[*transactions, transactions[2], (99, 70.0, None)],
+    )
+    assert_rows(
+        error_study.hexbin_counts(spark, data_dir),
+        [
+            (0, 0, 0.0, 0.0, 1),
+            (100, 56, 50.0, 28.0, 1),
+            (1, 1, 0.5, 0.5, 2),
+            (4, 0, 2.0, 0.0, 1),
+            (8, 0, 4.0, 0.0, 1),
+        ],
+    )
+
+
+def test_streamed_revenue_counts_unpriced_sales_and_fills_no_gaps(spark, example_dir):
+    assert_rows(
+        live_tables.stream_monthly_revenue(spark, example_dir),
+        [(1, JAN, 2, 12.0), (1, MAR, 2, -2.0), (2, MAR, 1, 0.0), (9, MAR, 1, 14.0)],
+    )
