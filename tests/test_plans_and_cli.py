@@ -19,6 +19,7 @@ from tidetable.plans import (
     properties,
     property_profiles,
     retail,
+    retail_reports,
     temperature,
     weather,
 )
@@ -67,6 +68,8 @@ def scans_of(spark, table: str, run: Callable[[], DataFrame]) -> int:
         (energy.energy_quality_report, "daily_energy", 4),
         (energy.prepare_energy, "daily_energy", 1),
         (energy.energy_kendall_tau, "daily_energy", 1),
+        (energy.energy_profile, "daily_energy", 1),
+        (retail_reports.sales_histograms, "store_sales", 2),
         (modelling.split_three_way, "properties_2017", 3),
         (csv_imports.stack_csv_files, "csv_files", 1),
     ],

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from tidetable.functions.missing import missing_sql
+from tidetable.functions.missing import finite_sql, missing_sql
 from tidetable.functions.numeric import count_rows, round_half_even
 from tidetable.functions.quoting import quoted, text_sql
-from tidetable.operators.columns import finite_values
-from tidetable.operators.quantiles import QUARTILES
-from tidetable.operators.summaries import describe, for_every_column
-from tidetable.scratch import pin_summary
+from tidetable.operators.columns import finite_values, require_columns
+from tidetable.operators.quantiles import QUARTILES, quantiles
+from tidetable.operators.summaries import for_every_column
+from tidetable.scratch import materialize, pin_summary
 
 
 def _zero_sql(field: StructField) -> str | None:
@@ -103,27 +103,52 @@ def zero_null_profile(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``describe`` plus exact counts of missing, distinct and zero values, and the shape.
 
-    ``skew`` and ``excess_kurtosis`` are the population forms, null for a constant column.
+    ``skew`` and ``excess_kurtosis`` are the population forms, null for a constant column. The table
+    is read once, to count its values, and every figure is derived from those counts.
     """
-    described = describe(
-        df,
-        columns,
-        n_zeros="count_if(_value = 0)",
-        skew="if(min(_value) < max(_value), skewness(_value), NULL)",
-        excess_kurtosis="if(min(_value) < max(_value), kurtosis(_value), NULL)",
+    require_columns(df, columns)
+    cells = ", ".join(f"{text_sql(name)}, {finite_sql(name)}" for name in columns)
+    stacked = df.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, x)")
+    counts = materialize(stacked.groupBy(*stacked.columns).agg(count_rows().alias("n_rows")))
+    tallies = counts.groupBy("column_name").agg(
+        F.expr("sum(if(x IS NULL, n_rows, 0)) AS n_missing"),
+        F.expr("count(x) AS n_distinct"),
+        F.expr("sum(if(x = 0, n_rows, 0)) AS n_zeros"),
     )
-    # One row per column.
-    distinct = F.broadcast(finite_values(df, columns).distinct().groupBy("column_name").count())
-    return described.join(distinct, "column_name", "left").select(
+    values = counts.where("x IS NOT NULL")
+    quartiles = quantiles(counts_side_by_side(values, columns), columns, QUARTILES, weight="_count")
+    figures = moments_of_counts(values).join(quartiles.drop("n_values"), "column_name")
+    return for_every_column(tallies.join(figures, "column_name", "left"), columns).select(
         "column_name",
-        "n_values",
-        (df.agg(count_rows()).scalar() - F.col("n_values")).alias("n_missing"),
-        F.expr("coalesce(count, 0) AS n_distinct"),
-        "n_zeros",
-        *described.drop("column_name", "n_values", "n_zeros").columns,
+        *("n_values", "n_missing", "n_distinct", "n_zeros"),
+        *("mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
+        *("skew", "excess_kurtosis"),
     )
 
 
+def counts_side_by_side(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Counted values ``x``, each under the name of its own column, with the weight ``_count``."""
+    own = [f"if(column_name = {text_sql(name)}, x, NULL) AS {quoted(name)}" for name in columns]
+    return values.selectExpr("n_rows AS _count", *own)
+
+
+def moments_of_counts(values: DataFrame) -> DataFrame:
+    """One row per ``column_name``, from the ``n_rows`` that have each of its finite values ``x``."""
+    means = values.groupBy("column_name").agg(F.expr("sum(n_rows * x) / sum(n_rows) AS mean_value"))
+    m2, m3, m4 = (f"(sum(n_rows * pow(x - mean_value, {k})) / sum(n_rows))" for k in (2, 3, 4))
+    spread = f"if(min(x) < max(x), {m2}, 0)"
+    figures = [
+        "sum(n_rows) AS n_values",
+        f"sqrt(try_divide({spread} * sum(n_rows), sum(n_rows) - 1)) AS std_value",
+        "min(x) AS min_value",
+        "max(x) AS max_value",
+        f"try_divide({m3}, pow({spread}, 1.5)) AS skew",
+        f"try_divide({m4}, pow({spread}, 2)) - 3 AS excess_kurtosis",
+    ]
+    centred = values.join(F.broadcast(means), "column_name")
+    return pin_summary(centred.groupBy(*means.columns).agg(*map(F.expr, figures)))
+
+
 def approx_profile(
     df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005, sketch_bits: int = 15
 ) -> DataFrame:

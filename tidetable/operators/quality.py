@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tidetable.functions.binning import bin_number, equal_width_edges
 from tidetable.functions.dates import parse_usual_forms
 from tidetable.functions.numeric import count_rows, parse_double
-from tidetable.functions.quoting import quoted, text_sql
+from tidetable.functions.quoting import text_sql
 from tidetable.operators.columns import cast_columns, nan_to_null, numeric_columns, stack_tables
 from tidetable.operators.frequencies import row_counts, value_counts_by_column
 from tidetable.operators.histograms import Ranges, histogram
 from tidetable.operators.ordering import first_rows
 from tidetable.operators.pair_counts import PAIR, PairCounts
-from tidetable.operators.profiling import missing_patterns
+from tidetable.operators.profiling import counts_side_by_side, missing_patterns, moments_of_counts
 from tidetable.operators.quantiles import QUARTILES, quantiles
 from tidetable.operators.summaries import for_every_column
 from tidetable.scratch import literal_table, materialize, pin_summary
@@ -187,28 +187,10 @@ def _gap_sections(patterns: DataFrame, columns: Sequence[str], n_rows: int) -> l
     return sections
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    """One row per column, from the counts of its finite values."""
-    means = values.groupBy("column_name").agg(F.expr("sum(n_rows * x) / sum(n_rows) AS mean_value"))
-    m2, m3, m4 = (f"(sum(n_rows * pow(x - mean_value, {k})) / sum(n_rows))" for k in (2, 3, 4))
-    spread = f"if(min(x) < max(x), {m2}, 0)"
-    figures = [
-        "sum(n_rows) AS n_values",
-        f"sqrt(try_divide({spread} * sum(n_rows), sum(n_rows) - 1)) AS std_value",
-        "min(x) AS min_value",
-        "max(x) AS max_value",
-        f"try_divide({m3}, pow({spread}, 1.5)) AS skew",
-        f"try_divide({m4}, pow({spread}, 2)) - 3 AS excess_kurtosis",
-    ]
-    centred = values.join(F.broadcast(means), "column_name")
-    return pin_summary(centred.groupBy(*means.columns).agg(*map(F.expr, figures)))
-
-
 def _measure_sections(
     values: DataFrame, moments: DataFrame, measures: Sequence[str], ranges: Ranges
 ) -> list[DataFrame]:
-    own = [f"if(column_name = {text_sql(name)}, x, NULL) AS {quoted(name)}" for name in measures]
-    counts = values.selectExpr("n_rows AS _count", *own)
+    counts = counts_side_by_side(values, measures)
     quartiles = quantiles(counts, measures, QUARTILES, weight="_count").drop("n_values")
     profile = for_every_column(moments.join(quartiles, "column_name"), measures)
     skewed = moments.where(F.abs("skew") > SKEW_WARNING)
@@ -277,7 +259,7 @@ def quality_report(df: DataFrame, keys: Sequence[str] = (), top: int = 10) -> Da
     n_rows = patterns.agg(count_rows("n_rows")).first()[0]
     values = counts.selectExpr("column_name", "number_value AS x", "n_rows")
     values = values.where("abs(x) < double('Infinity')")
-    moments = _moments(values)
+    moments = moments_of_counts(values)
     ranges = {row.column_name: (row.min_value, row.max_value) for row in moments.collect()}
     steps = [
         partial(_column_sections, df, counts, n_rows, keys, top),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.dates import day_name, is_weekend, parse_http_date
+from tidetable.functions.missing import finite
 from tidetable.operators import rank_tests, summaries
 from tidetable.operators.columns import stack_tables
 from tidetable.operators.crosstab import Crosstab
 from tidetable.operators.frequencies import frequency_table
-from tidetable.operators.histograms import histogram
+from tidetable.operators.histograms import column_ranges, histogram
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.profiling import table_info
 from tidetable.plans.retail import load_retail, with_sale_day, with_sales_total
@@ -50,10 +51,17 @@ def combined_sales_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sale amounts and item prices in ten equal bins each; a price counts once per sale."""
     sales, items = (load_table(spark, data_dir, name) for name in ("store_sales", "store_items"))
-    amounts = sales.selectExpr("sale_amount", "1L AS n_sales")
-    prices = _weighted_by_sales(sales, items, "item").select("item_price", "n_sales")
-    both = stack_tables([amounts, prices])
-    return histogram(both, ["sale_amount", "item_price"], weight="n_sales")
+    columns, amount = ["sale_amount", "item_price"], finite("sale_amount")
+    # One scan gives the weights of the prices and the range of the amounts; a second bins these.
+    per_item = sales.groupBy(F.col("item").alias("item_id")).agg(
+        F.count("*").alias("n_sales"), F.array(F.min(amount), F.max(amount)).alias("extremes")
+    )
+    sold = materialize(per_item.join(items.select("item_id", "item_price"), "item_id", "left"))
+    ranges = column_ranges(sold.withColumn("sale_amount", F.explode("extremes")), columns)
+    both = stack_tables(
+        [sales.selectExpr("sale_amount", "1L AS n_sales"), sold.select("item_price", "n_sales")]
+    )
+    return histogram(both, columns, weight="n_sales", ranges=ranges)
 
 
 def univariate_categorical_report(spark: SparkSession, data_dir: str) -> DataFrame:
