@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import ipaddress
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date, datetime
 from typing import NamedTuple
 
 import regex
@@ -27,6 +29,19 @@ GIVEN_NAMES = {
 # Forms of address in English, German, French and Spanish.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Mme Monsieur Señor Señora Sr Sra".split()
 
+# Small words that can stand before a surname or the name of a street.
+_PARTICLE = "(?:(?:van[ ]der|van[ ]den|van|von[ ]der|von|de[ ]la|de|del|des|du|da|di)[ ])?"
+
+# Words for a street in English, German, French and Spanish.
+_STREET_EN = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd"
+_STREET_DE = "[Ss]traße|[Ss]trasse|[Gg]asse|[Aa]llee|[Ww]eg"
+_STREET_FR = "[Rr]ue|avenue|boulevard|impasse"
+_STREET_ES = "[Cc]alle|[Aa]venida|[Pp]aseo"
+
+# How those languages announce a date of birth, and its forms in the order in which they are tried.
+_BORN = r"born|born\ on|date\ of\ birth|dob|geboren\ am|née?\ le|nacid[oa]\ el"
+_DATE_FORMS = ("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y")
+
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
 _KEY_PREFIXES = "AKIA|ghp_|gho_|sk-|sk_live_|xox[bp]-"
@@ -34,9 +49,17 @@ _KEY_PREFIXES = "AKIA|ghp_|gho_|sk-|sk_live_|xox[bp]-"
 # Every entity contains a match of this, so lines without one need no closer look.
 CLUE = (
     rf"[0-9@]|::|(?i:{_SECRET_NAMES})|{_KEY_PREFIXES}|Bearer "
-    rf"|(?:{'|'.join([*TITLES, *_GIVEN])})\.? \p{{Lu}}"
+    rf"|(?:{'|'.join([*TITLES, *_GIVEN])})\.? {_PARTICLE}\p{{Lu}}"
 )
 
+_PROPER = r"\p{Lu}\p{Ll}+"
+_HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?\b"
+_IPV4 = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
+_GROUPED_CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}"
+_DIALLED = r"[ .()-]{0,2}[0-9]"
+# An international phone number has no fixed length, so it must not run on into the next value.
+_NEXT_VALUE = rf"\ (?:{_IPV4}|{_GROUPED_CARD})(?![ .-]?[0-9])"
+
 # Where patterns match at the same place, the first wins. Each has its value in a group so named.
 _PATTERNS = {
     "secret": rf"""(?i:{_SECRET_NAMES})["']?\ ?[:=]\ ?
@@ -44,26 +67,45 @@ _PATTERNS = {
                  | \b(?:{_KEY_PREFIXES}|Bearer\ )(?P<secret>[\w-]{{16,}})""",
     "email": r"(?<![\w.+-])[.+-]*+(?P<email>[\w.+-]++@(?:[\w-]++\.)+\p{L}{2,})",
     "iban": r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){3,7}(?:\ ?[0-9]{1,3})?)\b",
-    "card": r"""(?<![\w+]|[0-9][.,])(?P<card>[0-9]{16} | [3-6][0-9]{12,18}
-                 | [0-9]{4}(?:[ -][0-9]{4}){3} | 3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})\b""",
+    "card": rf"""(?<![\w+]|[0-9][.,])(?P<card>[0-9]{{16}} | [3-6][0-9]{{12,18}}
+                 | {_GROUPED_CARD} | 3[0-9]{{3}}[ -][0-9]{{6}}[ -][0-9]{{5}})\b""",
     "ssn": r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
-    "ipv4": r"(?<!\w|[0-9]\.)(?P<ipv4>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])",
+    "ipv4": rf"(?<!\w|[0-9]\.)(?P<ipv4>{_IPV4})(?!\w|\.[0-9])",
     "ipv6": r"(?<![\w:])(?P<ipv6>[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7})(?![\w:])",
-    "phone": r"""(?<![\w+])(?P<phone>
-                   (?:\+1[ .-]?|1-)?(?:\([0-9]{3}\)\ ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}
-                 | \+[1-9](?:[ .()-]{0,2}[0-9]){7,14}
-                 | 0[1-9](?:[ .][0-9]{2}){4} | 0[1-9][0-9]{1,3}[ /-][0-9]{3,4}\ ?[0-9]{3,4})\b""",
+    "phone": rf"""(?<![\w+])(?P<phone>
+                   (?:\+1[ .-]?|1-)?\([0-9]{{3}}\)\ ?[0-9]{{3}}[ .-][0-9]{{4}}
+                 | (?:\+1[ .-]?|1-)?[0-9]{{3}}[ .-][0-9]{{3}}[.-][0-9]{{4}}
+                 | \+[1-9](?:{_DIALLED}){{7}}(?:(?!{_NEXT_VALUE}){_DIALLED}){{0,7}}
+                 | 0[1-9](?:[ .][0-9]{{2}}){{4}}
+                 | 0[1-9][0-9]{{1,3}}[ /-][0-9]{{3,4}}\ ?[0-9]{{3,4}})\b""",
+    "address": rf"""(?<![\w.,-])(?P<address>
+                     {_HOUSE}\ (?:{_PROPER}\ ){{1,3}}(?:{_STREET_EN})
+                   | {_HOUSE},?\ (?:{_STREET_FR})\ {_PARTICLE}{_PROPER}(?:[ -]{_PROPER})?
+                   | (?: {_PROPER}[ -]?(?:{_STREET_DE})
+                       | (?:{_STREET_ES})\ {_PARTICLE}{_PROPER}(?:\ {_PROPER})?,?
+                     )\ {_HOUSE}(?![ .,-][0-9]))\b""",
+    "birth_date": rf"""\b(?i:{_BORN}):?\ (?P<birth_date>
+                        (?:19|20)[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}
+                      | [0-9]{{2}}[./][0-9]{{2}}[./](?:19|20)[0-9]{{2}})\b""",
 }
 _STRUCTURED = regex.compile("|".join(_PATTERNS.values()), regex.VERBOSE)
 
-_NAME_PART = r"\p{Lu}(?:'\p{Lu}|\p{Ll}+\p{Lu})?\p{Ll}+\b"
+# The words of an address that name the street, without the word for a street.
+STREET_NAME = regex.compile(
+    rf"\b(?!(?:{_STREET_EN}|{_STREET_DE}|{_STREET_FR}|{_STREET_ES})\b)"
+    rf"{_PROPER}?(?=(?:{_STREET_DE})?\b)"
+)
+
+_NAME_WORD = r"(?:\p{Lu}(?:'\p{Lu}|\p{Ll}+\p{Lu})?\p{Ll}+|\p{Lu}{2,})\b"
+_NAME_PART = rf"(?!\L<titles>\b)(?P<part>{_NAME_WORD})"
+# Bounded repeats keep the search linear in a text that is nothing but titles or initials.
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:\L<titles>\.? )+|(?P<part>\L<given>) (?:\p{{Lu}}\. )?)"
-    rf"(?:(?P<part>\L<given>) )*(?P<part>{_NAME_PART})(?:-(?P<part>{_NAME_PART}))?",
+    rf"\b(?:(?:\L<titles>\.? ){{1,4}}(?:{_NAME_PART} )?|(?P<part>\L<given>) )"
+    rf"(?:(?P<part>\L<given>) |\p{{Lu}}\. ){{0,4}}{_PARTICLE}{_NAME_PART}(?:-{_NAME_PART})?",
     titles=TITLES,
     given=_GIVEN,
 )
-_CAPITALIZED = regex.compile(rf"\b(?:{_NAME_PART}|\p{{Lu}}{{2,}}\b)")
+_CAPITALIZED = regex.compile(rf"\b{_NAME_WORD}")
 
 
 class Entity(NamedTuple):
@@ -78,8 +120,9 @@ def find_entities(text: str, suspect_lines: list[tuple[int, int]] | None = None)
     """The entities of a text, in order and without overlaps.
 
     A person is known by a title or a listed given name before a capitalized word. Each part of the
-    name is an entity of its own, and so is every other mention of it anywhere in the text.
-    ``suspect_lines`` are the ranges of the lines that match ``CLUE``, if the caller knows them.
+    name is an entity of its own, and so is every other mention of it anywhere in the text, also
+    with the s of a plural or genitive. ``suspect_lines`` are the ranges of the lines that match
+    ``CLUE``, if the caller knows them.
     """
     entities, name_parts = [], set()
     for start, end in [(0, len(text))] if suspect_lines is None else suspect_lines:
@@ -87,8 +130,7 @@ def find_entities(text: str, suspect_lines: list[tuple[int, int]] | None = None)
         for name in _FULL_NAME.finditer(text, start, end):
             name_parts.update(part.lower() for part in name.captures("part"))
     if name_parts:
-        mentions = (word for word in _CAPITALIZED.finditer(text) if word[0].lower() in name_parts)
-        entities.extend(Entity(*mention.span(), "name") for mention in mentions)
+        entities.extend(_mentions(text, name_parts))
 
     apart: list[Entity] = []
     for entity in sorted(entities, key=lambda entity: (entity.start, -entity.end)):
@@ -102,6 +144,22 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def read_date(text: str) -> tuple[date, str] | None:
+    """The day that a text names and the form in which it does, if it is a real day."""
+    for form in _DATE_FORMS:
+        with suppress(ValueError):
+            return datetime.strptime(text, form).date(), form
+    return None
+
+
+def _mentions(text: str, name_parts: set[str]) -> Iterator[Entity]:
+    for word in _CAPITALIZED.finditer(text):
+        for name in (word[0], word[0].removesuffix("s")):
+            if name.lower() in name_parts:
+                yield Entity(word.start(), word.start() + len(name), "name")
+                break
+
+
 def _structured(text: str, start: int, end: int) -> Iterator[Entity]:
     for match in _STRUCTURED.finditer(text, start, end):
         kind = match.lastgroup
@@ -114,6 +172,8 @@ def _is_valid(kind: str, value: str) -> bool:
         return all(int(octet) <= 255 for octet in value.split("."))
     if kind == "iban":
         return iban_remainder(value.replace(" ", "")) == 1
+    if kind == "birth_date":
+        return read_date(value) is not None
     if kind == "ipv6":
         try:
             ipaddress.IPv6Address(value)

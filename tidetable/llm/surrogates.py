@@ -11,11 +11,14 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from functools import cache
 from itertools import batched
 
-from tidetable.llm.pii_entities import GIVEN_NAMES, iban_remainder
+from tidetable.llm.pii_entities import GIVEN_NAMES, STREET_NAME, iban_remainder, read_date
 
 # The first and last letter of Hebrew, Arabic, Devanagari, Thai, the two kana, Han and Hangul.
 _LETTER_RANGES = (
@@ -60,6 +63,29 @@ _SUBSCRIBER_DIGITS = 7
 _FEISTEL_ROUNDS = 8
 _BLOCK_ITEMS = 64
 
+# Unicode keeps related letters close together, mostly within so many code points.
+_PAGE = 128
+
+
+@cache
+def _alphabet_of(character: str) -> str | None:
+    """What can stand in for a small letter or a digit: its listed alphabet, or its like nearby."""
+    if character in _ALPHABET_OF:
+        return _ALPHABET_OF[character]
+    if len(character) > 1 or not (sort := _sort_of(character)):
+        return None
+    first = ord(character) // _PAGE * _PAGE
+    nearby = map(chr, range(first, first + _PAGE))
+    return "".join(c for c in nearby if c not in _ALPHABET_OF and _sort_of(c) == sort)
+
+
+def _sort_of(character: str) -> tuple[str, str, bool] | None:
+    """The script and category of a small letter or a digit, and whether it has a capital."""
+    category, capital = unicodedata.category(character), character.upper()
+    if category not in ("Ll", "Lo", "Nd") or capital.lower() != character:
+        return None
+    return unicodedata.name(character, "").partition(" ")[0], category, capital != character
+
 
 @dataclass(frozen=True)
 class Surrogates:
@@ -92,6 +118,20 @@ class Surrogates:
         local, domain = mailbox.split("@")
         return f"{self._digits(local, owner)}@{self._digits(domain, 'domain')}.{top_level}"
 
+    def _address(self, address: str) -> str:
+        """The word for a street stays, and the house number keeps its length."""
+        before, number, after = re.split(r"([0-9]+)", address)
+        houses = range(10 ** (len(number) - 1), 10 ** len(number))
+        [house] = self._successor([int(number)], [houses], " ".join(STREET_NAME.findall(address)))
+        return STREET_NAME.sub(lambda word: self._name(word[0]), f"{before}{house}{after}")
+
+    def _birth_date(self, text: str) -> str:
+        """Another real day of the same decade, so that the age stays plausible."""
+        day, form = read_date(text)
+        decade = range(*(date(day.year // 10 * 10 + n, 1, 1).toordinal() for n in (0, 10)))
+        [moved] = self._successor([day.toordinal()], [decade], "birth date")
+        return date.fromordinal(moved).strftime(form)
+
     def _phone(self, number: str) -> str:
         """The country code or leading zero stays, and the rest is replaced alike without it."""
         prefix = _DIALLING_PREFIX.match(number)[0]
@@ -127,19 +167,21 @@ class Surrogates:
     def _secret(self, secret: str) -> str:
         if not re.fullmatch(r"[0-9a-f:-]+|[0-9A-F:-]+", secret) or secret.isdigit():
             return self._scramble(secret, "secret")
-        moved = self._scramble(secret.lower(), "hex", dict.fromkeys(_HEX, _HEX))
+        moved = self._scramble(secret.lower(), "hex", dict.fromkeys(_HEX, _HEX).get)
         return moved.upper() if secret.isupper() else moved
 
     def _digits(self, text: str, context: str) -> str:
-        return self._scramble(text, context, dict.fromkeys(string.digits, string.digits))
+        return self._scramble(text, context, dict.fromkeys(string.digits, string.digits).get)
 
-    def _scramble(self, text: str, context: str, alphabets: dict[str, str] = _ALPHABET_OF) -> str:
+    def _scramble(
+        self, text: str, context: str, alphabet_of: Callable[[str], str | None] = _alphabet_of
+    ) -> str:
         """Replace the characters that are in an alphabet, keeping their case and all others."""
         characters = list(text)
-        places = [place for place, character in enumerate(text) if character.lower() in alphabets]
+        places = [place for place, character in enumerate(text) if alphabet_of(character.lower())]
         for block in batched(places, _BLOCK_ITEMS):
             old = [text[place].lower() for place in block]
-            new = self._successor(old, [alphabets[character] for character in old], context)
+            new = self._successor(old, list(map(alphabet_of, old)), context)
             for place, character in zip(block, new):
                 characters[place] = character.upper() if text[place].isupper() else character
         return "".join(characters)
