@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +20,28 @@ from tidetable.sources.output import JobOutput
 
 Job = Callable[..., DataFrame]
 
+# What a job may call the argument that says where its input is.
+SOURCES = ("data_dir", "folder", "url")
 
-def find_jobs(sources: Sequence[str] = ("data_dir", "folder", "url")) -> dict[str, Job]:
-    """Every public function of the job packages that needs only a session and such a source."""
+
+def find_jobs(sources: Sequence[str] = SOURCES) -> dict[str, Job]:
+    """The jobs of all batch and streaming modules, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).values()
-            for function in filter(inspect.isfunction, members):
-                if function.__module__ == found.name and _is_job(function, sources):
-                    jobs[function.__name__] = function
+            jobs |= jobs_of(importlib.import_module(found.name), sources)
     return jobs
 
 
+def jobs_of(module: ModuleType, sources: Sequence[str] = SOURCES) -> dict[str, Job]:
+    """Every public function of a module that needs only a session and such a source."""
+    return {
+        function.__name__: function
+        for function in filter(inspect.isfunction, vars(module).values())
+        if function.__module__ == module.__name__ and _is_job(function, sources)
+    }
+
+
 def _is_job(function: Job, sources: Sequence[str]) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
@@ -90,9 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and do what they say."""
-    parser, jobs = _parser(), find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Parse the arguments and do what they say, with these ``jobs`` or those of ``find_jobs``."""
+    parser, jobs = _parser(), jobs or find_jobs()
     args = parser.parse_args(argv)
     if args.job is None:
         print("\n".join(f"{name}: {summary(job)}" for name, job in jobs.items()))
