@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidetable.llm.corpus import content_hash, lower_ascii, read_documents, read_labels, whole_text
 from tidetable.llm.exact_dedup import exact_duplicate_groups
+from tidetable.llm.fingerprints import Winnowing
 from tidetable.llm.mixing import Mixture, cycled_weights
 from tidetable.llm.near_dedup import near_duplicate_groups
 from tidetable.llm.packing import pack_documents
@@ -14,9 +15,11 @@ from tidetable.llm.pii import replace_personal_data
 from tidetable.llm.sharding import assign_shards, group_links
 from tidetable.llm.shingles import Similarity
 from tidetable.llm.substring_dedup import remove_repeated_passages
+from tidetable.llm.token_counts import TokenRollup, count_tokens, deleted, inserted
 from tidetable.llm.tokenizing import Vocabulary
 from tidetable.llm.toxicity import ToxicityModel
 from tidetable.scratch import materialize
+from tidetable.sources.output import JobOutput
 
 VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 24
@@ -63,6 +66,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def updated_token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch: int = 0,
+    remove: bool = False,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """The saved token totals with the folder's documents added, or with ``remove`` taken out.
+
+    Give each delivery the next ``batch`` number; running one again changes nothing. Saves
+    ``token_rollup``.
+    """
+    rollup = TokenRollup(spark, JobOutput(spark, output_dir).table("token_rollup").path)
+    vocabulary = Vocabulary.load(VOCABULARY, tokenizer_dir)
+    counts = count_tokens(read_documents(spark, data_dir), vocabulary)
+    rollup.commit(batch, deleted(counts) if remove else inserted(counts))
+    return rollup.totals()
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of texts that differ at most in the case of A to Z; the largest id stays."""
     return exact_duplicate_groups(read_documents(spark, data_dir), lower_ascii, keep="largest")
@@ -88,6 +111,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winnowed hashes of every text, with their positions."""
+    return Winnowing().fingerprint_documents(read_documents(spark, data_dir))
+
+
 def pseudonymized_texts(
     spark: SparkSession, data_dir: str, key: str = "for trials only"
 ) -> DataFrame:
