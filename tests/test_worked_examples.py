@@ -387,7 +387,8 @@ def test_both_monthly_revenues_judge_each_sale_by_itself(spark, tmp_path, price,
 
 def test_a_point_between_hexagons_goes_to_the_offset_one_and_halves_round_to_even(spark, tmp_path):
     # The first two points make a step on either axis 1.
-    points = [(0.0, 0.0), (50.0, 28.0), (0.25, 0.25), (2.5, 0.0), (3.5, 0.0), (inf, 1.0), (9.0, nan)]
+    points = [(0.0, 0.0), (50.0, 28.0), (0.25, 0.25), (2.5, 0.0), (3.5, 0.0)]
+    points += [(inf, 1.0), (9.0, nan)]
     transactions = [(parcel, y, None) for parcel, (_, y) in enumerate(points)]
     data_dir = write_tables(
         tmp_path,

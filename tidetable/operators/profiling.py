@@ -133,7 +133,7 @@ def counts_side_by_side(values: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def moments_of_counts(values: DataFrame) -> DataFrame:
-    """One row per ``column_name``, from the ``n_rows`` that have each of its finite values ``x``."""
+    """One row per ``column_name``, from the ``n_rows`` that have each finite value ``x``."""
     means = values.groupBy("column_name").agg(F.expr("sum(n_rows * x) / sum(n_rows) AS mean_value"))
     m2, m3, m4 = (f"(sum(n_rows * pow(x - mean_value, {k})) / sum(n_rows))" for k in (2, 3, 4))
     spread = f"if(min(x) < max(x), {m2}, 0)"
