@@ -6,9 +6,10 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, tuples
-from tests.llm.corpora import ODD_ROWS, numbered, odd_corpus, prose, stored
+from tests.llm.corpora import ODD_ROWS, corpus, numbered, odd_corpus, prose, stored
 from tidetable.llm import jobs
 from tidetable.llm.batches import text_bytes
 from tidetable.llm.substring_dedup import GEAR, chunk_starts, gear_hashes, remove_repeated_passages
@@ -82,6 +83,28 @@ def test_repeats_inside_a_document_go_on_request(spark):
         assert result.first().text.count(passage) == copies
 
 
+def test_a_row_repeated_in_several_tasks_loses_its_passage_in_each(spark):
+    passage = prose("copied", 80)
+    first, later = (1, passage), (2, f"{prose('before', 30)} {passage} {prose('after', 30)}")
+    once = sorted(tuples(remove_repeated_passages(corpus(spark, [first, later]))))
+    assert passage not in once[1][1]
+    twice = corpus(spark, [first, later]).union(corpus(spark, [later]))
+    assert_rows(remove_repeated_passages(twice), [*once, once[1]])
+
+
+def test_texts_without_ids_are_not_confused_when_their_short_hashes_agree(spark):
+    passage = prose("copied", 60)
+
+    def variants(text: str):
+        numbered_text = F.concat_ws(" ", F.lit(text), "id")
+        return spark.range(200_000).select(F.hash(numbered_text).alias("hash"), numbered_text)
+
+    _, copied, own = variants(passage).join(variants(prose("own", 60)), "hash").first()
+    docs = corpus(spark, [(1, passage), (None, copied), (None, own)])
+    left = [text for (text,) in tuples(remove_repeated_passages(docs)[["text"]])]
+    assert own in left and copied not in left
+
+
 def test_odd_rows_and_no_rows(spark):
     expected = [(row[0], "" if row == ODD_ROWS[5] else row[1] or "") for row in ODD_ROWS]
     for docs in (odd_corpus(spark).repartition(9), odd_corpus(spark).coalesce(1)):

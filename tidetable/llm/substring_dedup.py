@@ -39,7 +39,7 @@ _UNSPACED_LIMIT = 2**GEAR_WINDOW // 8
 # The hash of the text tells different texts under one id apart.
 _DOCUMENT = ["doc_id", "text_key"]
 # A chunk's digest is its ``high`` and ``low`` 64 bits.
-_CHUNKS = """doc_id long, text_key int, start int, end int, words int, high long, low long,
+_CHUNKS = """doc_id long, text_key long, start int, end int, words int, high long, low long,
              seen boolean"""
 
 
@@ -60,7 +60,7 @@ def remove_repeated_passages(
     if chunk_words < 2:
         raise ValueError("Chunks must have at least two words on average.")
     texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    texts = texts.withColumn("text_key", F.hash("text"))
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
     chunker = partial(_chunk_batch, reach=chunk_words // 2, within_documents=within_documents)
     chunks = map_texts(spread_if_small(texts), chunker, _CHUNKS)
     passages = materialize(_passages(_later_copies(chunks, within_documents), min_words))
@@ -157,11 +157,11 @@ def _later_copies(chunks: DataFrame, within_documents: bool) -> DataFrame:
 def _passages(copies: DataFrame, min_words: int) -> DataFrame:
     """Each document's ``spans``: its runs of adjacent ``copies`` that have enough words."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    is_first = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
+    # Rows repeated in several batches bring each of their chunks more than once.
+    is_first = F.lag("end", default=-1).over(in_order) < F.col("start")
     return (
         copies.withColumn("run", F.when(is_first, F.col("start")))
         .withColumn("run", F.max("run").over(in_order))
-        # Rows repeated in several batches bring each of their chunks more than once.
         .select(*_DOCUMENT, "run", "end", "words")
         .distinct()
         .groupBy(*_DOCUMENT, F.col("run").alias("start"))
