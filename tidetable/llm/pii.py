@@ -37,9 +37,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """One row per input row, whatever its id: ``doc_id``, the new ``text`` and what was replaced.
 
     Names, dates of birth, street and e-mail addresses, phone, card, account and social security
-    numbers, IP addresses and access keys are replaced. ``entities`` has the ``start``, ``end`` and
-    ``kind`` of each of the ``n_entities`` surrogates, in code points of the new text. Other text is
-    left as it is.
+    numbers, IP addresses, passwords, access tokens and private keys are replaced. ``entities`` has
+    the ``start``, ``end`` and ``kind`` of each of the ``n_entities`` surrogates, in code points of
+    the new text. Other text is left as it is.
 
     Whoever has the ``key`` can undo the replacements, so keep it secret.
     """

@@ -46,9 +46,9 @@ _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
 _KEY_PREFIXES = "AKIA|ghp_|gho_|sk-|sk_live_|xox[bp]-"
 
-# Every entity contains a match of this, so lines without one need no closer look.
+# Every entity is announced by a match of this, so lines without one need no closer look.
 CLUE = (
-    rf"[0-9@]|::|(?i:{_SECRET_NAMES})|{_KEY_PREFIXES}|Bearer "
+    rf"[0-9@]|::|(?i:{_SECRET_NAMES})|{_KEY_PREFIXES}|Bearer |eyJ|PRIVATE KEY"
     rf"|(?:{'|'.join([*TITLES, *_GIVEN])})\.? {_PARTICLE}\p{{Lu}}"
 )
 
@@ -56,15 +56,22 @@ _PROPER = r"\p{Lu}\p{Ll}+"
 _HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?\b"
 _IPV4 = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 _GROUPED_CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}"
+_HAS_DIGIT = r"""(?=[^\s"']{0,500}[0-9])"""
+# Signed tokens have several parts with dots between them.
+_KEY_PARTS = r"[\w+/=-]{8,}(?:\.[\w+/=-]{8,})*"
 _DIALLED = r"[ .()-]{0,2}[0-9]"
 # An international phone number has no fixed length, so it must not run on into the next value.
 _NEXT_VALUE = rf"\ (?:{_IPV4}|{_GROUPED_CARD})(?![ .-]?[0-9])"
 
 # Where patterns match at the same place, the first wins. Each has its value in a group so named.
 _PATTERNS = {
-    "secret": rf"""(?i:{_SECRET_NAMES})["']?\ ?[:=]\ ?
-                   (?:["'](?P<secret>[^\s"']{{6,}})|(?=[^\s"']*[0-9])(?P<secret>[\w+/=-]{{8,}}))
-                 | \b(?:{_KEY_PREFIXES}|Bearer\ )(?P<secret>[\w-]{{16,}})""",
+    "secret": rf"""(?i:password|passwd)\ ?[:=]\ ?{_HAS_DIGIT}(?P<secret>[^\s"',;]{{5,}}\w)
+                 | (?i:{_SECRET_NAMES})["']?\ ?[:=]\ ?
+                   (?:["'](?P<secret>[^\s"']{{6,}})|{_HAS_DIGIT}(?P<secret>{_KEY_PARTS}))
+                 | \b(?:{_KEY_PREFIXES})(?P<secret>[\w-]{{16,}})
+                 | \bBearer\ (?=[\w+/=-]{{16}})(?P<secret>{_KEY_PARTS})
+                 | (?<![\w-])(?P<secret>eyJ[\w-]{{8,}}+(?:\.[\w-]{{8,}}+){{2}})
+                 | ://[^\s:/@]*+:(?P<secret>[^\s/@]++)@""",
     "email": r"(?<![\w.+-])[.+-]*+(?P<email>[\w.+-]++@(?:[\w-]++\.)+\p{L}{2,})",
     "iban": r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){3,7}(?:\ ?[0-9]{1,3})?)\b",
     "card": rf"""(?<![\w+]|[0-9][.,])(?P<card>[0-9]{{16}} | [3-6][0-9]{{12,18}}
@@ -90,6 +97,12 @@ _PATTERNS = {
 }
 _STRUCTURED = regex.compile("|".join(_PATTERNS.values()), regex.VERBOSE)
 
+# The lines of a private key, whose ends are written as escapes where it is quoted in JSON.
+_PRIVATE_KEY = regex.compile(
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:[\r\n]|\\[rn])++[ \t]*+(?P<line>[A-Za-z0-9+/]++)=*+(?![ .,]\w))+"
+)
+
 # The words of an address that name the street, without the word for a street.
 STREET_NAME = regex.compile(
     rf"\b(?!(?:{_STREET_EN}|{_STREET_DE}|{_STREET_FR}|{_STREET_ES})\b)"
@@ -124,7 +137,8 @@ def find_entities(text: str, suspect_lines: list[tuple[int, int]] | None = None)
     with the s of a plural or genitive. ``suspect_lines`` are the ranges of the lines that match
     ``CLUE``, if the caller knows them.
     """
-    entities, name_parts = [], set()
+    key_lines = [span for key in _PRIVATE_KEY.finditer(text) for span in key.spans("line")]
+    entities, name_parts = [Entity(*span, "secret") for span in key_lines], set()
     for start, end in [(0, len(text))] if suspect_lines is None else suspect_lines:
         entities.extend(_structured(text, start, end))
         for name in _FULL_NAME.finditer(text, start, end):
