@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, physical_plan, tuples
 from tests.llm.corpora import ODD_ROWS, numbered, odd_corpus, prose, words_of
-from tidetable.llm.fingerprints import Winnowing, as_text, likeness
+from tidetable.llm.fingerprints import Winnowing, as_text, likeness, shared_marks
 from tidetable.scratch import literal_table
 
 
@@ -58,6 +58,21 @@ def test_likeness(spark):
     assert rows == [(1.0, True), (1.0, True), (0.0, False), (0.0, False), half, half]
 
 
+def test_shared_marks_give_the_earliest_positions_in_both_texts(spark):
+    passage = prose("shared", 40)
+    pairs = [(f"{prose(1, 7)} {passage}", f"{prose(2, 30)} {passage} {prose(3, 5)}")]
+    pairs += [(f"{passage} {passage}", f"a {passage} b {passage}"), ("a " * 40, "a " * 30)]
+    pairs += [(passage, prose("other", 40)), (None, passage), ("", "")]
+    first, second = (Winnowing().fingerprint(F.col(name)) for name in "ab")
+    table = literal_table(spark, pairs, "a string, b string")
+    found = [matches for (matches,) in tuples(table.select(shared_marks(first, second)))]
+    for texts, matches in zip(pairs, found, strict=True):
+        a, b = ({m["hash"]: m["position"] for m in rolled_marks(t)[::-1]} for t in texts)
+        expected = sorted((a[value], b[value], value) for value in a.keys() & b.keys())
+        assert [tuple(match.values()) for match in matches] == expected
+    assert {match["second"] - match["first"] for match in found[0]} == {23}
+
+
 def test_odd_rows_and_no_rows(spark):
     marks = Winnowing().fingerprint_documents(odd_corpus(spark))
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(marks))

@@ -91,6 +91,31 @@ def likeness(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(common, either), F.lit(1.0))
 
 
+def shared_marks(first: Column, second: Column) -> Column:
+    """Where two fingerprints match: the ``first`` and ``second`` position of each common ``hash``.
+
+    The matches are in the order of the first text, and a hash that a text repeats counts where it
+    is marked first. Those of one copied passage all have the same difference of positions.
+    """
+
+    def sided(marks: Column, side: int) -> Column:
+        # Sorting puts the earliest mark of the first text right before that of the second.
+        return F.transform(
+            marks, lambda m: F.struct(m.hash.alias("hash"), (side * (m.position + 1)).alias("at"))
+        )
+
+    def matches(marks: Column) -> Column:
+        def match(mark: Column, index: Column) -> Column:
+            after = F.get(marks, index + 1)
+            places = (-mark.at - 1).alias("first"), (after.at - 1).alias("second")
+            is_match = (mark.hash == after.hash) & (mark.at < 0) & (after.at > 0)
+            return F.when(is_match, F.struct(*places, mark.hash.alias("hash")))
+
+        return F.sort_array(F.array_compact(F.transform(marks, match)))
+
+    return _once(F.sort_array(F.concat(sided(first, -1), sided(second, 1))), matches)
+
+
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as ``HASH@position`` for each mark, with the hash in hexadecimal."""
     marks = F.transform(fingerprint, lambda mark: F.concat_ws("@", F.hex(mark.hash), mark.position))
