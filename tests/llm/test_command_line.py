@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import runpy
+from collections import Counter
 
-from tests.helpers import assert_rows
-from tests.llm.corpora import numbered
+import numpy as np
+
+from tests.helpers import assert_rows, tuples
+from tests.llm.corpora import numbered, prose
 from tidetable.cli import run_job
 from tidetable.llm import jobs
 from tidetable.sources.catalog import table_path
@@ -13,7 +16,17 @@ def test_each_operator_has_a_job_and_helpers_are_not_listed(capsys, monkeypatch)
     monkeypatch.setattr("sys.argv", ["tidetable.llm"])
     runpy.run_module("tidetable.llm", run_name="__main__")
     names = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
-    assert len(names) == 10 and "near_duplicates" in names and "toxicity_model" not in names
+    assert len(names) == 12 and "near_duplicates" in names and "toxicity_model" not in names
+
+
+def test_saved_sequences_have_the_given_length_and_every_token(spark, tmp_path, token_ids):
+    texts = [prose(n, 3 * n) for n in range(12)]
+    numbered(spark, texts).write.parquet(table_path(tmp_path, "documents"))
+    folders = str(tmp_path), str(tmp_path / "out")
+    sequences = run_job(spark, jobs.packed_sequences, *folders, {"sequence_tokens": 64})
+    ids = np.stack([np.frombuffer(row, "<u4") for (row,) in tuples(sequences[["ids"]])])
+    assert ids.shape[1] == 64
+    assert Counter(ids[ids > 0].tolist()) == Counter(n for text in texts for n in token_ids(text))
 
 
 def test_deliveries_are_added_once_and_can_be_withdrawn(spark, tmp_path):

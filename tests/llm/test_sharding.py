@@ -5,12 +5,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import tuples
+from tests.helpers import assert_rows, saved, tuples
 from tests.llm.corpora import numbered, odd_corpus, stored
 from tidetable.llm import jobs
-from tidetable.llm.sharding import assign_shards, group_links, move_quotas
+from tidetable.llm.sharding import assign_shards, group_links, move_quotas, save_shards
 from tidetable.scratch import literal_table
 
 
@@ -34,6 +35,18 @@ def test_the_job_keeps_equal_texts_together(spark, sample_dir):
     assert shards_of(placed, 24).keys() == texts.keys() and set(map(len, homes.values())) == {1}
 
 
+def test_each_file_has_consecutive_slots_and_whole_texts(spark, tiny_dir, tmp_path):
+    listed = tuples(jobs.shard_files(spark, tiny_dir, str(tmp_path), shards=3, rows_per_file=25))
+    for shard, part, first_slot, n_rows in listed:
+        [path] = tmp_path.glob(f"shards/*/shard={shard}/part={part}/*.parquet")
+        slots = pq.ParquetFile(path).read()["slot"].to_pylist()
+        assert first_slot == 25 * part and slots == list(range(first_slot, first_slot + n_rows))
+    shards = saved(spark, tmp_path, "shards")
+    documents = [(row["doc_id"], row["text"]) for row in stored(tiny_dir)]
+    assert_rows(shards[["doc_id", "text"]], documents)
+    assert len(shards_of(shards, 3)) == sum(n_rows for *_, n_rows in listed)
+
+
 def test_full_shards_cut_fewer_links_by_swapping(spark):
     draw = random.Random(4)
     links = [(a, a - a % 8 + draw.randrange(8)) for a in range(400) for _ in range(3)]
@@ -62,17 +75,22 @@ def test_quotas_never_overfill_a_shard():
         assert (move_quotas(wishes, wishes.sum(axis=0)) == wishes).all()
 
 
-def test_odd_rows_and_links(spark):
+def test_odd_rows_and_links(spark, tmp_path):
     docs = odd_corpus(spark).selectExpr("*", "'old' AS shard")
     links = [(1, 2), (2, 1), (3, 3), (4, 3), (None, 1), (77, 1)]
     placed = assign_shards(docs, literal_table(spark, links, "a long, b long"), 4)
     assert placed.columns == [*docs.columns, "slot"]
     homes = shards_of(placed, 4)
     assert homes[1] == homes[2]
+    table = save_shards(placed.selectExpr("*", "'old' AS part"), str(tmp_path))
+    assert_rows(table.read().drop("shard", "slot", "part"), tuples(docs.drop("shard")))
 
 
-def test_no_rows_and_wrong_arguments(spark):
+def test_no_rows_and_wrong_arguments(spark, tmp_path):
     docs = numbered(spark, [])
-    assert assign_shards(docs, group_links(docs, "text"), 3).isEmpty()
+    placed = assign_shards(docs, group_links(docs, "text"), 3)
+    assert placed.isEmpty() and save_shards(placed, str(tmp_path)).read().isEmpty()
+    with pytest.raises(ValueError, match="at least one row"):
+        save_shards(placed, str(tmp_path), 0)
     with pytest.raises(ValueError, match="at least one shard"):
         assign_shards(docs, docs, 0)

@@ -10,9 +10,9 @@ from tidetable.llm.exact_dedup import exact_duplicate_groups
 from tidetable.llm.fingerprints import Winnowing
 from tidetable.llm.mixing import Mixture, cycled_weights
 from tidetable.llm.near_dedup import near_duplicate_groups
-from tidetable.llm.packing import pack_documents
+from tidetable.llm.packing import assemble_sequences, pack_documents
 from tidetable.llm.pii import replace_personal_data
-from tidetable.llm.sharding import assign_shards, group_links
+from tidetable.llm.sharding import assign_shards, group_links, save_shards
 from tidetable.llm.shingles import Similarity
 from tidetable.llm.substring_dedup import remove_repeated_passages
 from tidetable.llm.token_counts import TokenRollup, count_tokens, deleted, inserted
@@ -60,6 +60,18 @@ def packed_pieces(
     )
 
 
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    sequence_tokens: int = 1024,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """The padded token ids of each training sequence, with the pieces of documents in it."""
+    vocabulary = Vocabulary.load(VOCABULARY, tokenizer_dir)
+    pieces = pack_documents(read_documents(spark, data_dir), vocabulary, sequence_tokens)
+    return assemble_sequences(pieces, sequence_tokens)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, and whether its label was kept from the model."""
     scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
@@ -111,6 +123,25 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shards: int = SHARDS,
+    rows_per_file: int = 100_000,
+) -> DataFrame:
+    """Write the documents in even shards, equal texts together, and list the slots of each file.
+
+    Saves ``shards``.
+    """
+    docs = read_documents(spark, data_dir)
+    hashes = materialize(docs.select("doc_id", content_hash(whole_text()).alias("hash")))
+    placed = assign_shards(docs, group_links(hashes, "hash"), shards)
+    table = save_shards(placed, JobOutput(spark, output_dir).path("shards"), rows_per_file)
+    files = table.read().groupBy("shard", "part")
+    return files.agg(F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winnowed hashes of every text, with their positions."""
     return Winnowing().fingerprint_documents(read_documents(spark, data_dir))

@@ -20,6 +20,7 @@ from tidetable.llm.seeded_order import in_seeded_order, with_position
 from tidetable.operators.joins import lookup_join
 from tidetable.operators.ranks import with_total_before
 from tidetable.scratch import Keep, intermediate_tables, literal_table, materialize
+from tidetable.sources.saved import SavedTable
 
 
 def group_links(docs: DataFrame, group: str) -> DataFrame:
@@ -65,6 +66,24 @@ def assign_shards(
     )
 
 
+def save_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> SavedTable:
+    """Save the rows of ``assign_shards`` as the next version of the table in ``folder``.
+
+    Each ``shard=N/part=M`` has one file with ``rows_per_file`` consecutive slots in order, or with
+    the rest of its shard. So many tasks write a large shard, and a reader can resume at any slot.
+    A column named ``part`` is replaced, and no rows give a table without files.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
+    table = SavedTable(placed.sparkSession, folder, partition_by=["shard", "part"])
+    table.overwrite(
+        placed.withColumn("part", F.expr(f"slot div {rows_per_file}"))
+        .repartition("shard", "part")
+        .sortWithinPartitions("shard", "part", "slot")
+    )
+    return table
+
+
 def move_quotas(wishes: np.ndarray, room: np.ndarray) -> np.ndarray:
     """How many of the ``wishes[origin, target]`` to grant without overfilling any shard.
 
