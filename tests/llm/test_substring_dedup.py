@@ -40,6 +40,11 @@ def test_text_that_repeats_itself_has_short_chunks():
     assert max(words for _, words in chunks_of("spam " * 500, "buy this now " * 500)) < 10
 
 
+def test_no_two_chunks_are_long_enough_to_hide_a_passage_of_fifty_words():
+    lengths = sorted(words for _, words in chunks_of(prose("lengths", 30_000))[1:-1])
+    assert 50 - sum(lengths[-2:]) >= 20 and np.mean(lengths) > 5
+
+
 def test_chunks_do_not_depend_on_the_batch():
     texts = [prose(n, n * 7).replace(" ", " " * (n % 3)) for n in range(20)]
     assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_of(text)]

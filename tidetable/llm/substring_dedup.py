@@ -11,7 +11,7 @@ and an empty table gives an empty result.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +54,8 @@ def remove_repeated_passages(
     which spares common phrases. ``within_documents`` also removes what a document repeats itself.
     Repeated rows are one document and get the same result; a document may end up empty.
 
-    Chunks have ``chunk_words`` words on average, and about one chunk at each end of a passage
-    differs with its surroundings and stays. The defaults find passages of 50 words and more.
+    Chunks have a little under ``chunk_words`` words on average, and about one at each end of a
+    passage differs with its surroundings and stays. The defaults suit passages of 50 words or more.
     """
     if chunk_words < 2:
         raise ValueError("Chunks must have at least two words on average.")
@@ -91,6 +91,8 @@ def chunk_starts(
 
     A chunk starts where a text does, and at each word whose hash is not above that of the
     ``reach`` words on either side. Ties count, so that text which repeats itself is cut too.
+    Words that are far from all such cuts need only beat their next neighbours, since a long chunk
+    at each end of a passage would leave too little of it to be noticed.
     """
     hashes = gear_hashes(data)
     text_starts = offsets[:-1][np.diff(offsets) > 0]
@@ -100,14 +102,19 @@ def chunk_starts(
     # Early in a text the hash still remembers the text before it, so it must not count.
     scores = np.where(into_text < GEAR_WINDOW, 2**GEAR_WINDOW, hashes[places].astype(np.int32))
     scores[first_places] = -1
-    padded = np.pad(scores, reach, constant_values=-1)
-    is_start = np.ones(len(places), bool)
-    for shift in (*range(reach), *range(reach + 1, 2 * reach + 1)):
-        is_start &= scores <= padded[shift : shift + len(places)]
-    is_start[first_places] = True
+    is_start = scores == _least_nearby(scores, reach, -1)
+    is_remote = _least_nearby(~is_start, reach + 1, False)
+    remote_scores = np.where(is_remote, scores, 2**GEAR_WINDOW)
+    is_start |= is_remote & (scores == _least_nearby(remote_scores, 1, -1))
     return places[is_start], np.diff(np.flatnonzero(is_start), append=len(places))
 
 
+def _least_nearby(values: np.ndarray, reach: int, outside: int) -> np.ndarray:
+    """The least value within ``reach`` places of each; those beyond the ends are ``outside``."""
+    padded = np.pad(values, reach, constant_values=outside)
+    return reduce(np.minimum, (padded[shift:][: len(values)] for shift in range(2 * reach + 1)))
+
+
 def _word_starts(data: np.ndarray, hashes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     starts = data > ord(" ")
     starts[1:] &= data[:-1] <= ord(" ")
