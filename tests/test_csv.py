@@ -3,16 +3,17 @@ from __future__ import annotations
 import math
 import re
 
+import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tests.brute_force import DECIMAL, MISSING, csv_table, typed, usual_time
-from tests.helpers import assert_rows, at, physical_plan, read_rows, saved, tuples
+from tests.helpers import assert_rows, at, physical_plan, read_rows, saved, tuples, write_tables
 from tidetable.plans import csv_imports, retail
 from tidetable.scratch import literal_table
 from tidetable.sources.catalog import ID, SCHEMAS, TEXT, schema_of
-from tidetable.sources.csv_files import read_csv, read_file_texts
+from tidetable.sources.csv_files import read_csv, read_exported_csv, read_file_texts
 from tidetable.sources.csv_text import csv_records
 from tidetable.sources.saved import CsvTable
 
@@ -130,6 +131,29 @@ def test_a_rerun_of_an_export_leaves_the_same_rows(spark, awkward_dir, tmp_path)
     assert_rows(CsvTable(spark, tmp_path / "combined").read(), tuples(combined))
 
 
+def test_combined_sales_are_stored_in_a_fraction_of_their_text(spark, tmp_path):
+    # The item and the address are made up for the test.
+    name = 'crème, "extra"\nlarge'
+    data_dir = write_tables(
+        tmp_path,
+        store_sales=[(n, 1, 2, "Tue, 01 Jan 2013 00:00:00 GMT", n % 50) for n in range(5000)],
+        store_items=[(1, "00000000000017", "000000000017", "Sample Farms", name, 2.5)],
+        stores=[(2, "1 Sample Street, Unit 4", "00349", "Sampleton", "ZZ")],
+    )
+    combined = retail.combine_sales(spark, data_dir, tmp_path)
+    files = list(tmp_path.glob("combined/*/part-*"))
+    exported = pd.concat(pd.read_csv(file, dtype=str) for file in files)
+    assert list(exported.columns) == combined.columns
+    assert_rows(exported.values.tolist(), [map(str, row) for row in tuples(combined)])
+    assert sum(file.stat().st_size for file in files) < len(exported.to_csv(index=False)) / 4
+
+
+def test_an_uncompressed_export_stays_readable(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text('n,t\n1,"a,\nb"\n2,""\n3,\n')
+    table = read_exported_csv(spark, str(tmp_path), schema_of(n=ID, t=TEXT))
+    assert tuples(table) == [(1, "a,\nb"), (2, ""), (3, None)]
+
+
 def test_files_on_storage_are_typed_from_all_their_records(spark, tmp_path):
     text = '﻿,n,x,"a.b"\r\n0,1,1,None\r\n1,NA,2.5,"two\nlines"\r\n'
     (tmp_path / "saved.csv").write_bytes(text.encode())

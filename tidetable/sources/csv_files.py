@@ -29,6 +29,8 @@ _EXPORT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# The fastest level already removes most of the text that joined rows repeat.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # What Spark and pandas call a column that has no name, which is how row numbers get saved.
 _UNNAMED = re.compile(r"_c\d+|Unnamed: \d+")
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
@@ -39,8 +41,11 @@ WHOLE_FILE_BYTES = 64 * 2**20
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write CSV files into a new folder. Null is an empty field and empty text is ``""``."""
-    df.write.options(**_EXPORT).csv(folder)
+    """Write gzipped CSV files into a new folder. Null is an empty field and empty text is ``""``.
+
+    Fields may hold line breaks, so one task reads a whole file whether it is compressed or not.
+    """
+    df.write.options(**_EXPORT, **_COMPRESSED).csv(folder)
 
 
 def read_exported_csv(

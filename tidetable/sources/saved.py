@@ -134,7 +134,7 @@ class SavedTable:
 
 
 class CsvTable(SavedTable):
-    """A saved table of UTF-8 CSV files, each with a header and none with row numbers."""
+    """A saved table of gzipped UTF-8 CSV files, each with a header and none with row numbers."""
 
     def _write(self, df: DataFrame, name: str) -> dict[str, str]:
         write_csv(df, join_path(self.path, name))
