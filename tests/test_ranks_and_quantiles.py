@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import assert_rows, physical_plan, tuples
+from tests.helpers import assert_rows, physical_plan, session_settings, tuples
 from tidetable.operators.quantiles import quantile_values, quantiles
+from tidetable.operators.rank_tests import with_pair_ranks
 from tidetable.operators.ranks import with_average_rank, with_row_number
 from tidetable.scratch import literal_table
 
@@ -35,6 +36,16 @@ def test_ranks_of_groups_that_span_several_slices(spark, as_on_a_cluster):
     assert_rows(with_average_rank(table, "x", "rank", ["g"]), rows.itertuples(index=False))
 
 
+@pytest.mark.parametrize(("n_values", "is_broadcast"), [(100, True), (20_000, False)])
+def test_ranks_are_broadcast_only_if_they_are_small_in_memory(spark, n_values, is_broadcast):
+    pairs = spark.range(n_values).selectExpr("int(NULL) AS g", "id * 1d AS _x", "id * -1d AS _y")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        expected = [(None, n, -n, n + 1, n_values - n) for n in range(n_values)]
+        for ranked in (with_pair_ranks(pairs, ["g"]), with_average_rank(pairs, "_x", "r", ["g"])):
+            assert_rows(ranked, [row[: len(ranked.columns)] for row in expected], rel=0, margin=0)
+            assert ("BroadcastHashJoin" in physical_plan(ranked)) == is_broadcast
+
+
 def test_row_numbers_part_exact_copies_and_ignore_the_row_order(spark, as_on_a_cluster):
     table = spark.range(3000, numPartitions=7).selectExpr("if(id % 3 = 0, 7, id % 500) AS x")
     expected = list(enumerate(sorted(x for (x,) in tuples(table)), 1))

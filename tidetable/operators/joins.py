@@ -25,6 +25,7 @@ def lookup_join(
     match_nulls: bool = False,
     bounded: bool = False,
     key_source: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Give each row of ``facts`` the columns of its matches in ``table``.
 
@@ -36,6 +37,9 @@ def lookup_join(
     Otherwise both sides are shuffled, and the hot keys of ``facts`` are salted so that their rows
     spread over all tasks. Finding them takes a scan; if ``facts`` is itself a join, pass the table
     that its keys come from as ``key_source``, so that the join does not run twice.
+
+    Set ``packed`` for a stored ``table`` of a few bytes a row, so that it is broadcast only if its
+    rows are also small enough in memory.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"how must be 'left', 'inner', 'semi' or 'anti', not {how!r}.")
@@ -51,11 +55,14 @@ def lookup_join(
     facts, table = facts.withColumnsRenamed(left_names), table.withColumnsRenamed(right_names)
     keys = {quoted(left_names.get(a, a)): quoted(right_names.get(b, b)) for a, b in pairs.items()}
 
-    if bounded or fits_broadcast(table):
+    if bounded or fits_broadcast(table, packed):
         table = F.broadcast(table)
     else:
         scanned = facts if key_source is None else key_source.withColumnsRenamed(left_names)
         facts, table, keys = _salted(facts, table, keys, scanned)
+        if packed:
+            # Spark goes by the stored size too, and would broadcast the table by itself.
+            table = table.hint("merge")
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"{left} {equals} {right}" for left, right in keys.items())
     return facts.join(table, F.expr(condition), how).drop("_salt", "_other_salt", *hidden.values())

@@ -32,8 +32,9 @@ def with_pair_ranks(pairs: DataFrame, by: Sequence[str], weight: str | None = No
         of_axis = ranks.where(F.col("_axis") == axis).select(
             *by, F.col("_value").alias(axis), F.col("rank").alias(f"{axis}_rank")
         )
-        on = [*by, axis]
-        ranked = lookup_join(ranked, of_axis, on, "inner", match_nulls=True, key_source=pairs)
+        ranked = lookup_join(
+            ranked, of_axis, [*by, axis], "inner", match_nulls=True, key_source=pairs, packed=True
+        )
     return ranked
 
 

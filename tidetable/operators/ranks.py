@@ -86,7 +86,7 @@ def with_average_rank(df: DataFrame, column: str, name: str, by: Sequence[str] =
     ranks = rank_counts(counts, "_value", "_ties", by).select(
         *by, F.col("_value").alias(column), F.col("rank").alias(name)
     )
-    return lookup_join(df, materialize(ranks), [*by, column], match_nulls=True)
+    return lookup_join(df, materialize(ranks), [*by, column], match_nulls=True, packed=True)
 
 
 def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

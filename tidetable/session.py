@@ -30,6 +30,9 @@ _SETTINGS = {
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_TASK_BYTES = 64 * 2**10
 
+# About what a narrow row takes in the hash table of a broadcast join, with its key and its slot.
+_HASHED_ROW_BYTES = 128
+
 
 def build_session(
     app_name: str = "tidetable",
@@ -58,10 +61,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame, packed: bool = False) -> bool:
+    """Whether the size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A ``packed`` table takes only a few bytes a row on storage, as sorted numbers do, which says
+    little about its size in memory. Its rows are counted too, so it should be a plain scan.
+    """
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit and (not packed or df.count() * _HASHED_ROW_BYTES <= limit)
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:
