@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import brute_force
-from tests.helpers import assert_rows, physical_plan, read_rows, saved, session_settings, tuples
+from tests.helpers import (
+    assert_rows,
+    physical_plan,
+    read_rows,
+    saved,
+    session_settings,
+    tuples,
+    write_tables,
+)
 from tidetable import cli
 from tidetable.operators import joins
 from tidetable.plans import (
@@ -25,6 +33,7 @@ from tidetable.plans import (
 )
 from tidetable.session import spread_if_small
 from tidetable.sources.catalog import load_table
+from tidetable.sources.saved import CsvTable
 
 
 @pytest.mark.parametrize(
@@ -88,6 +97,23 @@ def test_hot_parcels_are_looked_for_without_aggregating_again(
     assert "Aggregate" not in physical_plan(searched[0])
 
 
+def test_the_shared_key_export_is_compressed_and_finds_hot_stores_without_joining(
+    spark, tmp_path, as_on_a_cluster, monkeypatch
+):
+    searched = []
+    monkeypatch.setattr(joins, "_hot_hashes", lambda facts, _: searched.append(facts) or [])
+    sales = [(1, 7, 3, "today", 2.0), (2, 8, None, None, None)]
+    item, store = ("014", "012", "brand", "name", 1.5), ("address", "005", "city", "state")
+    data_dir = write_tables(
+        tmp_path, store_sales=sales, store_items=[(7, *item)], stores=[(3, *store)]
+    )
+    retail.combine_sales_shared_keys(spark, data_dir, tmp_path)
+    assert ["Join" in physical_plan(facts) for facts in searched] == [False, False]
+    assert {file.suffix for file in tmp_path.glob("export/*/part-*")} == {".gz"}
+    expected = [(*sales[0], *item, *store), (*sales[1], *[None] * 9)]
+    assert_rows(CsvTable(spark, tmp_path / "export").read(), expected)
+
+
 def test_filters_and_projections_reach_the_scan(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         scan = physical_plan(weather.rain_days_by_month(spark, tiny_dir)).split("FileScan")[1]

@@ -115,7 +115,8 @@ def combine_sales_shared_keys(
     sales, items, stores = load_retail(spark, data_dir)
     export = spread_if_small(sales)
     for key, table in (("item", items), ("store", stores)):
-        export = lookup_join(export, table.withColumnRenamed(f"{key}_id", key), [key])
+        keyed = table.withColumnRenamed(f"{key}_id", key)
+        export = lookup_join(export, keyed, [key], key_source=sales)
     JobOutput(spark, output_dir).export("export", export)
     return export
 
